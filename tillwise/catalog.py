@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 _MODULES = (
     "plans.refresh_run",
+    "plans.rendering",
     "plans.intake.ingestion",
     "plans.intake.merges",
     "plans.feeds.jobs",

@@ -1,11 +1,12 @@
 """Questions about sales, ads and pages that the standard reports leave open."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.functions.dates import lookback_range
-from tillwise.operators import ads, comparison, metrics, pages, sales
+from tillwise.functions.dates import day_before, lookback_range
+from tillwise.models import forecast
+from tillwise.operators import ads, comparison, estimates, metrics, pages, sales
 from tillwise.plans.feeds.jobs import LOOKBACK_DAYS
 from tillwise.plans.weekly.queries import Weeks
 from tillwise.rules import EXPORT_DATE, RULES, Rules
@@ -83,3 +84,14 @@ def low_purchase_pages(spark: SparkSession, source: str, rules: Rules = RULES) -
 def page_cross_channel(spark: SparkSession, source: str) -> DataFrame:
     """Organic clicks, visits, ad spend and real orders together per page."""
     return pages.page_cross_channel(Feeds(spark, source))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Typical and high order values per store and across stores, which the average hides."""
+    return estimates.order_value_quantiles(Feeds(spark, source)["store_orders"])
+
+
+def revenue_forecast(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
+    """The seven days before the run date as forecast from earlier days, beside what happened."""
+    last_known_day = day_before(run_date) - timedelta(weeks=1)
+    return forecast.revenue_forecast(Feeds(spark, source)["store_daily"], last_known_day)

@@ -1,14 +1,18 @@
 """Questions about keywords, organic and paid, that the standard reports leave open."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import ads, search
+from tillwise.models import click_curve, intent_discovery, term_conversion
+from tillwise.operators import ads, estimates, search, topics
 from tillwise.plans.weekly.queries import Weeks
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds
 
+# Models learn from the older days and are judged on this many days before the run date.
+TEST_DAYS = 30
+
 
 def classify_query_intent(spark: SparkSession, source: str) -> DataFrame:
     """Every organic query with its keyword, and its intent by the store's own word lists."""
@@ -48,3 +52,41 @@ def keyword_rank_changes(
 def keyword_cannibalization(spark: SparkSession, source: str) -> DataFrame:
     """The keywords for which several pages of one store compete."""
     return search.keyword_cannibalization(Feeds(spark, source)["organic_search"])
+
+
+def keyword_page_topics(spark: SparkSession, source: str) -> DataFrame:
+    """Each store's keywords grouped into topics by the pages they share, for content planning."""
+    return topics.keyword_topics(Feeds(spark, source)["organic_search"])
+
+
+def approx_search_reach(spark: SparkSession, source: str) -> DataFrame:
+    """About how many distinct queries and pages the stores reach, per week and overall."""
+    return estimates.search_reach(Feeds(spark, source)["organic_search"])
+
+
+def approx_top_keywords(spark: SparkSession, source: str, min_share: float = 0.001) -> DataFrame:
+    """The keywords with the largest share of the organic impressions of all stores."""
+    return estimates.top_keywords(Feeds(spark, source)["organic_search"], min_share)
+
+
+def expected_ctr_model(
+    spark: SparkSession, source: str, run_date: date = EXPORT_DATE, test_days: int = TEST_DAYS
+) -> DataFrame:
+    """The clicks that each query and page recently missed, given what its rank usually earns."""
+    test_from = run_date - timedelta(days=test_days)
+    return click_curve.missed_clicks(Feeds(spark, source)["organic_search"], test_from)
+
+
+def term_conversion_model(
+    spark: SparkSession, source: str, run_date: date = EXPORT_DATE, test_days: int = TEST_DAYS
+) -> DataFrame:
+    """Every keyword's likely conversions per click, to pick organic keywords worth advertising."""
+    feeds = Feeds(spark, source)
+    test_from = run_date - timedelta(days=test_days)
+    return term_conversion.scored_keywords(feeds["ad_terms"], feeds["organic_search"], test_from)
+
+
+def keyword_intent_discovery(spark: SparkSession, source: str) -> DataFrame:
+    """Groups among the queries that the word lists leave generic, with terms to add to the lists."""
+    feeds = Feeds(spark, source)
+    return intent_discovery.discover_intents(feeds["organic_search"], feeds["stores"])
