@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_feeds import odd_feeds
+from tests.support import write_feeds
 from tillwise import build_session
 
 
@@ -14,6 +16,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The tests run many short queries, for which the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -62,3 +66,8 @@ def configure(spark):
 def without_broadcasts(configure):
     """Take the paths that inputs of any size would take."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(scope="session")
+def odd_source(tmp_path_factory):
+    return write_feeds(tmp_path_factory.mktemp("odd"), **odd_feeds(seed=1))

@@ -2,35 +2,75 @@
 
 import json
 import random
-from datetime import date, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta
 
-from tests.support import days
+from tests.support import days, response
+from tillwise.operators.acquisition import FETCHED_FEEDS
 
 NAN = float("nan")
 STORES = range(1, 11)
 CALENDAR = days("2025-07-28", 66)
 
-TEXTS = [None, "", " ", "null", "Tent", "tent", "\ttent\u00a0", "cotton cot", 'a,"b"\nc\\', "ÉTÉ 秋 🎁"]
-TEXTS += ["acme tent jobs", "stove  NEARBY", "x" * 90, "\uff5e", "|<b>&"]
-PATHS = [None, "", " ", "/", "/a", "a", "/a#x", " /a?\t", "/a?u=1#x", "/a??", "//h/x", "(not set)", "#top"]
-PATHS += ["/a/./b/../c//d/..", "/../..", "/Products/p", "/collections/c?x=/../", "HTTPS://Shop.example/a/../"]
-PATHS += ["https://shop.example", "https://shop.example/a", "ftp:///x", "?q", "/" + "long" * 30]
-NUMBERS = [None, "", "n/a", "NaN", "Infinity", "1,204", "1e1", " 7 ", "-3.5", "0.9999999", "1e12", "1d", ".5"]
-NUMBERS += ["0.0000005", "12.0", "12", "40", "0", "+3."]
+TEXTS = [None, "", " ", "null", "Tent", "tent", "\ttent\u00a0", "cotton cot", 'a,"b"\nc\\']
+TEXTS += ["ÉTÉ 秋 🎁", "acme tent jobs", "stove  NEARBY", "🎁", "x" * 90, "\uff5e", "|<b>&"]
+PATHS = [None, "", " ", "/", "/a", "a", "/a#x", " /a?\t", "/a?u=1#x", "/a??", "//h/x", "(not set)"]
+PATHS += ["#top", "/a/./b/../c//d/..", "/../..", "/Products/p", "/collections/c?x=/../"]
+PATHS += ["HTTPS://Shop.example/a/../", "https://shop.example", "https://shop.example/a"]
+PATHS += ["ftp:///x", "?q", "/" + "long" * 30]
+NUMBERS = [None, "", "n/a", "NaN", "Infinity", "1,204", "1e1", " 7 ", "-3.5", "0.9999999", "1e12"]
+NUMBERS += ["1d", ".5", "0.0000005", "12.0", "12", "40", "0", "+3."]
 BAD_DAYS = [None, "", "(other)", "20250931", "2025-09-20", "2025920", " 20250920", "20250920\n"]
-LANDINGS = [None, "/?utm_source=Mail", "/?x_utm_source=a&utm_source=B&utm_source=c", "/#?utm_source=no"]
-LANDINGS += ["/?utm_source=&utm_source=late", "/?a=?utm_source=no", "/a?utm_source=x#y", "/a"]
+BAD_TIMES = [None, "", "2025-02-30T00:00Z", "9/1/25"]
+LANDINGS = [None, "/a", "/?utm_source=Mail", "/?x_utm_source=a&utm_source=B&utm_source=c"]
+LANDINGS += ["/#?utm_source=no", "/?utm_source=&utm_source=late", "/?a=?utm_source=no"]
+LANDINGS += ["/a?utm_source=x#y"]
 REFERRERS = [None, "", "Search.example", "https://Search.example:80/x", "app://", "a://b?c://d"]
-FETCHED = ["channel_traffic", "landing_traffic", "funnel_events", "organic_search"]
-FETCHED += ["ad_group_days", "ad_terms", "ad_pages", "store_orders"]
 BAD_RESPONSES = [(None, None), (500, "{}"), (200, None), (200, ""), (200, "<html>"), (200, "[{}]")]
 BAD_RESPONSES += [(200, '{"rows":[{'), (200, "{} {}"), (200, '{"errors":[{"message":"x"}]}')]
+VISITS = ("sessions", "engaged_sessions", "conversions", "ecommerce_purchases", "total_revenue")
 
 
 def odd_feeds(seed):
     """All feeds as lists of rows. Store 7 has gaps, 8 lacks ads, 9 has no data, 10 no settings."""
     chance = random.Random(seed)
     pick = chance.choice
+    makers = _row_makers(chance)
+    lacking = {
+        5: {"landing_traffic", "ad_pages", "funnel_events", "ad_terms"},
+        6: {"store_daily", "connector_orders", "landing_traffic"},
+        8: {"ad_group_days", "store_daily"},
+        9: set(makers),
+    }
+    feeds = {name: [] for name in makers}
+    for store in STORES:
+        for name, make in makers.items():
+            if name in lacking.get(store, ()):
+                continue
+            covered = CALENDAR[: pick([64, 65, 66])]
+            covered = [day for day in covered if store != 7 or chance.random() < 0.4]
+            dates = covered + chance.choices(covered[-20:], k=25) + [None] * 4
+            if (store, name) == (4, "funnel_events"):
+                dates = [None] * 30
+            rows = [{"store_id": store, **make(day)} for day in dates]
+            feeds[name] += rows + chance.sample(rows, 5)
+    bases = [None, "", "https://shop.example", "https://SHOP.example//"]
+    feeds["stores"] = [
+        {
+            "store_id": store,
+            "store_name": f"Shop <{store}> & Co.",
+            "site_base_url": bases[store % 4],
+            "brand_terms": pick([None, [], ["ACME"], [None, "", "acme"]]),
+            "category_a_terms": ["tent", "cot"],
+            "category_b_terms": pick([["été"], ["stove", ".*"]]),
+            "low_relevance_terms": ["jobs", "nearby"],
+        }
+        for store in STORES[:-1]
+    ]
+    return {**feeds, "api_responses": _responses(chance)}
+
+
+def _row_makers(chance):
+    pick = chance.choice
 
     def count():
         return pick([None, 0, 0, 1, 2, 50, 100, 500])
@@ -38,11 +78,14 @@ def odd_feeds(seed):
     def amount():
         return pick([None, 0, 0, 0.5, 1, 25, 50, 120.000001, -4])
 
+    def compact(day):
+        return f"{day:%Y%m%d}" if day else pick(BAD_DAYS)
+
     def ad(day, **detail):
         return {
             "report_date": day,
             "campaign_id": pick([1, 2, 3]),
-            "campaign_name": pick(TEXTS[:5] + TEXTS[-3:]),
+            "campaign_name": pick(TEXTS[:5] + TEXTS[-4:]),
             "ad_group_id": pick([1, 2]),
             "ad_group_name": pick(TEXTS[:2] + TEXTS[-3:-2]),
             **detail,
@@ -53,12 +96,9 @@ def odd_feeds(seed):
             "conversion_value": amount(),
         }
 
-    def compact(day):
-        return f"{day:%Y%m%d}" if day else pick(BAD_DAYS)
-
     def order(day):
         return {
-            "created_at": f"{day}T23:30:00-05:00" if day else pick([None, "", "2025-02-30T00:00Z", "9/1/25"]),
+            "created_at": f"{day}T23:30:00-05:00" if day else pick(BAD_TIMES),
             "order_id": str(chance.randrange(25)),
             "order_name": pick([None, "", "#1"]),
             "currency": pick([None, "USD", "EUR"]),
@@ -67,17 +107,19 @@ def odd_feeds(seed):
             "fulfillment_status": pick([None, "FULFILLED"]),
             "landing_site": pick(LANDINGS),
             "referring_site": pick(REFERRERS),
-            "landed_at": datetime(2025, 9, pick([1, 15, 30]), tzinfo=timezone.utc),
+            "landed_at": datetime(2025, 9, pick([1, 15, 30]), tzinfo=UTC),
         }
 
-    visits = ("sessions", "engaged_sessions", "conversions", "ecommerce_purchases", "total_revenue")
-    makers = {
+    return {
         "channel_traffic": lambda day: {
             "report_date": compact(day),
             "channel": pick([*TEXTS, "(not set)"]),
-            **{name: pick(NUMBERS) for name in visits},
+            **{name: pick(NUMBERS) for name in VISITS},
+        },
+        "landing_traffic": lambda day: {
+            "landing_page": pick(PATHS[:-4]),
+            **{name: count() for name in VISITS},
         },
-        "landing_traffic": lambda day: {"landing_page": pick(PATHS[:-4]), **{name: count() for name in visits}},
         "funnel_events": lambda day: {
             "report_date": compact(day),
             "landing_page": pick(PATHS),
@@ -99,69 +141,32 @@ def odd_feeds(seed):
         "ad_terms": lambda day: ad(day, search_term=pick(TEXTS[:9])),
         "ad_pages": lambda day: ad(day, landing_page_url=pick(PATHS)),
         "store_orders": order,
-        "store_daily": lambda day: {"report_date": day, "orders": pick([None, 0, 0, 1, -1]), "total_sales": amount()},
+        "store_daily": lambda day: {
+            "report_date": day,
+            "orders": pick([None, 0, 0, 1, -1]),
+            "total_sales": amount(),
+        },
         "connector_orders": lambda day: {"orders": pick([None, 0, 1]), "total_sales": amount()},
     }
-    lacking = {
-        8: {"ad_group_days", "store_daily"},
-        9: set(makers),
-        6: {"store_daily", "connector_orders", "landing_traffic"},
-        5: {"landing_traffic", "ad_pages", "funnel_events", "ad_terms"},
-    }
-    feeds = {name: [] for name in makers}
-    for store in STORES:
-        for name, make in makers.items():
-            if name in lacking.get(store, ()):
-                continue
-            covered = [day for day in CALENDAR[: pick([64, 65, 66])] if store != 7 or chance.random() < 0.4]
-            dates = covered + chance.choices(covered[-20:], k=25) + [None] * 4
-            if (store, name) == (4, "funnel_events"):
-                dates = [None] * 30
-            rows = [{"store_id": store, **make(day)} for day in dates]
-            feeds[name] += rows + chance.sample(rows, 5)
-    bases = [None, "", "https://shop.example", "https://SHOP.example//"]
-    feeds["stores"] = [
-        {
-            "store_id": store,
-            "store_name": f"Shop <{store}> & Co.",
-            "site_base_url": bases[store % 4],
-            "brand_terms": pick([None, [], ["ACME"], [None, "", "acme"]]),
-            "category_a_terms": ["tent", "cot"],
-            "category_b_terms": pick([["été"], ["stove", ".*"]]),
-            "low_relevance_terms": ["jobs", "nearby"],
-        }
-        for store in STORES[:-1]
-    ]
-    return {**feeds, "api_responses": _responses(chance)}
 
 
 def _responses(chance):
+    never_fetched = {(3, "ad_pages"), (11, "store_orders")}
+    failed = {(2, "ad_terms"), (4, "funnel_events"), (6, "store_orders"), (8, "ad_group_days")}
+    failed |= {(11, "organic_search")}
     rows = []
     for store in (*STORES[:8], 10, 11):
-        for feed in FETCHED:
-            if (store, feed) in {(3, "ad_pages"), (11, "store_orders")}:
-                continue
+        for feed in FETCHED_FEEDS:
+            fails = (store, feed) in failed
+            attempts = chance.choice([[fails], [not fails, fails]])
             start = date(2025, 10, 1) - timedelta(days=chance.choice([2, 4]))
-            fails = (store, feed) in {(2, "ad_terms"), (4, "funnel_events"), (8, "ad_group_days")}
-            fails |= (store, feed) in {(11, "organic_search"), (6, "store_orders")}
-            for attempt, is_bad in enumerate(chance.choice([[fails], [not fails, fails]]), 1):
+            for attempt, is_bad in enumerate([] if (store, feed) in never_fetched else attempts, 1):
                 pages = [(200, json.dumps(_body(chance, feed, start))) for _ in range(2)]
                 pages += [chance.choice(BAD_RESPONSES) if is_bad else (200, '{"errors":[]}')]
                 for page_no, (status, body) in enumerate(pages):
-                    rows.append(
-                        {
-                            "response_id": len(rows),
-                            "store_id": store,
-                            "feed": feed,
-                            "attempt": attempt,
-                            "page_no": page_no,
-                            "start_date": start + timedelta(days=page_no),
-                            "end_date": date(2025, 10, 1),
-                            "fetched_at": datetime(2025, 10, 2, tzinfo=timezone.utc),
-                            "http_status": status,
-                            "body": body,
-                        }
-                    )
+                    fields = {"store_id": store, "attempt": attempt, "http_status": status}
+                    first_day = start + timedelta(days=page_no)
+                    rows.append(response(len(rows), feed, body, start_date=first_day, **fields))
     return rows + chance.sample(rows, 40)
 
 
@@ -181,19 +186,27 @@ def _body(chance, feed, start):
         )
 
     def price():
-        return sparse(shopMoney=sparse(amount=pick([None, "", "n/a", "25", "1.5"]), currencyCode=pick(["", "USD"])))
+        amount = pick([None, "", "n/a", "25", "1.5"])
+        return sparse(shopMoney=sparse(amount=amount, currencyCode=pick(["", "USD"])))
 
     def record(day):
-        compact, iso = (f"{day:%Y%m%d}", str(day)) if day else (pick(BAD_DAYS), pick([None, "2025-9-30"]))
+        compact = f"{day:%Y%m%d}" if day else pick(BAD_DAYS)
+        iso = str(day) if day else pick([None, "2025-9-30"])
         if feed == "channel_traffic":
             return web(compact, pick(TEXTS), metrics=pick([3, 5, 5]))
         if feed == "landing_traffic":
             return web(pick(PATHS), metrics=5)
         if feed == "funnel_events":
-            return web(compact, pick(PATHS), pick(["add_to_cart", "begin_checkout", "view"]), metrics=1)
+            event = pick(["add_to_cart", "begin_checkout", "view"])
+            return web(compact, pick(PATHS), event, metrics=1)
         if feed == "organic_search":
-            keys = [iso, pick(PATHS), pick(TEXTS), "usa", None, "extra"][: pick([1, 3, 5, 6])]
-            return sparse(keys=keys, clicks=number(), impressions=number(), ctr=pick([0.5, "NaN"]), position=number())
+            return sparse(
+                keys=[iso, pick(PATHS), pick(TEXTS), "usa", None, "extra"][: pick([1, 3, 5, 6])],
+                clicks=number(),
+                impressions=number(),
+                ctr=pick([0.5, "NaN"]),
+                position=number(),
+            )
         if feed == "store_orders":
             node = sparse(
                 id=pick([None, "", *map(str, range(20, 30))]),

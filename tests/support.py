@@ -1,7 +1,8 @@
 """Building small feeds and comparing results."""
 
+import json
 import math
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillwise.plans.statements import statement
-from tillwise.sources.schemas import FEEDS
+from tillwise.sources.schemas import CORE_FEEDS, FEEDS
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -44,6 +45,52 @@ def write_feeds(folder, **feeds):
     return str(folder)
 
 
+def feed_frame(spark, name, rows):
+    """``feed_table`` as a DataFrame."""
+    return spark.createDataFrame(feed_table(name, rows))
+
+
+def feed_frames(spark, **feeds):
+    """The given feeds, and all others empty, as DataFrames by name."""
+    return {name: feed_frame(spark, name, feeds.get(name, [])) for name in FEEDS}
+
+
+def core_rows(dates, store_id=1):
+    """One row without measures per date in each core feed."""
+    rows = {
+        name: [{"store_id": store_id, "report_date": day} for day in dates] for name in CORE_FEEDS
+    }
+    for row in rows["channel_traffic"]:
+        row["report_date"] = row["report_date"].isoformat().replace("-", "")
+    return rows
+
+
+def merged(*feed_sets):
+    """Several sets of feed rows as one."""
+    return {name: [row for rows in feed_sets for row in rows.get(name, [])] for name in FEEDS}
+
+
+def response(response_id, feed, body, **fields):
+    """A good response to a fetch of the last three days, unless ``fields`` say otherwise."""
+    return {
+        "response_id": response_id,
+        "feed": feed,
+        "attempt": 1,
+        "page_no": 1,
+        "start_date": date(2025, 9, 29),
+        "end_date": date(2025, 10, 1),
+        "fetched_at": datetime(2025, 10, 2, tzinfo=UTC),
+        "http_status": 200,
+        "body": json.dumps(body) if isinstance(body, dict) else body,
+        **fields,
+    }
+
+
+def column(frame, name, order_by=None):
+    """The values of a column, sorted by the given columns or else by themselves."""
+    return [row[name] for row in frame.orderBy(order_by or name).collect()]
+
+
 def days(first, count):
     """Consecutive days from an ISO date on."""
     return [date.fromisoformat(first) + timedelta(days=step) for step in range(count)]
@@ -83,10 +130,12 @@ def _sort_key(row):
     def rounded(value):
         return f"{round(float(value), 6) + 0.0:.9g}" if not isinstance(value, int) else str(value)
 
-    return [rounded(value) if isinstance(value, (int, float, Decimal)) else repr(value) for value in row]
+    numbers = (int, float, Decimal)
+    return [rounded(value) if isinstance(value, numbers) else repr(value) for value in row]
 
 
 def _same(got, wanted):
     if isinstance(got, float) and wanted is not None:
-        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-9) or got != got and wanted != wanted
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-9)
     return got == wanted

@@ -1,25 +1,54 @@
-"""Every query against the SQL statement of its result."""
+"""Every query against the SQL statement of its result, and on a source without any feeds."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.odd_feeds import odd_feeds
-from tests.support import assert_matches_sql, write_feeds
+from tests.support import assert_same_rows, by_sql
 from tillwise.catalog import runnables
 from tillwise.plans import statements
 
-STATED = {name: run for name, run in runnables().items() if name in statements.names()}
+QUERIES = {name: run for name, run in runnables().items() if name != "import_store_exports"}
+STATED = [name for name in QUERIES if name in statements.names()]
 
 
 @pytest.fixture(scope="module")
-def odd_source(tmp_path_factory):
-    return write_feeds(tmp_path_factory.mktemp("odd"), **odd_feeds(seed=1))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_result_on_thirty_stores(spark, thirty_stores, name):
-    assert_matches_sql(STATED[name](spark, thirty_stores), thirty_stores, name)
+def results(request, spark, thirty_stores, odd_source, tmp_path_factory):
+    """The columns and rows of a query on an input. The selected tests' queries run side by side."""
+    # Without broadcasts, the odd rows take the paths that inputs of any size would take.
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffling.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    inputs = {
+        "thirty_stores": (spark, thirty_stores),
+        "odd_rows": (shuffling, odd_source),
+        "nothing": (spark, str(tmp_path_factory.mktemp("nothing"))),
+    }
+
+    def run(name, given):
+        frame = QUERIES[name](*inputs[given])
+        return frame.dtypes, frame.collect()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        cases = [(case["name"], case["given"]) for case in selected]
+        started = {case: pool.submit(run, *case) for case in cases}
+        yield lambda *case: started[case].result() if case in started else run(*case)
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_result_on_odd_rows_without_broadcasts(spark, odd_source, without_broadcasts, name):
-    assert_matches_sql(STATED[name](spark, odd_source), odd_source, name)
+@pytest.mark.parametrize("given", ["thirty_stores", "odd_rows"])
+def test_result_matches_statement(results, thirty_stores, odd_source, name, given):
+    types, rows = results(name, given)
+    columns, expected = by_sql(odd_source if given == "odd_rows" else thirty_stores, name)
+    assert [column for column, _ in types] == columns
+    assert expected
+    assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("given", ["nothing"])
+def test_missing_feeds_give_no_rows_but_all_columns(results, name, given):
+    types, _ = results(name, "odd_rows")
+    assert results(name, given) == (types, [])

@@ -95,7 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     for name, run in runnables().items():
         about = inspect.getdoc(run)
         command = commands.add_parser(
-            name, help=about.partition("\n")[0], description=about, argument_default=argparse.SUPPRESS
+            name,
+            help=about.partition("\n")[0],
+            description=about,
+            argument_default=argparse.SUPPRESS,
         )
         for option, settings in _options(run).items():
             command.add_argument(f"--{option.replace('_', '-')}", **settings)

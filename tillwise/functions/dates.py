@@ -10,8 +10,11 @@ _ISO = quote(r"^(?!0000)\d{4}-\d\d-\d\d\z")
 
 def compact_date(text: str) -> str:
     """Exactly eight digits read as ``yyyyMMdd``, the way web analytics writes dates."""
-    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return f"if({text} RLIKE {_COMPACT}, try_cast({dashed} AS date), NULL)"
+    number = f"try_cast({text} AS int)"
+    # Integer arithmetic is several times faster than a date pattern or a regular expression.
+    eight_digits = f"length({text}) = 8 AND ({number} >= 10000000 OR {text} RLIKE {_COMPACT})"
+    fields = f"int({number} div 10000), int({number} div 100 % 100), {number} % 100"
+    return f"if({eight_digits}, date(try_make_timestamp_ntz({fields}, 0, 0, 0)), NULL)"
 
 
 def iso_date(text: str) -> str:

@@ -8,7 +8,7 @@ TOTAL = "decimal(28,6)"
 
 _MANTISSA = r"[+-]?(\d+\.?\d*|\.\d+)"
 _NUMBER = quote(rf"^\s*{_MANTISSA}([eE][+-]?\d+)?\s*$")
-_VANISHING = quote(rf"^\s*{_MANTISSA}[eE]-0*[1-9]\d{{3,}}\s*$")
+_EXTREME = quote(rf"^\s*{_MANTISSA}[eE][+-]?\d{{4,}}\s*$")
 
 
 def ratio(numerator: str, denominator: str) -> str:
@@ -73,7 +73,9 @@ def read_amount(text: str) -> str:
 
 def read_count(text: str) -> str:
     """Text such as ``12``, ``12.0`` or ``1e1`` without its fraction; null like ``read_amount``."""
-    return f"bigint({_read_decimal(text, 'decimal(38,26)')})"
+    # Six places, which are much faster to parse, cannot round up a text of seven characters.
+    short, long = f"try_cast({text} AS {AMOUNT})", _read_decimal(text, "decimal(38,26)")
+    return f"if(octet_length({text}) <= 7, bigint({short}), bigint({long}))"
 
 
 def read_bigint(text: str) -> str:
@@ -92,6 +94,7 @@ def read_double(text: str) -> str:
 
 
 def _read_decimal(text: str, decimal_type: str) -> str:
-    # Rounding a value such as 1e-999999999 would expand all of its digits and stall the task.
-    vanishes = f"contains({text}, '-') AND {text} RLIKE {_VANISHING}"
-    return f"try_cast(if({vanishes}, '0', {text}) AS {decimal_type})"
+    # As a decimal, 1e-999999999 would be expanded to all of its digits. As a double, it is just 0.
+    has_exponent = f"contains({text}, 'e') OR contains({text}, 'E')"
+    extreme = f"({has_exponent}) AND {text} RLIKE {_EXTREME}"
+    return f"try_cast(if({extreme}, string(try_cast({text} AS double)), {text}) AS {decimal_type})"

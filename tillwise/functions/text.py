@@ -13,7 +13,9 @@ _NOT_A_WORD = quote(r"[^\p{L}\p{M}\p{N}]+")
 
 def strip(text: str) -> str:
     """Text without its outer white space."""
-    return f"btrim({text}, {quote(WHITE_SPACE)})"
+    # Trimming by a list is slow, and needless where both ends are visible ASCII characters.
+    tidy = f"{text} BETWEEN '!' AND '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    return f"if({tidy}, {text}, btrim({text}, {quote(WHITE_SPACE)}))"
 
 
 def keyword(text: str) -> str:

@@ -23,7 +23,7 @@ _USABLE = f"impressions > 0 AND clicks BETWEEN 0 AND impressions AND {finite('po
 
 @dataclass(frozen=True)
 class ClickCurve:
-    """A click rate per position band that never rises with the position, and a factor per device."""
+    """A click rate per band of positions, never higher further down, and a factor per device."""
 
     rates: tuple[float, ...]
     device_factors: tuple[float, ...]
@@ -50,13 +50,14 @@ class ClickCurve:
     def probability(self) -> str:
         """The click probability of a row with the columns ``position`` and ``device``."""
         rates, factors = (
-            ", ".join(f"{value}D" for value in values) for values in (self.rates, self.device_factors)
+            ", ".join(f"{value}D" for value in values)
+            for values in (self.rates, self.device_factors)
         )
         return f"least(array({rates})[{_BAND}] * array({factors})[{_DEVICE}], 1D)"
 
 
 def missed_clicks(search: DataFrame, test_from: date) -> DataFrame:
-    """Per query and page from ``test_from`` on, its clicks against those that earlier days predict."""
+    """Each query and page's clicks from ``test_from`` on, against what earlier days predict."""
     curve = ClickCurve.fit(search.where(f"report_date < {day(test_from)}"))
     sums = summarize(
         search.where(f"report_date >= {day(test_from)} AND {_USABLE}"),

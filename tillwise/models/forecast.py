@@ -21,7 +21,8 @@ def revenue_forecast(sales: DataFrame, last_known_day: date) -> DataFrame:
     ``actual`` and ``last_week`` stand beside the ``forecast`` for comparison. Days without rows
     are unknown rather than zero.
     """
-    days = summarize(sales.where("report_date IS NOT NULL"), STORE_DAY, revenue=total("total_sales"))
+    dated = sales.where("report_date IS NOT NULL")
+    days = summarize(dated, STORE_DAY, revenue=total("total_sales"))
     # From here on a store has one row per day, so its rows can share a task.
     aged = derive(
         days.repartition("store_id"),
@@ -53,7 +54,8 @@ def revenue_forecast(sales: DataFrame, last_known_day: date) -> DataFrame:
         step=f"explode(sequence(0, {WEEK - 1}))",
     )
     factor = ratio(
-        f"relative_sums[step] + {_PRIOR_DAYS} * pooled[step]", f"relative_counts[step] + {_PRIOR_DAYS}"
+        f"relative_sums[step] + {_PRIOR_DAYS} * pooled[step]",
+        f"relative_counts[step] + {_PRIOR_DAYS}",
     )
     level = ratio("recent_revenue", "sum(factor * weights[step]) OVER (PARTITION BY store_id)")
     return project(

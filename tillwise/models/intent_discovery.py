@@ -33,7 +33,8 @@ def discover_intents(search: DataFrame, stores: DataFrame) -> DataFrame:
     ``affinity`` is the evidence for that list. Keywords without any cohesive word make up the
     group with a null term, so the groups account for all of the store's generic keywords.
     """
-    links = materialize(with_intent(derive(keyword_pages(search), query="keyword"), stores).drop("query"))
+    labelled = with_intent(derive(keyword_pages(search), query="keyword"), stores)
+    links = materialize(labelled.drop("query"))
     volume = {"impressions": total("impressions"), "clicks": total("clicks")}
     generic = summarize(links.where(f"intent = {quote(GENERIC)}"), STORE_KEYWORD, **volume)
     candidates = lookup(

@@ -46,7 +46,7 @@ class WordModel:
         return cls(base_rate, reuse(lifts))
 
     def predict(self, keywords: DataFrame) -> DataFrame:
-        """Add ``predicted_rate`` to distinct rows that have a ``keyword``; new words are neutral."""
+        """Add ``predicted_rate`` to distinct rows with a ``keyword``; new words are neutral."""
         by_word = derive(keywords, word=f"explode_outer({words('keyword')})")
         weighed = lookup(by_word, self.log_lifts, ["word"], spread_by=["keyword"])
         rate = f"{self.base_rate}D * exp({total('log_lift')} / {_UNIT})"

@@ -46,7 +46,9 @@ def spend_thresholds(groups: DataFrame, grain: Sequence[str], rules: Rules = RUL
     return project(medians, "store_id", threshold=f"greatest(median, {rules.high_spend_floor})")
 
 
-def with_spend_threshold(groups: DataFrame, grain: Sequence[str], rules: Rules = RULES) -> DataFrame:
+def with_spend_threshold(
+    groups: DataFrame, grain: Sequence[str], rules: Rules = RULES
+) -> DataFrame:
     """Add the store's ``threshold``, and whether a group spends that much without converting."""
     groups = reuse(groups)
     return derive(

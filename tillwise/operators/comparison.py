@@ -55,7 +55,8 @@ def metric_changes(compared: DataFrame, metrics: Sequence[str], rules: Rules = R
     )
     in_points = f"metric IN ({quote_all(_IN_POINTS)})"
     values = ("current_value", "previous_value")
-    rows = derive(rows, delta=f"if({in_points}, {point_change(*values)}, {relative_change(*values)})")
+    delta = f"if({in_points}, {point_change(*values)}, {relative_change(*values)})"
+    rows = derive(rows, delta=delta)
     kinds = {
         "points": in_points,
         "no_conversions": "current_value IS NULL",
@@ -70,7 +71,8 @@ def metric_changes(compared: DataFrame, metrics: Sequence[str], rules: Rules = R
 
 def kpi_comparison(compared: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The eleven core figures with their changes."""
-    return project(metric_changes(compared, KPIS, rules), "store_id", "ord", *_VALUES, "kind", "tone")
+    changes = metric_changes(compared, KPIS, rules)
+    return project(changes, "store_id", "ord", *_VALUES, "kind", "tone")
 
 
 def headline_kpis(compared: DataFrame) -> DataFrame:
@@ -133,7 +135,11 @@ def operator_conclusions(compared: DataFrame, rules: Rules = RULES) -> DataFrame
             },
             {"area": "'traffic'", "status": _status("sessions", rules), **_both_values("sessions")},
             {"area": "'aov'", "status": _status("aov", rules), **_both_values("aov")},
-            {"area": "'ads'", "status": first_label(ads_status, "watch"), **_both_values("ad_spend")},
+            {
+                "area": "'ads'",
+                "status": first_label(ads_status, "watch"),
+                **_both_values("ad_spend"),
+            },
         ],
     )
 
@@ -155,12 +161,12 @@ def anomaly_alerts(compared: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 
 def data_health(
-    compared: DataFrame, search: DataFrame, dated_funnels: DataFrame, rules: Rules = RULES
+    compared: DataFrame, coverage: DataFrame, dated_funnels: DataFrame, rules: Rules = RULES
 ) -> DataFrame:
     """The checks that tell a reader how far the report can be trusted."""
     facts = beside(
         compared,
-        summarize(search, STORE, last_search_date="max(report_date)"),
+        project(coverage.where("feed = 'organic_search'"), *STORE, last_search_date="last_date"),
         project(dated_funnels, "store_id", funnel_status="'pass'"),
     )
     gap = "ad_value - revenue"

@@ -10,23 +10,27 @@ from tillwise.operators.search import with_keyword
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def search_reach(search: DataFrame, log2_registers: int = 14) -> DataFrame:
+def search_reach(search: DataFrame, log2_size: int = 13) -> DataFrame:
     """Distinct queries and pages per store and week, per store, per week and overall.
 
-    The rows are read once, into HyperLogLog sketches per store and week. The totals are unions of
-    those. The default size gives a standard error of 0.8%.
+    The rows are read once, into theta sketches per store and week; the totals are unions of those.
+    Unlike Spark's HyperLogLog sketches, they give the same estimate for any order of the rows. At
+    the default size they are exact up to 8,192 values, and beyond have a standard error of 1.1%.
     """
     counted = {"query_count": "query", "page_count": "page"}
     # The sketch would skip empty text, so it is given hashes.
     sketches = {
-        name: f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {log2_registers})"
+        name: f"theta_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {log2_size})"
         for name, column in counted.items()
     }
     dated = derive(search.where("report_date IS NOT NULL"), week_start=week_start("report_date"))
-    weeks = summarize(dated, ["store_id", "week_start"], impressions=total("impressions"), **sketches)
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
+    keys = ["store_id", "week_start"]
+    weeks = summarize(dated, keys, impressions=total("impressions"), **sketches)
+    estimates = {
+        name: f"theta_sketch_estimate(theta_union_agg({name}, {log2_size}))" for name in counted
+    }
     measures = aggregates({"impressions": total("impressions"), **estimates})
-    return weeks.cube("store_id", "week_start").agg(*measures)
+    return weeks.cube(*keys).agg(*measures)
 
 
 def order_value_quantiles(orders: DataFrame, accuracy: int = 2000) -> DataFrame:

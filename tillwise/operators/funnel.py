@@ -5,43 +5,24 @@ from pyspark.sql import DataFrame
 from tillwise.functions.numbers import ratio, total
 from tillwise.functions.sql import quote
 from tillwise.operators.pages import FUNNEL_EVENTS
-from tillwise.operators.periods import PERIOD_DATES
-from tillwise.operators.relational import (
-    STORE,
-    STORE_DAY,
-    beside,
-    derive_once,
-    numbered_rows,
-    project,
-    summarize,
-)
-from tillwise.sources.schemas import FEED_DAY
-
-
-def daily_events(events: DataFrame) -> DataFrame:
-    """Carts and checkouts per store and day that has events of any kind."""
-    counts = {name: total("event_count", f"event_name = {quote(name)}") for name in FUNNEL_EVENTS}
-    days = derive_once(summarize(events, STORE_DAY, **counts), report_date=FEED_DAY["funnel_events"])
-    return days.where("report_date IS NOT NULL")
+from tillwise.operators.periods import dated, period_sums
+from tillwise.operators.relational import STORE, beside, derive, numbered_rows, project, summarize
 
 
 def dated_funnels(events: DataFrame) -> DataFrame:
     """The stores whose events carry dates, even if none of them is recent."""
-    return daily_events(events).select(*STORE).distinct()
+    days = dated(events, "funnel_events")
+    return days.where("report_date IS NOT NULL").select(*STORE).distinct()
 
 
 def event_totals(events: DataFrame, periods: DataFrame) -> DataFrame:
     """Carts and checkouts in both periods, for the stores whose events carry dates."""
-    days = daily_events(events).join(project(periods, "store_id", *PERIOD_DATES), STORE)
-    return summarize(
-        days,
-        STORE,
-        **{
-            prefix + name: total(name, f"report_date BETWEEN {period}_start AND {period}_end")
-            for name in FUNNEL_EVENTS
-            for period, prefix in (("current", ""), ("previous", "previous_"))
-        },
-    )
+    counts = {name: f"if(event_name = {quote(name)}, event_count, 0)" for name in FUNNEL_EVENTS}
+    sums = period_sums(derive(dated(events, "funnel_events"), **counts), periods, FUNNEL_EVENTS)
+    stores = dated_funnels(events).join(periods.select(*STORE), STORE)
+    names = (prefix + name for name in FUNNEL_EVENTS for prefix in ("", "previous_"))
+    filled = {name: f"coalesce({name}, 0)" for name in names}
+    return project(beside(stores, sums), "store_id", **filled)
 
 
 def funnel_health(compared: DataFrame, totals: DataFrame, landing_mart: DataFrame) -> DataFrame:

@@ -1,41 +1,33 @@
-"""Business metrics per store, by day and by period. All start from one pass over each core feed."""
+"""Business metrics per store, by period and by day."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.numbers import as_total, denoise, ratio, total, weighted_total
+from tillwise.functions.numbers import as_total, denoise, known, ratio, total
 from tillwise.functions.sql import day, quote, record
-from tillwise.operators.periods import WEEK, period_dates
-from tillwise.operators.relational import (
-    STORE,
-    STORE_DAY,
-    derive,
-    derive_once,
-    project,
-    stack,
-    summarize,
-)
+from tillwise.operators.periods import WEEK, dated, period_sums
+from tillwise.operators.relational import STORE, STORE_DAY, derive, project, stack, summarize
 from tillwise.operators.traffic import TRAFFIC_MEASURES
 from tillwise.sources.feeds import Tables
-from tillwise.sources.schemas import FEED_DAY
 
-_DAILY_SUMS = {
-    "channel_traffic": {"sessions": total(TRAFFIC_MEASURES["sessions"])},
-    "store_daily": {"revenue": total("total_sales"), "orders": total("orders")},
+# What each core feed adds to the sums behind the metrics, per row.
+_MEASURES = {
+    "channel_traffic": {"sessions": TRAFFIC_MEASURES["sessions"]},
+    "store_daily": {"revenue": "total_sales", "orders": "orders"},
     "ad_group_days": {
-        "ad_spend": total("cost"),
-        "ad_clicks": total("clicks"),
-        "ad_conversions": total("conversions"),
-        "ad_value": total("conversion_value"),
+        "ad_spend": "cost",
+        "ad_clicks": "clicks",
+        "ad_conversions": "conversions",
+        "ad_value": "conversion_value",
     },
     "organic_search": {
-        "seo_impressions": total("impressions"),
-        "seo_clicks": total("clicks"),
-        "seo_position_weight": weighted_total("position", "impressions"),
+        "seo_impressions": "impressions",
+        "seo_clicks": "clicks",
+        "seo_position_weight": f"{known('position')} * impressions",
     },
 }
-_SUMS = [name for sums in _DAILY_SUMS.values() for name in sums]
+_SUMS = [name for measures in _MEASURES.values() for name in measures]
 _AMOUNTS = ("revenue", "ad_spend", "ad_conversions", "ad_value")
 
 # Each rate's numerator and denominator.
@@ -77,48 +69,17 @@ REVENUE_EFFECTS = {
 SMALLEST_AMOUNT = 1e-6
 
 
-def feed_days(feeds: Tables) -> DataFrame:
-    """Each core feed's sums per store and day. Undated rows are kept, with a null day."""
-    parts = []
-    for name, sums in _DAILY_SUMS.items():
-        part = summarize(feeds[name], STORE_DAY, feed=quote(name), **sums)
-        if FEED_DAY[name] != "report_date":
-            # A day has only one valid spelling, so its text can be parsed after summing.
-            part = derive_once(part, report_date=FEED_DAY[name])
-        parts.append(part)
-    return stack(*parts)
-
-
-def daily_totals(days: DataFrame) -> DataFrame:
-    """``feed_days`` as one row per store and day; the sums of a feed that lacks the day are null.
-
-    The result is partitioned by store, so the windows and sums that follow need no more shuffles.
-    """
-    return summarize(
-        days.where("report_date IS NOT NULL").repartition("store_id"),
-        STORE_DAY,
-        feeds_present="int(count(*))",
-        **{name: f"max({name})" for name in _SUMS},
-    )
-
-
-def compared_periods(daily: DataFrame, last_day: date, period_days: int = WEEK) -> DataFrame:
-    """One row per store that has aligned periods, with their dates and metrics.
+def compared_periods(feeds: Tables, periods: DataFrame) -> DataFrame:
+    """Each store's row of ``periods.aligned_periods`` with the metrics of both periods.
 
     The current period's metrics have their plain names, the others the prefix ``previous_``.
     """
-    dates = period_dates(period_days)
-    days = derive(
-        _complete_days(daily, last_day, period_days),
-        current_end="max(if(closes_periods, report_date, NULL)) OVER (PARTITION BY store_id)",
-    ).where(f"report_date BETWEEN {dates['previous_start']} AND current_end")
-    periods = {"": ">", "previous_": "<="}
-    sums = {
-        prefix + name: _typed(name, total(name, f"report_date {side} {dates['previous_end']}"))
-        for prefix, side in periods.items()
-        for name in _SUMS
-    }
-    return derive(summarize(days, ["store_id", "current_end"], **sums), **dates, **_rates())
+    rows = (
+        project(dated(feeds[feed], feed), *STORE_DAY, **measures)
+        for feed, measures in _MEASURES.items()
+    )
+    sums = period_sums(stack(*rows), periods, _SUMS)
+    return derive(sums, **_rates())
 
 
 def period_summary(compared: DataFrame) -> DataFrame:
@@ -137,18 +98,21 @@ def period_summary(compared: DataFrame) -> DataFrame:
     return compared.selectExpr("store_id", f"inline(array({', '.join(rows)}))")
 
 
-def period_history(daily: DataFrame, last_day: date, period_days: int = WEEK) -> DataFrame:
+def period_history(feeds: Tables, last_day: date, period_days: int = WEEK) -> DataFrame:
     """The comparison and its revenue effects for every day on which a report was possible."""
-    spans = {
-        "": _rows_back(period_days - 1, 0),
-        "previous_": _rows_back(2 * period_days - 1, period_days),
-    }
+    reach = 2 * period_days - 1
+    spans = {"": _rows_back(period_days - 1, 0), "previous_": _rows_back(reach, period_days)}
     rolling = {
         prefix + name: _typed(name, f"sum({name}) OVER ({span})")
         for prefix, span in spans.items()
         for name in _SUMS
     }
-    ends = derive(_complete_days(daily, last_day, period_days), **rolling).where("closes_periods")
+    daily = _daily_totals(_feed_days(feeds).where(f"report_date <= {day(last_day)}"))
+    ends = derive(
+        daily.where(f"feeds_present = {len(_MEASURES)}"),
+        opening=f"lag(report_date, {reach}) OVER (PARTITION BY store_id ORDER BY report_date)",
+        **rolling,
+    ).where(f"datediff(report_date, opening) = {reach}")
     return project(
         derive(ends, **_rates()),
         "store_id",
@@ -160,38 +124,56 @@ def period_history(daily: DataFrame, last_day: date, period_days: int = WEEK) ->
     )
 
 
-def daily_growth(days: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """A gapless daily series per store from ``feed_days``, with trailing seven-day figures."""
+def daily_growth(feeds: Tables, first_day: date, last_day: date) -> DataFrame:
+    """A gapless daily series for every store in the core feeds, with trailing seven-day figures."""
     lead_in = day(first_day - timedelta(days=WEEK - 1))
     calendar = project(
-        days.select(*STORE).distinct(),
+        stack(*(feeds[name].select(*STORE) for name in _MEASURES)).distinct(),
         "store_id",
         report_date=f"explode(sequence({lead_in}, {day(last_day)}))",
     )
+    in_range = _feed_days(feeds).where(f"report_date BETWEEN {lead_in} AND {day(last_day)}")
     shown = ("revenue", "orders", "sessions", "ad_spend", "seo_clicks")
-    in_range = days.where(f"report_date BETWEEN {lead_in} AND {day(last_day)}")
-    series = summarize(
-        stack(in_range, calendar).repartition("store_id"),
-        STORE_DAY,
-        feeds_present="int(count(feed))",
-        **{name: f"max({name})" for name in shown},
+    weekly = derive(
+        _daily_totals(stack(in_range, calendar)),
+        **{f"week_{name}": f"sum({name}) OVER ({_rows_back(WEEK - 1, 0)})" for name in shown},
+    )
+    return project(
+        weekly.where(f"report_date >= {day(first_day)}"),
+        *STORE_DAY,
+        "feeds_present",
+        *shown,
+        revenue_7d=as_total("coalesce(week_revenue, 0)"),
+        conversion_rate_7d=ratio("week_orders", "week_sessions"),
+        site_roi_7d=ratio("week_revenue", "week_ad_spend"),
     )
-    week = {name: f"coalesce(sum({name}) OVER ({_rows_back(WEEK - 1, 0)}), 0)" for name in shown}
-    return derive(
-        series,
-        revenue_7d=as_total(week["revenue"]),
-        conversion_rate_7d=ratio(week["orders"], week["sessions"]),
-        site_roi_7d=ratio(week["revenue"], week["ad_spend"]),
-    ).where(f"report_date >= {day(first_day)}")
 
 
-def _complete_days(daily: DataFrame, last_day: date, period_days: int) -> DataFrame:
-    """The complete days, marked ``closes_periods`` where two whole periods end on them."""
-    reach = 2 * period_days - 1
-    earliest = f"lag(report_date, {reach}) OVER (PARTITION BY store_id ORDER BY report_date)"
-    return derive(
-        daily.where(f"feeds_present = {len(_DAILY_SUMS)} AND report_date <= {day(last_day)}"),
-        closes_periods=f"datediff(report_date, {earliest}) = {reach}",
+def _feed_days(feeds: Tables) -> DataFrame:
+    """Each core feed's sums per store and day, one feed below the other."""
+    return stack(
+        *(
+            summarize(
+                dated(feeds[feed], feed),
+                STORE_DAY,
+                present="true",
+                **{name: total(measure) for name, measure in measures.items()},
+            )
+            for feed, measures in _MEASURES.items()
+        )
+    )
+
+
+def _daily_totals(feed_days: DataFrame) -> DataFrame:
+    """One row per store and day; the sums of a feed that lacks the day are null.
+
+    The result is partitioned by store, so the windows that follow need no shuffle of their own.
+    """
+    return summarize(
+        feed_days.repartition("store_id"),
+        STORE_DAY,
+        feeds_present="int(count(present))",
+        **{name: f"max({name})" for name in _SUMS},
     )
 
 

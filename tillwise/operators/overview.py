@@ -99,7 +99,7 @@ def priorities(marts: Tables, stores: DataFrame) -> DataFrame:
 
 
 def leading_rows(marts: Tables, rules: Rules = RULES) -> dict[str, DataFrame]:
-    """For each mart, the whole rows that the diagnosis shows, with their ``section`` and ``ord``."""
+    """For each mart, the whole rows that the diagnosis shows, with ``section`` and ``ord``."""
     flagged = rules.diagnosis_flagged_rows
     choices = {
         "channel_performance": ("'channels'", "true", rules.diagnosis_channel_rows),

@@ -6,7 +6,7 @@ from tillwise.functions import urls
 from tillwise.functions.numbers import ratio, total
 from tillwise.functions.sql import first_label, quote, quote_all
 from tillwise.functions.text import shorten, strip
-from tillwise.operators.relational import STORE, derive, derive_once, project, stack, summarize
+from tillwise.operators.relational import STORE, derive, project, stack, summarize
 from tillwise.operators.skew import lookup, top_rows
 from tillwise.rules import RULES, Rules
 from tillwise.sources.feeds import Tables
@@ -37,7 +37,7 @@ def with_clean_url(rows: DataFrame, stores: DataFrame, keep_query: bool = True)
         parameters=urls.query_string(whole) if keep_query else "''",
     )
     url = f"concat_ws('?', {urls.resolve('address', 'base')}, nullif(parameters, ''))"
-    cleaned = derive_once(pieces, url=f"if(stripped = '', '', {url})")
+    cleaned = derive(pieces, url=f"if(stripped = '', '', {url})")
     return cleaned.drop("base", "stripped", "address", "parameters")
 
 

@@ -4,145 +4,174 @@ A feed covers a day if it has any row for it. A day is complete if all core feed
 arrive late, so the periods end on the latest day that closes enough consecutive complete days.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.sql import day, quote, record
-from tillwise.operators.relational import STORE, derive, derive_once, project, stack, summarize
-from tillwise.operators.skew import lookup
+from tillwise.functions.daysets import day_bit, day_block, first_day, last_run_end, up_to
+from tillwise.functions.numbers import amount_total, total
+from tillwise.functions.sql import all_labels, day, quote, record
+from tillwise.operators.relational import (
+    STORE,
+    STORE_DAY,
+    derive,
+    derive_once,
+    project,
+    stack,
+    summarize,
+)
+from tillwise.operators.skew import lookup, top_rows
 from tillwise.rules import RULES, Rules
 from tillwise.sources.feeds import Tables
 from tillwise.sources.schemas import CORE_FEEDS, FEED_DAY
+from tillwise.sources.scratch import is_small
 
 WEEK = 7
 PERIOD_DATES = ("previous_start", "previous_end", "current_start", "current_end")
 
+_LAST_DAYS = {feed: f"max({last_run_end('block', feed)})" for feed in CORE_FEEDS}
 
-def covered_days(feed_days: DataFrame) -> DataFrame:
-    """One row per store with each core feed's sorted days, and the ``complete`` ones.
 
-    ``feed_days`` has the columns ``store_id``, ``feed`` and ``report_date``, and may be a stream.
-    The arrays are bounded by the calendar, however many rows a store has.
-    """
-    days = {
-        feed: f"sort_array(collect_set(if(feed = {quote(feed)}, report_date, NULL)))"
-        for feed in CORE_FEEDS
-    }
-    complete = CORE_FEEDS[0]
-    for feed in CORE_FEEDS[1:]:
-        complete = f"array_intersect({complete}, {feed})"
-    return derive(summarize(feed_days, STORE, **days), complete=complete)
-
-
-def latest_run_end(days: str, length: int, last_day: date) -> str:
-    """The latest day up to ``last_day`` that ends ``length`` consecutive days of a sorted array."""
-    unbroken = f"datediff(closing, get({days}, place - {length - 1})) = {length - 1}"
-    return f"array_max(filter({days}, (closing, place) -> closing <= {day(last_day)} AND {unbroken}))"
+def dated(rows: DataFrame, feed: str) -> DataFrame:
+    """A feed's rows with their day as a date in ``report_date``, however the feed writes it."""
+    parsed = FEED_DAY[feed]
+    return rows if parsed == "report_date" else derive_once(rows, report_date=parsed)
 
 
-def period_dates(period_days: int) -> dict[str, str]:
-    """The bounds of both periods, given the column ``current_end``."""
-    if period_days < 1:
-        raise ValueError(f"A period must have at least one day, not {period_days}")
-    return {
-        "previous_start": f"date_sub(current_end, {2 * period_days - 1})",
-        "previous_end": f"date_sub(current_end, {period_days})",
-        "current_start": f"date_sub(current_end, {period_days - 1})",
-        "current_end": "current_end",
-    }
-
+def coverage_bits(feeds: Tables) -> DataFrame:
+    """Per store and block of days, the bits of the days that each core feed covers.
 
-def aligned_periods(covered: DataFrame, last_day: date, period_days: int = WEEK) -> DataFrame:
-    """The bounds of the latest two adjacent periods, for the stores that have them."""
-    ends = derive_once(covered, current_end=latest_run_end("complete", 2 * period_days, last_day))
-    return project(ends.where("current_end IS NOT NULL"), "store_id", **period_dates(period_days))
+    Only two columns of each feed are read. This also works on streams.
+    """
+    marks = (
+        project(
+            dated(feeds[name], name),
+            "store_id",
+            block=day_block("report_date"),
+            **{feed: day_bit("report_date") if feed == name else "0L" for feed in CORE_FEEDS},
+        )
+        for name in CORE_FEEDS
+    )
+    bits = {feed: f"coalesce(bit_or({feed}), 0)" for feed in CORE_FEEDS}
+    return summarize(stack(*marks), ["store_id", "block"], **bits)
 
 
-def source_coverage(covered: DataFrame) -> DataFrame:
-    """The first, last, covered and missing days of every store's core feeds."""
+def aligned_periods(bits: DataFrame, last_day: date, period_days: int = WEEK) -> DataFrame:
+    """From ``coverage_bits``, the latest two adjacent periods of the stores that have them."""
+    ends = summarize(_with_ends(bits, last_day, period_days), STORE, current_end="max(periods_end)")
     return project(
-        _per_feed(covered),
+        ends.where("current_end IS NOT NULL"),
         "store_id",
-        "feed",
-        first_date="array_min(days)",
-        last_date="array_max(days)",
-        covered_days="bigint(size(days))",
-        missing_days="coalesce(datediff(array_max(days), array_min(days)) + 1L - size(days), 0)",
-        usable="size(days) > 0",
+        previous_start=f"date_sub(current_end, {2 * period_days - 1})",
+        previous_end=f"date_sub(current_end, {period_days})",
+        current_start=f"date_sub(current_end, {period_days - 1})",
+        current_end="current_end",
+    )
+
+
+def source_coverage(bits: DataFrame) -> DataFrame:
+    """From ``coverage_bits``, the first, last, covered and missing days of each core feed."""
+    first, last = f"min({first_day('block', 'days')})", f"max({last_run_end('block', 'days')})"
+    return summarize(
+        _per_feed(bits),
+        ["store_id", "feed"],
+        first_date=first,
+        last_date=last,
+        covered_days="sum(bit_count(days))",
+        missing_days=f"coalesce(datediff({last}, {first}) + 1 - sum(bit_count(days)), 0)",
+        usable="any(days <> 0)",
     )
 
 
 def coverage_gaps(
-    covered: DataFrame, last_day: date, period_days: int = WEEK, rules: Rules = RULES
+    bits: DataFrame, last_day: date, period_days: int = WEEK, rules: Rules = RULES
 ) -> DataFrame:
     """Why a store has no aligned periods: feeds without dates, or else the days that they lack."""
-    length = 2 * period_days
-    latest = f"least({day(last_day)}, {', '.join(f'array_max({feed})' for feed in CORE_FEEDS)})"
-    blocked = derive(
-        covered.where(f"{latest_run_end('complete', length, last_day)} IS NULL"),
-        all_dated=" AND ".join(f"size({feed}) > 0" for feed in CORE_FEEDS),
-        wanted=f"sequence(date_sub({latest}, {length - 1}), {latest})",
+    stores = summarize(
+        _with_ends(bits, last_day, period_days), STORE, current_end="max(periods_end)", **_LAST_DAYS
+    ).where("current_end IS NULL")
+    latest = f"least({day(last_day)}, {', '.join(CORE_FEEDS)})"
+    wanted = project(
+        stores,
+        "store_id",
+        dateless=all_labels({feed: f"{feed} IS NULL" for feed in CORE_FEEDS}),
+        wanted_date=f"explode(sequence(date_sub({latest}, {2 * period_days - 1}), {latest}))",
     )
-    missing = f"""CASE
-        WHEN all_dated THEN slice(array_except(wanted, days), 1, {rules.gap_rows})
-        WHEN size(days) = 0 THEN array(NULL)
-    END"""
+    found = derive(wanted, block=day_block("wanted_date")).join(bits, ["store_id", "block"], "left")
+    lacks_day = f"coalesce(days & {day_bit('wanted_date')}, 0) = 0"
+    to_blame = f"if(size(dateless) = 0, {lacks_day}, array_contains(dateless, feed))"
+    lacking = _per_feed(found).where(to_blame)
+    earliest = top_rows(lacking, ["store_id", "feed"], ["wanted_date"], rules.gap_rows)
     return project(
-        _per_feed(blocked).selectExpr("*", f"posexplode({missing}) AS (place, missing_date)"),
+        earliest.where("size(dateless) = 0 OR ord = 1"),
         "store_id",
         "feed",
-        ord="place + 1",
-        reason="if(all_dated, 'gap', 'no_dates')",
-        missing_date="missing_date",
+        "ord",
+        reason="if(size(dateless) = 0, 'gap', 'no_dates')",
+        missing_date="if(size(dateless) = 0, wanted_date, NULL)",
     )
 
 
-def report_readiness(covered: DataFrame, last_day: date, period_days: int = WEEK) -> DataFrame:
+def report_readiness(bits: DataFrame, last_day: date, period_days: int = WEEK) -> DataFrame:
     """Whether each store's report can run, for which period, and which feed is furthest behind."""
-    ends = derive(covered, current_end=latest_run_end("complete", 2 * period_days, last_day))
-    progress = (record({"last": f"array_max({feed})", "feed": quote(feed)}) for feed in CORE_FEEDS)
-    return project(
-        ends,
-        "store_id",
-        complete_days="bigint(size(complete))",
-        current_end="current_end",
-        ready="current_end IS NOT NULL",
+    counted = derive(bits, **{feed: up_to("block", feed, day(last_day)) for feed in CORE_FEEDS})
+    progress = (record({"last": last, "feed": quote(feed)}) for feed, last in _LAST_DAYS.items())
+    return summarize(
+        _with_ends(counted.where(f"{' | '.join(CORE_FEEDS)} <> 0"), last_day, period_days),
+        STORE,
+        complete_days="sum(bit_count(complete))",
+        current_end="max(periods_end)",
+        ready="max(periods_end) IS NOT NULL",
         slowest_feed=f"least({', '.join(progress)}).feed",
     )
 
 
 def in_current_period(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """The rows whose ``report_date`` lies in their store's current period."""
-    bounded = _with_bounds(rows, periods, "current_start")
-    return bounded.where("report_date BETWEEN current_start AND current_end")
+    return _from(rows, periods, "current_start")
 
 
 def in_both_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """The rows that lie in either period of their store, marked by ``is_current``."""
-    bounded = _with_bounds(rows, periods, "previous_start", "current_start")
-    inside = bounded.where("report_date BETWEEN previous_start AND current_end")
-    return derive(inside, is_current="report_date >= current_start")
+    return derive(_from(rows, periods, "previous_start"), is_current="report_date >= current_start")
+
+
+def period_sums(rows: DataFrame, periods: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per store with rows in its periods: their dates, and each sum now and as ``previous_``."""
+    amounts = {name for name, kind in rows.dtypes if kind.startswith("decimal")}
+    if not is_small(periods):
+        # The join will be a shuffle, which should carry days rather than rows.
+        rows = summarize(rows, STORE_DAY, **{name: total(name) for name in measures})
+    sums = {
+        prefix + name: (amount_total if name in amounts else total)(name, where=test)
+        for name in measures
+        for prefix, test in (("", "is_current"), ("previous_", "NOT is_current"))
+    }
+    return summarize(in_both_periods(rows, periods), [*STORE, *PERIOD_DATES], **sums)
 
 
-def _with_bounds(rows: DataFrame, periods: DataFrame, *starts: str) -> DataFrame:
-    bounds = project(periods, "store_id", *starts, "current_end")
-    return lookup(rows, bounds, STORE, spread_by=["report_date"], how="inner")
+def _from(rows: DataFrame, periods: DataFrame, start: str) -> DataFrame:
+    bounds = project(periods, "store_id", *PERIOD_DATES)
+    bounded = lookup(rows, bounds, STORE, spread_by=["report_date"], how="inner")
+    return bounded.where(f"report_date BETWEEN {start} AND current_end")
 
 
-def _per_feed(covered: DataFrame) -> DataFrame:
-    feeds = ", ".join(record({"feed": quote(feed), "days": feed}) for feed in CORE_FEEDS)
-    return covered.selectExpr("*", f"inline(array({feeds}))")
-
-
-def dated_rows(feeds: Tables) -> DataFrame:
-    """The store, feed and day of every row of the core feeds; also works on streams."""
-    return stack(
-        *(
-            derive_once(
-                project(feeds[name], "store_id", "report_date", feed=quote(name)),
-                report_date=FEED_DAY[name],
-            )
-            for name in CORE_FEEDS
-        )
+def _with_ends(bits: DataFrame, last_day: date, period_days: int) -> DataFrame:
+    """Add each block's ``complete`` days, and the latest ``periods_end`` from it backwards."""
+    if period_days < 1:
+        raise ValueError(f"A period must have at least one day, not {period_days}")
+    length = 2 * period_days
+    by_block = "OVER (PARTITION BY store_id ORDER BY block)"
+    earlier = (
+        f"if(lag(block, {back}) {by_block} = block - {back}, lag(complete, {back}) {by_block}, 0L)"
+        for back in range(1, ceil((length - 1) / 64) + 1)
     )
+    complete = derive(bits, complete=up_to("block", f"({' & '.join(CORE_FEEDS)})", day(last_day)))
+    return derive(complete, periods_end=last_run_end("block", "complete", *earlier, length=length))
+
+
+def _per_feed(bits: DataFrame) -> DataFrame:
+    feeds = ", ".join(record({"feed": quote(feed), "days": feed}) for feed in CORE_FEEDS)
+    return bits.selectExpr("*", f"inline(array({feeds}))")

@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillwise.functions.daysets import day_bit, day_block
 from tillwise.functions.numbers import known, total
 from tillwise.functions.sql import day, quote
-from tillwise.operators.relational import STORE, STORE_DAY, derive, derive_once, stack, summarize
+from tillwise.operators.periods import dated
+from tillwise.operators.relational import STORE, STORE_DAY, derive, project, stack, summarize
 from tillwise.operators.traffic import TRAFFIC_MEASURES
 from tillwise.sources.feeds import Tables
 from tillwise.sources.schemas import FEED_DAY
@@ -38,25 +40,19 @@ def within_days(rows: DataFrame, feed: str, first_day: date, last_day: date) ->
 
 def window_accounts(feeds: Tables, first_day: date, last_day: date) -> DataFrame:
     """Per store and dated feed, the rows inside, before and after a window, and those undated."""
-    days = (
-        summarize(
-            derive(feeds[name], report_date=dating),
-            STORE_DAY,
-            feed=quote(name),
-            row_count="count(*)",
-        )
-        for name, dating in FEED_DAY.items()
-    )
     inside = f"report_date BETWEEN {day(first_day)} AND {day(last_day)}"
-    return summarize(
-        stack(*days),
-        ["store_id", "feed"],
-        kept_rows=total("row_count", inside),
-        earlier_rows=total("row_count", f"report_date < {day(first_day)}"),
-        later_rows=total("row_count", f"report_date > {day(last_day)}"),
-        undated_rows=total("row_count", "report_date IS NULL"),
-        kept_days=f"count_if({inside})",
-    )
+    counts = {
+        "kept_rows": f"count_if({inside})",
+        "earlier_rows": f"count_if(report_date < {day(first_day)})",
+        "later_rows": f"count_if(report_date > {day(last_day)})",
+        "undated_rows": "count_if(report_date IS NULL)",
+        "kept_days": f"bit_count(bit_or(if({inside}, {day_bit('report_date')}, 0)))",
+    }
+    days = (project(dated(feeds[name], name), *STORE_DAY, feed=quote(name)) for name in FEED_DAY)
+    keys = ["store_id", "feed"]
+    rows = derive(stack(*days), block=day_block("report_date"))
+    blocks = summarize(rows, [*keys, "block"], **counts)
+    return summarize(blocks, keys, **{name: total(name) for name in counts})
 
 
 def _audit(rows: DataFrame, feed: str) -> DataFrame:
@@ -70,7 +66,7 @@ def _audit(rows: DataFrame, feed: str) -> DataFrame:
         incomplete=total("copies", " OR ".join(f"{measure} IS NULL" for measure in measures)),
     )
     return summarize(
-        derive_once(keys, report_date=FEED_DAY[feed]),
+        dated(keys, feed),
         STORE,
         feed=quote(feed),
         row_count="sum(row_count)",

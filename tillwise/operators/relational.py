@@ -28,10 +28,9 @@ def derive_once(frame: DataFrame, /, **computed: str) -> DataFrame:
     Catalyst would copy them into each such filter and push it down to the raw rows. It doesn't
     do that with the output of a generator, so here they are evaluated once per row.
     """
-    return frame.selectExpr(
-        *(name for name in frame.columns if name not in computed),
-        f"inline(array({record(computed)}))",
-    )
+    others = [name for name in frame.columns if name not in computed]
+    results = record({name: name for name in computed})
+    return project(frame, *others, **computed).selectExpr(*others, f"inline(array({results}))")
 
 
 def summarize(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -66,7 +65,8 @@ def numbered_rows(
     items = [record({name: row.get(name, "NULL") for name in fields}) for row in rows]
     listed = f"array({', '.join(items)})"
     if any("when" in row for row in rows):
-        optional = (f"if({row.get('when', 'true')}, {item}, NULL)" for row, item in zip(rows, items))
+        tests = (row.get("when", "true") for row in rows)
+        optional = (f"if({test}, {item}, NULL)" for test, item in zip(tests, items))
         listed = f"array_compact(array({', '.join(optional)}))"
     exploded = frame.selectExpr(*keep, f"posexplode({listed}) AS (place, item)")
     return exploded.selectExpr(*keep, "place + 1 AS ord", "item.*")

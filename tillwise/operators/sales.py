@@ -1,4 +1,4 @@
-"""Orders and daily sales: listings, attribution, current versions and checks against other feeds."""
+"""Orders and daily sales: listings, attribution, latest versions and checks against other feeds."""
 
 from collections.abc import Sequence
 
@@ -8,15 +8,8 @@ from tillwise.functions import urls
 from tillwise.functions.dates import days_between
 from tillwise.functions.numbers import as_total, denoise, ratio, ratio_or_null, total
 from tillwise.functions.sql import first_label, record
-from tillwise.operators.relational import (
-    STORE,
-    STORE_DAY,
-    derive,
-    derive_once,
-    project,
-    stack,
-    summarize,
-)
+from tillwise.operators.periods import dated
+from tillwise.operators.relational import STORE, STORE_DAY, derive, project, stack, summarize
 from tillwise.operators.skew import lookup
 from tillwise.operators.traffic import TRAFFIC_MEASURES
 from tillwise.rules import RULES, Rules
@@ -35,9 +28,8 @@ def order_listing(orders: DataFrame) -> DataFrame:
 
 def sales_per_day(orders: DataFrame) -> DataFrame:
     """Named orders and sales on each day that has rows, as they came; also works on streams."""
-    dated = derive_once(orders, report_date=FEED_DAY["store_orders"])
     return summarize(
-        dated.where("report_date IS NOT NULL"),
+        dated(orders, "store_orders").where("report_date IS NOT NULL"),
         STORE_DAY,
         orders="count(order_name)",
         total_sales=total("total_price"),
@@ -114,14 +106,12 @@ def revenue_reconciliation(feeds: Tables, rules: Rules = RULES) -> DataFrame:
         "ad_value": ("ad_group_days", "conversion_value"),
     }
     parts = (
-        summarize(
-            derive_once(feeds[feed], report_date=FEED_DAY[feed]), STORE_DAY, **{claim: total(amount)}
-        )
+        summarize(dated(feeds[feed], feed), STORE_DAY, **{claim: total(amount)})
         for claim, (feed, amount) in claims.items()
     )
-    dated = stack(*parts).where("report_date IS NOT NULL")
+    days = stack(*parts).where("report_date IS NOT NULL")
     gaps = derive(
-        summarize(dated, STORE_DAY, **{claim: f"max({claim})" for claim in claims}),
+        summarize(days, STORE_DAY, **{claim: f"max({claim})" for claim in claims}),
         order_gap=as_total("order_revenue - shop_revenue"),
         analytics_gap=as_total("analytics_revenue - shop_revenue"),
         ad_gap=as_total("ad_value - shop_revenue"),

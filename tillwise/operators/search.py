@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tillwise.functions.daysets import day_bit, day_block
 from tillwise.functions.numbers import (
     amount_total,
     as_total,
@@ -14,7 +15,7 @@ from tillwise.functions.numbers import (
     total,
     weighted_total,
 )
-from tillwise.functions.sql import all_labels, first_label, quote
+from tillwise.functions.sql import all_labels, first_label, quote, switch
 from tillwise.functions.text import keyword, shorten
 from tillwise.functions.urls import without_fragment
 from tillwise.operators.ads import ad_rollup
@@ -222,13 +223,11 @@ def organic_rollup(search: DataFrame) -> DataFrame:
         "ctr_sum": f"sum({known('ctr')})",
         "row_count": "count(*)",
     }
-    # Counting distinct days directly would shuffle a row per day. Here a bit stands for each day
-    # of a block of 64, so a row per block is enough.
     blocks = summarize(
-        derive(search, block="shiftright(unix_date(report_date), 6)"),
+        derive(search, block=day_block("report_date")),
         [*QUERY_PAGE, "block"],
         **sums,
-        days="bit_count(bit_or(shiftleft(1L, unix_date(report_date) & 63)))",
+        days=f"bit_count(bit_or({day_bit('report_date')}))",
     )
     return project(
         summarize(blocks, QUERY_PAGE, **{name: total(name) for name in (*sums, "days")}),
@@ -255,13 +254,22 @@ def search_segments(search: DataFrame) -> DataFrame:
         "device": ["device"],
         "store": [],
     }
-    names = {name: f"grouping_id() = {place}" for place, name in enumerate(levels)}
+    # A query now has one row per country and device. Marking the first of them in each wider
+    # segment turns the distinct counts into plain ones, with one shuffle for all levels.
+    firsts = {"first_in_country_device": "true"}
+    for column in ("device", "country"):
+        window = f"OVER (PARTITION BY store_id, query ORDER BY {column})"
+        firsts["first_in_store"] = opens = f"row_number() {window} = 1"
+        firsts[f"first_in_{column}"] = f"{opens} OR NOT {column} <=> lag({column}) {window}"
+    level = first_label({name: f"grouping_id() = {place}" for place, name in enumerate(levels)})
+    counts = {name: f"count_if(is_named AND first_in_{name})" for name in levels}
     measures = {
-        "segment_level": first_label(names),
+        "segment_level": level,
         **_VOLUME,
         "position": ratio("sum(position_weight)", "sum(impressions)"),
-        "query_count": "count(DISTINCT query)",
+        "query_count": switch(level, counts),
     }
+    queries = derive(queries, is_named="query IS NOT NULL", **firsts)
     sets = [[*STORE, *columns] for columns in levels.values()]
     return project(
         queries.groupingSets(sets, *sets[0]).agg(*aggregates(measures)),
@@ -310,22 +318,27 @@ def paid_organic_overlap(search: DataFrame, terms: DataFrame) -> DataFrame:
 def keyword_pages(search: DataFrame) -> DataFrame:
     """Sums per keyword and page without its fragment, where both are given."""
     spellings = derive(summarize(search, QUERY_PAGE, **_VOLUME), page=without_fragment("page"))
-    return summarize(with_keyword(spellings.where("page <> ''")), [*STORE_KEYWORD, "page"], **_VOLUME)
+    named = with_keyword(spellings.where("page <> ''"))
+    return summarize(named, [*STORE_KEYWORD, "page"], **_VOLUME)
 
 
 def keyword_cannibalization(search: DataFrame) -> DataFrame:
     """The keywords for which several pages of one store are shown, with the two leading pages."""
     pages = keyword_pages(search).where("impressions > 0")
     contested = summarize(pages, STORE_KEYWORD, page_count="count(*)", **_VOLUME)
-    leaders = summarize(
-        top_rows(pages, STORE_KEYWORD, ["impressions DESC", "page"], 2),
-        STORE_KEYWORD,
-        lead_page="min_by(page, ord)",
-        second_page="max_by(page, ord)",
-        lead_impressions="max(impressions)",
-    ).where("lead_page <> second_page")
-    rivals = contested.where("page_count >= 2").join(leaders, STORE_KEYWORD)
-    return derive(rivals, lead_share=ratio("lead_impressions", "impressions")).drop("lead_impressions")
+    # Clicks never decide the order. Naming them makes both sides read the same columns, so Spark
+    # scans and shuffles the feed once.
+    leaders = top_rows(pages, STORE_KEYWORD, ["impressions DESC", "page", "clicks"], 2)
+    before = "OVER (PARTITION BY store_id, keyword ORDER BY ord)"
+    pairs = project(
+        leaders,
+        *STORE_KEYWORD,
+        lead_page=f"lag(page) {before}",
+        second_page="page",
+        lead_seen=f"lag(impressions) {before}",
+    ).where("lead_page IS NOT NULL")
+    rivals = contested.where("page_count >= 2").join(pairs, STORE_KEYWORD)
+    return derive(rivals, lead_share=ratio("lead_seen", "impressions")).drop("lead_seen")
 
 
 def with_keyword(rows: DataFrame, text: str = "query") -> DataFrame:

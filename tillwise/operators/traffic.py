@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from tillwise.functions.changes import relative_change, tone
 from tillwise.functions.numbers import ratio, read_amount, read_count, total
 from tillwise.functions.sql import quote
-from tillwise.operators.periods import in_both_periods
-from tillwise.operators.relational import STORE, derive, derive_once, project, stack, summarize
+from tillwise.operators.periods import dated, in_both_periods
+from tillwise.operators.relational import STORE, derive, project, stack, summarize
 from tillwise.operators.skew import top_rows
 from tillwise.rules import RULES, Rules
 from tillwise.sources.feeds import Tables
@@ -31,11 +31,11 @@ _MART_SUMS = ("sessions", "engaged_sessions", "clicks", "cost", "conversions", "
 
 def conform_traffic(traffic: DataFrame) -> DataFrame:
     """Type the traffic feed row by row. Unreadable values are counted and become 0 or no date."""
-    typed = derive(traffic, report_date=FEED_DAY["channel_traffic"], **TRAFFIC_MEASURES)
+    parsed = {"report_date": FEED_DAY["channel_traffic"], **TRAFFIC_MEASURES}
     return derive(
-        typed,
+        derive(traffic, **parsed),
         **{name: f"coalesce({name}, 0)" for name in TRAFFIC_MEASURES},
-        unreadable=" + ".join(f"int({name} IS NULL)" for name in ("report_date", *TRAFFIC_MEASURES)),
+        unreadable=" + ".join(f"int({name} IS NULL)" for name in parsed),
     )
 
 
@@ -105,10 +105,9 @@ def channel_mart(feeds: Tables) -> DataFrame:
 
 def channel_change(traffic: DataFrame, periods: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The largest channels of the current period, with the change in their sessions."""
-    dated = derive_once(traffic, report_date=FEED_DAY["channel_traffic"])
-    rows = derive(in_both_periods(dated, periods), sessions=TRAFFIC_MEASURES["sessions"])
+    rows = in_both_periods(dated(traffic, "channel_traffic"), periods)
     sums = summarize(
-        rows,
+        derive(rows, sessions=TRAFFIC_MEASURES["sessions"]),
         ["store_id", "channel"],
         current_sessions=total("sessions", where="is_current"),
         previous_sessions=total("sessions", where="NOT is_current"),

@@ -12,7 +12,7 @@ from tillwise.operators.relational import STORE, derive, stack
 from tillwise.rules import EXPORT_DATE
 from tillwise.sources.feeds import Feeds
 from tillwise.sources.files import load_feed_csv
-from tillwise.sources.releases import Release, publish_tables
+from tillwise.sources.releases import publish_tables, publishing
 from tillwise.sources.schemas import FEED_DAY, FEEDS
 
 LOOKBACK_DAYS = 90
@@ -50,7 +50,8 @@ def daily_sales(
     feeds = Feeds(spark, source)
     orders = feeds["store_orders"]
     stores = stack(feeds["stores"].select(*STORE), orders.select(*STORE)).distinct()
-    days = sales.daily_sales(orders, derive(stores, start_date=day(first_day), end_date=day(last_day)))
+    ranges = derive(stores, start_date=day(first_day), end_date=day(last_day))
+    days = sales.daily_sales(orders, ranges)
     return publish_tables(spark, output, {"daily_sales": days}).read("daily_sales")
 
 
@@ -76,11 +77,10 @@ def import_store_exports(
     ``files`` gives each feed's file in ``source``. The files need no ``store_id`` column and may
     use the providers' column names. Importing a store again replaces its rows and no others.
     """
-    release = Release(spark, output)
     label = str(store_id)
-    for feed, file in files.items():
-        rows = load_feed_csv(spark, f"{source}/{file}", FEEDS[feed])
-        release.write_parts(feed, derive(rows, store_id=f"{store_id}L"), quote(label), {label})
-    release.publish()
+    with publishing(spark, output) as release:
+        for feed, file in files.items():
+            rows = load_feed_csv(spark, f"{source}/{file}", FEEDS[feed])
+            release.write_parts(feed, derive(rows, store_id=f"{store_id}L"), quote(label), {label})
     imported = (release.read(feed, {label}).selectExpr(f"{quote(feed)} AS feed") for feed in files)
     return stack(*imported).groupBy("feed").count()

@@ -8,7 +8,7 @@ from tillwise.functions.dates import day_before, lookback_range
 from tillwise.models import forecast
 from tillwise.operators import ads, comparison, estimates, metrics, pages, sales
 from tillwise.plans.feeds.jobs import LOOKBACK_DAYS
-from tillwise.plans.weekly.queries import Weeks
+from tillwise.plans.weekly.weeks import Weeks
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds
 
@@ -20,32 +20,28 @@ def daily_growth_metrics(
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Sales, traffic, ads and search for every day of the lookback, with seven-day figures."""
-    days = metrics.feed_days(Feeds(spark, source))
-    return metrics.daily_growth(days, *lookback_range(run_date, lookback_days))
+    return metrics.daily_growth(Feeds(spark, source), *lookback_range(run_date, lookback_days))
 
 
 def weekly_history_backfill(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE
 ) -> DataFrame:
     """The weekly comparison and revenue effects for every past day that could have had a report."""
-    weeks = Weeks(spark, source, run_date)
-    return metrics.period_history(metrics.daily_totals(weeks.days), weeks.last_day)
+    return metrics.period_history(Feeds(spark, source), day_before(run_date))
 
 
 def custom_period_comparison(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, period_days: int = 28
 ) -> DataFrame:
     """Growth between the latest two adjacent, fully covered periods of a chosen length."""
-    weeks = Weeks(spark, source, run_date)
-    daily = metrics.daily_totals(weeks.days)
-    return comparison.growth_comparison(metrics.compared_periods(daily, weeks.last_day, period_days))
+    return comparison.growth_comparison(Weeks.of(spark, source, run_date, period_days).compared)
 
 
 def portfolio_benchmarks(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE
 ) -> DataFrame:
     """How each store's rates of the current week rank among those of all stores."""
-    return comparison.portfolio_benchmarks(Weeks(spark, source, run_date).compared)
+    return comparison.portfolio_benchmarks(Weeks.of(spark, source, run_date).compared)
 
 
 def revenue_reconciliation(spark: SparkSession, source: str, rules: Rules = RULES) -> DataFrame:
@@ -73,7 +69,7 @@ def budget_reallocation(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """Next week's budgets, moved from ad groups that don't convert to those that do."""
-    return ads.budget_reallocation(Weeks(spark, source, run_date).ad_groups, rules)
+    return ads.budget_reallocation(Weeks.of(spark, source, run_date).ad_groups, rules)
 
 
 def low_purchase_pages(spark: SparkSession, source: str, rules: Rules = RULES) -> DataFrame:

@@ -12,7 +12,7 @@ from tillwise.operators.decoding import decode
 from tillwise.operators.pages import with_clean_url
 from tillwise.operators.relational import derive, project, stack
 from tillwise.sources.feeds import Feeds, Tables
-from tillwise.sources.releases import Release, publish_tables
+from tillwise.sources.releases import Release, publish_tables, publishing
 from tillwise.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -46,9 +46,8 @@ class Fetch:
 
 def acquisition_gate(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Judge every store's latest fetch of each feed, and publish which feeds block which stores."""
-    release = Release(spark, output)
-    write_gate(release, Feeds(spark, source))
-    release.publish()
+    with publishing(spark, output) as release:
+        write_gate(release, Feeds(spark, source))
     return release.read("acquisition_gate")
 
 
@@ -56,7 +55,8 @@ def write_gate(release: Release, feeds: Tables) -> None:
     """Write ``fetch_attempts``, ``acquisition_gate`` and ``blocked_stores``."""
     release.write("fetch_attempts", acquisition.latest_attempts(feeds["api_responses"]))
     gate = acquisition.acquisition_gate(release.read("fetch_attempts"), feeds["stores"])
-    release.write_all({"acquisition_gate": gate, "blocked_stores": acquisition.blocking_feeds(gate)})
+    blocked = acquisition.blocking_feeds(gate)
+    release.write_all({"acquisition_gate": gate, "blocked_stores": blocked})
 
 
 def ingest_web_analytics(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -118,12 +118,11 @@ def ingest_ads(spark: SparkSession, source: str, output: str | None = None) -> D
 
 def ingest_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the fetched orders, and their daily sales with a row for every fetched day."""
-    fetch = Fetch.of(Feeds(spark, source), ["store_orders"])
-    release = Release(spark, output)
-    release.write("store_orders", fetch.rows("store_orders"))
-    orders = release.read("store_orders")
-    release.write("store_daily", sales.daily_sales(orders, fetch.ranges("store_orders")))
-    release.publish()
+    with publishing(spark, output) as release:
+        fetch = Fetch.of(Feeds(spark, source), ["store_orders"])
+        release.write("store_orders", fetch.rows("store_orders"))
+        orders = release.read("store_orders")
+        release.write("store_daily", sales.daily_sales(orders, fetch.ranges("store_orders")))
     return orders.drop("landed_at")
 
 
@@ -132,7 +131,7 @@ def warn_of_optional_feeds(fetch: Fetch) -> None:
     stores = dict(fetch.accepted.groupBy("feed").count().collect())
     for feed in OPTIONAL_FEEDS:
         if lacking := stores.get("ad_group_days", 0) - stores.get(feed, 0):
-            log.warning("The optional feed %s failed for %d stores and is left empty", feed, lacking)
+            log.warning("Optional feed %s failed for %d stores and is left empty", feed, lacking)
 
 
 def _all_rows(release: Release, names: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from tillwise.operators.sales import ORDER
 from tillwise.plans.intake.ingestion import Fetch
 from tillwise.sources.feeds import Feeds
 from tillwise.sources.merging import by_week, upsert
-from tillwise.sources.releases import Release
+from tillwise.sources.releases import publishing
 from tillwise.sources.scratch import concurrently
 
 
@@ -21,19 +21,19 @@ def refresh_search_window(spark: SparkSession, source: str, output: str | None =
     """
     name = "organic_search"
     feeds = Feeds(spark, source)
-    fetch = Fetch.of(feeds, [name])
-    ranges = fetch.ranges(name)
     weeks = by_week("report_date")
-    release = Release(spark, output)
-    if name in release.tables:
-        days = project(ranges, report_date=f"explode({days_between('start_date', 'end_date')})")
-        touched = weeks.labels(days)
-        stored = release.read(name, touched)
-    else:
-        touched, stored = None, feeds[name]
-    refreshed = refresh.replace_days(stored, fetch.rows(name), ranges, name)
-    release.write_parts(name, refreshed, weeks.label, replacing=touched)
-    release.publish()
+    with publishing(spark, output) as release:
+        fetch = Fetch.of(feeds, [name])
+        release.write("refreshed_ranges", fetch.ranges(name))
+        ranges = release.read("refreshed_ranges")
+        if name in release.tables:
+            days = f"explode({days_between('start_date', 'end_date')})"
+            touched = weeks.labels(project(ranges, report_date=days))
+            stored = release.read(name, touched)
+        else:
+            touched, stored = None, feeds[name]
+        refreshed = refresh.replace_days(stored, fetch.rows(name), ranges, name)
+        release.write_parts(name, refreshed, weeks.label, replacing=touched)
     contents = summarize(
         release.read(name),
         STORE_DAY,
@@ -53,19 +53,18 @@ def upsert_orders(spark: SparkSession, source: str, output: str | None = None) -
     name = "current_orders"
     feeds = Feeds(spark, source)
     weeks = by_week("order_date")
-    release = Release(spark, output)
+    with publishing(spark, output) as release:
 
-    def current_orders() -> DataFrame:
-        if name not in release.tables:
-            release.write_parts(name, refresh.latest_stored_orders(feeds["store_orders"]), weeks.label)
-        return release.read(name)
+        def take_over() -> None:
+            if name not in release.tables:
+                latest = refresh.latest_stored_orders(feeds["store_orders"])
+                release.write_parts(name, latest, weeks.label)
 
-    current, fetch = concurrently(spark, current_orders, lambda: Fetch.of(feeds, ["store_orders"]))
-    fetched = refresh.distinct_fetched_orders(fetch.rows("store_orders"))
-    release.write("order_changes", refresh.order_changes(current, fetched))
-    changes = release.read("order_changes")
-    upsert(release, name, changes.where("outcome <> 'unchanged'").drop("outcome"), ORDER, weeks)
-    release.publish()
+        fetch, _ = concurrently(spark, lambda: Fetch.of(feeds, ["store_orders"]), take_over)
+        fetched = refresh.distinct_fetched_orders(fetch.rows("store_orders"))
+        release.write("order_changes", refresh.order_changes(release.read(name), fetched))
+        changes = release.read("order_changes")
+        upsert(release, name, changes.where("outcome <> 'unchanged'").drop("outcome"), ORDER, weeks)
     merged = release.read(name).join(project(changes, *ORDER, "outcome"), ORDER, "left")
     return derive(merged, outcome="coalesce(outcome, 'kept')")
 

@@ -9,7 +9,7 @@ from tillwise.operators import ads, overview, pages, search, traffic
 from tillwise.rules import RULES, Rules
 from tillwise.sources.feeds import Feeds, Tables
 from tillwise.sources.files import empty_table
-from tillwise.sources.releases import Release
+from tillwise.sources.releases import Release, publishing
 from tillwise.sources.schemas import MARTS
 
 log = logging.getLogger(__name__)
@@ -24,9 +24,8 @@ def build_marts(
 ) -> DataFrame:
     """Publish the four marts together, and tell what each holds for each store."""
     feeds = Feeds(spark, source)
-    release = Release(spark, output)
-    write_marts(release, feeds, file_format, rules)
-    release.publish()
+    with publishing(spark, output) as release:
+        write_marts(release, feeds, file_format, rules)
     return overview.mart_status(read_marts(release), feeds["stores"])
 
 
@@ -36,7 +35,9 @@ def all_marts(feeds: Tables, rules: Rules = RULES) -> dict[str, DataFrame]:
         "channel_performance": traffic.channel_mart(feeds),
         "landing_page_performance": pages.landing_mart(feeds, rules),
         "ads_diagnosis": ads.ads_mart(feeds["ad_group_days"], rules),
-        "search_opportunities": search.search_mart(feeds["organic_search"], feeds["ad_terms"], rules),
+        "search_opportunities": search.search_mart(
+            feeds["organic_search"], feeds["ad_terms"], rules
+        ),
     }
 
 

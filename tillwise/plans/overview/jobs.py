@@ -16,7 +16,7 @@ from tillwise.plans.marts.jobs import read_marts, write_marts
 from tillwise.reports.documents import nest
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds, Tables
-from tillwise.sources.releases import Release
+from tillwise.sources.releases import Release, publishing
 from tillwise.sources.scratch import concurrently
 
 _CARDS = ("revenue", "orders", "conversion_rate", "roas")
@@ -32,9 +32,8 @@ def diagnosis_report(
 ) -> DataFrame:
     """Publish every store's diagnosis, and return its totals, empty marts and priorities."""
     feeds = Feeds(spark, source)
-    release = Release(spark, output)
-    write_diagnoses(release, _written_marts(feeds, marts, rules), feeds["stores"], run_date, rules)
-    release.publish()
+    with publishing(spark, output) as release:
+        write_diagnoses(release, _written_marts(feeds, marts, rules), feeds, run_date, rules)
     return project(
         release.read("diagnoses"),
         "store_id",
@@ -62,16 +61,16 @@ def owner_dashboard(
 ) -> DataFrame:
     """Publish every store's dashboard snapshot and order list, and return their summaries."""
     feeds = Feeds(spark, source)
-    release = Release(spark, output)
-    write_dashboards(release, _written_marts(feeds, marts, rules), feeds, run_date, rules)
-    release.publish()
+    with publishing(spark, output) as release:
+        write_dashboards(release, _written_marts(feeds, marts, rules), feeds, run_date, rules)
     return release.read("dashboard_summaries")
 
 
 def write_diagnoses(
-    release: Release, marts: Tables, stores: DataFrame, run_date: date, rules: Rules = RULES
+    release: Release, marts: Tables, feeds: Tables, run_date: date, rules: Rules = RULES
 ) -> None:
     """Write ``diagnoses``: totals, priorities and, under each mart's name, its leading rows."""
+    stores = feeds["stores"]
     header = beside(_totals(marts, stores, run_date), overview.priorities(marts, stores))
     sections = {
         mart: project(rows, "section", "ord", "* EXCEPT (section, ord)")

@@ -20,7 +20,8 @@ def diagnostic_priorities(spark: SparkSession, source: str, rules: Rules = RULES
     """Each store's kinds of findings, numbered in the order in which to deal with them."""
     feeds = Feeds(spark, source)
     listed = overview.priorities(all_marts(feeds, rules), feeds["stores"])
-    return derive(listed.selectExpr("store_id", "posexplode(priorities) AS (ord, priority)"), ord="ord + 1")
+    rows = listed.selectExpr("store_id", "posexplode(priorities) AS (ord, priority)")
+    return derive(rows, ord="ord + 1")
 
 
 def diagnostic_slices(spark: SparkSession, source: str, rules: Rules = RULES) -> DataFrame:

@@ -77,7 +77,8 @@ def weekly_refresh_run(
 
 def _refresh_feeds(progress: Release, feeds: Tables) -> None:
     accepted = acquisition.accepted_fetches(progress.read("fetch_attempts"))
-    progress.write("accepted_fetches", accepted.join(progress.read("blocked_stores"), STORE, "anti"))
+    blocked = progress.read("blocked_stores")
+    progress.write("accepted_fetches", accepted.join(blocked, STORE, "anti"))
     fetch = Fetch(feeds["api_responses"], progress.read("accepted_fetches"))
 
     def refreshed(name: str) -> DataFrame:

@@ -12,9 +12,15 @@ from tillwise.plans.weekly.jobs import write_weekly_reports
 from tillwise.reports import layouts, markup
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds
-from tillwise.sources.releases import Release
+from tillwise.sources.releases import Release, publishing
 from tillwise.sources.scratch import concurrently
 
+_LAYOUTS = {
+    "weekly_reports": layouts.weekly_pages,
+    "diagnoses": layouts.diagnosis_pages,
+    "dashboards": layouts.dashboard_pages,
+}
+
 
 def render_store_reports(
     spark: SparkSession,
@@ -29,22 +35,22 @@ def render_store_reports(
     JSON documents behind them are published too. Returns one row per file, with its content.
     """
     feeds = Feeds(spark, source)
-    release = Release(spark, output)
-    write_marts(release, feeds, rules=rules)
-    marts = read_marts(release)
-    landing_mart = marts["landing_page_performance"]
-    concurrently(
-        spark,
-        partial(write_weekly_reports, release, feeds, landing_mart, run_date, rules),
-        partial(write_diagnoses, release, marts, feeds["stores"], run_date, rules),
-        partial(write_dashboards, release, marts, feeds, run_date, rules),
-    )
-    pages = stack(
-        layouts.weekly_pages(release.read("weekly_reports")),
-        layouts.diagnosis_pages(release.read("diagnoses")),
-        layouts.dashboard_pages(release.read("dashboards")),
-    )
-    files = markup.save_files(markup.render(pages), release.reserve_folder("pages"))
-    release.write("rendered_files", files)
-    release.publish()
+    with publishing(spark, output) as release:
+        write_marts(release, feeds, rules=rules)
+        marts = read_marts(release)
+        landing_mart = marts["landing_page_performance"]
+        concurrently(
+            spark,
+            partial(write_weekly_reports, release, feeds, landing_mart, run_date, rules),
+            partial(write_diagnoses, release, marts, feeds, run_date, rules),
+            partial(write_dashboards, release, marts, feeds, run_date, rules),
+        )
+        write_pages(release)
     return release.read("rendered_files")
+
+
+def write_pages(release: Release) -> None:
+    """Write ``pages`` and ``rendered_files`` for the JSON documents that a release holds."""
+    pages = (show(release.read(name)) for name, show in _LAYOUTS.items() if name in release.tables)
+    files = markup.save_files(markup.render(stack(*pages)), release.reserve_folder("pages"))
+    release.write("rendered_files", files)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.models import click_curve, intent_discovery, term_conversion
 from tillwise.operators import ads, estimates, search, topics
-from tillwise.plans.weekly.queries import Weeks
+from tillwise.plans.weekly.weeks import Weeks
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds
 
@@ -45,8 +45,8 @@ def keyword_rank_changes(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE
 ) -> DataFrame:
     """Every query's clicks and position week over week, with the new and the lost ones."""
-    weeks = Weeks(spark, source, run_date)
-    return search.rank_changes(weeks.feeds["organic_search"], weeks.bounds)
+    weeks = Weeks.of(spark, source, run_date)
+    return search.rank_changes(weeks.recent("organic_search"), weeks.bounds)
 
 
 def keyword_cannibalization(spark: SparkSession, source: str) -> DataFrame:
@@ -87,6 +87,6 @@ def term_conversion_model(
 
 
 def keyword_intent_discovery(spark: SparkSession, source: str) -> DataFrame:
-    """Groups among the queries that the word lists leave generic, with terms to add to the lists."""
+    """Groups among the queries that the word lists leave generic, and terms to add to the lists."""
     feeds = Feeds(spark, source)
     return intent_discovery.discover_intents(feeds["organic_search"], feeds["stores"])

@@ -1,10 +1,10 @@
 """The whole weekly report, as one nested JSON document per store."""
 
+from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.functions.dates import day_before
 from tillwise.functions.sql import day, quote, record
 from tillwise.operators import (
     ads,
@@ -18,11 +18,12 @@ from tillwise.operators import (
     traffic,
 )
 from tillwise.operators.relational import beside, project
+from tillwise.plans.weekly.weeks import Weeks
 from tillwise.reports.documents import nest
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds, Tables
-from tillwise.sources.releases import Release
-from tillwise.sources.scratch import materialize, materialize_all
+from tillwise.sources.releases import Release, publishing
+from tillwise.sources.scratch import concurrently, materialize, materialize_all, reuse
 
 # For the index of the reports: the field that names a row of each section, and its main figure.
 _INDEX = {
@@ -64,12 +65,11 @@ def weekly_report(
     ``require_all``, such a store fails the job instead and nothing is published.
     """
     feeds = Feeds(spark, source)
-    release = Release(spark, output)
-    write_weekly_reports(release, feeds, pages.landing_mart(feeds, rules), run_date, rules)
-    if require_all and (gaps := release.read("coverage_gaps").take(rules.gap_rows)):
-        examples = (f"store {gap.store_id}, {gap.feed}: {gap.missing_date or 'all'}" for gap in gaps)
-        raise CoverageError(f"Some stores lack days, such as {'; '.join(examples)}")
-    release.publish()
+    with publishing(spark, output) as release:
+        write_weekly_reports(release, feeds, pages.landing_mart(feeds, rules), run_date, rules)
+        if require_all and (gaps := release.read("coverage_gaps").take(rules.gap_rows)):
+            days = (f"{gap.store_id} {gap.feed} {gap.missing_date or gap.reason}" for gap in gaps)
+            raise CoverageError(f"Some stores lack days, such as: {'; '.join(days)}")
     return _index(release.read("weekly_reports"))
 
 
@@ -77,13 +77,12 @@ def write_weekly_reports(
     release: Release, feeds: Tables, landing_mart: DataFrame, run_date: date, rules: Rules = RULES
 ) -> None:
     """Write ``weekly_reports`` and, for the stores that get none, ``coverage_gaps``."""
-    last_day = day_before(run_date)
-    days, landing_mart = materialize_all(metrics.feed_days(feeds), landing_mart)
-    covered, compared = materialize_all(
-        periods.covered_days(days), metrics.compared_periods(metrics.daily_totals(days), last_day)
+    weeks, landing_mart = concurrently(
+        release.spark,
+        lambda: Weeks(feeds, materialize(periods.coverage_bits(feeds)), run_date),
+        lambda: reuse(landing_mart),
     )
-    sections = _sections(feeds, days, compared, landing_mart, rules)
-    sections["source_coverage"] = periods.source_coverage(covered)
+    compared, sections = _sections(weeks, landing_mart, rules)
     summary = decisions.executive_summary(compared, sections["next_actions"])
     header = project(
         beside(
@@ -100,45 +99,60 @@ def write_weekly_reports(
         current_week=record({name: name for name in metrics.METRICS}),
         previous_week=record({name: f"previous_{name}" for name in metrics.METRICS}),
     )
-    gaps = periods.coverage_gaps(covered, last_day, rules=rules)
+    gaps = periods.coverage_gaps(weeks.bits, weeks.last_day, rules=rules)
     release.write_all({"weekly_reports": nest(header, sections), "coverage_gaps": gaps}, "json")
 
 
 def _sections(
-    feeds: Tables, days: DataFrame, compared: DataFrame, landing_mart: DataFrame, rules: Rules
-) -> dict[str, DataFrame]:
-    """All sections on the same weeks. What several of them read is computed once."""
-    ad_groups, query_pages, events = materialize_all(
-        ads.current_ad_groups(feeds["ad_group_days"], compared),
-        search.current_query_pages(feeds["organic_search"], compared),
-        funnel.event_totals(feeds["funnel_events"], compared),
-    )
-    budgets, page_fixes, clusters = materialize_all(
-        ads.budget_actions(ad_groups, rules),
-        pages.page_actions(landing_mart, feeds["stores"], rules),
-        search.intent_clusters(query_pages, feeds["stores"]),
-    )
-    tasks = materialize(decisions.next_actions(compared, budgets, page_fixes, clusters, events))
-    search_days = days.where("feed = 'organic_search'")
-    return {
-        "operator_conclusions": comparison.operator_conclusions(compared, rules),
-        "kpi_comparison": comparison.kpi_comparison(compared, rules),
-        "headline_kpis": comparison.headline_kpis(compared),
-        "revenue_bridge": comparison.revenue_bridge(compared),
-        "funnel_health": funnel.funnel_health(compared, events, landing_mart),
-        "daily_ad_spend": ads.daily_ad_spend(feeds["ad_group_days"], compared),
-        "channel_change": traffic.channel_change(feeds["channel_traffic"], compared, rules),
-        "weekly_top_ad_groups": ads.top_ad_groups(ad_groups, rules),
-        "budget_actions": budgets,
-        "weak_landing_pages": pages.weak_pages(landing_mart, rules.weekly_rows),
-        "page_actions": page_fixes,
-        "seo_intent_clusters": clusters,
-        "weekly_low_ctr_queries": search.low_ctr_queries(query_pages, rules),
-        "weekly_rank_opportunities": search.rank_opportunities(query_pages, rules),
-        "anomaly_alerts": comparison.anomaly_alerts(compared, rules),
-        "next_actions": tasks,
-        "data_health": comparison.data_health(compared, search_days, events, rules),
-    }
+    weeks: Weeks, landing_mart: DataFrame, rules: Rules
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The metrics and all sections on the same weeks. What several of them read is written once."""
+    stores = weeks.feeds["stores"]
+    coverage = periods.source_coverage(weeks.bits)
+
+    def of_metrics() -> dict[str, DataFrame]:
+        compared, events = materialize_all(weeks.compared, weeks.event_totals)
+        return {
+            "compared": compared,
+            "events": events,
+            "operator_conclusions": comparison.operator_conclusions(compared, rules),
+            "kpi_comparison": comparison.kpi_comparison(compared, rules),
+            "headline_kpis": comparison.headline_kpis(compared),
+            "revenue_bridge": comparison.revenue_bridge(compared),
+            "funnel_health": funnel.funnel_health(compared, events, landing_mart),
+            "anomaly_alerts": comparison.anomaly_alerts(compared, rules),
+            "data_health": comparison.data_health(compared, coverage, events, rules),
+        }
+
+    def of_ads() -> dict[str, DataFrame]:
+        groups = materialize(weeks.ad_groups)
+        return {
+            "budget_actions": materialize(ads.budget_actions(groups, rules)),
+            "weekly_top_ad_groups": ads.top_ad_groups(groups, rules),
+            "daily_ad_spend": ads.daily_ad_spend(weeks.recent("ad_group_days"), weeks.bounds),
+        }
+
+    def of_search() -> dict[str, DataFrame]:
+        queries = materialize(weeks.query_pages)
+        return {
+            "seo_intent_clusters": materialize(search.intent_clusters(queries, stores)),
+            "weekly_low_ctr_queries": search.low_ctr_queries(queries, rules),
+            "weekly_rank_opportunities": search.rank_opportunities(queries, rules),
+        }
+
+    def of_site() -> dict[str, DataFrame]:
+        channels = traffic.channel_change(weeks.recent("channel_traffic"), weeks.bounds, rules)
+        return {
+            "channel_change": channels,
+            "page_actions": materialize(pages.page_actions(landing_mart, stores, rules)),
+            "weak_landing_pages": pages.weak_pages(landing_mart, rules.weekly_rows),
+        }
+
+    found = ChainMap(*concurrently(stores.sparkSession, of_metrics, of_ads, of_search, of_site))
+    advice = (found[name] for name in ("budget_actions", "page_actions", "seo_intent_clusters"))
+    tasks = decisions.next_actions(weeks.bounds, *advice, found["events"])
+    found["next_actions"] = materialize(tasks)
+    return found["compared"], {name: found[name] for name in _INDEX} | {"source_coverage": coverage}
 
 
 def _index(reports: DataFrame) -> DataFrame:

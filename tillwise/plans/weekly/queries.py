@@ -5,7 +5,6 @@ Unless noted otherwise, a store without such days has no rows.
 """
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,74 +20,40 @@ from tillwise.operators import (
     search,
     traffic,
 )
+from tillwise.plans.weekly.weeks import Weeks
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds
-from tillwise.sources.scratch import materialize, reuse
-
-
-class Weeks:
-    """The feeds of a source, and the steps on the way to its aligned weeks."""
-
-    def __init__(self, spark: SparkSession, source: str, run_date: date):
-        self.feeds = Feeds(spark, source)
-        self.last_day = day_before(run_date)
-        self.days = metrics.feed_days(self.feeds)
-
-    @cached_property
-    def covered(self) -> DataFrame:
-        """The days that each store's feeds cover."""
-        return periods.covered_days(self.days)
-
-    @cached_property
-    def bounds(self) -> DataFrame:
-        """The dates of both weeks, ready to be joined to a feed."""
-        return reuse(periods.aligned_periods(self.covered, self.last_day))
-
-    @cached_property
-    def compared(self) -> DataFrame:
-        """The dates and metrics of both weeks."""
-        return metrics.compared_periods(metrics.daily_totals(self.days), self.last_day)
-
-    @cached_property
-    def ad_groups(self) -> DataFrame:
-        """The ad groups of the current week."""
-        return ads.current_ad_groups(self.feeds["ad_group_days"], self.bounds)
-
-    @cached_property
-    def query_pages(self) -> DataFrame:
-        """The organic queries and pages of the current week."""
-        return search.current_query_pages(self.feeds["organic_search"], self.bounds)
 
 
 def source_coverage(spark: SparkSession, source: str) -> DataFrame:
     """The dates that each core feed covers, for every store that is in any of them."""
-    return periods.source_coverage(periods.covered_days(metrics.feed_days(Feeds(spark, source))))
+    return periods.source_coverage(periods.coverage_bits(Feeds(spark, source)))
 
 
 def aligned_period(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The first and last days of each store's two weeks."""
-    weeks = Weeks(spark, source, run_date)
-    return periods.aligned_periods(weeks.covered, weeks.last_day)
+    bits = periods.coverage_bits(Feeds(spark, source))
+    return periods.aligned_periods(bits, day_before(run_date))
 
 
 def coverage_gaps(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """The feeds and dates that keep each store without aligned weeks from its report."""
-    weeks = Weeks(spark, source, run_date)
-    return periods.coverage_gaps(weeks.covered, weeks.last_day, rules=rules)
+    bits = periods.coverage_bits(Feeds(spark, source))
+    return periods.coverage_gaps(bits, day_before(run_date), rules=rules)
 
 
 def period_summary(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The sixteen business metrics of the current and of the previous week."""
-    return metrics.period_summary(Weeks(spark, source, run_date).compared)
+    return metrics.period_summary(Weeks.of(spark, source, run_date).compared)
 
 
 def kpi_comparison(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """Eleven core figures week over week, each with its change and direction."""
-    return comparison.kpi_comparison(Weeks(spark, source, run_date).compared, rules)
+    return comparison.kpi_comparison(Weeks.of(spark, source, run_date).compared, rules)
 
 
 def kpi_display(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
@@ -98,103 +63,104 @@ def kpi_display(spark: SparkSession, source: str, run_date: date = EXPORT_DATE)
 
 def headline_kpis(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The five headline cards, among them shop revenue over ad spend, with their changes."""
-    return comparison.headline_kpis(Weeks(spark, source, run_date).compared)
+    return comparison.headline_kpis(Weeks.of(spark, source, run_date).compared)
 
 
 def revenue_bridge(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """Why revenue changed: the effects of traffic, conversion rate and order value."""
-    return comparison.revenue_bridge(Weeks(spark, source, run_date).compared)
+    return comparison.revenue_bridge(Weeks.of(spark, source, run_date).compared)
 
 
 def operator_conclusions(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """A verdict on the week for the business, traffic, order value and ads."""
-    return comparison.operator_conclusions(Weeks(spark, source, run_date).compared, rules)
+    return comparison.operator_conclusions(Weeks.of(spark, source, run_date).compared, rules)
 
 
 def anomaly_alerts(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """Moves in revenue, order value, ad spend and search click rate that deserve a look."""
-    return comparison.anomaly_alerts(Weeks(spark, source, run_date).compared, rules)
+    return comparison.anomaly_alerts(Weeks.of(spark, source, run_date).compared, rules)
 
 
 def data_health(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """The four checks on the data behind each report."""
-    weeks = Weeks(spark, source, run_date)
+    weeks = Weeks.of(spark, source, run_date)
     dated = funnel.dated_funnels(weeks.feeds["funnel_events"])
-    return comparison.data_health(weeks.compared, weeks.feeds["organic_search"], dated, rules)
+    return comparison.data_health(weeks.compared, periods.source_coverage(weeks.bits), dated, rules)
 
 
-def funnel_event_totals(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
+def funnel_event_totals(
+    spark: SparkSession, source: str, run_date: date = EXPORT_DATE
+) -> DataFrame:
     """Carts and checkouts in both weeks, for the stores whose events carry dates."""
-    weeks = Weeks(spark, source, run_date)
-    return funnel.event_totals(weeks.feeds["funnel_events"], weeks.bounds)
+    return Weeks.of(spark, source, run_date).event_totals
 
 
 def funnel_health(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The funnel from sessions to orders week over week, with the efficiency of ad clicks."""
-    weeks = Weeks(spark, source, run_date)
-    compared = reuse(weeks.compared)
-    totals = funnel.event_totals(weeks.feeds["funnel_events"], compared)
-    return funnel.funnel_health(compared, totals, pages.landing_mart(weeks.feeds))
+    weeks = Weeks.of(spark, source, run_date)
+    return funnel.funnel_health(weeks.compared, weeks.event_totals, pages.landing_mart(weeks.feeds))
 
 
 def channel_change(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """The largest traffic channels with the change in their sessions."""
-    weeks = Weeks(spark, source, run_date)
-    return traffic.channel_change(weeks.feeds["channel_traffic"], weeks.bounds, rules)
+    weeks = Weeks.of(spark, source, run_date)
+    return traffic.channel_change(weeks.recent("channel_traffic"), weeks.bounds, rules)
 
 
 def daily_ad_spend(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The ad spend of every day of the current week."""
-    weeks = Weeks(spark, source, run_date)
-    return ads.daily_ad_spend(weeks.feeds["ad_group_days"], weeks.bounds)
+    weeks = Weeks.of(spark, source, run_date)
+    return ads.daily_ad_spend(weeks.recent("ad_group_days"), weeks.bounds)
 
 
 def weekly_top_ad_groups(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """The most expensive ad groups of the current week, with their ROAS and CPA."""
-    return ads.top_ad_groups(Weeks(spark, source, run_date).ad_groups, rules)
+    return ads.top_ad_groups(Weeks.of(spark, source, run_date).ad_groups, rules)
 
 
 def budget_actions(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """Whether to increase, reduce or observe the budgets of the most expensive ad groups."""
-    return ads.budget_actions(Weeks(spark, source, run_date).ad_groups, rules)
+    return ads.budget_actions(Weeks.of(spark, source, run_date).ad_groups, rules)
 
 
 def weekly_search_rollup(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE
 ) -> DataFrame:
     """Every query and page of the current week, with its volume, click rate and position."""
-    return Weeks(spark, source, run_date).query_pages.drop("position_sum", "position_count")
+    return Weeks.of(spark, source, run_date).query_pages.drop("position_sum", "position_count")
 
 
 def weekly_low_ctr_queries(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """The most seen queries of the current week that few people click."""
-    return search.low_ctr_queries(Weeks(spark, source, run_date).query_pages, rules)
+    return search.low_ctr_queries(Weeks.of(spark, source, run_date).query_pages, rules)
 
 
 def weekly_rank_opportunities(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """The most seen queries of the current week that rank just below the first results."""
-    return search.rank_opportunities(Weeks(spark, source, run_date).query_pages, rules)
+    return search.rank_opportunities(Weeks.of(spark, source, run_date).query_pages, rules)
 
 
-def seo_intent_clusters(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
+def seo_intent_clusters(
+    spark: SparkSession, source: str, run_date: date = EXPORT_DATE
+) -> DataFrame:
     """The organic search of the current week by intent, with an action for each intent."""
-    weeks = Weeks(spark, source, run_date)
+    weeks = Weeks.of(spark, source, run_date)
     return search.intent_clusters(weeks.query_pages, weeks.feeds["stores"])
 
 
@@ -213,25 +179,23 @@ def next_actions(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """Up to four prioritised tasks for the coming week, each with an owner."""
-    weeks = Weeks(spark, source, run_date)
-    return _tasks(weeks.feeds, materialize(weeks.compared), rules)
+    return _tasks(Weeks.of(spark, source, run_date), rules)
 
 
 def executive_summary(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """The week in four sentences: sales, ads, search and the first thing to do next."""
-    weeks = Weeks(spark, source, run_date)
-    compared = materialize(weeks.compared)
-    return decisions.executive_summary(compared, _tasks(weeks.feeds, compared, rules))
+    weeks = Weeks.of(spark, source, run_date)
+    return decisions.executive_summary(weeks.compared, _tasks(weeks, rules))
 
 
-def _tasks(feeds: Feeds, bounds: DataFrame, rules: Rules) -> DataFrame:
-    queries = search.current_query_pages(feeds["organic_search"], bounds)
+def _tasks(weeks: Weeks, rules: Rules) -> DataFrame:
+    feeds = weeks.feeds
     return decisions.next_actions(
-        bounds,
-        ads.budget_actions(ads.current_ad_groups(feeds["ad_group_days"], bounds), rules),
+        weeks.bounds,
+        ads.budget_actions(weeks.ad_groups, rules),
         pages.page_actions(pages.landing_mart(feeds, rules), feeds["stores"], rules),
-        search.intent_clusters(queries, feeds["stores"]),
+        search.intent_clusters(weeks.query_pages, feeds["stores"]),
         funnel.dated_funnels(feeds["funnel_events"]),
     )

@@ -12,7 +12,7 @@ from tillwise.operators.relational import project
 
 
 def table(title: str, records: str, cells: Mapping[str, str], bar: str | None = None) -> str:
-    """A table with the given headers and cells. ``bar`` adds a bar of that length, from 0 to 100."""
+    """A table with the given headers and cells. ``bar`` adds a bar with a length from 0 to 100."""
     return _block("table", title, records, cells, bar)
 
 
@@ -26,7 +26,9 @@ def steps(title: str, records: str, text: str = "r") -> str:
     return _block("steps", title, records, {"": text})
 
 
-def page(documents: DataFrame, report: str, title: str, subtitle: str, blocks: Sequence[str]) -> DataFrame:
+def page(
+    documents: DataFrame, report: str, title: str, subtitle: str, blocks: Sequence[str]
+) -> DataFrame:
     """One page per store's document, ready for ``markup``."""
     store = "coalesce(store_name, 'Store ' || store_id)"
     return project(
@@ -39,7 +41,9 @@ def page(documents: DataFrame, report: str, title: str, subtitle: str, blocks: S
     )
 
 
-def _block(kind: str, title: str, records: str, cells: Mapping[str, str], bar: str | None = None) -> str:
+def _block(
+    kind: str, title: str, records: str, cells: Mapping[str, str], bar: str | None = None
+) -> str:
     texts = ", ".join(f"coalesce(string({cell}), 'n/a')" for cell in cells.values())
     line = record({"cells": f"array({texts})", "bar": f"double({bar or 'NULL'})"})
     return record(

@@ -5,24 +5,54 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillwise.functions.numbers import finite
-from tillwise.functions.sql import record
-from tillwise.operators.relational import STORE, project, stack, summarize
+from tillwise.functions.sql import fill, quote, record
+from tillwise.operators.relational import STORE, beside, project, stack, summarize
+from tillwise.sources.schemas import ddl
 
 
 def nest(header: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
     """One document per row of ``header``: its columns, and each section as a list of records.
 
-    A section must have a bounded number of rows per store. Its list is sorted by its first column
-    after ``store_id``, and is empty rather than null without rows. Doubles that JSON cannot hold
-    become null. All sections share one shuffle.
+    A section must have a bounded number of rows per store. Its list is sorted by its columns up to
+    ``ord``, and is empty rather than null without rows. Doubles that JSON cannot hold become null.
+    Records travel as JSON text, which lets sections of all shapes share one narrow shuffle.
     """
-    parts = {"header": header, **sections}
-    rows = stack(*(project(rows, "store_id", **{name: _record(rows)}) for name, rows in parts.items()))
-    lists = summarize(rows, STORE, **{name: f"sort_array(collect_list({name}))" for name in parts})
-    return project(lists, "store_id", "inline(header)", *sections)
-
-
-def _record(rows: DataFrame) -> str:
-    fields = {name: finite(name) if kind == "double" else name for name, kind in rows.dtypes}
-    del fields["store_id"]
-    return record(fields)
+    entries = stack(*(_entries(name, rows) for name, rows in sections.items()))
+    in_order = "listagg(entry, ',') WITHIN GROUP (ORDER BY label, ord, entry)"
+    lists = summarize(entries.repartition("store_id"), ["store_id", "section"], entries=in_order)
+    by_section = "map_from_entries(collect_list(struct(section, entries)))"
+    texts = summarize(lists, STORE, lists=by_section)
+
+    def parsed(name: str, rows: DataFrame) -> str:
+        listed = fill("[{}]", f"coalesce(lists[{quote(name)}], '')")
+        fields = ddl({column: kind for column, kind in rows.dtypes if column != "store_id"})
+        return f"from_json({listed}, {quote(f'array<struct<{fields}>>')})"
+
+    return project(
+        beside(header, texts),
+        "store_id",
+        **_fields(header),
+        **{name: parsed(name, rows) for name, rows in sections.items()},
+    )
+
+
+def _entries(section: str, rows: DataFrame) -> DataFrame:
+    fields = _fields(rows)
+    names = list(fields)
+    leading = names[: names.index("ord")] if "ord" in names else []
+    return project(
+        rows,
+        "store_id",
+        section=quote(section),
+        label=f"concat({', '.join(leading)})",
+        ord=fields.get("ord", "0"),
+        entry=f"to_json({record(fields)})",
+    )
+
+
+def _fields(rows: DataFrame) -> dict[str, str]:
+    return {
+        name: finite(name) if kind == "double" else name
+        for name, kind in rows.dtypes
+        if name != "store_id"
+    }

@@ -226,7 +226,7 @@ def diagnosis_pages(diagnoses: DataFrame) -> DataFrame:
         ),
         table("Often seen, rarely clicked", _of_type("search_opportunities", LOW_CTR), queries),
         table("Close to the first results", _of_type("search_opportunities", NEAR_TOP), queries),
-        table("Organic keywords to advertise", _of_type("search_opportunities", WORTH_ADS), queries),
+        table("Keywords to advertise", _of_type("search_opportunities", WORTH_ADS), queries),
         table(
             "Paid terms to write content for",
             _of_type("search_opportunities", WORTH_CONTENT),

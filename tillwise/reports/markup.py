@@ -22,7 +22,7 @@ _LINE_BREAKS = quote(r"\R")
 def render(pages: DataFrame) -> DataFrame:
     """Two rows per page, one for each format, with the ``file_name`` and the ``content``."""
     formats = {"md": _markdown(), "html": _html()}
-    files = (record({"file_format": quote(name), "content": text}) for name, text in formats.items())
+    files = (record({"file_format": quote(name), "content": sql}) for name, sql in formats.items())
     return project(
         project(pages, "store_id", "report", f"inline(array({', '.join(files)}))"),
         "store_id",
@@ -80,7 +80,8 @@ def _markdown() -> str:
     section = fill(
         "\n## {}\n\n{}", "block.title", f"if(size(block.lines) > 0, {body}, '{_NOTHING}\n')"
     )
-    return fill("# {}\n\n{}\n{}", escaped("title"), escaped("subtitle"), _each("blocks", "block", section))
+    sections = _each("blocks", "block", section)
+    return fill("# {}\n\n{}\n{}", escaped("title"), escaped("subtitle"), sections)
 
 
 def _html() -> str:
@@ -90,7 +91,11 @@ def _html() -> str:
         return text
 
     length = fixed("least(greatest(line.bar, 0), 100)", 1)
-    bar = fill('<td class="bar" title="{}% of the largest"><div style="width:{}%"></div></td>', length, length)
+    bar = fill(
+        '<td class="bar" title="{}% of the largest"><div style="width:{}%"></div></td>',
+        length,
+        length,
+    )
     row = fill(
         "<tr>{}{}</tr>\n",
         _each("line.cells", "cell", fill("<td>{}</td>", escaped("cell"))),

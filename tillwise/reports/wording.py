@@ -26,7 +26,7 @@ _NAMES = {
 
 # What to do about each finding, action and alert.
 _ADVICE = {
-    "traffic_not_converting": "Visits held up but revenue fell. Look at conversion and order value.",
+    "traffic_not_converting": "Visits held but revenue fell. Look at conversion and order value.",
     "growth_with_higher_spend": "Revenue held on more ad spend. Check that the extra spend pays.",
     "review_trend": "Read revenue, orders and conversion rate together before acting.",
     "traffic": "If visits grow faster than orders, review the pages on which they land.",
@@ -49,7 +49,7 @@ _ADVICE = {
     "seo_ctr": "Compare the titles and descriptions of the pages that gained and lost.",
     "high_spend_low_conversion": "Cut the ad groups that spend much without converting.",
     "high_click_low_add_to_cart": "Rework the busy landing pages that get few carts.",
-    "high_impression_low_ctr": "Rewrite titles and descriptions that are often seen, rarely clicked.",
+    "high_impression_low_ctr": "Rewrite the search results that are often seen but rarely clicked.",
     "rank_4_20": "Strengthen the pages that rank just below the first results.",
     "seo_keyword_for_ads": "Test ads on the organic keywords that have none yet.",
     "ads_keyword_for_seo": "Write content for the paid terms that have proven themselves.",

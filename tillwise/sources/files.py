@@ -2,10 +2,14 @@
 
 import logging
 import re
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import read_bigint
+from tillwise.functions.numbers import AMOUNT, read_amount, read_bigint
 from tillwise.sources.schemas import Schema, ddl
 from tillwise.sources.storage import StoragePath
 
@@ -33,6 +37,8 @@ _READ_OPTIONS = {
 }
 FORMATS = tuple(_WRITE_OPTIONS)
 
+_NUMBER_READERS = {"bigint": read_bigint, AMOUNT: read_amount}
+
 # The providers' names for columns whose names differ from ours by more than their case style.
 _HEADER_ALIASES = {
     "date": "report_date",
@@ -69,12 +75,31 @@ def load_feed_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Load a CSV export, matching its columns to the schema by their header names.
 
     Absent columns, empty text and unreadable values are null, and counts may be written like
-    ``12.0``. A missing file is an empty table. The files of one folder must share their header.
+    ``12.0``. A missing file is an empty table. The files of a folder may differ in their columns.
     """
     if not StoragePath(spark, path).exists():
         log.warning("%s does not exist; treating it as empty", path)
         return empty_table(spark, schema)
-    text = spark.read.options(**_READ_CSV).csv(path)
+    alike = [_by_header_name(spark, paths, schema) for paths in _files_by_header(spark, path)]
+    return reduce(DataFrame.union, alike) if alike else empty_table(spark, schema)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Spark takes one file's header for all, so files are read in groups that share theirs."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) == 1:
+        return [[path]]
+    numbered = lines.where("_metadata.file_block_start = 0").selectExpr(
+        "_metadata.file_path", "xxhash64(value) AS line", "monotonically_increasing_id() AS place"
+    )
+    groups = defaultdict(list)
+    for file, header in numbered.groupBy("file_path").agg(F.min_by("line", "place")).collect():
+        groups[header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+    return [[path]] if len(groups) == 1 else list(groups.values())
+
+
+def _by_header_name(spark: SparkSession, paths: list[str], schema: Schema) -> DataFrame:
+    text = spark.read.options(**_READ_CSV).csv(paths)
     headers = {_column_name(header): header for header in text.columns}
     return text.selectExpr(
         *(f"{_typed(headers.get(name), kind)} AS `{name}`" for name, kind in schema.items())
@@ -89,8 +114,8 @@ def _column_name(header: str) -> str:
 def _typed(header: str | None, kind: str) -> str:
     if header is None:
         return f"cast(NULL AS {kind})"
-    if kind == "bigint":
-        return read_bigint(f"`{header}`")
+    if kind in _NUMBER_READERS:
+        return _NUMBER_READERS[kind](f"`{header}`")
     if kind.startswith("array"):
         return f"from_json(`{header}`, '{kind}')"
     return f"try_cast(`{header}` AS {kind})"

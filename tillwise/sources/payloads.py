@@ -24,7 +24,7 @@ _STRICT_JSON = (
 
 
 def parse_json(text: str, fields: str) -> str:
-    """A JSON object as a struct of ``fields`` and ``corrupt``, which is set if anything is amiss."""
+    """A JSON object as a struct of ``fields``, plus ``corrupt``, set if anything is amiss."""
     return f"from_json({text}, {quote(f'{fields}, corrupt string')}, {_STRICT_JSON})"
 
 

@@ -7,7 +7,8 @@ overwritten or deleted. One job at a time may write to a location.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 from uuid import uuid4
@@ -15,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.files import read_files, write_files
-from tillwise.sources.scratch import concurrently, scratch_folder
+from tillwise.sources.scratch import concurrently, scratch_folder, scratch_scope
 from tillwise.sources.storage import StoragePath
 
 _PART = "part"
@@ -128,6 +129,15 @@ class Release:
         return unused
 
 
+@contextmanager
+def publishing(spark: SparkSession, location: str | None) -> Iterator[Release]:
+    """A release that is published if the block succeeds. The block's scratch tables are removed."""
+    release = Release(spark, location)
+    with scratch_scope(spark):
+        yield release
+    release.publish()
+
+
 def publish_tables(
     spark: SparkSession,
     location: str | None,
@@ -135,9 +145,8 @@ def publish_tables(
     file_format: str = "parquet",
 ) -> Release:
     """Write tables and publish them together."""
-    release = Release(spark, location)
-    release.write_all(frames, file_format)
-    release.publish()
+    with publishing(spark, location) as release:
+        release.write_all(frames, file_format)
     return release
 
 

@@ -59,7 +59,7 @@ class StoragePath:
 
 
 class TemporaryFolder(StoragePath):
-    """A new folder under ``parent`` that is removed when the application ends, or by ``discard``."""
+    """A new folder under ``parent``, removed by ``discard`` or when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/tillwise-{uuid4().hex}")

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.dates import day_before
-from tillwise.functions.sql import day
 from tillwise.operators import ads, periods, sales
 from tillwise.operators.acquisition import with_problem
 from tillwise.operators.decoding import decode
@@ -74,22 +73,30 @@ def stream_report_readiness(
     run_date: date = EXPORT_DATE,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Watch the core feeds and tell whether, and for which week, each store's report can run.
-
-    Readiness holds for one run date, so each run date has a table and a checkpoint of its own.
-    """
-    last_day = day_before(run_date)
+    """Watch the core feeds and tell whether, and for which week, each store's report can run."""
     feeds = {name: stream_feed(spark, source, name, pace.files_per_batch) for name in CORE_FEEDS}
-    counted = periods.dated_rows(feeds).where(f"report_date <= {day(last_day)}")
-    readiness = periods.report_readiness(periods.covered_days(counted), last_day)
-    name = f"readiness_{run_date:%Y%m%d}"
-    return _keep_current(readiness, name, STORE, by_bucket("store_id"), output, pace)
+
+    def judge(release: Release) -> None:
+        bits = release.read("feed_coverage")
+        release.write("report_readiness", periods.report_readiness(bits, day_before(run_date)))
+        release.notes["readiness_on"] = run_date.isoformat()
+
+    def update(release: Release, bits: DataFrame) -> None:
+        upsert(release, "feed_coverage", bits, ["store_id", "block"], by_bucket("block"))
+        judge(release)
+
+    release = publish_stream(periods.coverage_bits(feeds), "feed_coverage", output, update, pace)
+    if release.notes["readiness_on"] != run_date.isoformat():
+        # The days already seen can make a store ready once the run date has moved past them.
+        judge(release)
+        release.publish()
+    return release.read("report_readiness")
 
 
 def stream_order_status(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep every order's latest state, and its history in ``order_versions``, as versions arrive."""
+    """Keep every order's latest state, and its history in ``order_versions``, up to date."""
     orders = stream_feed(spark, source, "store_orders", pace.files_per_batch)
 
     def update(release: Release, versions: DataFrame) -> None:
