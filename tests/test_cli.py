@@ -41,14 +41,16 @@ def test_provider_exports_become_feeds_and_then_a_mart(spark, tmp_path, capsys):
     (tmp_path / "visits.csv").write_text(
         "landingPagePlusQueryString,sessions,ecommercePurchases,totalRevenue\n/a#x,40.0,2.0,9.5\n"
     )
-    (tmp_path / "shop.csv").write_text('site_base_url,brand_terms\nhttps://s.example,"[""acme""]"\n')
+    settings = 'site_base_url,brand_terms\nhttps://s.example,"[""acme""]"\n'
+    (tmp_path / "shop.csv").write_text(settings)
     feeds, files = tmp_path / "feeds", ["landing_traffic=visits.csv", "stores=shop.csv"]
     for store in (7, 8, 7):
         options = ["--source", tmp_path, "--output", feeds, "--store-id", store, "--files", *files]
         run(capsys, "import_store_exports", *options)
     assert column(Feeds(spark, str(feeds))["stores"], "brand_terms") == [["acme"]] * 2
 
-    options = ["--output", tmp_path / "out", "--file-format", "csv", "--rules", "busy_page_traffic=40"]
+    options = ["--output", tmp_path / "out", "--file-format", "csv"]
+    options += ["--rules", "busy_page_traffic=40"]
     name, folder = run(capsys, "landing_page_performance", "--source", feeds, *options).split()
     parts = (part.read_text().splitlines() for part in Path(folder).glob("*.csv"))
     rows = [row for lines in parts for row in csv.DictReader(lines)]

@@ -42,7 +42,8 @@ def test_reach_is_within_a_few_percent_at_every_level(spark):
         assert query_count == pytest.approx(len({row.get("query") for row in group} - {None}), 0.04)
 
     repeated = estimates.search_reach(feed_frame(spark, "organic_search", rows[::-1] + rows[::2]))
-    assert {row[:2] + row[3:] for row in repeated.collect()} == {row[:2] + row[3:] for row in result}
+    counts = {row[:2] + row[3:] for row in result}
+    assert {row[:2] + row[3:] for row in repeated.collect()} == counts
 
 
 def test_quantiles_are_real_totals_at_nearly_the_right_rank(spark):
@@ -71,7 +72,8 @@ def test_quantiles_are_real_totals_at_nearly_the_right_rank(spark):
 
 
 def test_top_keywords_add_up_across_stores_and_spellings(spark):
-    seen = [("Tent", 4), ("tent\t", 6), ("rare", 9), ("big", 9981), ("big", -5), (" ", 9), (None, 9)]
+    seen = [("Tent", 4), ("tent\t", 6), ("rare", 9), ("big", 9981), ("big", -5)]
+    seen += [(" ", 9), (None, 9)]
     rows = [
         {"store_id": store, "query": query, "impressions": impressions}
         for store, (query, impressions) in enumerate(seen)

@@ -70,7 +70,8 @@ def test_a_record_of_the_wrong_shape_does_not_spoil_its_page(spark):
 def test_the_gate_publishes_what_blocks_each_store(spark, odd_source, tmp_path):
     ingestion.acquisition_gate(spark, odd_source, str(tmp_path))
     blocked = Release(spark, str(tmp_path)).read("blocked_stores")
-    assert sorted(blocked.where("store_id <> 9").select("store_id", "feed", "status").collect()) == [
+    fetched = blocked.where("store_id <> 9").select("store_id", "feed", "status")
+    assert sorted(fetched.collect()) == [
         (4, "funnel_events", "failed"),
         (6, "store_orders", "failed"),
         (8, "ad_group_days", "failed"),
@@ -140,7 +141,8 @@ def test_a_fetch_without_records_empties_its_days(spark, tmp_path):
 def test_orders_are_merged_by_id_and_a_second_merge_changes_nothing(spark, tmp_path):
     def stored(order_id, created_at, total, landed_on=1):
         landed_at = datetime(2025, 9, landed_on, tzinfo=UTC)
-        return dict(order_id=order_id, created_at=created_at, total_price=total, landed_at=landed_at)
+        values = {"created_at": created_at, "total_price": total, "landed_at": landed_at}
+        return {"order_id": order_id, **values}
 
     orders = [stored("kept", "2025-08-01", 1, 2), stored("kept", "2025-08-01", 0)]
     orders += [stored("unchanged", "2025-09-30", 2), stored("updated", None, 3)]

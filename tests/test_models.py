@@ -41,7 +41,8 @@ def test_the_click_curve_learns_from_usable_earlier_rows_only(spark):
     rows = [row(EARLY, 1.0, 300), row(EARLY, 9.0, 10), row(EARLY, 20.0, 30), row(None, 1.0, 0)]
     rows += [row(day, *values) for values in unusable for day in (EARLY, TEST_FROM)]
 
-    result = click_curve.missed_clicks(feed_frame(spark, "organic_search", rows + tested), TEST_FROM)
+    search = feed_frame(spark, "organic_search", rows + tested)
+    result = click_curve.missed_clicks(search, TEST_FROM)
     assert column(result, "expected_clicks", "query") == pytest.approx([300, 160, 20, 20, 20])
     untrained = click_curve.missed_clicks(feed_frame(spark, "organic_search", tested), TEST_FROM)
     assert column(untrained, "expected_clicks") == [0] * 5
@@ -65,7 +66,9 @@ def test_words_carry_over_to_unseen_keywords_and_later_results_do_not(spark):
     queries = [{"query": text} for text in ("BUY stove", "stove jobs", "🎁", " ", None)]
     queries += [{"store_id": 2, "query": "buy stove\t"}]
     scored = term_conversion.scored_keywords(
-        feed_frame(spark, "ad_terms", terms), feed_frame(spark, "organic_search", queries), TEST_FROM
+        feed_frame(spark, "ad_terms", terms),
+        feed_frame(spark, "organic_search", queries),
+        TEST_FROM,
     )
     rows = {(row.store_id, row.keyword): row for row in scored.collect()}
     rates = {key: row.predicted_rate for key, row in rows.items()}
@@ -82,7 +85,7 @@ def test_the_forecast_beats_repeating_last_week(spark, thirty_stores):
 
 def test_the_forecast_follows_the_weekdays_and_ignores_what_came_later(spark):
     def sales(store, dates, amount):
-        return [{"store_id": store, "report_date": day, "total_sales": amount(day)} for day in dates]
+        return [dict(store_id=store, report_date=day, total_sales=amount(day)) for day in dates]
 
     history, ahead = days("2025-08-27", 28), days("2025-09-24", 7)
     rows = sales(1, history, lambda day: 400 if day.weekday() == 6 else 50) * 2
@@ -103,7 +106,8 @@ def test_terms_taken_off_the_word_lists_are_found_again(spark, thirty_stores):
     stores = derive(feeds["stores"], category_b_terms="array('')")
     groups = intent_discovery.discover_intents(feeds["organic_search"], stores)
     found = groups.join(feeds["stores"], "store_id").where("array_contains(category_b_terms, term)")
-    assert figure(found, "sum(keywords)") > 0.7 * figure(hidden, "count(DISTINCT store_id, keyword)")
+    hidden_keywords = figure(hidden, "count(DISTINCT store_id, keyword)")
+    assert figure(found, "sum(keywords)") > 0.7 * hidden_keywords
 
 
 def test_each_group_is_proposed_for_the_list_that_its_pages_point_to(spark):
@@ -113,7 +117,7 @@ def test_each_group_is_proposed_for_the_list_that_its_pages_point_to(spark):
         "/": ["acme", "acme login"],
         "/misc": ["lonely", None],
     }
-    rows = [{"page": page, "query": query, "impressions": 1} for page in pages for query in pages[page]]
+    rows = [dict(page=page, query=query, impressions=1) for page in pages for query in pages[page]]
     stores = feed_frame(spark, "stores", [{"store_name": "Acme Co.", "category_a_terms": ["tent"]}])
     groups = intent_discovery.discover_intents(feed_frame(spark, "organic_search", rows), stores)
     assert {row.term: (row.proposed_list, row.keywords) for row in groups.collect()} == {

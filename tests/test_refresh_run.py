@@ -51,13 +51,17 @@ def test_every_store_has_a_report_or_the_reason_for_none(resumed):
     def stores(name, condition="true"):
         return set(column(resumed.read(name).where(condition), "store_id"))
 
-    reasons = {"published": "weekly_reports", "blocked": "blocked_stores", "no_window": "coverage_gaps"}
+    reasons = {
+        "published": "weekly_reports",
+        "blocked": "blocked_stores",
+        "no_window": "coverage_gaps",
+    }
     for status, table in reasons.items():
         assert stores(table) == stores("run_status", f"status = '{status}'") != set()
     assert all(not stores(mart) & stores("blocked_stores") for mart in MARTS)
 
 
-def test_blocked_stores_keep_their_feeds_and_failed_optional_feeds_empty(spark, resumed, odd_source):
+def test_blocked_stores_keep_their_rows_and_failed_optional_feeds_empty(spark, resumed, odd_source):
     stored, refreshed = Feeds(spark, odd_source)["ad_terms"], resumed.read("ad_terms")
     assert_same_rows(*(terms.where("store_id = 4").collect() for terms in (stored, refreshed)))
     assert stored.where("store_id = 2").count() > 0 == refreshed.where("store_id = 2").count()

@@ -106,7 +106,8 @@ def test_a_store_without_data_has_a_snapshot_of_zeros(release, odd_source):
     snapshot = next(found for found in documents(release, "dashboards") if found["store_id"] == 9)
     assert [card["text"] for card in snapshot["cards"]] == ["$0.00", "0", "0.00%", "0.00"]
     assert (snapshot["currency"], snapshot["top_channels"]) == (None, [])
-    assert_same_rows(release.read("order_listing").collect(), by_sql(odd_source, "order_listing")[1])
+    _, orders = by_sql(odd_source, "order_listing")
+    assert_same_rows(release.read("order_listing").collect(), orders)
 
 
 def test_doubles_that_json_cannot_hold_become_null(spark):

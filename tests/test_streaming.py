@@ -1,4 +1,4 @@
-"""Streams fed in shuffled files, with stops and repeated batches, must end like the batch result."""
+"""Streams fed shuffled files, with stops and repeated batches, must end like the batch result."""
 
 import random
 from datetime import date
@@ -39,7 +39,7 @@ def deliver(source, feed, rows):
 
 
 @pytest.mark.parametrize("job", INPUTS, ids=lambda job: job.__name__)
-def test_stops_before_and_after_publishing_neither_lose_nor_double(spark, odd_source, tmp_path, job):
+def test_stops_around_publishing_neither_lose_nor_double_rows(spark, odd_source, tmp_path, job):
     feeds = odd_feeds(seed=1)
     for rows in feeds.values():
         random.Random(0).shuffle(rows)
@@ -94,6 +94,7 @@ def test_a_later_run_date_counts_days_that_had_already_arrived(spark, tmp_path):
     source = write_feeds(tmp_path / "in", **core_rows(days("2025-09-18", 14)))
 
     def ready(run_date):
-        return jobs.stream_report_readiness(spark, source, f"{tmp_path}/out", run_date).first().ready
+        readiness = jobs.stream_report_readiness(spark, source, f"{tmp_path}/out", run_date)
+        return readiness.first().ready
 
     assert [ready(date(2025, 10, 1)), ready(date(2025, 10, 2))] == [False, True]

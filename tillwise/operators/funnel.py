@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from tillwise.functions.numbers import ratio, total
 from tillwise.functions.sql import quote
-from tillwise.operators.pages import FUNNEL_EVENTS
+from tillwise.operators.pages import FUNNEL_EVENTS, landing_mart
 from tillwise.operators.periods import dated, period_sums
 from tillwise.operators.relational import STORE, beside, derive, numbered_rows, project, summarize
+from tillwise.operators.skew import lookup
+from tillwise.sources.feeds import Tables
 
 
 def dated_funnels(events: DataFrame) -> DataFrame:
@@ -15,24 +17,34 @@ def dated_funnels(events: DataFrame) -> DataFrame:
     return days.where("report_date IS NOT NULL").select(*STORE).distinct()
 
 
-def event_totals(events: DataFrame, periods: DataFrame) -> DataFrame:
-    """Carts and checkouts in both periods, for the stores whose events carry dates."""
+def event_totals(events: DataFrame, dated_stores: DataFrame, periods: DataFrame) -> DataFrame:
+    """Carts and checkouts in both periods, for those of the ``dated_funnels`` that have periods."""
     counts = {name: f"if(event_name = {quote(name)}, event_count, 0)" for name in FUNNEL_EVENTS}
     sums = period_sums(derive(dated(events, "funnel_events"), **counts), periods, FUNNEL_EVENTS)
-    stores = dated_funnels(events).join(periods.select(*STORE), STORE)
+    stores = dated_stores.join(periods.select(*STORE), STORE)
     names = (prefix + name for name in FUNNEL_EVENTS for prefix in ("", "previous_"))
     filled = {name: f"coalesce({name}, 0)" for name in names}
     return project(beside(stores, sums), "store_id", **filled)
 
 
-def funnel_health(compared: DataFrame, totals: DataFrame, landing_mart: DataFrame) -> DataFrame:
+def undated_landing_pages(feeds: Tables, dated_stores: DataFrame) -> DataFrame:
+    """All that ``funnel_health`` needs of the landing mart: the visited pages of other stores."""
+    needed = {
+        name: lookup(feeds[name], dated_stores, STORE, spread_by=["landing_page"], how="anti")
+        for name in ("landing_traffic", "funnel_events")
+    }
+    no_ads = feeds["ad_pages"].limit(0)
+    return landing_mart({**needed, "ad_pages": no_ads, "stores": feeds["stores"]})
+
+
+def funnel_health(compared: DataFrame, totals: DataFrame, pages: DataFrame) -> DataFrame:
     """Each stage's counts and current rate.
 
     A store that is absent from ``event_totals`` cannot be compared by period. It gets one stage
-    with the carts of its landing pages over all dates in place of the two event stages.
+    with the carts of its ``pages`` in the landing mart in place of the two event stages.
     """
     landings = summarize(
-        landing_mart, STORE, landing_carts=total("add_to_cart"), landing_sessions=total("sessions")
+        pages, STORE, landing_carts=total("add_to_cart"), landing_sessions=total("sessions")
     )
 
     def stage(name: str, rate: str, **more: str) -> dict[str, str]:

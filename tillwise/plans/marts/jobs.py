@@ -1,6 +1,8 @@
 """Building, publishing and reading the four marts together."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tillwise.sources.feeds import Feeds, Tables
 from tillwise.sources.files import empty_table
 from tillwise.sources.releases import Release, publishing
 from tillwise.sources.schemas import MARTS
+from tillwise.sources.scratch import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -31,24 +34,20 @@ def build_marts(
 
 def all_marts(feeds: Tables, rules: Rules = RULES) -> dict[str, DataFrame]:
     """The four marts by name."""
-    return {
-        "channel_performance": traffic.channel_mart(feeds),
-        "landing_page_performance": pages.landing_mart(feeds, rules),
-        "ads_diagnosis": ads.ads_mart(feeds["ad_group_days"], rules),
-        "search_opportunities": search.search_mart(
-            feeds["organic_search"], feeds["ad_terms"], rules
-        ),
-    }
+    return {name: build() for name, build in _builders(feeds, rules).items()}
 
 
 def write_marts(
     release: Release, feeds: Tables, file_format: str = "parquet", rules: Rules = RULES
 ) -> None:
     """Write the marts. CSV is read by people, so there each store's leading rows come first."""
-    marts = all_marts(feeds, rules)
-    if file_format == "csv":
-        marts = {name: _in_order(name, mart) for name, mart in marts.items()}
-    release.write_all(marts, file_format)
+
+    def write(name: str, build: Callable[[], DataFrame]) -> None:
+        mart = _in_order(name, build()) if file_format == "csv" else build()
+        release.write(name, mart, file_format)
+
+    builders = _builders(feeds, rules)
+    concurrently(release.spark, *(partial(write, name, build) for name, build in builders.items()))
 
 
 def read_marts(release: Release) -> dict[str, DataFrame]:
@@ -63,6 +62,17 @@ def read_marts(release: Release) -> dict[str, DataFrame]:
     return {name: read(name) for name in MARTS}
 
 
+def _builders(feeds: Tables, rules: Rules) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "channel_performance": lambda: traffic.channel_mart(feeds),
+        "landing_page_performance": lambda: pages.landing_mart(feeds, rules),
+        "ads_diagnosis": lambda: ads.ads_mart(feeds["ad_group_days"], rules),
+        "search_opportunities": lambda: search.search_mart(
+            feeds["organic_search"], feeds["ad_terms"], rules
+        ),
+    }
+
+
 def _in_order(name: str, mart: DataFrame) -> DataFrame:
     measures, names = overview.MART_ORDER[name]
     sections = ["opportunity_type"] if "opportunity_type" in MARTS[name] else []

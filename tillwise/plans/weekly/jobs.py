@@ -17,7 +17,7 @@ from tillwise.operators import (
     search,
     traffic,
 )
-from tillwise.operators.relational import beside, project
+from tillwise.operators.relational import beside, derive, project
 from tillwise.plans.weekly.weeks import Weeks
 from tillwise.reports.documents import nest
 from tillwise.rules import EXPORT_DATE, RULES, Rules
@@ -109,6 +109,7 @@ def _sections(
     """The metrics and all sections on the same weeks. What several of them read is written once."""
     stores = weeks.feeds["stores"]
     coverage = periods.source_coverage(weeks.bits)
+    last_search_days = derive(coverage.where("feed = 'organic_search'"), report_date="last_date")
 
     def of_metrics() -> dict[str, DataFrame]:
         compared, events = materialize_all(weeks.compared, weeks.event_totals)
@@ -121,7 +122,7 @@ def _sections(
             "revenue_bridge": comparison.revenue_bridge(compared),
             "funnel_health": funnel.funnel_health(compared, events, landing_mart),
             "anomaly_alerts": comparison.anomaly_alerts(compared, rules),
-            "data_health": comparison.data_health(compared, coverage, events, rules),
+            "data_health": comparison.data_health(compared, last_search_days, events, rules),
         }
 
     def of_ads() -> dict[str, DataFrame]:

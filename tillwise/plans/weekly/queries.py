@@ -90,8 +90,8 @@ def data_health(
 ) -> DataFrame:
     """The four checks on the data behind each report."""
     weeks = Weeks.of(spark, source, run_date)
-    dated = funnel.dated_funnels(weeks.feeds["funnel_events"])
-    return comparison.data_health(weeks.compared, periods.source_coverage(weeks.bits), dated, rules)
+    search_days = weeks.feeds["organic_search"]
+    return comparison.data_health(weeks.compared, search_days, weeks.dated_funnels, rules)
 
 
 def funnel_event_totals(
@@ -104,7 +104,8 @@ def funnel_event_totals(
 def funnel_health(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The funnel from sessions to orders week over week, with the efficiency of ad clicks."""
     weeks = Weeks.of(spark, source, run_date)
-    return funnel.funnel_health(weeks.compared, weeks.event_totals, pages.landing_mart(weeks.feeds))
+    landing_pages = funnel.undated_landing_pages(weeks.feeds, weeks.dated_funnels)
+    return funnel.funnel_health(weeks.compared, weeks.event_totals, landing_pages)
 
 
 def channel_change(
@@ -197,5 +198,5 @@ def _tasks(weeks: Weeks, rules: Rules) -> DataFrame:
         ads.budget_actions(weeks.ad_groups, rules),
         pages.page_actions(pages.landing_mart(feeds, rules), feeds["stores"], rules),
         search.intent_clusters(weeks.query_pages, feeds["stores"]),
-        funnel.dated_funnels(feeds["funnel_events"]),
+        weeks.dated_funnels,
     )

@@ -4,8 +4,7 @@ from datetime import date
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.dates import day_before
 from tillwise.functions.sql import day, quote
@@ -13,7 +12,7 @@ from tillwise.operators import ads, funnel, metrics, periods, search
 from tillwise.operators.periods import WEEK
 from tillwise.sources.feeds import Feeds, Tables
 from tillwise.sources.schemas import CORE_FEEDS, FEEDS
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, reuse
 
 
 class Weeks:
@@ -27,10 +26,9 @@ class Weeks:
         self.feeds = feeds
         self.bits = bits
         self.last_day = day_before(run_date)
-        span = Observation()
-        aligned = periods.aligned_periods(bits, self.last_day, period_days)
-        self.bounds = materialize(aligned.observe(span, F.expr("min(previous_start) AS first_day")))
-        self.first_day = span.get["first_day"] or run_date
+        self.bounds = materialize(periods.aligned_periods(bits, self.last_day, period_days))
+        earliest = self.bounds.orderBy("previous_start").first()
+        self.first_day = earliest.previous_start if earliest else run_date
 
     @classmethod
     def of(cls, spark: SparkSession, source: str, run_date: date, period_days: int = WEEK) -> Self:
@@ -63,7 +61,12 @@ class Weeks:
         """The organic queries and pages of the current week."""
         return search.current_query_pages(self.recent("organic_search"), self.bounds)
 
+    @cached_property
+    def dated_funnels(self) -> DataFrame:
+        """The stores whose funnel events carry dates."""
+        return reuse(funnel.dated_funnels(self.feeds["funnel_events"]))
+
     @cached_property
     def event_totals(self) -> DataFrame:
-        """The carts and checkouts of both weeks, for the stores whose events carry dates."""
-        return funnel.event_totals(self.feeds["funnel_events"], self.bounds)
+        """The carts and checkouts of both weeks, for the ``dated_funnels``."""
+        return funnel.event_totals(self.recent("funnel_events"), self.dated_funnels, self.bounds)

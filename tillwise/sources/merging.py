@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import week_start
 from tillwise.sources.releases import Release
+from tillwise.sources.scratch import reuse
 
 
 @dataclass(frozen=True)
@@ -19,12 +20,16 @@ class Partitioning:
 
     def labels(self, frame: DataFrame) -> set[str]:
         """The labels of a frame's rows. They are weeks or buckets, so there are few."""
-        return {row[0] for row in frame.selectExpr(self.label).distinct().collect()}
+        distinct = frame.selectExpr(f"{self.label} AS label").distinct()
+        return {row[0] for row in distinct.selectExpr("string(label)").collect()}
 
 
 def by_week(column: str) -> Partitioning:
-    """Parts by the week of a date, so that old weeks are left alone as new rows arrive."""
-    return Partitioning(column, f"coalesce(string({week_start(column)}), 'undated')")
+    """Parts by the week of a date, so that old weeks are left alone as new rows arrive.
+
+    A week is labelled by its Monday. Undated rows go under 1970-01-01, which was none.
+    """
+    return Partitioning(column, f"coalesce({week_start(column)}, DATE '1970-01-01')")
 
 
 def by_utc_week(column: str) -> Partitioning:
@@ -35,20 +40,17 @@ def by_utc_week(column: str) -> Partitioning:
 
 def by_bucket(column: str, buckets: int = 16) -> Partitioning:
     """Parts by hash, for tables that have no date."""
-    return Partitioning(column, f"string(pmod(xxhash64({column}), {buckets}))")
+    return Partitioning(column, f"pmod(xxhash64({column}), {buckets})")
 
 
 def upsert(
     release: Release, name: str, changes: DataFrame, keys: Sequence[str], parts: Partitioning
 ) -> None:
-    """Replace the stored rows whose keys occur in ``changes`` by the rows of ``changes``.
-
-    Doing so twice changes nothing. ``changes`` is read several times, so it should be cached or
-    come from files.
-    """
+    """Replace the stored rows whose keys occur in ``changes``. Doing so twice changes nothing."""
     if name not in release.tables:
         release.write_parts(name, changes, parts.label)
         return
+    changes = reuse(changes)
     touched = parts.labels(changes)
     if parts.column not in keys:
         # A row may be moving out of the part that it is stored in.

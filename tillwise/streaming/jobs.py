@@ -5,6 +5,7 @@ Calling a job again with the same ``output`` resumes it and reads only the files
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,23 +28,34 @@ from tillwise.sources.merging import (
 )
 from tillwise.sources.releases import Release
 from tillwise.sources.schemas import CORE_FEEDS
+from tillwise.sources.scratch import concurrently
 from tillwise.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_stream
 
+_RESPONSE = ["response_id"]
+
 
 def stream_search_ingest(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Decode search responses as they land, each once, and set the bad ones aside with a reason."""
     responses = stream_feed(spark, source, "api_responses", pace.files_per_batch)
-    first_seen = responses.where("feed = 'organic_search'").dropDuplicates(["response_id"])
 
     def append(release: Release, batch: DataFrame) -> None:
+        # Copies can come at any later time, so the ids seen are a table and not ever-growing state.
+        fresh = batch.dropDuplicates([*_RESPONSE, "problem"])
+        if "seen_responses" in release.tables:
+            repeats = with_keys_of(release.read("seen_responses"), batch, _RESPONSE)
+            fresh = without_keys_of(fresh, repeats, _RESPONSE)
         origin = ["response_id", "record_no", "store_id", "attempt"]
-        good = batch.where("problem IS NULL")
-        release.append("search_records", decode(good, "organic_search", carry=origin))
-        release.append("search_quarantine", batch.where("problem IS NOT NULL"))
-
-    release = publish_stream(with_problem(first_seen), "search_records", output, append, pace)
+        additions = {
+            "search_records": decode(fresh.where("problem IS NULL"), "organic_search", origin),
+            "search_quarantine": fresh.where("problem IS NOT NULL"),
+            "seen_responses": fresh.select(*_RESPONSE),
+        }
+        concurrently(spark, *(partial(release.append, *table) for table in additions.items()))
+
+    judged = with_problem(responses.where("feed = 'organic_search'"))
+    release = publish_stream(judged, "search_records", output, append, pace)
     return release.read("search_records")
 
 
