@@ -13,6 +13,7 @@ from tests.support import (
 )
 from tillwise.operators.acquisition import with_problem
 from tillwise.operators.decoding import decode
+from tillwise.operators.refresh import latest_stored_orders
 from tillwise.plans.intake import ingestion, merges
 from tillwise.sources.feeds import Feeds
 from tillwise.sources.releases import Release
@@ -157,3 +158,10 @@ def test_orders_are_merged_by_id_and_a_second_merge_changes_nothing(spark, tmp_p
     second = merges.upsert_orders(spark, source, f"{tmp_path}/out")
     assert column(second, "outcome") == ["kept", *["unchanged"] * 3]
     assert_same_rows(*(result.drop("outcome").collect() for result in (first, second)))
+
+
+def test_equally_new_versions_are_decided_by_their_totals_before_their_days(spark):
+    versions = [("2025-09-01", None), ("2025-09-02", 5), (None, 4)]
+    rows = [{"order_id": "a", "created_at": day, "total_price": total} for day, total in versions]
+    latest = latest_stored_orders(feed_frame(spark, "store_orders", rows)).first()
+    assert (latest.order_date, latest.total_price) == (None, 4)

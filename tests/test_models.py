@@ -55,6 +55,7 @@ def test_keywords_predicted_to_convert_do_so_later(spark, thirty_stores):
     later = "double(sum(test_conversions)) / sum(test_clicks)"
     above, below = (figure(scored.where(f"predicted_rate {side} {rate}"), later) for side in "><")
     assert above > 2 * below
+    assert 0.8 < figure(scored, "sum(predicted_rate * test_clicks) / sum(test_conversions)") < 1.25
 
 
 def test_words_carry_over_to_unseen_keywords_and_later_results_do_not(spark):

@@ -97,3 +97,8 @@ def test_the_next_run_starts_from_this_output_and_leaves_no_stale_report(spark,
     assert column(status.where("status <> 'blocked'"), "store_id") == [1]
     assert column(latest.read("weekly_reports"), "store_id") == [1]
     assert latest.read("store_daily").where("report_date > '2025-10-01'").count() == 7
+    assert latest.read("pages").count() == 2
+    earlier, later = (release.tables["organic_search"].parts for release in (resumed, latest))
+    assert {week for week in later if later[week] != earlier[week]} == {"2025-09-29"}
+    assert latest.read("organic_search").count() == resumed.read("organic_search").count()
+    assert latest.read("ad_terms").where("store_id = 1").isEmpty()

@@ -121,6 +121,15 @@ def test_an_upsert_rewrites_only_the_parts_that_rows_leave_or_enter(spark, tmp_p
     assert column(release.read("rows"), "day", "id") == [mondays[2], mondays[2], mondays[0]]
 
 
+def test_an_upsert_into_a_table_without_parts_rewrites_it(spark, tmp_path):
+    def rows(*ids):
+        return spark.createDataFrame([(n, date(2025, 9, 1)) for n in ids], "id int, day date")
+
+    release = publish_tables(spark, str(tmp_path), {"rows": rows(1, 2)})
+    upsert(release, "rows", rows(2, 3), ["id"], by_week("day"))
+    assert column(release.read("rows"), "id") == [1, 2, 3]
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark):
     shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
     outside = scratch.materialize(spark.range(1))

@@ -14,17 +14,18 @@ from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import reuse
 
 # A word needs about this many conversions, seen or expected, before it moves a prediction much.
-_PRIOR_CONVERSIONS = 20
-# Lifts are whole millionths, so that their sum doesn't depend on the order of the rows.
-_UNIT = 1_000_000
+_PRIOR_CONVERSIONS = 5
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """A keyword converts at the overall rate times a lift for each of its words."""
+    """A keyword converts at the overall rate, times the lifts of its best and its worst word.
+
+    Multiplying the lifts of all words would count a phrase such as "buy online" twice.
+    """
 
     base_rate: float
-    log_lifts: DataFrame
+    lifts: DataFrame
 
     @classmethod
     def fit(cls, terms: DataFrame) -> "WordModel":
@@ -42,14 +43,13 @@ class WordModel:
             f"sum(clicks) * {base_rate}D + {_PRIOR_CONVERSIONS}",
         )
         by_word = derive(examples, word=f"explode({words('keyword')})")
-        lifts = summarize(by_word, ["word"], log_lift=f"bigint(ln({lift}) * {_UNIT})")
-        return cls(base_rate, reuse(lifts))
+        return cls(base_rate, reuse(summarize(by_word, ["word"], lift=lift)))
 
     def predict(self, keywords: DataFrame) -> DataFrame:
         """Add ``predicted_rate`` to distinct rows with a ``keyword``; new words are neutral."""
         by_word = derive(keywords, word=f"explode_outer({words('keyword')})")
-        weighed = lookup(by_word, self.log_lifts, ["word"], spread_by=["keyword"])
-        rate = f"{self.base_rate}D * exp({total('log_lift')} / {_UNIT})"
+        weighed = lookup(by_word, self.lifts, ["word"], spread_by=["keyword"])
+        rate = f"{self.base_rate}D * greatest(max(lift), 1D) * least(min(lift), 1D)"
         return summarize(weighed, keywords.columns, predicted_rate=f"least({rate}, 1D)")
 
 

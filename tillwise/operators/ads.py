@@ -124,7 +124,7 @@ def campaign_efficiency(ads: DataFrame) -> DataFrame:
 
 
 def daily_ad_spend(ads: DataFrame, periods: DataFrame) -> DataFrame:
-    """The cost of each day of the current period. Ads cover all its days, or it weren't aligned."""
+    """The cost of each day of the current period; an aligned period has ad rows on all of them."""
     days = in_current_period(summarize(ads, STORE_DAY, cost=total("cost")), periods)
     return project(
         days,
@@ -177,8 +177,8 @@ def budget_actions(groups: DataFrame, rules: Rules = RULES) -> DataFrame:
         "ord",
         "action",
         *AD_GROUP_NAMES,
-        f"{shorten('campaign_name', 36)} AS campaign_label",
-        f"{shorten('ad_group_name', 30)} AS ad_group_label",
+        f"{shorten('campaign_name', rules.campaign_label)} AS campaign_label",
+        f"{shorten('ad_group_name', rules.ad_group_label)} AS ad_group_label",
         "cost",
         "conversions",
         "roas",

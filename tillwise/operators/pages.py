@@ -96,16 +96,17 @@ def landing_mart(feeds: Tables, rules: Rules = RULES) -> DataFrame:
     return project(derive(rated, diagnosis=first_label({WEAK_PAGE: weak}, "")), *schema)
 
 
-def weak_pages(mart: DataFrame, limit: int) -> DataFrame:
+def weak_pages(mart: DataFrame, limit: int, rules: Rules = RULES) -> DataFrame:
     """The flagged pages that cost the most."""
+    width = rules.weak_page_label
     flagged = derive(mart.where(f"diagnosis = {quote(WEAK_PAGE)}"), traffic=TRAFFIC)
     return project(
         top_rows(flagged, STORE, ["ad_cost DESC", "traffic DESC", "landing_page_url"], limit),
         "store_id",
         "ord",
         "landing_page_url",
-        f"{shorten('landing_page_url', 86)} AS page_label",
-        f"{shorten('landing_page_url', 86, keep=82)} AS dashboard_label",
+        f"{shorten('landing_page_url', width)} AS page_label",
+        f"{shorten('landing_page_url', width, keep=width - 4)} AS dashboard_label",
         "traffic",
         "ad_cost",
         "add_to_cart",
@@ -140,7 +141,7 @@ def page_actions(mart: DataFrame, stores: DataFrame, rules: Rules = RULES) -> Da
         "store_id",
         "ord",
         "landing_page_url",
-        f"{shorten('landing_page_url', 72)} AS page_label",
+        f"{shorten('landing_page_url', rules.action_page_label)} AS page_label",
         "traffic",
         "add_to_cart_rate",
         "orders",

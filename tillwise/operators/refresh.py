@@ -10,6 +10,8 @@ from tillwise.operators.skew import lookup
 from tillwise.sources.schemas import FEED_DAY
 
 _ORDER_VALUES = ("order_date", *ORDER_STATE)
+# Of equally new versions of an order, the one with the least of these values wins.
+_TIE_BREAKERS = (*ORDER_STATE, "order_date")
 
 
 def with_refreshed(rows: DataFrame, ranges: DataFrame, day: str = "report_date") -> DataFrame:
@@ -68,5 +70,5 @@ def order_changes(current: DataFrame, fetched: DataFrame) -> DataFrame:
 
 
 def _one_version(orders: DataFrame, first: str) -> DataFrame:
-    chosen = summarize(orders, ORDER, version=least_version(_ORDER_VALUES, first))
+    chosen = summarize(orders, ORDER, version=least_version(_TIE_BREAKERS, first))
     return project(chosen, *ORDER, *(f"version.{name}" for name in _ORDER_VALUES))

@@ -353,7 +353,7 @@ def _query_list(rows: DataFrame, order: list[str], rules: Rules) -> DataFrame:
         "ord",
         "query",
         "page",
-        f"{shorten('page', 68)} AS page_label",
+        f"{shorten('page', rules.search_page_label)} AS page_label",
         *_VOLUME,
         "ctr",
         "position",

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions.dates import lookback_range
 from tillwise.functions.sql import day, quote
 from tillwise.operators import quality, sales
-from tillwise.operators.relational import STORE, derive, stack
+from tillwise.operators.relational import STORE, derive, project, stack
 from tillwise.rules import EXPORT_DATE
 from tillwise.sources.feeds import Feeds
 from tillwise.sources.files import load_feed_csv
+from tillwise.sources.merging import by_bucket, upsert
 from tillwise.sources.releases import publish_tables, publishing
 from tillwise.sources.schemas import FEED_DAY, FEEDS
 
@@ -77,10 +78,12 @@ def import_store_exports(
     ``files`` gives each feed's file in ``source``. The files need no ``store_id`` column and may
     use the providers' column names. Importing a store again replaces its rows and no others.
     """
-    label = str(store_id)
+    exports = {
+        feed: derive(load_feed_csv(spark, f"{source}/{file}", FEEDS[feed]), store_id=f"{store_id}L")
+        for feed, file in files.items()
+    }
     with publishing(spark, output) as release:
-        for feed, file in files.items():
-            rows = load_feed_csv(spark, f"{source}/{file}", FEEDS[feed])
-            release.write_parts(feed, derive(rows, store_id=f"{store_id}L"), quote(label), {label})
-    imported = (release.read(feed, {label}).selectExpr(f"{quote(feed)} AS feed") for feed in files)
+        for feed, rows in exports.items():
+            upsert(release, feed, rows, STORE, by_bucket("store_id"))
+    imported = (project(rows, feed=quote(feed)) for feed, rows in exports.items())
     return stack(*imported).groupBy("feed").count()

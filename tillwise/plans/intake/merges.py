@@ -8,9 +8,10 @@ from tillwise.operators import refresh
 from tillwise.operators.relational import STORE_DAY, derive, project, summarize
 from tillwise.operators.sales import ORDER
 from tillwise.plans.intake.ingestion import Fetch
-from tillwise.sources.feeds import Feeds
+from tillwise.sources.feeds import Feeds, as_stored
 from tillwise.sources.merging import by_week, upsert
-from tillwise.sources.releases import publishing
+from tillwise.sources.releases import Release, publishing
+from tillwise.sources.schemas import FEED_DAY
 from tillwise.sources.scratch import concurrently
 
 
@@ -21,19 +22,12 @@ def refresh_search_window(spark: SparkSession, source: str, output: str | None =
     """
     name = "organic_search"
     feeds = Feeds(spark, source)
-    weeks = by_week("report_date")
     with publishing(spark, output) as release:
         fetch = Fetch.of(feeds, [name])
         release.write("refreshed_ranges", fetch.ranges(name))
         ranges = release.read("refreshed_ranges")
-        if name in release.tables:
-            days = f"explode({days_between('start_date', 'end_date')})"
-            touched = weeks.labels(project(ranges, report_date=days))
-            stored = release.read(name, touched)
-        else:
-            touched, stored = None, feeds[name]
-        refreshed = refresh.replace_days(stored, fetch.rows(name), ranges, name)
-        release.write_parts(name, refreshed, weeks.label, replacing=touched)
+        stored = release.read(name) if name in release.tables else feeds[name]
+        write_refreshed_feed(release, name, stored, fetch.rows(name), ranges)
     contents = summarize(
         release.read(name),
         STORE_DAY,
@@ -44,6 +38,22 @@ def refresh_search_window(spark: SparkSession, source: str, output: str | None =
     return refresh.with_refreshed(contents, ranges)
 
 
+def write_refreshed_feed(
+    release: Release, name: str, stored: DataFrame, fetched: DataFrame, ranges: DataFrame
+) -> None:
+    """Write a dated feed by week, with each store's range replaced by its fetched rows.
+
+    If the release holds ``stored`` by week already, only the weeks in some range are rewritten.
+    """
+    weeks, touched = by_week(FEED_DAY[name]), None
+    if weeks.splits(release, name):
+        days = project(ranges, day=f"explode({days_between('start_date', 'end_date')})")
+        touched = by_week("day").labels(days)
+        stored = release.read(name, touched)
+    refreshed = refresh.replace_days(stored, as_stored(fetched, name), ranges, name)
+    release.write_parts(name, refreshed, weeks.label, replacing=touched)
+
+
 def upsert_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the fetched orders into ``current_orders``, and tell what that did to every order.
 

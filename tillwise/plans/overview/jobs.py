@@ -86,7 +86,7 @@ def write_dashboards(
 
     A store can have any number of orders, so its snapshot counts them and doesn't contain them.
     """
-    orders = feeds["store_orders"]
+    orders, landing_mart = feeds["store_orders"], marts["landing_page_performance"]
     totals = _totals(marts, feeds["stores"], run_date)
     counted = beside(totals, summarize(orders, STORE, order_rows="count(*)"))
     cards = [{"metric": quote(metric), "value": f"double({metric})"} for metric in _CARDS]
@@ -94,7 +94,7 @@ def write_dashboards(
         "cards": derive(numbered_rows(totals, STORE, cards), text=metric_text("metric", "value")),
         "top_channels": overview.top_channels(marts["channel_performance"], rules),
         "top_ad_spend": overview.top_ad_spend(marts["ads_diagnosis"], rules),
-        "weak_pages": pages.weak_pages(marts["landing_page_performance"], rules.dashboard_rows),
+        "weak_pages": pages.weak_pages(landing_mart, rules.dashboard_rows, rules),
         "top_seo_queries": overview.top_seo_queries(marts["search_opportunities"], rules),
     }
     snapshots = nest(derive(counted, order_rows="coalesce(order_rows, 0)"), sections)

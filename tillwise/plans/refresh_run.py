@@ -6,19 +6,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.functions.sql import first_label
-from tillwise.operators import acquisition, refresh, sales
-from tillwise.operators.acquisition import FETCHED_FEEDS, OPTIONAL_FEEDS
+from tillwise.functions.sql import first_label, quote
+from tillwise.operators import acquisition, sales
+from tillwise.operators.acquisition import OPTIONAL_FEEDS
 from tillwise.operators.relational import STORE, beside, project
 from tillwise.operators.skew import lookup
 from tillwise.plans.intake.ingestion import Fetch, warn_of_optional_feeds, write_gate
+from tillwise.plans.intake.merges import write_refreshed_feed
 from tillwise.plans.marts.jobs import write_marts
+from tillwise.plans.rendering import write_pages
 from tillwise.plans.weekly.jobs import write_weekly_reports
 from tillwise.rules import FETCH_DATE, RULES, Rules
-from tillwise.sources.feeds import Feeds, Tables, as_stored
+from tillwise.sources.feeds import Feeds, Tables
 from tillwise.sources.releases import Release
 from tillwise.sources.schemas import FEED_DAY, FEEDS, MARTS
-from tillwise.sources.scratch import concurrently
+from tillwise.sources.scratch import concurrently, materialize, scratch_scope
 from tillwise.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
@@ -30,6 +32,7 @@ REQUIRED_OUTPUTS = (
     *STORED_FEEDS,
     *MARTS,
     "weekly_reports",
+    "pages",
     "coverage_gaps",
     "run_status",
 )
@@ -46,7 +49,8 @@ def weekly_refresh_run(
     """Gate the new fetch, refresh the feeds, build the marts and publish the weekly reports.
 
     Returns each store's status. A blocked store keeps its stored feeds, but gets neither marts nor
-    a report. The output is a source for the next run, whose fetch lands in folder ``responses``.
+    a report. The output is a source for the next run, whose fetch lands in folder ``responses``;
+    a run whose output is its own source rewrites only the weeks that were fetched.
 
     Readers see nothing until every step is done. A run that stopped goes on from its last finished
     step, unless the input, the run date or the rules have changed since.
@@ -55,9 +59,11 @@ def weekly_refresh_run(
     landed = Feeds(spark, responses) if responses else stored
     feeds = {name: (stored if name in STORED_FEEDS else landed)[name] for name in FEEDS}
     progress = Release(spark, output, manifests="_progress")
-    identity = [run_date.isoformat(), repr(rules), *stored.signature(), *landed.signature()]
+    identity = [run_date.isoformat(), repr(rules), *stored.signature()]
+    identity += landed.signature() if responses else []
     if progress.notes.get("identity") != identity:
-        progress.tables, progress.notes = {}, {"identity": identity, "done": []}
+        progress.tables = stored.tables_at(progress.location)
+        progress.notes = {"identity": identity, "done": []}
 
     steps = {
         "gate": partial(write_gate, progress, feeds),
@@ -69,7 +75,8 @@ def weekly_refresh_run(
         if name in progress.notes["done"]:
             log.info("Step %s was finished before the stop", name)
             continue
-        step()
+        with scratch_scope(spark):
+            step()
         progress.notes["done"].append(name)
         progress.publish()
     return _finish(progress, run_date).read("run_status")
@@ -77,26 +84,26 @@ def weekly_refresh_run(
 
 def _refresh_feeds(progress: Release, feeds: Tables) -> None:
     accepted = acquisition.accepted_fetches(progress.read("fetch_attempts"))
-    blocked = progress.read("blocked_stores")
-    progress.write("accepted_fetches", accepted.join(blocked, STORE, "anti"))
-    fetch = Fetch(feeds["api_responses"], progress.read("accepted_fetches"))
-
-    def refreshed(name: str) -> DataFrame:
-        rows = feeds[name]
-        if name not in FEED_DAY:
-            return rows
-        if name in FETCHED_FEEDS:
-            ranges, fetched = fetch.ranges(name), fetch.rows(name)
-        else:
-            ranges = fetch.ranges("store_orders")
-            fetched = sales.daily_sales(fetch.rows("store_orders"), ranges)
-        if name in OPTIONAL_FEEDS:
-            failed = f"store_passed AND feed = '{name}' AND status <> 'ok'"
-            rows = _by_store(rows, progress.read("acquisition_gate").where(failed), "anti")
-        return refresh.replace_days(rows, as_stored(fetched, name), ranges, name)
+    of_passed_stores = accepted.join(progress.read("blocked_stores"), STORE, "anti")
+    fetch = Fetch(feeds["api_responses"], materialize(of_passed_stores))
 
     def write(name: str) -> None:
-        progress.write(name, refreshed(name))
+        stored = feeds[name]
+        if name in OPTIONAL_FEEDS:
+            gate = progress.read("acquisition_gate")
+            failed = gate.where(f"store_passed AND feed = {quote(name)} AND status <> 'ok'")
+            stored = _by_store(stored, failed, "anti")
+            if name in progress.tables and not failed.isEmpty():
+                # Those stores' rows leave every week, so no week can be kept as it is.
+                del progress.tables[name]
+        if name == "store_daily":
+            ranges = fetch.ranges("store_orders")
+            days = sales.daily_sales(fetch.rows("store_orders"), ranges)
+            write_refreshed_feed(progress, name, stored, days, ranges)
+        elif name in FEED_DAY:
+            write_refreshed_feed(progress, name, stored, fetch.rows(name), fetch.ranges(name))
+        elif name not in progress.tables:
+            progress.write(name, stored)
 
     writes = (partial(write, name) for name in STORED_FEEDS)
     concurrently(progress.spark, partial(warn_of_optional_feeds, fetch), *writes)
@@ -119,7 +126,8 @@ def _build_reports(progress: Release, run_date: date, rules: Rules) -> None:
         "previous_week.revenue AS previous_revenue",
         *(f"current_week.{name}" for name in ("orders", "sessions", "ad_spend", "seo_clicks")),
     )
-    progress.write("run_status", status)
+    write_status = partial(progress.write, "run_status", status)
+    concurrently(progress.spark, write_status, partial(write_pages, progress))
 
 
 def _finish(progress: Release, run_date: date) -> Release:
@@ -132,7 +140,8 @@ def _finish(progress: Release, run_date: date) -> Release:
     ]
     release = Release(progress.spark, progress.location)
     if not missing:
-        release.tables, release.notes = dict(progress.tables), {"run_date": run_date.isoformat()}
+        release.tables |= progress.tables
+        release.notes["run_date"] = run_date.isoformat()
         release.publish()
     progress.tables, progress.notes = {}, {}
     progress.publish()

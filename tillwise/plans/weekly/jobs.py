@@ -146,7 +146,7 @@ def _sections(
         return {
             "channel_change": channels,
             "page_actions": materialize(pages.page_actions(landing_mart, stores, rules)),
-            "weak_landing_pages": pages.weak_pages(landing_mart, rules.weekly_rows),
+            "weak_landing_pages": pages.weak_pages(landing_mart, rules.weekly_rows, rules),
         }
 
     found = ChainMap(*concurrently(stores.sparkSession, of_metrics, of_ads, of_search, of_site))

@@ -167,7 +167,8 @@ def seo_intent_clusters(
 
 def weak_landing_pages(spark: SparkSession, source: str, rules: Rules = RULES) -> DataFrame:
     """The costliest busy pages that get few carts. Pages are undated, so no weeks are needed."""
-    return pages.weak_pages(pages.landing_mart(Feeds(spark, source), rules), rules.weekly_rows)
+    mart = pages.landing_mart(Feeds(spark, source), rules)
+    return pages.weak_pages(mart, rules.weekly_rows, rules)
 
 
 def page_actions(spark: SparkSession, source: str, rules: Rules = RULES) -> DataFrame:

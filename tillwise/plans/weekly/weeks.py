@@ -12,7 +12,7 @@ from tillwise.operators import ads, funnel, metrics, periods, search
 from tillwise.operators.periods import WEEK
 from tillwise.sources.feeds import Feeds, Tables
 from tillwise.sources.schemas import CORE_FEEDS, FEEDS
-from tillwise.sources.scratch import materialize, reuse
+from tillwise.sources.scratch import materialize
 
 
 class Weeks:
@@ -64,7 +64,7 @@ class Weeks:
     @cached_property
     def dated_funnels(self) -> DataFrame:
         """The stores whose funnel events carry dates."""
-        return reuse(funnel.dated_funnels(self.feeds["funnel_events"]))
+        return materialize(funnel.dated_funnels(self.feeds["funnel_events"]))
 
     @cached_property
     def event_totals(self) -> DataFrame:

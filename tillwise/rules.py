@@ -52,5 +52,12 @@ class Rules:
     dashboard_low_ctr_rows: int = 10
     dashboard_rank_rows: int = 12
 
+    # Lengths beyond which names are shortened for display
+    campaign_label: int = 36
+    ad_group_label: int = 30
+    search_page_label: int = 68
+    action_page_label: int = 72
+    weak_page_label: int = 86
+
 
 RULES = Rules()

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.files import empty_table, load_feed_csv, read_files
-from tillwise.sources.releases import Release
+from tillwise.sources.releases import Release, Table
 from tillwise.sources.schemas import FEEDS, ddl
 from tillwise.sources.storage import StoragePath
 
@@ -43,20 +43,30 @@ class Feeds(Mapping[str, DataFrame]):
 
     def signature(self) -> list[str]:
         """Values that change when any feed does, to tell a resumed run from a new one."""
-        own = {f"{name}.{suffix}" for name in FEEDS for suffix in ("parquet", "csv")}
-        files = [(self._folder / name).signature() for name in self._folder.names() if name in own]
+        files = [path.signature() for path in map(self._plain, FEEDS) if path]
         return [*files, f"{self._folder.uri} {self._published.number}"]
 
+    def tables_at(self, location: str) -> dict[str, Table]:
+        """Those of these feeds that are tables published at ``location``."""
+        if StoragePath(self.spark, location).qualified() != self._folder.qualified():
+            return {}
+        tables = self._published.tables
+        return {name: tables[name] for name in FEEDS if name in tables and not self._plain(name)}
+
     @cached_property
     def _published(self) -> Release:
         return Release(self.spark, self._folder.uri)
 
+    def _plain(self, name: str) -> StoragePath | None:
+        paths = (self._folder / f"{name}.{suffix}" for suffix in ("parquet", "csv"))
+        return next((path for path in paths if path.exists()), None)
+
     def _load(self, name: str) -> DataFrame:
         schema = FEEDS[name]
-        if (parquet := self._folder / f"{name}.parquet").exists():
-            return read_files(self.spark, [parquet.uri], "parquet", schema)
-        if (csv := self._folder / f"{name}.csv").exists():
-            return load_feed_csv(self.spark, csv.uri, schema)
+        if path := self._plain(name):
+            if path.uri.endswith(".csv"):
+                return load_feed_csv(self.spark, path.uri, schema)
+            return read_files(self.spark, [path.uri], "parquet", schema)
         if name in self._published.tables:
             return as_stored(self._published.read(name), name)
         log.warning("%s has no feed %s; treating it as empty", self._folder.uri, name)

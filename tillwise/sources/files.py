@@ -34,6 +34,7 @@ _READ_OPTIONS = {
     # With a null marker that no text equals, a bare empty field is null and "" is empty text.
     "csv": {**_READ_CSV, **_TIMESTAMPS, "mode": "FAILFAST", "nullValue": "\uffff"},
     "json": {**_TIMESTAMPS, "mode": "FAILFAST"},
+    "text": {"wholetext": True, "recursiveFileLookup": True},
 }
 FORMATS = tuple(_WRITE_OPTIONS)
 

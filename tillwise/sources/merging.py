@@ -18,6 +18,10 @@ class Partitioning:
     column: str
     label: str
 
+    def splits(self, release: Release, name: str) -> bool:
+        """Whether a table is stored in these parts. Any other table has to be rewritten whole."""
+        return name in release.tables and release.tables[name].split_by == self.label
+
     def labels(self, frame: DataFrame) -> set[str]:
         """The labels of a frame's rows. They are weeks or buckets, so there are few."""
         distinct = frame.selectExpr(f"{self.label} AS label").distinct()
@@ -51,13 +55,12 @@ def upsert(
         release.write_parts(name, changes, parts.label)
         return
     changes = reuse(changes)
-    touched = parts.labels(changes)
-    if parts.column not in keys:
+    touched = parts.labels(changes) if parts.splits(release, name) else None
+    if touched and parts.column not in keys:
         # A row may be moving out of the part that it is stored in.
         touched |= parts.labels(with_keys_of(release.read(name), changes, keys))
-    if touched:
-        kept = without_keys_of(release.read(name, touched), changes, keys)
-        release.write_parts(name, kept.unionByName(changes), parts.label, replacing=touched)
+    kept = without_keys_of(release.read(name, touched), changes, keys)
+    release.write_parts(name, kept.unionByName(changes), parts.label, replacing=touched)
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

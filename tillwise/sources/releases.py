@@ -24,11 +24,15 @@ _PART = "part"
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's files are: a folder under the output location for each part's label."""
+    """Where a table's files are: a folder under the output location for each part's label.
+
+    ``split_by`` is the SQL expression that gave the rows their labels, if there was one.
+    """
 
     file_format: str
     schema: dict[str, str]
     parts: dict[str, str]
+    split_by: str | None = None
 
 
 class Release:
@@ -101,11 +105,13 @@ class Release:
         for entry in (self._root / folder).names():
             if entry.startswith(f"{_PART}="):
                 parts[entry.partition("=")[2]] = f"{folder}/{entry}"
-        self.tables[name] = Table("parquet", dict(frame.dtypes), parts)
+        self.tables[name] = Table("parquet", dict(frame.dtypes), parts, label)
 
     def reserve_folder(self, name: str) -> str:
         """A new folder for loose files that are published together with the tables."""
-        self.tables[name] = Table("text", {"value": "string"}, {"": _new_folder(name)})
+        folder = _new_folder(name)
+        (self._root / folder).make_folder()
+        self.tables[name] = Table("text", {"value": "string"}, {"": folder})
         return self.paths(name)[0]
 
     def publish(self) -> None:

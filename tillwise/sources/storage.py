@@ -25,6 +25,10 @@ class StoragePath:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def make_folder(self) -> None:
+        """Create this folder, and those above it."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
@@ -63,7 +67,7 @@ class TemporaryFolder(StoragePath):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/tillwise-{uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
     def discard(self) -> None:
