@@ -29,13 +29,11 @@ def scrambled(alphabet, lengths, count=4000):
 def exact_number(value):
     if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", value):
         number = Decimal(value)
-        return number if abs(number) < 10**12 else None
+        return number if number.copy_abs() < 10**12 else None
 
 
 def test_numbers_are_read_exactly(spark):
-    # A zero with a large exponent, such as 0e50, is the one number that Spark's cast rejects.
     values = scrambled("159999..e+- ,d", range(9)) + ["0.99999999", "999999999999", "1e12", "12.0"]
-    values = [value for value in values if not re.search(r"e[+-]?\d{4}", value)]
     exact = list(map(exact_number, values))
     assert evaluate(spark, numbers.read_count("v"), values) == [n and int(n) for n in exact]
     rounded = [n and n.quantize(Decimal("1e-6"), ROUND_HALF_UP) for n in exact]

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import column, feed_frame, feed_frames
 from tillwise import Rules
-from tillwise.operators import ads, pages, search, traffic
+from tillwise.operators import ads, keywords, pages, search, traffic
 
 
 def test_the_most_trusted_sales_feed_wins_even_with_zeros(spark):
@@ -114,6 +114,6 @@ def test_the_kinds_of_mean_differ(spark):
         {"clicks": 1, "impressions": 10, "ctr": 0.1, "position": 8.0},
         {"clicks": 0, "impressions": 990, "ctr": 0.0, "position": float("nan")},
     ]
-    means = search.organic_rollup(feed_frame(spark, "organic_search", rows)).first()
+    means = keywords.organic_rollup(feed_frame(spark, "organic_search", rows)).first()
     assert (means.mean_ctr, means.pooled_ctr) == (0.05, 0.001)
     assert (means.mean_position, means.weighted_position, means.known_position) == (4, 0.08, 8)

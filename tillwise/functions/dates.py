@@ -33,7 +33,7 @@ def week_start(value: str) -> str:
 
 
 def days_between(first: str, last: str) -> str:
-    """An array of the days from ``first`` to ``last``; empty if they are the wrong way round."""
+    """An array of the days from ``first`` to ``last``; empty if ``last`` is the earlier one."""
     return f"if({first} <= {last}, sequence({first}, {last}), array())"
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from tillwise.functions.numbers import ratio, total
 from tillwise.functions.sql import quote, record
 from tillwise.functions.text import words
+from tillwise.operators.keywords import keyword_pages
 from tillwise.operators.relational import STORE, derive, project, summarize
-from tillwise.operators.search import GENERIC, INTENTS, STORE_KEYWORD, keyword_pages, with_intent
+from tillwise.operators.search import GENERIC, INTENTS, STORE_KEYWORD, with_intent
 from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import materialize
 

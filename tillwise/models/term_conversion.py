@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from tillwise.functions.numbers import amount_total, ratio, total
 from tillwise.functions.sql import day
 from tillwise.functions.text import words
+from tillwise.operators.keywords import with_keyword
 from tillwise.operators.relational import derive, project, stack, summarize
-from tillwise.operators.search import STORE_KEYWORD, with_keyword
+from tillwise.operators.search import STORE_KEYWORD
 from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import reuse
 

@@ -10,7 +10,7 @@ from tillwise.sources.payloads import PAYLOADS, parse_json
 
 
 def decode(responses: DataFrame, feed: str, carry: Sequence[str] = STORE) -> DataFrame:
-    """One row per record of a feed's good responses; also works on streams.
+    """One row per record of a feed's good responses.
 
     ``carry`` names the columns of the response to keep, and may include ``record_no``, which
     counts from 1 within a response.

@@ -1,11 +1,11 @@
-"""Summaries across all stores, from sketches of a fixed size that merge without the rows."""
+"""Summaries across all stores: distinct counts and quantiles from sketches, and top keywords."""
 
 from pyspark.sql import DataFrame
 
 from tillwise.functions.dates import week_start
 from tillwise.functions.numbers import ratio, total
+from tillwise.operators.keywords import with_keyword
 from tillwise.operators.relational import aggregates, derive, project, summarize
-from tillwise.operators.search import with_keyword
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 

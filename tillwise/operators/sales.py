@@ -62,7 +62,7 @@ def least_version(columns: Sequence[str], first: str = "0") -> str:
 
 
 def order_versions(orders: DataFrame) -> DataFrame:
-    """One state for each time at which an order arrived; also works on streams."""
+    """One state for each time at which an order arrived."""
     keys = [*ORDER, "landed_at"]
     versions = summarize(orders, keys, state=least_version(ORDER_STATE))
     return project(versions, *keys, *(f"state.{name}" for name in ORDER_STATE))

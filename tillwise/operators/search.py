@@ -1,34 +1,13 @@
-"""Organic search: keyword opportunities, search intent, rankings and segments."""
+"""Organic search for the reports: the keyword mart, search intent and the weekly lists."""
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.daysets import day_bit, day_block
-from tillwise.functions.numbers import (
-    amount_total,
-    as_total,
-    denoise,
-    known,
-    mean_of_all,
-    mean_of_known,
-    ratio,
-    ratio_or_null,
-    total,
-    weighted_total,
-)
-from tillwise.functions.sql import all_labels, first_label, quote, switch
+from tillwise.functions.numbers import as_total, known, mean_of_all, ratio, ratio_or_null, total
+from tillwise.functions.sql import all_labels, first_label, quote
 from tillwise.functions.text import keyword, shorten
-from tillwise.functions.urls import without_fragment
 from tillwise.operators.ads import ad_rollup
-from tillwise.operators.periods import in_both_periods, in_current_period
-from tillwise.operators.relational import (
-    STORE,
-    aggregates,
-    derive,
-    derive_once,
-    project,
-    stack,
-    summarize,
-)
+from tillwise.operators.periods import in_current_period
+from tillwise.operators.relational import STORE, derive, derive_once, project, stack, summarize
 from tillwise.operators.skew import lookup, top_rows
 from tillwise.operators.traffic import ADS
 from tillwise.rules import RULES, Rules
@@ -49,10 +28,10 @@ GENERIC = "generic"
 QUERY_PAGE = ["store_id", "query", "page"]
 STORE_KEYWORD = ["store_id", "keyword"]
 
-_VOLUME = {"impressions": total("impressions"), "clicks": total("clicks")}
-_CTR = ratio("clicks", "impressions")
-_POSITION_WEIGHT = {"position_weight": weighted_total("position", "impressions")}
-_KNOWN_POSITIONS = {
+# Measures that most groupings of the search feed share.
+VOLUME = {"impressions": total("impressions"), "clicks": total("clicks")}
+POOLED_CTR = ratio("clicks", "impressions")
+KNOWN_POSITIONS = {
     "position_sum": f"sum({known('position')})",
     "position_count": f"count({known('position')})",
 }
@@ -71,7 +50,7 @@ def worth_ads(rules: Rules) -> str:
 def query_pages(search: DataFrame) -> DataFrame:
     """Sums per query and page over all dates, with plain means of click rate and position."""
     return summarize(
-        search, QUERY_PAGE, **_VOLUME, ctr=mean_of_all("ctr"), position=mean_of_all("position")
+        search, QUERY_PAGE, **VOLUME, ctr=mean_of_all("ctr"), position=mean_of_all("position")
     )
 
 
@@ -155,8 +134,8 @@ def current_query_pages(search: DataFrame, periods: DataFrame) -> DataFrame:
 
     Unlike in the mart, the click rate is that of the sums, and unknown positions are skipped.
     """
-    sums = summarize(in_current_period(search, periods), QUERY_PAGE, **_VOLUME, **_KNOWN_POSITIONS)
-    return derive(sums, ctr=_CTR, position=ratio_or_null("position_sum", "position_count"))
+    sums = summarize(in_current_period(search, periods), QUERY_PAGE, **VOLUME, **KNOWN_POSITIONS)
+    return derive(sums, ctr=POOLED_CTR, position=ratio_or_null("position_sum", "position_count"))
 
 
 def low_ctr_queries(current: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -175,11 +154,11 @@ def intent_clusters(current: DataFrame, stores: DataFrame) -> DataFrame:
     queries = summarize(
         current,
         ["store_id", "query"],
-        **_VOLUME,
+        **VOLUME,
         position=ratio_or_null("sum(position_sum)", "sum(position_count)"),
     )
     clusters = summarize(
-        with_intent(queries, stores), ["store_id", "intent"], **_VOLUME, position="avg(position)"
+        with_intent(queries, stores), ["store_id", "intent"], **VOLUME, position="avg(position)"
     )
     actions = {
         "defend_brand": "intent = 'brand'",
@@ -190,162 +169,13 @@ def intent_clusters(current: DataFrame, stores: DataFrame) -> DataFrame:
         "store_id",
         "ord",
         "intent",
-        *_VOLUME,
-        ctr=_CTR,
+        *VOLUME,
+        ctr=POOLED_CTR,
         position="position",
         action=first_label(actions, "screen_relevance"),
     )
 
 
-def rank_changes(search: DataFrame, periods: DataFrame) -> DataFrame:
-    """Every query's volume and position in both periods, and whether it is new or lost."""
-    sides = {"current": "is_current", "previous": "NOT is_current"}
-    queries = summarize(
-        in_both_periods(search.where("query IS NOT NULL"), periods),
-        ["store_id", "query"],
-        status=first_label({"new": "every(is_current)", "lost": "NOT any(is_current)"}, "kept"),
-        **{
-            f"{side}_{measure}": total(measure, where=test)
-            for measure in ("clicks", "impressions")
-            for side, test in sides.items()
-        },
-        **{f"{side}_position": mean_of_known("position", test) for side, test in sides.items()},
-    )
-    return derive(queries, positions_gained=denoise("previous_position - current_position", 1e-6))
-
-
-def organic_rollup(search: DataFrame) -> DataFrame:
-    """Each query and page with every kind of mean click rate and position side by side."""
-    sums = {
-        **_VOLUME,
-        **_POSITION_WEIGHT,
-        **_KNOWN_POSITIONS,
-        "ctr_sum": f"sum({known('ctr')})",
-        "row_count": "count(*)",
-    }
-    blocks = summarize(
-        derive(search, block=day_block("report_date")),
-        [*QUERY_PAGE, "block"],
-        **sums,
-        days=f"bit_count(bit_or({day_bit('report_date')}))",
-    )
-    return project(
-        summarize(blocks, QUERY_PAGE, **{name: total(name) for name in (*sums, "days")}),
-        *QUERY_PAGE,
-        "clicks",
-        "impressions",
-        mean_ctr=ratio("ctr_sum", "row_count"),
-        pooled_ctr=_CTR,
-        mean_position=ratio("position_sum", "row_count"),
-        weighted_position=ratio("position_weight", "impressions"),
-        known_position=ratio_or_null("position_sum", "position_count"),
-        active_days="days",
-    )
-
-
-def search_segments(search: DataFrame) -> DataFrame:
-    """Search by country and device, by each alone and in total, with exact query counts."""
-    queries = summarize(
-        search, ["store_id", "country", "device", "query"], **_VOLUME, **_POSITION_WEIGHT
-    )
-    levels = {
-        "country_device": ["country", "device"],
-        "country": ["country"],
-        "device": ["device"],
-        "store": [],
-    }
-    # A query now has one row per country and device. Marking the first of them in each wider
-    # segment turns the distinct counts into plain ones, with one shuffle for all levels.
-    firsts = {"first_in_country_device": "true"}
-    for column in ("device", "country"):
-        window = f"OVER (PARTITION BY store_id, query ORDER BY {column})"
-        firsts["first_in_store"] = opens = f"row_number() {window} = 1"
-        firsts[f"first_in_{column}"] = f"{opens} OR NOT {column} <=> lag({column}) {window}"
-    level = first_label({name: f"grouping_id() = {place}" for place, name in enumerate(levels)})
-    counts = {name: f"count_if(is_named AND first_in_{name})" for name in levels}
-    measures = {
-        "segment_level": level,
-        **_VOLUME,
-        "position": ratio("sum(position_weight)", "sum(impressions)"),
-        "query_count": switch(level, counts),
-    }
-    queries = derive(queries, is_named="query IS NOT NULL", **firsts)
-    sets = [[*STORE, *columns] for columns in levels.values()]
-    return project(
-        queries.groupingSets(sets, *sets[0]).agg(*aggregates(measures)),
-        "store_id",
-        "segment_level",
-        "country",
-        "device",
-        *_VOLUME,
-        ctr=_CTR,
-        position="position",
-        query_count="query_count",
-    )
-
-
-def paid_organic_overlap(search: DataFrame, terms: DataFrame) -> DataFrame:
-    """For every keyword, whether organic search, ads or both reach it, and at what cost."""
-    organic = {
-        "seo_impressions": total("impressions"),
-        "seo_clicks": total("clicks"),
-        **_POSITION_WEIGHT,
-    }
-    paid = {
-        "ad_clicks": total("clicks"),
-        "ad_cost": total("cost"),
-        "ad_conversions": total("conversions"),
-    }
-    spellings = stack(
-        summarize(search, ["store_id", "query"], **organic),
-        summarize(terms.withColumnRenamed("search_term", "query"), ["store_id", "query"], **paid),
-    )
-    one_sided = {"organic_only": "count(ad_clicks) = 0", "paid_only": "count(seo_clicks) = 0"}
-    keywords = summarize(
-        with_keyword(spellings),
-        STORE_KEYWORD,
-        coverage=first_label(one_sided, "both"),
-        seo_impressions=total("seo_impressions"),
-        seo_clicks=total("seo_clicks"),
-        seo_position=ratio("sum(position_weight)", "sum(seo_impressions)"),
-        ad_clicks=total("ad_clicks"),
-        ad_cost=amount_total("ad_cost"),
-        ad_conversions=amount_total("ad_conversions"),
-    )
-    return derive(keywords, paid_click_share=ratio("ad_clicks", "ad_clicks + seo_clicks"))
-
-
-def keyword_pages(search: DataFrame) -> DataFrame:
-    """Sums per keyword and page without its fragment, where both are given."""
-    spellings = derive(summarize(search, QUERY_PAGE, **_VOLUME), page=without_fragment("page"))
-    named = with_keyword(spellings.where("page <> ''"))
-    return summarize(named, [*STORE_KEYWORD, "page"], **_VOLUME)
-
-
-def keyword_cannibalization(search: DataFrame) -> DataFrame:
-    """The keywords for which several pages of one store are shown, with the two leading pages."""
-    pages = keyword_pages(search).where("impressions > 0")
-    contested = summarize(pages, STORE_KEYWORD, page_count="count(*)", **_VOLUME)
-    # Clicks never decide the order. Naming them makes both sides read the same columns, so Spark
-    # scans and shuffles the feed once.
-    leaders = top_rows(pages, STORE_KEYWORD, ["impressions DESC", "page", "clicks"], 2)
-    before = "OVER (PARTITION BY store_id, keyword ORDER BY ord)"
-    pairs = project(
-        leaders,
-        *STORE_KEYWORD,
-        lead_page=f"lag(page) {before}",
-        second_page="page",
-        lead_seen=f"lag(impressions) {before}",
-    ).where("lead_page IS NOT NULL")
-    rivals = contested.where("page_count >= 2").join(pairs, STORE_KEYWORD)
-    return derive(rivals, lead_share=ratio("lead_seen", "impressions")).drop("lead_seen")
-
-
-def with_keyword(rows: DataFrame, text: str = "query") -> DataFrame:
-    """Add the ``keyword`` of a text column, and keep the rows that have one."""
-    return derive_once(rows, keyword=keyword(text)).where("keyword <> ''")
-
-
 def _query_list(rows: DataFrame, order: list[str], rules: Rules) -> DataFrame:
     return project(
         top_rows(rows, STORE, [*order, "query", "page"], rules.weekly_rows),
@@ -354,7 +184,7 @@ def _query_list(rows: DataFrame, order: list[str], rules: Rules) -> DataFrame:
         "query",
         "page",
         f"{shorten('page', rules.search_page_label)} AS page_label",
-        *_VOLUME,
+        *VOLUME,
         "ctr",
         "position",
     )

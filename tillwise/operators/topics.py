@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tillwise.operators.components import EDGES_PER_TASK, connected_components
+from tillwise.operators.keywords import keyword_pages
 from tillwise.operators.relational import derive, project, stack, summarize
-from tillwise.operators.search import STORE_KEYWORD, keyword_pages
+from tillwise.operators.search import STORE_KEYWORD
 from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import materialize
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.models import click_curve, intent_discovery, term_conversion
-from tillwise.operators import ads, estimates, search, topics
+from tillwise.operators import ads, estimates, keywords, search, topics
 from tillwise.plans.weekly.weeks import Weeks
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds
@@ -22,12 +22,12 @@ def classify_query_intent(spark: SparkSession, source: str) -> DataFrame:
 
 def organic_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Every query and page with both plain and impression-weighted click rates and positions."""
-    return search.organic_rollup(Feeds(spark, source)["organic_search"])
+    return keywords.organic_rollup(Feeds(spark, source)["organic_search"])
 
 
 def search_segments(spark: SparkSession, source: str) -> DataFrame:
     """Organic search by country and device, with subtotals."""
-    return search.search_segments(Feeds(spark, source)["organic_search"])
+    return keywords.search_segments(Feeds(spark, source)["organic_search"])
 
 
 def paid_term_efficiency(spark: SparkSession, source: str, rules: Rules = RULES) -> DataFrame:
@@ -38,7 +38,7 @@ def paid_term_efficiency(spark: SparkSession, source: str, rules: Rules = RULES)
 def keyword_paid_organic_overlap(spark: SparkSession, source: str) -> DataFrame:
     """For every keyword, whether organic search, ads or both reach it, and at what cost."""
     feeds = Feeds(spark, source)
-    return search.paid_organic_overlap(feeds["organic_search"], feeds["ad_terms"])
+    return keywords.paid_organic_overlap(feeds["organic_search"], feeds["ad_terms"])
 
 
 def keyword_rank_changes(
@@ -46,12 +46,12 @@ def keyword_rank_changes(
 ) -> DataFrame:
     """Every query's clicks and position week over week, with the new and the lost ones."""
     weeks = Weeks.of(spark, source, run_date)
-    return search.rank_changes(weeks.recent("organic_search"), weeks.bounds)
+    return keywords.rank_changes(weeks.recent("organic_search"), weeks.bounds)
 
 
 def keyword_cannibalization(spark: SparkSession, source: str) -> DataFrame:
     """The keywords for which several pages of one store compete."""
-    return search.keyword_cannibalization(Feeds(spark, source)["organic_search"])
+    return keywords.keyword_cannibalization(Feeds(spark, source)["organic_search"])
 
 
 def keyword_page_topics(spark: SparkSession, source: str) -> DataFrame:

@@ -32,6 +32,7 @@ from tillwise.sources.scratch import concurrently
 from tillwise.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_stream
 
 _RESPONSE = ["response_id"]
+_VERSION = [*sales.ORDER, "landed_at"]
 
 
 def stream_search_ingest(
@@ -111,15 +112,20 @@ def stream_order_status(
     """Keep every order's latest state, and its history in ``order_versions``, up to date."""
     orders = stream_feed(spark, source, "store_orders", pace.files_per_batch)
 
-    def update(release: Release, versions: DataFrame) -> None:
-        version_key = [*sales.ORDER, "landed_at"]
-        upsert(release, "order_versions", versions, version_key, by_utc_week("landed_at"))
-        changed = versions.select(*sales.ORDER).distinct()
-        histories = with_keys_of(release.read("order_versions"), changed, sales.ORDER)
+    def update(release: Release, arrived: DataFrame) -> None:
+        # There are too many orders to hold as stream state; the stored history takes its place.
+        if "order_versions" in release.tables:
+            rivals = with_keys_of(release.read("order_versions"), arrived, _VERSION)
+            arrived = arrived.unionByName(rivals)
+        versions = sales.order_versions(arrived)
+        upsert(release, "order_versions", versions, _VERSION, by_utc_week("landed_at"))
+        stored, changed = release.read("order_versions"), arrived.select(*sales.ORDER).distinct()
+        histories = lookup(stored, changed, sales.ORDER, ["landed_at"], how="semi", salts=2)
         statuses = sales.order_status(histories)
         upsert(release, "order_status", statuses, sales.ORDER, by_utc_week("first_landed_at"))
 
-    release = publish_stream(sales.order_versions(orders), "order_status", output, update, pace)
+    states = project(orders, *_VERSION, *sales.ORDER_STATE)
+    release = publish_stream(states, "order_status", output, update, pace)
     return release.read("order_status")
 
 
