@@ -1,6 +1,8 @@
 """Streams fed shuffled files, with stops and repeated batches, must end like the batch result."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -35,7 +37,9 @@ INPUTS = {
 def deliver(source, feed, rows):
     folder = source / f"{feed}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(feed_table(feed, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(feed_table(feed, rows), source / "next")
+    (source / "next").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("job", INPUTS, ids=lambda job: job.__name__)
@@ -98,3 +102,27 @@ def test_a_later_run_date_counts_days_that_had_already_arrived(spark, tmp_path):
         return readiness.first().ready
 
     assert [ready(date(2025, 10, 1)), ready(date(2025, 10, 2))] == [False, True]
+
+
+def test_a_stream_that_keeps_running_publishes_each_arrival(spark, tmp_path):
+    output = f"{tmp_path}/out"
+
+    def orders_after_release(number):
+        deadline = time.monotonic() + 300
+        while (release := Release(spark, output)).number < number:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.5)
+        return column(release.read("sales_per_day"), "orders")
+
+    order = {"created_at": "2025-09-01T10:00:00Z", "order_name": "#1"}
+    deliver(tmp_path, "store_orders", [order])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(every_seconds=1)
+        running = pool.submit(jobs.stream_daily_sales, spark, str(tmp_path), output, pace)
+        try:
+            assert orders_after_release(1) == [1]
+            deliver(tmp_path, "store_orders", [order])
+            assert orders_after_release(2) == [2]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
