@@ -87,5 +87,6 @@ def _label_in_tasks(edges: DataFrame) -> DataFrame:
             }
         )
 
-    schema = "store_id bigint, node string, component string"
+    kind = dict(edges.dtypes)["node"]
+    schema = f"store_id bigint, node {kind}, component {kind}"
     return edges.groupBy(*STORE).applyInArrow(label, schema)

@@ -39,7 +39,7 @@ def save_files(files: DataFrame, folder: str) -> DataFrame:
     Spark's own writers choose the file names, and a browser needs the right extension. A file gets
     its name only when it is complete, so a task that is lost or run twice does no harm.
     """
-    root = StoragePath(files.sparkSession, folder).qualified().replace("s3a://", "s3://", 1)
+    root = StoragePath(files.sparkSession, folder).for_tasks()
 
     # A local function is shipped by value, so executors don't need this package installed.
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

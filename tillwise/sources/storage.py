@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +22,16 @@ class StoragePath:
         """The absolute URI, with the scheme of the default file system where none was given."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def for_tasks(self) -> str:
+        """The URI under which Python tasks open this path. Raises if PyArrow cannot reach it."""
+        uri = self.qualified().replace("s3a://", "s3://", 1)
+        try:
+            storage, path = pyarrow.fs.FileSystem.from_uri(uri)
+            storage.get_file_info(path)
+        except (OSError, ValueError) as error:
+            raise OSError(f"PyArrow cannot reach {self.uri}: {error}") from error
+        return uri
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
