@@ -81,8 +81,8 @@ def remove_repeats(
     left = _with_parse(rows, min_words, blocks_per_anchor).where(f"NOT ({emptied})")
     row = F.col("row").withField("text", F.col("text"))
     if (kind := dict(documents.dtypes).get(length_column)) in ("int", "bigint"):
-        unchanged = F.when(F.col("spans").isNull(), F.col("row")[length_column])
-        row = row.withField(length_column, unchanged.otherwise(F.length("text").cast(kind)))
+        new_length = F.when(F.size("spans") > 0, F.length("text").cast(kind))
+        row = row.withField(length_column, new_length.otherwise(F.col("row")[length_column]))
     return _shortened(left).select(row.alias("row")).select("row.*")
 
 
