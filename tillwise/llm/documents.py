@@ -35,6 +35,11 @@ def keyed(documents: DataFrame, /, **computed: str) -> DataFrame:
     )
 
 
+def attach(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join narrow findings, one per ``KEY``, to ``keyed`` rows without sorting their texts."""
+    return rows.join(settle(findings).hint("shuffle_hash"), KEY, how)
+
+
 def words_of(text: str) -> str:
     """SQL for the words of a text: its runs of anything but ASCII white space."""
     return rf"regexp_extract_all({text}, r'[^\x20\x09-\x0D]+', 0)"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import bounded, per_row, ranks_in_runs
-from tillwise.llm.documents import KEY, settle, words_of
+from tillwise.llm.documents import KEY, attach, settle, words_of
 from tillwise.llm.words import RunHashes, word_hashes
 from tillwise.operators.relational import derive, project, stack, summarize
 from tillwise.operators.skew import lookup
@@ -119,8 +119,8 @@ def _least_of_each(hashes: np.ndarray, width: int) -> np.ndarray:
 def _with_words(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     """The blocks with their words as ``text``. A document is split once for all its blocks."""
     block = "struct(start, length, anchor_at, anchor, crowded)"
-    wanted = settle(summarize(blocks, KEY, blocks=f"collect_set({block})"))
-    split = project(texts.join(wanted, KEY), *KEY, "blocks", words=words_of("text"))
+    wanted = summarize(blocks, KEY, blocks=f"collect_set({block})")
+    split = project(attach(texts, wanted, "inner"), *KEY, "blocks", words=words_of("text"))
     return derive(
         split.selectExpr(*KEY, "words", "inline(blocks)"),
         text="array_join(slice(words, start + 1, length), ' ')",

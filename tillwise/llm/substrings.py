@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import per_row
-from tillwise.llm.documents import DOC_ID, KEY, TEXT, keyed, settle, words_of
+from tillwise.llm.documents import DOC_ID, KEY, TEXT, attach, keyed, words_of
 from tillwise.llm.reference_blocks import BLOCKS_PER_ANCHOR, reference_matches
 from tillwise.operators.relational import project, summarize
 
@@ -94,7 +94,7 @@ def _with_parse(rows: DataFrame, min_words: int, blocks_per_anchor: int) -> Data
     gathered = summarize(matches, KEY, matches="collect_set(struct(start, length, source))")
     parse = per_row(lambda found: factorize(_chained(found), min_words), _PARSE)
     parsed = gathered.select(*KEY, parse("matches").alias("parse")).select(*KEY, "parse.*")
-    return rows.join(settle(parsed), KEY, "left")
+    return attach(rows, parsed, "left")
 
 
 def _shortened(parsed: DataFrame) -> DataFrame:
