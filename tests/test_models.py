@@ -129,9 +129,24 @@ def test_each_group_is_proposed_for_the_list_that_its_pages_point_to(spark):
     }
 
 
-def test_the_groups_account_for_every_generic_keyword(spark, odd_source):
-    shown = Feeds(spark, odd_source)["organic_search"].where("page <> ''")
-    generic = classify_query_intent(spark, odd_source).where("intent = 'generic' AND keyword <> ''")
-    linked = generic.join(shown, ["store_id", "query"], "semi")
-    grouped = figure(keyword_intent_discovery(spark, odd_source), "sum(keywords)")
-    assert grouped == figure(linked, "count(DISTINCT store_id, keyword)")
+def test_the_groups_account_for_every_generic_row_with_or_without_a_page(spark, odd_source):
+    rows = Feeds(spark, odd_source)["organic_search"].collect()
+    labelled = {row[:2]: row for row in classify_query_intent(spark, odd_source).collect()}
+    generic = [row for row in rows if labelled[row.store_id, row.query].intent == "generic"]
+    keywords = {(row.store_id, labelled[row.store_id, row.query].keyword) for row in generic}
+    assert any(row.impressions and row.query and not row.page for row in generic)
+
+    groups = keyword_intent_discovery(spark, odd_source)
+    assert groups.selectExpr("sum(keywords)", "sum(impressions)").first() == (
+        sum(bool(keyword) for _, keyword in keywords),
+        sum(row.impressions or 0 for row in generic),
+    )
+
+
+def test_a_keyword_without_any_page_joins_the_group_of_its_word(spark):
+    pages = {"best compass": "/a", "compass sale": "/a", "old compass": None, "other": ""}
+    rows = [dict(query=query, page=page, impressions=5) for query, page in pages.items()]
+    search, stores = feed_frame(spark, "organic_search", rows), feed_frame(spark, "stores", [{}])
+    groups = intent_discovery.discover_intents(search, stores).collect()
+    found = {row.term: (row.keywords, row.impressions) for row in groups}
+    assert found == {"compass": (3, 15), None: (1, 5)}

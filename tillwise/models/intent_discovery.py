@@ -8,12 +8,19 @@ most cohesive word. Cohesion follows from counts per page; no pairs of keywords
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.numbers import ratio, total
+from tillwise.functions.numbers import ratio
 from tillwise.functions.sql import quote, record
-from tillwise.functions.text import words
-from tillwise.operators.keywords import keyword_pages
+from tillwise.functions.text import keyword, words
+from tillwise.functions.urls import without_fragment
 from tillwise.operators.relational import STORE, derive, project, summarize
-from tillwise.operators.search import GENERIC, INTENTS, STORE_KEYWORD, with_intent
+from tillwise.operators.search import (
+    GENERIC,
+    INTENTS,
+    QUERY_PAGE,
+    STORE_KEYWORD,
+    VOLUME,
+    with_intent,
+)
 from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import materialize
 
@@ -32,15 +39,20 @@ def discover_intents(search: DataFrame, stores: DataFrame) -> DataFrame:
 
     ``proposed_list`` is the word list to which the term should be added, or ``new_category``.
     ``affinity`` is the evidence for that list. Keywords without any cohesive word make up the
-    group with a null term, so the groups account for all of the store's generic keywords.
+    group with a null term, which also takes the volume of withheld and blank queries. So the groups
+    account for all of the store's generic rows; pages, where they are known, only give cohesion.
     """
-    labelled = with_intent(derive(keyword_pages(search), query="keyword"), stores)
-    links = materialize(labelled.drop("query"))
-    volume = {"impressions": total("impressions"), "clicks": total("clicks")}
-    generic = summarize(links.where(f"intent = {quote(GENERIC)}"), STORE_KEYWORD, **volume)
+    spellings = derive(
+        summarize(search, QUERY_PAGE, **VOLUME),
+        keyword=f"nullif({keyword('query')}, '')",
+        page=without_fragment("page"),
+    )
+    keywords = summarize(spellings, [*STORE_KEYWORD, "page"], **VOLUME)
+    links = materialize(with_intent(derive(keywords, query="keyword"), stores).drop("query"))
+    generic = summarize(links.where(f"intent = {quote(GENERIC)}"), STORE_KEYWORD, **VOLUME)
     candidates = lookup(
         derive(generic, word=f"explode_outer({words('keyword')})"),
-        _word_profiles(links).where(f"profile.cohesion >= {_MIN_COHESION}"),
+        _word_profiles(links.where("page <> ''")).where(f"profile.cohesion >= {_MIN_COHESION}"),
         _WORD,
         spread_by=["keyword"],
         salts=2,
@@ -49,9 +61,9 @@ def discover_intents(search: DataFrame, stores: DataFrame) -> DataFrame:
     groups = summarize(
         project(placed, *generic.columns, "profile.*"),
         ["store_id", "term", "cohesion", "closest"],
-        keywords="count(*)",
-        **volume,
-        example_keyword="max(struct(impressions, keyword)).keyword",
+        keywords="count(keyword)",
+        **VOLUME,
+        example_keyword="max(nvl2(keyword, struct(impressions, keyword), NULL)).keyword",
     )
     names = project(stores, "store_id", name_words=words("lower(store_name)"))
     is_brand = "array_contains(name_words, term)"
@@ -67,7 +79,7 @@ def discover_intents(search: DataFrame, stores: DataFrame) -> DataFrame:
         f"if({is_brand}, 1D, closest.affinity) AS affinity",
         "cohesion",
         "keywords",
-        *volume,
+        *VOLUME,
         "example_keyword",
     )
 
