@@ -46,6 +46,19 @@ def test_extreme_numbers_neither_fail_nor_stall(spark):
         assert evaluate(spark, read("v"), values) == [0, *[None] * 6]
 
 
+def test_zero_is_readable_with_any_exponent(spark):
+    values = ["0e50", "-0.00E+99", " .0e400 ", "0e", "1e50"]
+    for read in (numbers.read_count, numbers.read_amount, numbers.read_bigint):
+        assert evaluate(spark, read("v"), values) == [0, 0, 0, None, None]
+
+
+def test_a_long_fraction_is_dropped_and_not_rounded(spark):
+    nines = "9" * 28
+    values = [f"0.{nines}", f"-4.{nines}", f"{nines}e-27", f"{'9' * 12}.{nines}", f"2.{'0' * 40}"]
+    for read in (numbers.read_count, numbers.read_bigint):
+        assert evaluate(spark, read("v"), values) == [0, -4, 9, 10**12 - 1, 2]
+
+
 def test_identifiers_and_micros_keep_all_digits(spark):
     largest = 2**63 - 1
     values = [str(largest), str(largest + 1), "12.0"]

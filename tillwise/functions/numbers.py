@@ -8,7 +8,8 @@ TOTAL = "decimal(28,6)"
 
 _MANTISSA = r"[+-]?(\d+\.?\d*|\.\d+)"
 _NUMBER = quote(rf"^\s*{_MANTISSA}([eE][+-]?\d+)?\s*$")
-_EXTREME = quote(rf"^\s*{_MANTISSA}[eE][+-]?\d{{4,}}\s*$")
+_ZERO = r"[+-]?(0+\.?0*|\.0+)"
+_EXTREME = quote(rf"^\s*({_MANTISSA}[eE][+-]?\d{{4,}}|{_ZERO}[eE][+-]?\d+)\s*$")
 
 
 def ratio(numerator: str, denominator: str) -> str:
@@ -74,13 +75,13 @@ def read_amount(text: str) -> str:
 def read_count(text: str) -> str:
     """Text such as ``12``, ``12.0`` or ``1e1`` without its fraction; null like ``read_amount``."""
     # Six places, which are much faster to parse, cannot round up a text of seven characters.
-    short, long = f"try_cast({text} AS {AMOUNT})", _read_decimal(text, "decimal(38,26)")
-    return f"if(octet_length({text}) <= 7, bigint({short}), bigint({long}))"
+    short = f"if(octet_length({text}) <= 7, bigint(try_cast({text} AS {AMOUNT})), NULL)"
+    return f"coalesce({short}, {_read_whole(text, places=26)})"
 
 
 def read_bigint(text: str) -> str:
     """``read_count`` over the whole bigint range, for identifiers."""
-    return f"try_cast({_read_decimal(text, 'decimal(38,19)')} AS bigint)"
+    return _read_whole(text, places=19)
 
 
 def read_micros(text: str) -> str:
@@ -93,8 +94,22 @@ def read_double(text: str) -> str:
     return f"if({text} RLIKE {_NUMBER}, try_cast({text} AS double), NULL)"
 
 
-def _read_decimal(text: str, decimal_type: str) -> str:
-    # As a decimal, 1e-999999999 would be expanded to all of its digits. As a double, it is just 0.
+def read_rate(text: str) -> str:
+    """Text as an unrounded double; null like ``read_amount``."""
+    return f"if(abs({read_double(text)}) < 1e12, try_cast({text} AS double), NULL)"
+
+
+def _read_whole(text: str, places: int) -> str:
+    # The cast rounds, which reaches the whole part only through as many nines as there are places.
+    # The last of those is a digit of the fraction in any number that fits, so it may as well be 0.
+    nines = quote(rf"((?:9\.?){{{places - 1}}})9")
+    cut = f"if(octet_length({text}) > {places}, regexp_replace({text}, {nines}, '$10'), {text})"
+    return f"try_cast({_read_decimal(text, f'decimal(38,{places})', usual=cut)} AS bigint)"
+
+
+def _read_decimal(text: str, decimal_type: str, usual: str | None = None) -> str:
+    # As a decimal, 1e-999999999 or 0e50 would be expanded to all its digits. As a double, it is 0.
     has_exponent = f"contains({text}, 'e') OR contains({text}, 'E')"
     extreme = f"({has_exponent}) AND {text} RLIKE {_EXTREME}"
-    return f"try_cast(if({extreme}, string(try_cast({text} AS double)), {text}) AS {decimal_type})"
+    tamed = f"if({extreme}, string(try_cast({text} AS double)), {usual or text})"
+    return f"try_cast({tamed} AS {decimal_type})"
