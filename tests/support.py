@@ -114,6 +114,16 @@ def assert_matches_sql(frame, source, name):
     assert_same_rows(frame.collect(), expected)
 
 
+def assert_values(frame, names, expected):
+    """In the columns with these space-separated names, the frame has exactly these rows."""
+    assert_same_rows(frame.select(names.split()).collect(), expected)
+
+
+def records(names, rows, **shared):
+    """Feed rows from tuples of values for the space-separated names. Short tuples end in nulls."""
+    return [{**shared, **dict(zip(names.split(), row))} for row in rows]
+
+
 def assert_same_rows(actual, expected):
     """Equal multisets of rows. Doubles may differ in their last digits, nothing else may."""
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))

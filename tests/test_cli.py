@@ -46,7 +46,7 @@ def test_provider_exports_become_feeds_and_then_a_mart(spark, tmp_path, capsys):
     feeds, files = tmp_path / "feeds", ["landing_traffic=visits.csv", "stores=shop.csv"]
     for store in (7, 8, 7):
         options = ["--source", tmp_path, "--output", feeds, "--store-id", store, "--files", *files]
-        run(capsys, "import_store_exports", *options)
+        run(capsys, "import_csv_files", *options)
     assert column(Feeds(spark, str(feeds))["stores"], "brand_terms") == [["acme"]] * 2
 
     options = ["--output", tmp_path / "out", "--file-format", "csv"]

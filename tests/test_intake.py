@@ -5,9 +5,11 @@ from datetime import UTC, date, datetime
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    assert_values,
     column,
     days,
     feed_frame,
+    records,
     response,
     write_feeds,
 )
@@ -44,7 +46,10 @@ def test_only_one_complete_object_without_errors_is_a_good_body(spark):
     good = ["{}", ' {"rows": []}\n', '{"errors": []}', '{"errors": "[x]"}', '{"a":{"errors":[1]}}']
     malformed = [None, "", "null", "5", '""', "[]", "[{}]", "<html>", "{'a': 1}", '{"a": NaN}']
     malformed += ["{} x", "{}{}", "{},{}", "{}}", '{}],"x":[1', '{"a":{"b":1}', '{"rows":[{"a":"']
+    good += ['{"errors":"[1]"}', '{"errors":{"count":[1]}}']
+    malformed += ['{},{"errors":"end"}]}', '{},{"errors":"0"}]}']
     expected = {
+        **dict.fromkeys(['{"errors":[null]}', '{"errors":[[]]}'], "api_errors"),
         **dict.fromkeys(good),
         **dict.fromkeys(malformed, "malformed_body"),
         '{"data": {}, "errors": [{"message": "throttled"}]}': "api_errors",
@@ -165,3 +170,85 @@ def test_equally_new_versions_are_decided_by_their_totals_before_their_days(spar
     rows = [{"order_id": "a", "created_at": day, "total_price": total} for day, total in versions]
     latest = latest_stored_orders(feed_frame(spark, "store_orders", rows)).first()
     assert (latest.order_date, latest.total_price) == (None, 4)
+
+
+def test_web_values_are_positional_and_only_the_two_funnel_events_stay(spark, tmp_path):
+    def page(*rows):
+        def values(items):
+            return [{"value": item} for item in items]
+
+        listed = ({"dimension_values": values(d), "metric_values": values(m)} for d, m in rows)
+        return {"rows": list(listed)}
+
+    bodies = {
+        "channel_traffic": {},
+        "landing_traffic": page((["/a?x=1#top"], ["12.0", "", "n/a", "2"]), ([], [])),
+        "funnel_events": page(
+            (["20251001", "b", "add_to_cart"], ["3.9"]),
+            (["(other)", "", "begin_checkout"], []),
+            (["20251001", "b", "Add_To_Cart"], ["1"]),
+        ),
+    }
+    source = write_feeds(
+        tmp_path,
+        stores=[{"site_base_url": "https://s.example/"}],
+        api_responses=[response(number, *landed) for number, landed in enumerate(bodies.items())],
+    )
+    assert_values(
+        ingestion.ingest_web_analytics(spark, source),
+        "report_date landing_page landing_page_url sessions ecommerce_purchases event_count",
+        [
+            (None, "/a?x=1#top", "https://s.example/a?x=1", 12, 2, None),
+            (None, None, "", 0, 0, None),
+            (date(2025, 10, 1), "b", "https://s.example/b", None, None, 3),
+            (None, "", "", None, None, 0),
+        ],
+    )
+
+
+def ad_page(*results):
+    """Results of a day, an ad group, its clicks and any further fields."""
+    return {
+        "results": [
+            {"segments": {"date": day}, "ad_group": {"id": group}, "metrics": {"clicks": clicks}}
+            | dict(more)
+            for day, group, clicks, *more in results
+        ]
+    }
+
+
+def test_ad_terms_and_pages_keep_their_text_within_the_fetched_days(spark, tmp_path):
+    term = "search_term_view", {"search_term": " Tent"}
+    url = "expanded_landing_page_view", {"expanded_final_url": "HTTP://s.example/#a "}
+    results = [("2025-09-29", 1, 5, term, url), ("2025-10-01", 1, "n/a"), ("2025-09-28", 1, 9)]
+    bodies = {"ad_group_days": {}, "ad_terms": ad_page(*results), "ad_pages": ad_page(*results)}
+    responses = [response(number, *landed) for number, landed in enumerate(bodies.items())]
+    assert_values(
+        ingestion.ingest_ads(spark, write_feeds(tmp_path, api_responses=responses + responses[:2])),
+        "feed search_term landing_page_url clicks",
+        [
+            ("ad_terms", " Tent", None, 5),
+            ("ad_terms", "", None, 0),
+            ("ad_pages", None, "HTTP://s.example/#a ", 5),
+            ("ad_pages", None, "", 0),
+        ],
+    )
+
+
+def test_a_feed_that_was_not_fetched_is_not_called_failed(spark, tmp_path, caplog):
+    source = write_feeds(tmp_path, api_responses=[response(1, "ad_group_days", {})])
+    ingestion.ingest_ads(spark, source)
+    assert "ad_terms was not fetched for 1 stores" in caplog.text and "failed" not in caplog.text
+
+
+def test_restatements_compare_sums_within_the_fetched_days(spark, tmp_path):
+    fetched = ad_page(*(("2025-09-29", *group) for group in [(1, 5), (2, 6), (4, 0)]))
+    stored = records("ad_group_id clicks", [(1, 2), (1, 3), (2, 5), (3,)], campaign_id=0)
+    rows = [{**row, "report_date": day} for row in stored for day in days("2025-09-28", 2)]
+    landed = [response(1, "ad_group_days", fetched)]
+    source = write_feeds(tmp_path, ad_group_days=rows, api_responses=landed)
+    assert_values(
+        merges.ad_restatements(spark, source),
+        "ad_group_id outcome old_clicks new_clicks",
+        [(2, "restated", 5, 6), (3, "removed", 0, None), (4, "added", None, 0)],
+    )

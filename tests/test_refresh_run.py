@@ -7,14 +7,16 @@ import pytest
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    assert_values,
     by_sql,
     column,
+    records,
     response,
     write_feeds,
 )
 from tillwise.operators.acquisition import REQUIRED_FEEDS
 from tillwise.plans import refresh_run
-from tillwise.plans.refresh_run import REQUIRED_OUTPUTS, weekly_refresh_run
+from tillwise.plans.refresh_run import REQUIRED_OUTPUTS, roll_marts_forward, weekly_refresh_run
 from tillwise.sources.feeds import Feeds
 from tillwise.sources.releases import Release
 from tillwise.sources.schemas import MARTS
@@ -67,6 +69,13 @@ def test_blocked_stores_keep_their_rows_and_failed_optional_feeds_empty(spark, r
     assert stored.where("store_id = 2").count() > 0 == refreshed.where("store_id = 2").count()
 
 
+def test_an_optional_feed_that_was_not_fetched_keeps_its_rows(spark, resumed, odd_source):
+    stored, refreshed = Feeds(spark, odd_source)["ad_pages"], resumed.read("ad_pages")
+    before, after = (pages.where("store_id = 3").collect() for pages in (stored, refreshed))
+    assert before
+    assert_same_rows(after, before)
+
+
 def test_fetched_days_replace_stored_ones_also_in_feeds_kept_as_text(resumed, odd_source):
     columns, rows = by_sql(odd_source, "ingest_web_analytics")
     fetched = [dict(zip(columns, row)) for row in rows]
@@ -101,4 +110,70 @@ def test_the_next_run_starts_from_this_output_and_leaves_no_stale_report(spark,
     earlier, later = (release.tables["organic_search"].parts for release in (resumed, latest))
     assert {week for week in later if later[week] != earlier[week]} == {"2025-09-29"}
     assert latest.read("organic_search").count() == resumed.read("organic_search").count()
-    assert latest.read("ad_terms").where("store_id = 1").isEmpty()
+    assert Feeds(spark, latest.location)["ad_terms"].count() == resumed.read("ad_terms").count()
+
+
+def fetch_of(store, **bodies):
+    """A fetch without records that passes the gate, except for the given bodies."""
+    pages = {**dict.fromkeys(REQUIRED_FEEDS, {}), **bodies}
+    numbered = enumerate(pages.items(), 100 * store)
+    return [response(number, feed, body, store_id=store) for number, (feed, body) in numbered]
+
+
+def test_a_failed_optional_feed_is_emptied_without_rewriting_old_weeks(spark, tmp_path):
+    dates = [None, date(2025, 7, 3), date(2025, 7, 4), date(2025, 8, 20), date(2025, 9, 30)]
+    terms = [(store, day, 1) for store in (1, 2) for day in dates]
+    rows = records("store_id report_date conversions", terms, search_term="")
+    source = write_feeds(tmp_path / "in", ad_terms=rows, api_responses=fetch_of(1) + fetch_of(2))
+    output = f"{tmp_path}/out"
+    weekly_refresh_run(spark, source, output)
+    before = Release(spark, output).tables["ad_terms"].parts
+
+    def page(day, conversions):
+        return {"results": [{"segments": {"date": day}, "metrics": {"conversions": conversions}}]}
+
+    def run_again(name, terms_body, **settings):
+        landed = fetch_of(1, ad_terms=terms_body) + fetch_of(2, ad_terms=page("2025-09-30", 1))
+        fetch = write_feeds(tmp_path / name, api_responses=landed)
+        weekly_refresh_run(spark, output, output, responses=fetch, **settings)
+        return Release(spark, output), Feeds(spark, output)["ad_terms"]
+
+    release, feed = run_again("failed", "<html>")
+    after = release.tables["ad_terms"].parts
+    assert {week for week in before if after[week] != before[week]} == {"2025-09-29"}
+    assert_values(feed, "store_id report_date", [(2, day) for day in dates])
+    assert_values(release.read("search_opportunities"), "store_id conversions", [(2, 5)])
+
+    release, feed = run_again("recovered", page("2025-10-01", 7), lookback_days=90)
+    assert_values(feed, "store_id conversions", [(1, 7)] + [(2, 1)] * 5)
+    assert_values(release.read("search_opportunities"), "store_id conversions", [(1, 7), (2, 4)])
+
+
+def test_rolling_the_marts_forward_tells_which_findings_came_and_went(spark, tmp_path):
+    early, inside, fetched = date(2025, 7, 3), date(2025, 7, 4), date(2025, 9, 30)
+    shown = [("aged", early, 1), ("restated", fetched, 2), (None, early, 4), (None, inside, 8)]
+    stored = records("query report_date impressions", [*shown, (None, None, 16)], position=5.0)
+    arrived = {"rows": [{"keys": ["2025-10-01", "/p", "fresh"], "impressions": 32, "position": 4}]}
+    source = write_feeds(
+        tmp_path / "in",
+        organic_search=[*stored, {**stored[0], "store_id": 2}],
+        ad_group_days=[dict(report_date=inside, campaign_id=7, campaign_name="c", cost=60)],
+        ad_terms=[dict(report_date=inside, search_term="paid", conversions=1, impressions=64)],
+        ad_pages=[dict(report_date=inside, landing_page_url="/weak", clicks=100, cost=9)],
+        api_responses=fetch_of(1, organic_search=arrived, ad_pages="<html>") + fetch_of(2)[1:],
+    )
+    changes = roll_marts_forward(spark, source, f"{tmp_path}/out")
+    assert_values(
+        changes.where("finding <> 'seo_keyword_for_ads'"),
+        "store_id finding campaign_id item status old_figure new_figure",
+        [
+            (1, "rank_4_20", None, "aged", "gone", 1, None),
+            (1, "rank_4_20", None, "restated", "gone", 2, None),
+            (1, "rank_4_20", None, None, "kept", 28, 24),
+            (1, "rank_4_20", None, "fresh", "new", None, 32),
+            (1, "high_spend_low_conversion", 7, "c", "kept", 60, 60),
+            (1, "ads_keyword_for_seo", None, "paid", "kept", 64, 64),
+            (1, "high_click_low_add_to_cart", None, "/weak", "gone", 9, None),
+        ],
+    )
+    assert MARTS.keys() <= Release(spark, f"{tmp_path}/out").tables.keys()

@@ -8,11 +8,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, by_sql, column, feed_frame, write_feeds
+from tests.support import assert_same_rows, by_sql, column, days, feed_frame, write_feeds
 from tillwise.operators.ads import ads_mart
 from tillwise.plans.overview.jobs import diagnosis_report
 from tillwise.plans.rendering import render_store_reports
 from tillwise.reports.documents import nest
+from tillwise.rules import Rules
 from tillwise.sources.releases import Release, publish_tables
 from tillwise.sources.schemas import MARTS
 
@@ -90,6 +91,35 @@ def test_rates_are_shown_as_percentages(release, files):
     assert f"| Search click rate | {rate * 100:.2f}% |" in files["1/weekly.md"]
 
 
+def test_the_weekly_page_gives_figures_targets_and_done_conditions(files):
+    page = files["1/weekly.md"]
+    assert "| Area | Status | This week | Last week | Advice |" in page
+    assert "| Figure | This week | Last week | Change | Status | Advice |" in page
+    assert re.search(r"ROAS up from [\d.]+ \| The budget action .* after 3 days\. \|", page)
+    assert re.search(r"4\. The first task is to [a-z]+ .*ad group", page)
+
+
+def test_pages_state_their_days_caveats_thresholds_and_currency(spark, tmp_path):
+    shown = [dict(report_date=day, query="tent", position=5.0) for day in days("2025-08-01", 3)]
+    source = write_feeds(
+        tmp_path,
+        stores=[dict(currency="EUR")],
+        store_daily=[dict(orders=2, total_sales=1234.5)],
+        organic_search=shown,
+    )
+    rendered = render_store_reports(spark, source, rules=Rules(high_spend_floor=75))
+    pages = dict(rendered.select("file_name", "content").collect())
+    assert len(pages) == 4
+    for page in pages.values():
+        assert "Data from 2025-08-01 to 2025-08-03." in page
+        assert "There are no paid search terms" in page
+        assert "EUR 1,234.50" in page and "$" not in page
+    diagnosis, dashboard = pages["1/diagnosis.md"], pages["1/dashboard.md"]
+    assert "## Keywords to advertise\n\n1. There are no paid search terms" in diagnosis
+    assert "Test ads" not in diagnosis and "costs at least EUR 75.00" in diagnosis
+    assert "2. No large risk stands out" in dashboard and "start with tent." in dashboard
+
+
 def test_a_diagnosis_holds_its_slices_in_order(release, odd_source):
     listed = []
     for document in documents(release, "diagnoses"):

@@ -1,6 +1,7 @@
 """Every query against the SQL statement of its result, and on a source without any feeds."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +9,13 @@ from tests.support import assert_same_rows, by_sql
 from tillwise.catalog import runnables
 from tillwise.plans import statements
 
-QUERIES = {name: run for name, run in runnables().items() if name != "import_store_exports"}
+QUERIES = {name: run for name, run in runnables().items() if name != "import_csv_files"}
 STATED = [name for name in QUERIES if name in statements.names()]
+# The columns that readers of each result rely on.
+COLUMNS = dict(
+    line.split(": ")
+    for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +58,10 @@ def test_result_matches_statement(results, thirty_stores, odd_source, name, give
 def test_missing_feeds_give_no_rows_but_all_columns(results, name, given):
     types, _ = results(name, "odd_rows")
     assert results(name, given) == (types, [])
+
+
+@pytest.mark.parametrize("name", COLUMNS)
+@pytest.mark.parametrize("given", ["odd_rows"])
+def test_column_types(results, name, given):
+    types, _ = results(name, given)
+    assert ", ".join(map(" ".join, types)) == COLUMNS[name]

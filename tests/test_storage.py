@@ -11,9 +11,10 @@ from tests.support import assert_same_rows, column, feed_frame
 from tillwise.sources import scratch
 from tillwise.sources.feeds import Feeds
 from tillwise.sources.files import FORMATS, empty_table, load_feed_csv
-from tillwise.sources.merging import by_week, upsert
+from tillwise.sources.merging import append, by_week, upsert
 from tillwise.sources.releases import Release, publish_tables, publishing
 from tillwise.sources.schemas import FEEDS
+from tillwise.sources.storage import StoragePath
 
 
 def awkward_texts():
@@ -67,6 +68,33 @@ def test_the_files_of_a_folder_may_have_different_headers(spark, tmp_path):
     assert sorted(rows.collect()) == [(1, 10, None), (2, 20, None), (3, 30, 5)]
 
 
+def test_only_one_file_name_per_header_is_collected(spark, tmp_path, monkeypatch):
+    for store in range(30):
+        lines = f"store_id,orders\n{store},1\n" if store % 2 else f"orders,store_id\n1,{store}\n"
+        (tmp_path / f"[{store}].csv").write_text(lines)
+    frames, collected = type(spark.range(0)), []
+    collect = frames.collect
+    monkeypatch.setattr(frames, "collect", lambda it: collected.extend(collect(it)) or collected)
+    rows = load_feed_csv(spark, str(tmp_path), FEEDS["store_daily"])
+    monkeypatch.undo()
+    assert len(collected) == 2
+    assert column(rows.where("orders = 1"), "store_id") == list(range(30))
+
+
+def test_a_location_that_tasks_cannot_reach_is_refused(spark):
+    with pytest.raises(OSError, match="PyArrow cannot reach"):
+        StoragePath(spark, "http://files.example/reports").for_tasks()
+
+
+def test_appended_parts_are_merged_as_they_pile_up(spark, tmp_path):
+    release = Release(spark, str(tmp_path))
+    for number in range(18):
+        append(release, "rows", spark.range(number, number + 1, numPartitions=1))
+        release.publish()
+    assert sorted(release.tables["rows"].parts) == ["0_17", "0_18", "1_16", "1_8"]
+    assert column(release.read("rows"), "id") == list(range(18))
+
+
 def test_what_is_missing_is_empty_with_a_warning(spark, tmp_path, caplog):
     missing_file = load_feed_csv(spark, f"{tmp_path}/nowhere.csv", FEEDS["ad_terms"])
     for rows in (missing_file, Feeds(spark, str(tmp_path))["ad_terms"]):

@@ -3,7 +3,8 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,13 +13,17 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_feeds import odd_feeds
 from tests.support import (
     assert_matches_sql,
+    assert_values,
     column,
     core_rows,
     days,
     feed_table,
+    merged,
+    records,
     response,
     write_feeds,
 )
+from tillwise.session import ROCKSDB, STATE_STORE
 from tillwise.sources.releases import Release
 from tillwise.sources.schemas import CORE_FEEDS
 from tillwise.streaming import jobs
@@ -126,3 +131,86 @@ def test_a_stream_that_keeps_running_publishes_each_arrival(spark, tmp_path):
         finally:
             for query in spark.streams.active:
                 query.stop()
+
+
+def test_an_order_has_the_state_that_landed_last(spark, tmp_path):
+    first, last = (datetime(2025, 9, day, tzinfo=UTC) for day in (1, 20))
+    names = "order_id landed_at total_price financial_status"
+    newest = [("a", last, None, "A"), ("a", last, 5, "VOIDED"), ("b", first, None, None)]
+    deliver(tmp_path, "store_orders", records(names, newest))
+    late = [("a", first, 1, "PAID"), ("a", last, 5, "REFUNDED"), ("b", first, None, None)]
+    deliver(tmp_path, "store_orders", records(names, late))
+    assert_values(
+        jobs.stream_order_status(spark, str(tmp_path), pace=Pace(files_per_batch=1)),
+        "order_id total_price financial_status first_landed_at last_landed_at versions",
+        [("a", 5, "REFUNDED", first, last, 2), ("b", None, None, first, first, 1)],
+    )
+
+
+def test_a_day_without_one_side_differs_from_a_day_of_zeros(spark, tmp_path):
+    both, free, unsold, no_ads = days("2025-09-01", 4)
+    sales = [(both, 15), (both, 15), (free, 9), (no_ads, None), (None, 1)]
+    ads = [(both, 10, 5), (free, None, 3), (unsold, 4, 2)]
+    source = write_feeds(
+        tmp_path,
+        store_daily=records("report_date total_sales", sales),
+        ad_group_days=records("report_date cost conversion_value", ads),
+    )
+    assert_values(
+        jobs.stream_daily_site_roi(spark, source),
+        "report_date revenue ad_spend site_roi roas",
+        [
+            (both, 30, 10, 3, 0.5),
+            (free, 9, 0, 0, 0),
+            (unsold, None, 4, None, 0.5),
+            (no_ads, 0, None, None, None),
+        ],
+    )
+
+
+def rows_in(paths):
+    files = {file for path in paths for file in Path(path).glob("*.parquet")}
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def all_paths(release):
+    return {path for name in release.tables for path in release.paths(name)}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.stream_order_status, jobs.stream_ads_diagnosis, jobs.stream_report_readiness],
+    ids=lambda job: job.__name__,
+)
+def test_a_batch_for_a_few_stores_reads_and_rewrites_a_small_share(spark, tmp_path, job):
+    source, output = tmp_path / "arrivals", f"{tmp_path}/tables"
+    order = dict(order_id="a", landed_at=datetime(2025, 9, 1, tzinfo=UTC), total_price=5)
+    delivered = []
+
+    def arrive(stores, day):
+        orders = [{**order, "store_id": store, "total_price": -day.day} for store in stores]
+        feeds = merged({"store_orders": orders}, *(core_rows([day], store) for store in stores))
+        delivered.append({feed: feeds[feed] for feed in INPUTS[job]})
+        for feed in INPUTS[job]:
+            deliver(source, feed, feeds[feed])
+        return job(spark, str(source), output)
+
+    arrive(range(3000), date(2025, 9, 1))
+    before, read, paths = all_paths(Release(spark, output)), [], Release.paths
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Release, "paths", lambda *asked: read.append(paths(*asked)) or read[-1])
+        result = arrive([5, 1500, 9999], date(2025, 9, 2))
+    *while_merging, _ = read
+
+    assert 0 < rows_in(sum(while_merging, [])) < 0.1 * rows_in(before)
+    assert 0 < rows_in(all_paths(Release(spark, output)) - before) < 0.06 * rows_in(before)
+    assert_matches_sql(result, write_feeds(tmp_path / "all", **merged(*delivered)), job.__name__)
+
+
+def test_state_goes_to_rocksdb_in_a_session_that_names_no_store(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(STATE_STORE)
+    deliver(tmp_path, "store_orders", [{"created_at": "2025-09-01T10:00:00Z"}])
+    jobs.stream_daily_sales(session, str(tmp_path), f"{tmp_path}/out")
+    assert ROCKSDB in (tmp_path / "out/_checkpoints/sales_per_day/offsets/0").read_text()
+    assert session.conf.get(STATE_STORE, None) is None

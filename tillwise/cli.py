@@ -50,6 +50,7 @@ _OPTIONS = {
     "store_id": {"type": int, "help": "the store that the files belong to"},
     "files": {"type": _feed_file, "nargs": "+", "metavar": "FEED=FILE", "help": "what to import"},
     "rules": {"type": _rule, "nargs": "+", "metavar": "NAME=VALUE", "help": "changed thresholds"},
+    "buckets": {"type": int, "help": "how many parts the stored tables have"},
     "files_per_batch": {"type": int, "help": "the most files that one micro-batch reads"},
     "every_seconds": {"type": int, "help": "keep running (default: stop when caught up)"},
 }

@@ -3,9 +3,10 @@
 from tillwise.functions.sql import switch
 
 
-def money(value: str) -> str:
-    """``$1,234.50`` or ``$-5.00``."""
-    return f"concat('$', {_grouped(value, 2)})"
+def money(value: str, currency: str | None = None) -> str:
+    """``$1,234.50`` or ``$-5.00``; where ``currency`` gives another code, ``EUR 1,234.50``."""
+    sign = f"if({currency} NOT IN ('USD', ''), {currency} || ' ', '$')" if currency else "'$'"
+    return f"concat({sign}, {_grouped(value, 2)})"
 
 
 def count(value: str) -> str:
@@ -40,12 +41,13 @@ def change_text(kind: str, change: str, current: str) -> str:
     return switch(kind, special, signed_percent(change, current))
 
 
-def metric_text(metric: str, value: str) -> str:
+def metric_text(metric: str, value: str, currency: str | None = None) -> str:
     """A value in the format of the metric named in column ``metric``, and ``n/a`` for null."""
     return f"""coalesce(CASE
-        WHEN {metric} IN ('revenue', 'aov', 'ad_spend', 'cpa') THEN {money(value)}
-        WHEN {metric} IN ('conversion_rate', 'seo_ctr') THEN {percent(value)}
+        WHEN {metric} IN ('revenue', 'aov', 'ad_spend', 'cpa') THEN {money(value, currency)}
+        WHEN endswith({metric}, '_rate') OR endswith({metric}, 'ctr') THEN {percent(value)}
         WHEN {metric} IN ('roas', 'site_roi') THEN {fixed(value)}
+        WHEN {metric} = 'position' THEN {fixed(value, 1)}
         ELSE {count(value)}
     END, 'n/a')"""
 

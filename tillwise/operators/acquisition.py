@@ -23,16 +23,21 @@ _DEPENDS_ON = {
 def with_problem(responses: DataFrame) -> DataFrame:
     """Add ``problem``: why a response is bad, or null for a good one, even one without records."""
     # A JSON parser stops after the first value. Inside a list that ends in a known element, a body
-    # that is cut off or has anything after its object no longer parses.
-    wrapped = """concat('{"parts":[', body, ',{"errors":"end"}]}')"""
+    # that is cut off or has anything after its object no longer parses. That element holds the
+    # body's own hash, so the body cannot imitate it.
+    seal = "string(xxhash64(body))"
+    wrapped = f"""concat('{{"parts":[', body, ',{{"errors":"', {seal}, '"}}]}}')"""
     parsed = parse_json(wrapped, "parts array<struct<errors string>>")
-    complete = """envelope.corrupt IS NULL AND size(envelope.parts) = 2
-        AND get(envelope.parts, 0) IS NOT NULL AND get(envelope.parts, 1).errors = 'end'"""
+    complete = f"""envelope.corrupt IS NULL AND size(envelope.parts) = 2
+        AND get(envelope.parts, 0) IS NOT NULL AND get(envelope.parts, 1).errors = {seal}"""
+    # A text can look like a list, so the few bodies that seem to have errors are parsed again.
+    has_errors = f"""json_array_length(get(envelope.parts, 0).errors) > 0
+        AND size({parse_json("body", "errors array<string>")}.errors) > 0"""
     problems = {
         "no_response": "http_status IS NULL",
         "http_error": "http_status <> 200",
         "malformed_body": f"({complete}) IS NOT TRUE",
-        "api_errors": "json_array_length(get(envelope.parts, 0).errors) > 0",
+        "api_errors": has_errors,
     }
     opened = derive_once(responses, envelope=f"if(http_status = 200, {parsed}, NULL)")
     return derive(opened, problem=first_label(problems)).drop("envelope")
@@ -41,14 +46,13 @@ def with_problem(responses: DataFrame) -> DataFrame:
 def latest_attempts(responses: DataFrame) -> DataFrame:
     """For each store and feed, its highest attempt with its responses, bad ones and date range."""
     attempt = [*STORE_FEED, "attempt"]
-    verdicts = project(
-        with_problem(responses), *attempt, "response_id", "start_date", "end_date", "problem"
-    )
+    response = [*attempt, "response_id", "start_date", "end_date", "problem"]
     attempts = summarize(
-        verdicts.distinct(),
+        summarize(with_problem(responses), response, copies="count(*)"),
         attempt,
         responses="count(*)",
         bad_responses="count(problem)",
+        has_copies="max(copies) > 1",
         start_date="min(start_date)",
         end_date="max(end_date)",
     )
@@ -80,24 +84,26 @@ def blocking_feeds(gate: DataFrame) -> DataFrame:
     return blocking.drop("store_passed")
 
 
-def accepted_fetches(attempts: DataFrame) -> DataFrame:
-    """The ``latest_attempts`` that succeeded, as did those of the feeds that they depend on."""
-    succeeded = derive(
-        attempts.where(f"bad_responses = 0 AND feed IN ({quote_all(FETCHED_FEEDS)})"),
-        succeeded="collect_list(feed) OVER (PARTITION BY store_id)",
+def with_acceptance(attempts: DataFrame) -> DataFrame:
+    """Add ``accepted``: whether an attempt succeeded, as did those of the feeds it depends on."""
+    judged = derive(
+        attempts.where(f"feed IN ({quote_all(FETCHED_FEEDS)})"),
+        succeeded="collect_list(if(bad_responses = 0, feed, NULL)) OVER (PARTITION BY store_id)",
     )
     ready = {
         feed: f"size(array_except(array({quote_all(needed)}), succeeded)) = 0"
         for feed, needed in _DEPENDS_ON.items()
     }
-    accepted = succeeded.where(switch("feed", ready, "true"))
-    return project(accepted, *STORE_FEED, "attempt", "start_date", "end_date")
+    accepted = f"bad_responses = 0 AND {switch('feed', ready, 'true')}"
+    return derive(judged, accepted=accepted).drop("succeeded")
 
 
 def accepted_responses(responses: DataFrame, accepted: DataFrame, feed: str) -> DataFrame:
-    """The responses of a feed's ``accepted_fetches``, each once."""
+    """The responses of a feed's accepted attempts, each once."""
     of_feed = f"feed = {quote(feed)}"
     keys = ["store_id", "attempt"]
-    wanted = project(accepted.where(of_feed), *keys)
+    wanted = project(accepted.where(of_feed), *keys, "has_copies")
     chosen = lookup(responses.where(of_feed), wanted, keys, spread_by=["response_id"], how="inner")
-    return chosen.dropDuplicates(["response_id"])
+    # Dropping copies shuffles whole bodies, so it is done only where there are any.
+    once = chosen.where("has_copies").dropDuplicates(["response_id"])
+    return stack(chosen.where("NOT has_copies"), once)

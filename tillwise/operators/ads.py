@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillwise.functions.numbers import amount_total, as_total, ratio, ratio_or_null, total
 from tillwise.functions.sql import first_label, record
 from tillwise.functions.text import keyword, shorten
-from tillwise.operators.periods import in_current_period
+from tillwise.operators.periods import in_both_periods, in_current_period
 from tillwise.operators.relational import STORE, STORE_DAY, derive, project, summarize
 from tillwise.operators.skew import exact_median, lookup, running_totals, top_rows
 from tillwise.rules import RULES, Rules
@@ -123,11 +123,17 @@ def campaign_efficiency(ads: DataFrame) -> DataFrame:
     )
 
 
-def daily_ad_spend(ads: DataFrame, periods: DataFrame) -> DataFrame:
-    """The cost of each day of the current period; an aligned period has ad rows on all of them."""
-    days = in_current_period(summarize(ads, STORE_DAY, cost=total("cost")), periods)
+def period_ad_days(ads: DataFrame, periods: DataFrame, grain: Sequence[str] = ()) -> DataFrame:
+    """Sums per day of either period and ``grain``, marked by ``is_current``."""
+    keys = [*STORE_DAY, "current_start", "is_current", *grain]
+    return summarize(in_both_periods(ads, periods, grain or ["ad_group_id"]), keys, **_SUMS)
+
+
+def daily_ad_spend(ad_days: DataFrame) -> DataFrame:
+    """The cost of each current day of ``period_ad_days``; an aligned period has rows on all."""
+    keys = [*STORE_DAY, "current_start"]
     return project(
-        days,
+        summarize(ad_days.where("is_current"), keys, cost=amount_total("cost")),
         "store_id",
         ord="datediff(report_date, current_start) + 1",
         report_date="report_date",
@@ -139,7 +145,7 @@ def daily_ad_spend(ads: DataFrame, periods: DataFrame) -> DataFrame:
 
 def current_ad_groups(ads: DataFrame, periods: DataFrame) -> DataFrame:
     """The ad groups of the current period, by name."""
-    return ad_rollup(in_current_period(ads, periods), AD_GROUP_NAMES)
+    return ad_rollup(in_current_period(ads, periods, AD_GROUP_NAMES), AD_GROUP_NAMES)
 
 
 def top_ad_groups(groups: DataFrame, rules: Rules = RULES) -> DataFrame:

@@ -160,15 +160,9 @@ def anomaly_alerts(compared: DataFrame, rules: Rules = RULES) -> DataFrame:
     return numbered_rows(derive(compared, **statuses), STORE, alerts)
 
 
-def data_health(
-    compared: DataFrame, search: DataFrame, dated_funnels: DataFrame, rules: Rules = RULES
-) -> DataFrame:
+def data_health(compared: DataFrame, dated_funnels: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The checks that tell a reader how far the report can be trusted."""
-    facts = beside(
-        compared,
-        summarize(search, STORE, last_search_date="max(report_date)"),
-        project(dated_funnels, "store_id", funnel_status="'pass'"),
-    )
+    facts = beside(compared, project(dated_funnels, "store_id", funnel_status="'pass'"))
     gap = "ad_value - revenue"
     checks = [
         {

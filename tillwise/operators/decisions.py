@@ -3,52 +3,82 @@
 from pyspark.sql import DataFrame
 
 from tillwise.functions import display
-from tillwise.functions.sql import fill
+from tillwise.functions.numbers import ratio_or_null
+from tillwise.functions.sql import fill, quote, record
 from tillwise.operators.comparison import metric_delta
 from tillwise.operators.relational import STORE, beside, derive, numbered_rows, project
 from tillwise.operators.skew import top_rows
+from tillwise.reports.wording import task_of
 
+_BUDGET_REVIEW_DAYS = 3
+_LOWER_IS_BETTER = ("cpa", "position")
+_DONE_WHEN = {
+    "ads": f"The budget action is taken, and has been reviewed after {_BUDGET_REVIEW_DAYS} days.",
+    "site": "The changes to the page are live.",
+    "seo": "The content for these searches is updated.",
+    "data": "The weekly report shows the whole funnel.",
+}
+_WITHOUT_TASKS = "find_biggest_lever"
 
-def next_actions(
+
+def planned_tasks(
     periods: DataFrame,
     budget_actions: DataFrame,
     page_actions: DataFrame,
     intent_clusters: DataFrame,
     dated_funnels: DataFrame,
 ) -> DataFrame:
-    """At most one task for each of the ads, site, search and data teams, the most urgent first."""
+    """At most one task for each of the ads, site, search and data teams, the most urgent first.
+
+    A task has the ``metrics`` that it should move, each with its value now, and a done condition.
+    """
     # Stopping waste comes before any other budget advice.
     advice = budget_actions.withColumnRenamed("ord", "place")
     budget = top_rows(advice, STORE, ["action <> 'reduce'", "place"], 1)
+    cpa = ratio_or_null("cost", "conversions")
+    of_ads = _finding("action", "campaign_name", "ad_group_name", cpa=cpa, roas="roas")
+    of_site = _finding(
+        "action", "landing_page_url", add_to_cart_rate="add_to_cart_rate", orders="orders"
+    )
+    of_seo = _finding("action", "intent", ctr="ctr", position="position")
+    of_data = _finding("'add_funnel_dates'", dated_funnel="NULL")
     findings = beside(
         periods.select(*STORE),
-        project(budget, "store_id", "campaign_name", "ad_group_name", ads_task="action"),
-        project(page_actions.where("ord = 1"), "store_id", "landing_page_url", site_task="action"),
-        project(intent_clusters.where("ord = 1"), "store_id", "intent", seo_task="action"),
+        project(budget, "store_id", ads=of_ads),
+        project(page_actions.where("ord = 1"), "store_id", site=of_site),
+        project(intent_clusters.where("ord = 1"), "store_id", seo=of_seo),
         project(dated_funnels, "store_id", dated="true"),
     )
+    tasks = [
+        {
+            "when": f"{owner} IS NOT NULL",
+            "priority": quote(priority),
+            "owner": quote(owner),
+            **{field: f"{owner}.{field}" for field in ("task", "target", "detail", "metrics")},
+            "review_after_days": str(_BUDGET_REVIEW_DAYS) if owner == "ads" else "NULL",
+            "done_when": quote(_DONE_WHEN[owner]),
+        }
+        for priority, owner in (("P0", "ads"), ("P1", "site"), ("P2", "seo"), ("P2", "data"))
+    ]
+    return numbered_rows(derive(findings, data=f"if(dated, NULL, {of_data})"), STORE, tasks)
 
-    def task(priority: str, owner: str, **subject: str) -> dict[str, str]:
-        heading = {"priority": f"'{priority}'", "owner": f"'{owner}'", "task": f"{owner}_task"}
-        return {"when": f"{owner}_task IS NOT NULL", **heading, **subject}
-
-    return numbered_rows(
-        derive(findings, data_task="if(dated, NULL, 'add_funnel_dates')"),
-        STORE,
-        [
-            task("P0", "ads", target="campaign_name", detail="ad_group_name"),
-            task("P1", "site", target="landing_page_url"),
-            task("P2", "seo", target="intent"),
-            task("P2", "data"),
-        ],
-    )
+
+def next_actions(tasks: DataFrame) -> DataFrame:
+    """``planned_tasks`` as a plain list."""
+    return tasks.drop("metrics", "review_after_days", "done_when")
+
+
+def task_targets(tasks: DataFrame) -> DataFrame:
+    """``planned_tasks`` with one row for each metric that a task should move."""
+    task = ("store_id", "ord", "owner", "task", "target", "detail")
+    return project(tasks, *task, "inline(metrics)", "review_after_days", "done_when")
 
 
-def executive_summary(compared: DataFrame, tasks: DataFrame) -> DataFrame:
+def executive_summary(compared: DataFrame, tasks: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales, ads, search and the first task of each store, as figures and as four sentences."""
     first = project(tasks.where("ord = 1"), "store_id", "task", "target")
-    figures = project(
-        beside(compared, first),
+    return project(
+        beside(compared, first, project(stores, "store_id", "currency")),
         "store_id",
         *_with_delta("revenue"),
         "orders",
@@ -59,35 +89,60 @@ def executive_summary(compared: DataFrame, tasks: DataFrame) -> DataFrame:
         "seo_impressions",
         "seo_clicks",
         *_with_delta("seo_ctr"),
-        first_task="coalesce(task, 'find_biggest_lever')",
+        first_task=f"coalesce(task, {quote(_WITHOUT_TASKS)})",
         first_target="target",
+        summary_lines=f"array_append({figure_lines()}, {task_line('task', 'target')})",
     )
+
+
+def figure_lines() -> str:
+    """The sentences on sales, ads and search, from ``compared_periods`` and the ``currency``."""
     lines = (
         fill(
             "Revenue was {} ({}) from {} orders, at a conversion rate of {} ({}).",
-            display.money("revenue"),
-            display.signed_percent("revenue_delta", "revenue"),
+            display.money("revenue", "currency"),
+            display.signed_percent(metric_delta("revenue"), "revenue"),
             display.count("orders"),
             display.percent("conversion_rate"),
-            display.signed_points("conversion_rate_delta"),
+            display.signed_points(metric_delta("conversion_rate")),
         ),
         fill(
             "Ads cost {} and reported a value of {}, a ROAS of {} ({}).",
-            display.money("ad_spend"),
-            display.money("ad_value"),
+            display.money("ad_spend", "currency"),
+            display.money("ad_value", "currency"),
             display.fixed("roas"),
-            display.signed_percent("roas_delta", "roas"),
+            display.signed_percent(metric_delta("roas"), "roas"),
         ),
         fill(
             "Organic search had {} impressions and {} clicks, a click rate of {} ({}).",
             display.count("seo_impressions"),
             display.count("seo_clicks"),
             display.percent("seo_ctr"),
-            display.signed_points("seo_ctr_delta"),
+            display.signed_points(metric_delta("seo_ctr")),
         ),
-        fill("The first task is {}{}.", "first_task", "coalesce(': ' || first_target, '')"),
     )
-    return derive(figures, summary_lines=f"array({', '.join(lines)})")
+    return f"array({', '.join(lines)})"
+
+
+def task_line(task: str, target: str) -> str:
+    """The sentence on the first task, whose code and target may be null."""
+    wording = task_of(f"coalesce({task}, {quote(_WITHOUT_TASKS)})")
+    return fill("The first task is to {}{}.", wording, f"coalesce(': ' || {target}, '')")
+
+
+def _finding(task: str, target: str = "NULL", detail: str = "NULL", /, **baselines: str) -> str:
+    metrics = (
+        record(
+            {
+                "metric": quote(metric),
+                "baseline": f"double({value})",
+                "direction": quote("down" if metric in _LOWER_IS_BETTER else "up"),
+            }
+        )
+        for metric, value in baselines.items()
+    )
+    subject = {"task": task, "target": f"string({target})", "detail": f"string({detail})"}
+    return record({**subject, "metrics": f"array({', '.join(metrics)})"})
 
 
 def _with_delta(metric: str) -> tuple[str, str]:

@@ -36,7 +36,7 @@ def rank_changes(search: DataFrame, periods: DataFrame) -> DataFrame:
     """Every query's volume and position in both periods, and whether it is new or lost."""
     sides = {"current": "is_current", "previous": "NOT is_current"}
     queries = summarize(
-        in_both_periods(search.where("query IS NOT NULL"), periods),
+        in_both_periods(search.where("query IS NOT NULL"), periods, ["query"]),
         ["store_id", "query"],
         status=first_label({"new": "every(is_current)", "lost": "NOT any(is_current)"}, "kept"),
         **{

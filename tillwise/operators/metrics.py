@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from tillwise.functions.numbers import as_total, denoise, known, ratio, total
 from tillwise.functions.sql import day, quote, record
-from tillwise.operators.periods import WEEK, dated, period_sums
+from tillwise.operators.periods import WEEK, dated, in_both_periods, period_sums
 from tillwise.operators.relational import STORE, STORE_DAY, derive, project, stack, summarize
 from tillwise.operators.traffic import TRAFFIC_MEASURES
 from tillwise.sources.feeds import Tables
+from tillwise.sources.scratch import reuse
 
 # What each core feed adds to the sums behind the metrics, per row.
 _MEASURES = {
@@ -29,6 +30,7 @@ _MEASURES = {
 }
 _SUMS = [name for measures in _MEASURES.values() for name in measures]
 _AMOUNTS = ("revenue", "ad_spend", "ad_conversions", "ad_value")
+_PERIOD = ["store_id", "is_current"]
 
 # Each rate's numerator and denominator.
 _RATES = {
@@ -82,6 +84,35 @@ def compared_periods(feeds: Tables, periods: DataFrame) -> DataFrame:
     return derive(sums, **_rates())
 
 
+def compared_rollups(
+    sales: DataFrame,
+    channels: DataFrame,
+    ad_days: DataFrame,
+    query_pages: DataFrame,
+    periods: DataFrame,
+) -> DataFrame:
+    """``compared_periods`` from the rollups that a whole report has made of three feeds anyway.
+
+    They are ``period_channels``, ``period_ad_days`` and ``period_query_pages``; ``sales`` is raw.
+    """
+    search = {**_MEASURES["organic_search"], "seo_position_weight": "position_weight"}
+    both_periods = "stack(2, true, current_sessions, false, previous_sessions)"
+    rows = stack(
+        periods,
+        project(in_both_periods(sales, periods), *_PERIOD, **_MEASURES["store_daily"]),
+        project(channels, "store_id", f"{both_periods} AS (is_current, sessions)"),
+        project(ad_days, *_PERIOD, **_MEASURES["ad_group_days"]),
+        project(query_pages, *_PERIOD, **search),
+    )
+    dates = {name: f"max({name})" for name in periods.columns if name != "store_id"}
+    sums = {
+        prefix + name: _typed(name, total(name, where=test))
+        for name in _SUMS
+        for prefix, test in (("", "is_current"), ("previous_", "NOT is_current"))
+    }
+    return derive(summarize(rows, STORE, **dates, **sums), **_rates())
+
+
 def period_summary(compared: DataFrame) -> DataFrame:
     """``compared_periods`` as one row per store and period."""
     rows = (
@@ -127,12 +158,13 @@ def period_history(feeds: Tables, last_day: date, period_days: int = WEEK) -> Da
 def daily_growth(feeds: Tables, first_day: date, last_day: date) -> DataFrame:
     """A gapless daily series for every store in the core feeds, with trailing seven-day figures."""
     lead_in = day(first_day - timedelta(days=WEEK - 1))
+    days = reuse(_feed_days(feeds))
     calendar = project(
-        stack(*(feeds[name].select(*STORE) for name in _MEASURES)).distinct(),
+        days.select(*STORE).distinct(),
         "store_id",
         report_date=f"explode(sequence({lead_in}, {day(last_day)}))",
     )
-    in_range = _feed_days(feeds).where(f"report_date BETWEEN {lead_in} AND {day(last_day)}")
+    in_range = days.where(f"report_date BETWEEN {lead_in} AND {day(last_day)}")
     shown = ("revenue", "orders", "sessions", "ad_spend", "seo_clicks")
     weekly = derive(
         _daily_totals(stack(in_range, calendar)),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillwise.functions.numbers import amount_total, as_total, ratio, total
-from tillwise.functions.sql import all_labels, quote, quote_all, switch
+from tillwise.functions.sql import all_labels, first_label, quote, quote_all, switch
 from tillwise.operators.ads import AD_GROUP, AD_GROUP_NAMES, LOW_CONVERSION
 from tillwise.operators.pages import WEAK_PAGE
 from tillwise.operators.relational import STORE, beside, derive, project, stack, summarize
@@ -33,6 +33,21 @@ _FINDING_AND_COST = {
     "search_opportunities": ("opportunity_type", "cost"),
 }
 
+# For each mart that has findings, the figure that says how large one is, and what it is about.
+_FIGURE_AND_SUBJECT = {
+    "landing_page_performance": ("ad_cost", {"item": "landing_page_url"}),
+    "ads_diagnosis": (
+        "cost",
+        {
+            "campaign_id": "campaign_id",
+            "ad_group_id": "ad_group_id",
+            "item": "campaign_name",
+            "detail": "ad_group_name",
+        },
+    ),
+    "search_opportunities": ("impressions", {"item": "query", "detail": "page"}),
+}
+
 
 def overall_summary(channel_mart: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's totals. Sales are the shop's own, and only without those the analytics'."""
@@ -65,7 +80,7 @@ def overall_summary(channel_mart: DataFrame, stores: DataFrame) -> DataFrame:
 def mart_status(marts: Tables, stores: DataFrame) -> DataFrame:
     """For every store and mart, its rows, the flagged ones among them and their cost."""
     contents = summarize(
-        _findings(marts),
+        findings(marts),
         ["store_id", "mart"],
         row_count="count(*)",
         flagged_rows="count_if(finding <> '')",
@@ -83,7 +98,7 @@ def priorities(marts: Tables, stores: DataFrame) -> DataFrame:
     """Each store's ``empty_marts`` and its ``priorities``, the findings that it has, in order."""
     # Both sets hold labels from short fixed lists.
     seen = summarize(
-        _findings(marts).select("store_id", "mart", "finding").distinct(),
+        findings(marts).select("store_id", "mart", "finding").distinct(),
         STORE,
         marts="collect_set(mart)",
         findings="collect_set(finding)",
@@ -195,7 +210,8 @@ def top_seo_queries(opportunities: DataFrame, rules: Rules = RULES) -> DataFrame
     )
 
 
-def _findings(marts: Tables) -> DataFrame:
+def findings(marts: Tables) -> DataFrame:
+    """The ``mart``, ``finding`` and ``cost`` of every row of the marts; '' is no finding."""
     return stack(
         *(
             project(marts[mart], "store_id", mart=quote(mart), finding=finding, cost=cost)
@@ -204,6 +220,29 @@ def _findings(marts: Tables) -> DataFrame:
     )
 
 
+def finding_changes(old: Tables, new: Tables) -> DataFrame:
+    """Every finding of two editions of the marts, with whether it is new, kept or gone."""
+    sides = (
+        project(
+            marts[mart],
+            "store_id",
+            finding=_FINDING_AND_COST[mart][0],
+            **subject,
+            **{f"{side}_figure": as_total(figure)},
+        )
+        for side, marts in (("old", old), ("new", new))
+        for mart, (figure, subject) in _FIGURE_AND_SUBJECT.items()
+    )
+    statuses = {"new": "count(old_figure) = 0", "gone": "count(new_figure) = 0"}
+    return summarize(
+        stack(*sides).where("finding <> ''"),
+        ["store_id", "finding", "campaign_id", "ad_group_id", "item", "detail"],
+        status=first_label(statuses, "kept"),
+        old_figure="max(old_figure)",
+        new_figure="max(new_figure)",
+    )
+
+
 def _share_of_leader(measure: str) -> str:
     """The length of a row's bar, in percent of the longest bar of its short list."""
     return f"100 * double({measure}) / greatest(max({measure}) OVER (PARTITION BY store_id), 1)"

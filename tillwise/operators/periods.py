@@ -60,7 +60,17 @@ def coverage_bits(feeds: Tables) -> DataFrame:
 
 def aligned_periods(bits: DataFrame, last_day: date, period_days: int = WEEK) -> DataFrame:
     """From ``coverage_bits``, the latest two adjacent periods of the stores that have them."""
-    ends = summarize(_with_ends(bits, last_day, period_days), STORE, current_end="max(periods_end)")
+    return report_periods(bits, last_day, period_days).drop("last_search_date")
+
+
+def report_periods(bits: DataFrame, last_day: date, period_days: int = WEEK) -> DataFrame:
+    """``aligned_periods`` with the ``last_search_date``, since search is the feed that lags."""
+    ends = summarize(
+        _with_ends(bits, last_day, period_days),
+        STORE,
+        current_end="max(periods_end)",
+        last_search_date=_LAST_DAYS["organic_search"],
+    )
     return project(
         ends.where("current_end IS NOT NULL"),
         "store_id",
@@ -68,6 +78,7 @@ def aligned_periods(bits: DataFrame, last_day: date, period_days: int = WEEK) ->
         previous_end=f"date_sub(current_end, {period_days})",
         current_start=f"date_sub(current_end, {period_days - 1})",
         current_end="current_end",
+        last_search_date="last_search_date",
     )
 
 
@@ -128,14 +139,18 @@ def report_readiness(bits: DataFrame, last_day: date, period_days: int = WEEK) -
     )
 
 
-def in_current_period(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    """The rows whose ``report_date`` lies in their store's current period."""
-    return _from(rows, periods, "current_start")
+def in_current_period(rows: DataFrame, periods: DataFrame, grain: Sequence[str] = ()) -> DataFrame:
+    """The rows whose ``report_date`` lies in their store's current period.
+
+    ``grain`` names the columns that tell a day's rows apart, by which a very large day is split.
+    """
+    return _from(rows, periods, "current_start", grain)
 
 
-def in_both_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
+def in_both_periods(rows: DataFrame, periods: DataFrame, grain: Sequence[str] = ()) -> DataFrame:
     """The rows that lie in either period of their store, marked by ``is_current``."""
-    return derive(_from(rows, periods, "previous_start"), is_current="report_date >= current_start")
+    both = _from(rows, periods, "previous_start", grain)
+    return derive(both, is_current="report_date >= current_start")
 
 
 def period_sums(rows: DataFrame, periods: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -149,12 +164,11 @@ def period_sums(rows: DataFrame, periods: DataFrame, measures: Sequence[str]) ->
         for name in measures
         for prefix, test in (("", "is_current"), ("previous_", "NOT is_current"))
     }
-    return summarize(in_both_periods(rows, periods), [*STORE, *PERIOD_DATES], **sums)
+    return summarize(in_both_periods(rows, periods), periods.columns, **sums)
 
 
-def _from(rows: DataFrame, periods: DataFrame, start: str) -> DataFrame:
-    bounds = project(periods, "store_id", *PERIOD_DATES)
-    bounded = lookup(rows, bounds, STORE, spread_by=["report_date"], how="inner")
+def _from(rows: DataFrame, periods: DataFrame, start: str, grain: Sequence[str]) -> DataFrame:
+    bounded = lookup(rows, periods, STORE, spread_by=["report_date", *grain], how="inner")
     return bounded.where(f"report_date BETWEEN {start} AND current_end")
 
 

@@ -38,6 +38,15 @@ def within_days(rows: DataFrame, feed: str, first_day: date, last_day: date) ->
     return rows.where(f"{FEED_DAY[feed]} BETWEEN {day(first_day)} AND {day(last_day)}")
 
 
+def without_other_days(feeds: Tables, first_day: date, last_day: date) -> Tables:
+    """The feeds without their rows from outside a window. Undated rows and feeds count whole."""
+    inside = f"BETWEEN {day(first_day)} AND {day(last_day)}"
+    return {
+        name: rows.where(f"({FEED_DAY[name]} {inside}) IS NOT FALSE") if name in FEED_DAY else rows
+        for name, rows in feeds.items()
+    }
+
+
 def window_accounts(feeds: Tables, first_day: date, last_day: date) -> DataFrame:
     """Per store and dated feed, the rows inside, before and after a window, and those undated."""
     inside = f"report_date BETWEEN {day(first_day)} AND {day(last_day)}"

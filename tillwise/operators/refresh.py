@@ -1,5 +1,7 @@
 """Bringing a new fetch together with the stored feeds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillwise.functions.numbers import total
@@ -14,9 +16,14 @@ _ORDER_VALUES = ("order_date", *ORDER_STATE)
 _TIE_BREAKERS = (*ORDER_STATE, "order_date")
 
 
-def with_refreshed(rows: DataFrame, ranges: DataFrame, day: str = "report_date") -> DataFrame:
-    """Add ``refreshed``: whether a row's day lies in the range that was fetched for its store."""
-    ranged = lookup(rows, ranges, STORE, spread_by=[day])
+def with_refreshed(
+    rows: DataFrame, ranges: DataFrame, day: str = "report_date", grain: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``refreshed``: whether a row's day lies in the range that was fetched for its store.
+
+    ``grain`` names the columns that tell a day's rows apart, by which a very large day is split.
+    """
+    ranged = lookup(rows, ranges, STORE, spread_by=[day, *grain])
     marked = derive(ranged, refreshed=f"({day} BETWEEN start_date AND end_date) IS TRUE")
     return marked.drop("start_date", "end_date")
 
@@ -24,7 +31,7 @@ def with_refreshed(rows: DataFrame, ranges: DataFrame, day: str = "report_date")
 def replace_days(stored: DataFrame, fetched: DataFrame, ranges: DataFrame, feed: str) -> DataFrame:
     """The stored feed with each store's fetched range replaced, even by no rows at all."""
     rows = stack(derive(stored, is_new="false"), derive(fetched, is_new="true"))
-    marked = with_refreshed(rows, ranges, FEED_DAY[feed])
+    marked = with_refreshed(rows, ranges, FEED_DAY[feed], grain=stored.columns)
     return marked.where("refreshed = is_new").drop("refreshed", "is_new")
 
 
@@ -36,7 +43,7 @@ def ad_restatements(stored: DataFrame, fetched: DataFrame, ranges: DataFrame) ->
     def sums(rows: DataFrame, side: str) -> DataFrame:
         return summarize(rows, keys, **{f"{side}_{name}": total(name) for name in measures})
 
-    replaced = with_refreshed(stored, ranges).where("refreshed")
+    replaced = with_refreshed(stored, ranges, grain=["ad_group_id"]).where("refreshed")
     outcomes = {
         "added": "old_clicks IS NULL",
         "removed": "new_clicks IS NULL",

@@ -15,6 +15,7 @@ from tillwise.operators.traffic import TRAFFIC_MEASURES
 from tillwise.rules import RULES, Rules
 from tillwise.sources.feeds import Tables
 from tillwise.sources.schemas import FEED_DAY
+from tillwise.sources.scratch import reuse
 
 ORDER = ["store_id", "order_id"]
 ORDER_STATE = ("total_price", "financial_status", "fulfillment_status")
@@ -88,8 +89,9 @@ def order_attribution(orders: DataFrame) -> DataFrame:
         referrer_host=urls.host("referring_site"),
     )
     origin = ["utm_source", "referrer_host"]
-    origins = summarize(tagged, [*STORE, *origin], orders="count(*)", revenue=total("total_price"))
-    totals = summarize(orders, STORE, store_revenue=total("total_price"))
+    sums = {"orders": "count(*)", "revenue": total("total_price")}
+    origins = reuse(summarize(tagged, [*STORE, *origin], **sums))
+    totals = summarize(origins, STORE, store_revenue=total("revenue"))
     return derive(
         lookup(origins, totals, STORE, spread_by=origin),
         aov=ratio("revenue", "orders"),

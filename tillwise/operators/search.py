@@ -2,11 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.numbers import as_total, known, mean_of_all, ratio, ratio_or_null, total
+from tillwise.functions.numbers import (
+    as_total,
+    known,
+    mean_of_all,
+    ratio,
+    ratio_or_null,
+    total,
+    weighted_total,
+)
 from tillwise.functions.sql import all_labels, first_label, quote
 from tillwise.functions.text import keyword, shorten
 from tillwise.operators.ads import ad_rollup
-from tillwise.operators.periods import in_current_period
+from tillwise.operators.periods import in_both_periods, in_current_period
 from tillwise.operators.relational import STORE, derive, derive_once, project, stack, summarize
 from tillwise.operators.skew import lookup, top_rows
 from tillwise.operators.traffic import ADS
@@ -134,7 +142,25 @@ def current_query_pages(search: DataFrame, periods: DataFrame) -> DataFrame:
 
     Unlike in the mart, the click rate is that of the sums, and unknown positions are skipped.
     """
-    sums = summarize(in_current_period(search, periods), QUERY_PAGE, **VOLUME, **KNOWN_POSITIONS)
+    rows = in_current_period(search, periods, ["query", "page"])
+    return with_weekly_rates(summarize(rows, QUERY_PAGE, **VOLUME, **KNOWN_POSITIONS))
+
+
+def period_query_pages(search: DataFrame, periods: DataFrame) -> DataFrame:
+    """The sums of ``current_query_pages``, and one row per store for all of the previous period."""
+    rows = derive(
+        in_both_periods(search, periods, ["query", "page"]),
+        query="if(is_current, query, NULL)",
+        page="if(is_current, page, NULL)",
+    )
+    weight = weighted_total("position", "impressions")
+    return summarize(
+        rows, [*QUERY_PAGE, "is_current"], **VOLUME, **KNOWN_POSITIONS, position_weight=weight
+    )
+
+
+def with_weekly_rates(sums: DataFrame) -> DataFrame:
+    """Add the click rate and the mean position to the sums of a period's queries and pages."""
     return derive(sums, ctr=POOLED_CTR, position=ratio_or_null("position_sum", "position_count"))
 
 

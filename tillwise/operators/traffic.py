@@ -103,15 +103,19 @@ def channel_mart(feeds: Tables) -> DataFrame:
     )
 
 
-def channel_change(traffic: DataFrame, periods: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """The largest channels of the current period, with the change in their sessions."""
-    rows = in_both_periods(dated(traffic, "channel_traffic"), periods)
-    sums = summarize(
+def period_channels(traffic: DataFrame, periods: DataFrame) -> DataFrame:
+    """Every channel's sessions in the current and in the previous period."""
+    rows = in_both_periods(dated(traffic, "channel_traffic"), periods, ["channel"])
+    return summarize(
         derive(rows, sessions=TRAFFIC_MEASURES["sessions"]),
         ["store_id", "channel"],
         current_sessions=total("sessions", where="is_current"),
         previous_sessions=total("sessions", where="NOT is_current"),
     )
+
+
+def channel_change(sums: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """The largest of the ``period_channels``, with the change in their sessions."""
     changes = project(
         top_rows(sums, STORE, ["current_sessions DESC", "channel"], rules.weekly_rows),
         "store_id",

@@ -1,23 +1,39 @@
 """Jobs that publish feeds in another shape: trimmed, zero-filled, listed or as CSV."""
 
+import logging
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.dates import lookback_range
-from tillwise.functions.sql import day, quote
+from tillwise.functions.sql import day, quote, quote_all
 from tillwise.operators import quality, sales
-from tillwise.operators.relational import STORE, derive, project, stack
+from tillwise.operators.exports import HAS_HEADER, parse_exports
+from tillwise.operators.relational import STORE, derive, project, stack, summarize
 from tillwise.rules import EXPORT_DATE
-from tillwise.sources.feeds import Feeds
+from tillwise.sources.feeds import Feeds, as_typed, read_feed, voided_weeks
 from tillwise.sources.files import load_feed_csv
-from tillwise.sources.merging import by_bucket, upsert
-from tillwise.sources.releases import publish_tables, publishing
-from tillwise.sources.schemas import FEED_DAY, FEEDS
+from tillwise.sources.merging import by_bucket, with_keys_of, without_keys_of
+from tillwise.sources.releases import Release, publish_tables, publishing
+from tillwise.sources.schemas import FEED_DAY, FEEDS, MEASURED_FEEDS
+from tillwise.sources.scratch import concurrently
+
+log = logging.getLogger(__name__)
 
 LOOKBACK_DAYS = 90
 
+_STORE_BUCKETS = by_bucket(STORE, 16)
+_IMPORTED_COLUMNS = """
+    store_id feed report_date channel landing_page sessions engaged_sessions conversions
+    ecommerce_purchases total_revenue event_name event_count page query country device clicks
+    impressions ctr position campaign_id campaign_name ad_group_id ad_group_name search_term
+    landing_page_url cost conversion_value created_at order_id order_name currency subtotal_price
+    total_price total_tax financial_status fulfillment_status source_name landing_site
+    referring_site orders total_sales
+""".split()
+
 
 def lookback_window(
     spark: SparkSession,
@@ -67,10 +83,38 @@ def feed_csv_round_trip(
 ) -> DataFrame:
     """Publish a feed as CSV files and load them again. Only empty text changes: it becomes null."""
     release = publish_tables(spark, output, {feed: Feeds(spark, source)[feed]}, "csv")
-    return load_feed_csv(spark, release.paths(feed)[0], FEEDS[feed])
+    return load_feed_csv(spark, release.paths(feed)[0], FEEDS[feed], one_header=True)
+
+
+def import_store_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Take the CSV files in the table ``store_exports`` into the feeds, and return their rows.
+
+    A store's files for a feed add up, and replace its earlier rows there; all other rows stay. A
+    file without even a header gives a warning, and replaces nothing.
+    """
+    exports = Feeds(spark, source)["store_exports"].where(f"feed IN ({quote_all(MEASURED_FEEDS)})")
+    with publishing(spark, output) as release:
+        files = project(exports, "file_id", "store_id", "feed", readable=HAS_HEADER)
+        release.write("imported_files", files.distinct())
+        files = release.read("imported_files")
+
+        def senders(feed: str) -> DataFrame:
+            return files.where(f"feed = {quote(feed)} AND readable")
+
+        def load(feed: str) -> None:
+            once = exports.where(f"feed = {quote(feed)}").dropDuplicates(["file_id"])
+            _replace_stores(release, feed, parse_exports(once, feed), senders(feed))
 
+        loads = (partial(load, feed) for feed in MEASURED_FEEDS)
+        concurrently(spark, partial(_warn_of_lacking_files, files), *loads)
+    imported = (
+        derive(with_keys_of(release.read(feed), senders(feed), STORE), feed=quote(feed))
+        for feed in MEASURED_FEEDS
+    )
+    return project(stack(*imported), *_IMPORTED_COLUMNS)
 
-def import_store_exports(
+
+def import_csv_files(
     spark: SparkSession, source: str, output: str, store_id: int, files: Mapping[str, str]
 ) -> DataFrame:
     """Take one store's CSV exports into the feeds at ``output``, and count the rows per feed.
@@ -84,6 +128,27 @@ def import_store_exports(
     }
     with publishing(spark, output) as release:
         for feed, rows in exports.items():
-            upsert(release, feed, rows, STORE, by_bucket("store_id"))
+            _replace_stores(release, feed, as_typed(rows, feed), rows.limit(1))
     imported = (project(rows, feed=quote(feed)) for feed, rows in exports.items())
     return stack(*imported).groupBy("feed").count()
+
+
+def _replace_stores(release: Release, feed: str, rows: DataFrame, stores: DataFrame) -> None:
+    """Put typed rows in place of all that some stores have in a feed, rewriting their buckets."""
+    touched = _STORE_BUCKETS.labels(stores) if _STORE_BUCKETS.splits(release, feed) else None
+    if feed in release.tables:
+        stored = as_typed(read_feed(release, feed, touched), feed)
+        rows = stack(without_keys_of(stored, stores, STORE), rows)
+    release.write_parts(feed, rows, _STORE_BUCKETS.label, replacing=touched)
+    release.tables.pop(voided_weeks(feed), None)
+
+
+def _warn_of_lacking_files(files: DataFrame) -> None:
+    sent = {feed: f"any(feed = {quote(feed)})" for feed in MEASURED_FEEDS}
+    stores = summarize(files, STORE, empty="count_if(NOT readable)", **sent)
+    lacking = {feed: f"count_if(NOT {feed})" for feed in MEASURED_FEEDS}
+    counts = summarize(stores, [], empty="sum(empty)", **lacking).first()
+    if counts["empty"]:
+        log.warning("%d exported files are empty, and were left out", counts["empty"])
+    if missing := [f"{feed} from {counts[feed]}" for feed in MEASURED_FEEDS if counts[feed]]:
+        log.warning("Some stores sent only some feeds. Missing are: %s", ", ".join(missing))

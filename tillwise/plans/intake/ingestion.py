@@ -1,6 +1,7 @@
 """Jobs that judge the landed responses and decode each provider's into feeds."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tillwise.operators import acquisition, sales
 from tillwise.operators.acquisition import OPTIONAL_FEEDS, WEB_FEEDS
 from tillwise.operators.decoding import decode
 from tillwise.operators.pages import with_clean_url
-from tillwise.operators.relational import derive, project, stack
+from tillwise.operators.relational import derive, project, stack, summarize
 from tillwise.sources.feeds import Feeds, Tables
 from tillwise.sources.releases import Release, publish_tables, publishing
 from tillwise.sources.scratch import materialize
@@ -21,18 +22,22 @@ AD_FEEDS = ("ad_group_days", *OPTIONAL_FEEDS)
 
 
 class Fetch:
-    """The accepted attempts among some landed responses, and the rows that they hold."""
+    """Some landed responses, their ``latest_attempts``, and the rows of the accepted ones."""
 
-    def __init__(self, responses: DataFrame, accepted: DataFrame):
+    def __init__(self, responses: DataFrame, attempts: DataFrame):
         self.responses = responses
-        self.accepted = accepted
+        self.attempts = materialize(acquisition.with_acceptance(attempts))
+        self.accepted = self.attempts.where("accepted")
 
     @classmethod
     def of(cls, feeds: Tables, names: Sequence[str]) -> "Fetch":
         """Judge the responses of the named feeds, once for all that is read from them."""
         responses = feeds["api_responses"].where(f"feed IN ({quote_all(names)})")
-        attempts = acquisition.latest_attempts(responses)
-        return cls(responses, materialize(acquisition.accepted_fetches(attempts)))
+        return cls(responses, acquisition.latest_attempts(responses))
+
+    def failed(self, feed: str) -> DataFrame:
+        """The stores whose fetch of a feed was tried and went wrong."""
+        return self.attempts.where(f"feed = {quote(feed)} AND bad_responses > 0").select("store_id")
 
     def rows(self, feed: str) -> DataFrame:
         """A feed's decoded rows. A store whose fetch failed has none."""
@@ -127,11 +132,17 @@ def ingest_orders(spark: SparkSession, source: str, output: str | None = None) -
 
 
 def warn_of_optional_feeds(fetch: Fetch) -> None:
-    """Log how many stores go on without each optional feed."""
-    stores = dict(fetch.accepted.groupBy("feed").count().collect())
+    """Log how many stores go on without each optional feed, and why."""
+    with_ads = fetch.accepted.where("feed = 'ad_group_days'")
+    attempts = fetch.attempts.join(with_ads.select("store_id"), "store_id", "semi")
+    counts = summarize(attempts, ["feed"], tried="count(*)", failed="count_if(bad_responses > 0)")
+    stores = defaultdict(lambda: (0, 0), {row.feed: row[1:] for row in counts.collect()})
     for feed in OPTIONAL_FEEDS:
-        if lacking := stores.get("ad_group_days", 0) - stores.get(feed, 0):
-            log.warning("Optional feed %s failed for %d stores and is left empty", feed, lacking)
+        tried, failed = stores[feed]
+        if failed:
+            log.warning("Optional feed %s failed for %d stores and is left empty", feed, failed)
+        if missing := stores["ad_group_days"][0] - tried:
+            log.warning("Optional feed %s was not fetched for %d stores", feed, missing)
 
 
 def _all_rows(release: Release, names: Sequence[str]) -> DataFrame:

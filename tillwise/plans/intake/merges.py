@@ -1,20 +1,39 @@
 """Jobs that merge a new fetch into stored tables. Running one again changes no values."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.dates import days_between
 from tillwise.functions.numbers import total
+from tillwise.functions.sql import quote_all
 from tillwise.operators import refresh
-from tillwise.operators.relational import STORE_DAY, derive, project, summarize
+from tillwise.operators.relational import STORE, STORE_DAY, derive, project, stack, summarize
 from tillwise.operators.sales import ORDER
+from tillwise.operators.skew import lookup
 from tillwise.plans.intake.ingestion import Fetch
-from tillwise.sources.feeds import Feeds, as_stored
+from tillwise.sources.feeds import Feeds, as_stored, read_feed, voided_weeks
 from tillwise.sources.merging import by_week, upsert
 from tillwise.sources.releases import Release, publishing
 from tillwise.sources.schemas import FEED_DAY
 from tillwise.sources.scratch import concurrently
 
 
+class FeedUpdate(NamedTuple):
+    """What a fetch does to a feed: new ``rows`` for some ``ranges``, and stores to be emptied."""
+
+    feed: str
+    rows: DataFrame
+    ranges: DataFrame
+    emptied: DataFrame | None = None
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The stored rows after this update."""
+        if self.emptied is not None:
+            stored = lookup(stored, self.emptied, STORE, spread_by=stored.columns, how="anti")
+        return refresh.replace_days(stored, as_stored(self.rows, self.feed), self.ranges, self.feed)
+
+
 def refresh_search_window(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace each store's fetched days in the stored search feed, and describe the feed by day.
 
@@ -27,7 +46,7 @@ def refresh_search_window(spark: SparkSession, source: str, output: str | None =
         release.write("refreshed_ranges", fetch.ranges(name))
         ranges = release.read("refreshed_ranges")
         stored = release.read(name) if name in release.tables else feeds[name]
-        write_refreshed_feed(release, name, stored, fetch.rows(name), ranges)
+        write_refreshed_feed(release, stored, FeedUpdate(name, fetch.rows(name), ranges))
     contents = summarize(
         release.read(name),
         STORE_DAY,
@@ -38,20 +57,28 @@ def refresh_search_window(spark: SparkSession, source: str, output: str | None =
     return refresh.with_refreshed(contents, ranges)
 
 
-def write_refreshed_feed(
-    release: Release, name: str, stored: DataFrame, fetched: DataFrame, ranges: DataFrame
-) -> None:
-    """Write a dated feed by week, with each store's range replaced by its fetched rows.
+def write_refreshed_feed(release: Release, stored: DataFrame, update: FeedUpdate) -> None:
+    """Write a dated feed by week, after an update.
 
-    If the release holds ``stored`` by week already, only the weeks in some range are rewritten.
+    If the release holds ``stored`` by week already, only the weeks in some range are rewritten. In
+    all other weeks the emptied stores' rows stay on disk, and are listed as ``voided_weeks``.
     """
-    weeks, touched = by_week(FEED_DAY[name]), None
+    name, weeks, touched = update.feed, by_week(FEED_DAY[update.feed]), None
     if weeks.splits(release, name):
-        days = project(ranges, day=f"explode({days_between('start_date', 'end_date')})")
+        days = project(update.ranges, day=f"explode({days_between('start_date', 'end_date')})")
         touched = by_week("day").labels(days)
-        stored = release.read(name, touched)
-    refreshed = refresh.replace_days(stored, as_stored(fetched, name), ranges, name)
-    release.write_parts(name, refreshed, weeks.label, replacing=touched)
+        stored = read_feed(release, name, touched)
+    release.write_parts(name, update.applied_to(stored), weeks.label, replacing=touched)
+
+    listing = voided_weeks(name)
+    left = set() if touched is None else release.tables[name].parts.keys() - touched
+    if update.emptied is not None and (left or listing in release.tables):
+        untouched = f"cast(array({quote_all(sorted(left))}) AS array<date>)"
+        voided = project(update.emptied, "store_id", week=f"explode({untouched})")
+        if listing in release.tables:
+            earlier = release.read(listing).where(f"array_contains({untouched}, week)")
+            voided = stack(voided, earlier).distinct()
+        release.write(listing, voided)
 
 
 def upsert_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

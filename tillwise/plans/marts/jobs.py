@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import ads, overview, pages, search, traffic
+from tillwise.operators.relational import STORE
+from tillwise.operators.skew import lookup
 from tillwise.rules import RULES, Rules
 from tillwise.sources.feeds import Feeds, Tables
 from tillwise.sources.files import empty_table
@@ -38,18 +40,31 @@ def all_marts(feeds: Tables, rules: Rules = RULES) -> dict[str, DataFrame]:
 
 
 def write_marts(
-    release: Release, feeds: Tables, file_format: str = "parquet", rules: Rules = RULES
+    release: Release,
+    feeds: Tables,
+    file_format: str = "parquet",
+    rules: Rules = RULES,
+    only: DataFrame | None = None,
 ) -> None:
-    """Write the marts. CSV is read by people, so there each store's leading rows come first."""
+    """Write the marts of the stores in table ``only``, by default of all.
+
+    CSV is read by people, so there each store's leading rows come first.
+    """
 
     def write(name: str, build: Callable[[], DataFrame]) -> None:
-        mart = _in_order(name, build()) if file_format == "csv" else build()
-        release.write(name, mart, file_format)
+        mart = build() if only is None else of_stores(name, build(), only)
+        release.write(name, _in_order(name, mart) if file_format == "csv" else mart, file_format)
 
     builders = _builders(feeds, rules)
     concurrently(release.spark, *(partial(write, name, build) for name, build in builders.items()))
 
 
+def of_stores(name: str, mart: DataFrame, stores: DataFrame) -> DataFrame:
+    """The rows of a mart that belong to the given stores."""
+    _, row_names = overview.MART_ORDER[name]
+    return lookup(mart, stores.select(*STORE), STORE, spread_by=row_names, how="semi")
+
+
 def read_marts(release: Release) -> dict[str, DataFrame]:
     """The marts of a release by name. A missing one is empty, with a warning."""
 

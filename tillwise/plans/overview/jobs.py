@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.display import metric_text
 from tillwise.functions.sql import day, quote
-from tillwise.operators import overview, pages, sales
+from tillwise.operators import briefing, overview, pages, sales
 from tillwise.operators.relational import STORE, beside, derive, numbered_rows, project, summarize
 from tillwise.plans.marts.jobs import read_marts, write_marts
 from tillwise.reports.documents import nest
@@ -33,7 +33,9 @@ def diagnosis_report(
     """Publish every store's diagnosis, and return its totals, empty marts and priorities."""
     feeds = Feeds(spark, source)
     with publishing(spark, output) as release:
-        write_diagnoses(release, _written_marts(feeds, marts, rules), feeds, run_date, rules)
+        written = _written_marts(feeds, marts, rules)
+        write_caveats(release, written, feeds)
+        write_diagnoses(release, written, feeds, run_date, rules)
     return project(
         release.read("diagnoses"),
         "store_id",
@@ -62,20 +64,31 @@ def owner_dashboard(
     """Publish every store's dashboard snapshot and order list, and return their summaries."""
     feeds = Feeds(spark, source)
     with publishing(spark, output) as release:
-        write_dashboards(release, _written_marts(feeds, marts, rules), feeds, run_date, rules)
+        written = _written_marts(feeds, marts, rules)
+        write_caveats(release, written, feeds)
+        write_dashboards(release, written, feeds, run_date, rules)
     return release.read("dashboard_summaries")
 
 
+def write_caveats(release: Release, marts: Tables, feeds: Tables) -> None:
+    """Write ``report_caveats``, which must precede the diagnoses and the dashboards."""
+    release.write("report_caveats", briefing.feed_caveats(feeds, marts))
+
+
 def write_diagnoses(
     release: Release, marts: Tables, feeds: Tables, run_date: date, rules: Rules = RULES
 ) -> None:
-    """Write ``diagnoses``: totals, priorities and, under each mart's name, its leading rows."""
+    """Write ``diagnoses``: totals, priorities, caveats and each mart's leading rows."""
     stores = feeds["stores"]
-    header = beside(_totals(marts, stores, run_date), overview.priorities(marts, stores))
+    header = derive(
+        beside(_totals(marts, stores, run_date), overview.priorities(marts, stores)),
+        thresholds=briefing.thresholds(rules),
+    )
     sections = {
         mart: project(rows, "section", "ord", "* EXCEPT (section, ord)")
         for mart, rows in overview.leading_rows(marts, rules).items()
     }
+    sections["caveats"] = release.read("report_caveats")
     release.write("diagnoses", nest(header, sections), "json")
 
 
@@ -88,14 +101,23 @@ def write_dashboards(
     """
     orders, landing_mart = feeds["store_orders"], marts["landing_page_performance"]
     totals = _totals(marts, feeds["stores"], run_date)
-    counted = beside(totals, summarize(orders, STORE, order_rows="count(*)"))
+    verdicts = briefing.owner_briefing(marts, feeds["stores"], rules)
+    counted = beside(
+        totals,
+        summarize(orders, STORE, order_rows="count(*)"),
+        project(verdicts, "store_id", "main_risk", "next_step", "briefing_lines"),
+    )
     cards = [{"metric": quote(metric), "value": f"double({metric})"} for metric in _CARDS]
     sections = {
-        "cards": derive(numbered_rows(totals, STORE, cards), text=metric_text("metric", "value")),
+        "cards": derive(
+            numbered_rows(totals, ["store_id", "currency"], cards),
+            text=metric_text("metric", "value", "currency"),
+        ).drop("currency"),
         "top_channels": overview.top_channels(marts["channel_performance"], rules),
         "top_ad_spend": overview.top_ad_spend(marts["ads_diagnosis"], rules),
         "weak_pages": pages.weak_pages(landing_mart, rules.dashboard_rows, rules),
         "top_seo_queries": overview.top_seo_queries(marts["search_opportunities"], rules),
+        "caveats": release.read("report_caveats"),
     }
     snapshots = nest(derive(counted, order_rows="coalesce(order_rows, 0)"), sections)
     concurrently(

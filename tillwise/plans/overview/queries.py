@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.sql import quote
-from tillwise.operators import ads, overview, search, traffic
+from tillwise.operators import ads, briefing, overview, search, traffic
 from tillwise.operators.relational import derive
 from tillwise.plans.marts.jobs import all_marts
 from tillwise.rules import RULES, Rules
 from tillwise.sources.feeds import Feeds
+from tillwise.sources.scratch import materialize_all
 
 
 def overall_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -29,6 +30,20 @@ def diagnostic_slices(spark: SparkSession, source: str, rules: Rules = RULES) ->
     return overview.diagnostic_slices(all_marts(Feeds(spark, source), rules), rules)
 
 
+def report_caveats(spark: SparkSession, source: str, rules: Rules = RULES) -> DataFrame:
+    """The days behind each store's feeds, and the findings that rest on a feed being empty."""
+    feeds = Feeds(spark, source)
+    return briefing.feed_caveats(feeds, all_marts(feeds, rules))
+
+
+def owner_briefing(spark: SparkSession, source: str, rules: Rules = RULES) -> DataFrame:
+    """Each store's judgement, main risk and next step over all dates, with their figures."""
+    feeds = Feeds(spark, source)
+    marts = all_marts(feeds, rules)
+    written = dict(zip(marts, materialize_all(*marts.values())))
+    return briefing.owner_briefing(written, feeds["stores"], rules)
+
+
 def top_channels(spark: SparkSession, source: str, rules: Rules = RULES) -> DataFrame:
     """Each store's best earning traffic channels."""
     channels = traffic.traffic_by_channel(Feeds(spark, source)["channel_traffic"])

@@ -1,31 +1,33 @@
-"""The weekly workflow from landed responses to published reports, as one resumable job."""
+"""The workflows that begin with a new fetch: the resumable weekly run, and rolling the marts on."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.functions.sql import first_label, quote
-from tillwise.operators import acquisition, sales
+from tillwise.functions.dates import lookback_range
+from tillwise.functions.sql import first_label
+from tillwise.operators import overview, quality, sales
 from tillwise.operators.acquisition import OPTIONAL_FEEDS
 from tillwise.operators.relational import STORE, beside, project
-from tillwise.operators.skew import lookup
+from tillwise.plans.feeds.jobs import LOOKBACK_DAYS
 from tillwise.plans.intake.ingestion import Fetch, warn_of_optional_feeds, write_gate
-from tillwise.plans.intake.merges import write_refreshed_feed
-from tillwise.plans.marts.jobs import write_marts
-from tillwise.plans.rendering import write_pages
+from tillwise.plans.intake.merges import FeedUpdate, write_refreshed_feed
+from tillwise.plans.marts.jobs import all_marts, of_stores, read_marts, write_marts
+from tillwise.plans.rendering import check_page_folder, write_pages
 from tillwise.plans.weekly.jobs import write_weekly_reports
 from tillwise.rules import FETCH_DATE, RULES, Rules
-from tillwise.sources.feeds import Feeds, Tables
-from tillwise.sources.releases import Release
-from tillwise.sources.schemas import FEED_DAY, FEEDS, MARTS
+from tillwise.sources.feeds import Feeds, Tables, as_stored, read_feed
+from tillwise.sources.merging import UNDATED
+from tillwise.sources.releases import Release, publishing
+from tillwise.sources.schemas import FEED_DAY, MARTS, MEASURED_FEEDS
 from tillwise.sources.scratch import concurrently, materialize, scratch_scope
 from tillwise.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
-STORED_FEEDS = tuple(name for name in FEEDS if name != "api_responses")
+STORED_FEEDS = ("stores", *MEASURED_FEEDS)
 REQUIRED_OUTPUTS = (
     "acquisition_gate",
     "blocked_stores",
@@ -45,21 +47,28 @@ def weekly_refresh_run(
     run_date: date = FETCH_DATE,
     responses: str | None = None,
     rules: Rules = RULES,
+    lookback_days: int | None = None,
 ) -> DataFrame:
     """Gate the new fetch, refresh the feeds, build the marts and publish the weekly reports.
 
     Returns each store's status. A blocked store keeps its stored feeds, but gets neither marts nor
     a report. The output is a source for the next run, whose fetch lands in folder ``responses``;
-    a run whose output is its own source rewrites only the weeks that were fetched.
+    a run whose output is its own source rewrites only the weeks that were fetched. An optional
+    feed whose fetch failed is emptied, while one that was not fetched keeps its rows.
+
+    The marts cover all stored days, or only the last ``lookback_days``. The feeds keep them all.
 
     Readers see nothing until every step is done. A run that stopped goes on from its last finished
-    step, unless the input, the run date or the rules have changed since.
+    step, unless the input or any of the settings have changed since.
     """
     stored = Feeds(spark, source)
     landed = Feeds(spark, responses) if responses else stored
-    feeds = {name: (stored if name in STORED_FEEDS else landed)[name] for name in FEEDS}
+    feeds = {name: stored[name] for name in STORED_FEEDS}
+    feeds["api_responses"] = landed["api_responses"]
+    window = None if lookback_days is None else lookback_range(run_date, lookback_days)
     progress = Release(spark, output, manifests="_progress")
-    identity = [run_date.isoformat(), repr(rules), *stored.signature()]
+    check_page_folder(progress)
+    identity = [run_date.isoformat(), repr(rules), lookback_days, *stored.signature()]
     identity += landed.signature() if responses else []
     if progress.notes.get("identity") != identity:
         progress.tables = stored.tables_at(progress.location)
@@ -68,7 +77,7 @@ def weekly_refresh_run(
     steps = {
         "gate": partial(write_gate, progress, feeds),
         "feeds": partial(_refresh_feeds, progress, feeds),
-        "marts": partial(_build_marts, progress, rules),
+        "marts": partial(_build_marts, progress, window, rules),
         "reports": partial(_build_reports, progress, run_date, rules),
     }
     for name, step in steps.items():
@@ -82,40 +91,76 @@ def weekly_refresh_run(
     return _finish(progress, run_date).read("run_status")
 
 
+def roll_marts_forward(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_date: date = FETCH_DATE,
+    lookback_days: int = LOOKBACK_DAYS,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Publish the marts for the lookback of a new fetch, and tell which findings came or went.
+
+    Only stores that pass the gate take part. The old findings are those of the feeds as stored.
+    """
+    feeds = Feeds(spark, source)
+    with publishing(spark, output) as release:
+        write_gate(release, feeds)
+        passed = _passed_stores(release)
+        refreshed = {name: feeds[name] for name in STORED_FEEDS}
+        for update in _updates(_passed_fetch(release, feeds)):
+            refreshed[update.feed] = update.applied_to(feeds[update.feed])
+        recent = quality.without_other_days(refreshed, *lookback_range(run_date, lookback_days))
+        write_marts(release, recent, rules=rules, only=passed)
+    old = {name: of_stores(name, mart, passed) for name, mart in all_marts(feeds, rules).items()}
+    return overview.finding_changes(old, read_marts(release))
+
+
+def _passed_fetch(gated: Release, feeds: Tables) -> Fetch:
+    attempts = gated.read("fetch_attempts").join(gated.read("blocked_stores"), STORE, "anti")
+    return Fetch(feeds["api_responses"], attempts)
+
+
+def _updates(fetch: Fetch) -> list[FeedUpdate]:
+    """What a fetch does to each dated feed. Its orders are decoded once, and give the sales too."""
+    orders, _ = concurrently(
+        fetch.responses.sparkSession,
+        partial(materialize, fetch.rows("store_orders")),
+        partial(warn_of_optional_feeds, fetch),
+    )
+    order_days = fetch.ranges("store_orders")
+    of_shop = {"store_orders": orders, "store_daily": sales.daily_sales(orders, order_days)}
+
+    def update(name: str) -> FeedUpdate:
+        if name in of_shop:
+            return FeedUpdate(name, of_shop[name], order_days)
+        emptied = fetch.failed(name) if name in OPTIONAL_FEEDS else None
+        return FeedUpdate(name, fetch.rows(name), fetch.ranges(name), emptied)
+
+    return list(map(update, FEED_DAY))
+
+
 def _refresh_feeds(progress: Release, feeds: Tables) -> None:
-    accepted = acquisition.accepted_fetches(progress.read("fetch_attempts"))
-    of_passed_stores = accepted.join(progress.read("blocked_stores"), STORE, "anti")
-    fetch = Fetch(feeds["api_responses"], materialize(of_passed_stores))
-
-    def write(name: str) -> None:
-        stored = feeds[name]
-        if name in OPTIONAL_FEEDS:
-            gate = progress.read("acquisition_gate")
-            failed = gate.where(f"store_passed AND feed = {quote(name)} AND status <> 'ok'")
-            stored = _by_store(stored, failed, "anti")
-            if name in progress.tables and not failed.isEmpty():
-                # Those stores' rows leave every week, so no week can be kept as it is.
-                del progress.tables[name]
-        if name == "store_daily":
-            ranges = fetch.ranges("store_orders")
-            days = sales.daily_sales(fetch.rows("store_orders"), ranges)
-            write_refreshed_feed(progress, name, stored, days, ranges)
-        elif name in FEED_DAY:
-            write_refreshed_feed(progress, name, stored, fetch.rows(name), fetch.ranges(name))
-        elif name not in progress.tables:
-            progress.write(name, stored)
-
-    writes = (partial(write, name) for name in STORED_FEEDS)
-    concurrently(progress.spark, partial(warn_of_optional_feeds, fetch), *writes)
-
-
-def _build_marts(progress: Release, rules: Rules) -> None:
-    write_marts(progress, _passed_feeds(progress), rules=rules)
+    updates = _updates(_passed_fetch(progress, feeds))
+    undated = [name for name in STORED_FEEDS if name not in (*FEED_DAY, *progress.tables)]
+    concurrently(
+        progress.spark,
+        *(partial(write_refreshed_feed, progress, feeds[it.feed], it) for it in updates),
+        *(partial(progress.write, name, feeds[name]) for name in undated),
+    )
+
+
+def _build_marts(progress: Release, window: tuple[date, date] | None, rules: Rules) -> None:
+    if window:
+        feeds = quality.without_other_days(_stored_feeds(progress, since=window[0]), *window)
+    else:
+        feeds = _stored_feeds(progress)
+    write_marts(progress, feeds, rules=rules, only=_passed_stores(progress))
 
 
 def _build_reports(progress: Release, run_date: date, rules: Rules) -> None:
-    landing_mart = progress.read("landing_page_performance")
-    write_weekly_reports(progress, _passed_feeds(progress), landing_mart, run_date, rules)
+    feeds, landing_mart = _stored_feeds(progress), progress.read("landing_page_performance")
+    write_weekly_reports(progress, feeds, landing_mart, run_date, rules, _passed_stores(progress))
     statuses = {"blocked": "NOT store_passed", "no_window": "current_end IS NULL"}
     status = project(
         beside(_verdicts(progress), progress.read("weekly_reports")),
@@ -156,11 +201,17 @@ def _verdicts(progress: Release) -> DataFrame:
     return project(gate.where("feed = 'store_orders'"), "store_id", "store_passed")
 
 
-def _passed_feeds(progress: Release) -> Tables:
-    passed = _verdicts(progress).where("store_passed")
-    feeds = {name: _by_store(progress.read(name), passed, "semi") for name in STORED_FEEDS}
-    return {**feeds, "stores": progress.read("stores")}
+def _passed_stores(progress: Release) -> DataFrame:
+    return _verdicts(progress).where("store_passed").select(*STORE)
+
+
+def _stored_feeds(progress: Release, since: date = date.min) -> Tables:
+    """The refreshed feeds. The files of weeks that ended before ``since`` are not even listed."""
+    first_week = (since - timedelta(days=since.weekday())).isoformat()
 
+    def read(name: str) -> DataFrame:
+        parts = progress.tables[name].parts
+        weeks = [week for week in parts if week == UNDATED or week >= first_week]
+        return as_stored(read_feed(progress, name, weeks if name in FEED_DAY else None), name)
 
-def _by_store(rows: DataFrame, stores: DataFrame, how: str) -> DataFrame:
-    return lookup(rows, stores.select(*STORE), STORE, spread_by=rows.columns[1:2], how=how)
+    return {name: read(name) for name in STORED_FEEDS}

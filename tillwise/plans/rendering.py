@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.relational import stack
 from tillwise.plans.marts.jobs import read_marts, write_marts
-from tillwise.plans.overview.jobs import write_dashboards, write_diagnoses
+from tillwise.plans.overview.jobs import write_caveats, write_dashboards, write_diagnoses
 from tillwise.plans.weekly.jobs import write_weekly_reports
 from tillwise.reports import layouts, markup
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds
 from tillwise.sources.releases import Release, publishing
 from tillwise.sources.scratch import concurrently
+from tillwise.sources.storage import StoragePath
 
 _LAYOUTS = {
     "weekly_reports": layouts.weekly_pages,
@@ -36,19 +37,30 @@ def render_store_reports(
     """
     feeds = Feeds(spark, source)
     with publishing(spark, output) as release:
+        check_page_folder(release)
         write_marts(release, feeds, rules=rules)
         marts = read_marts(release)
         landing_mart = marts["landing_page_performance"]
-        concurrently(
-            spark,
-            partial(write_weekly_reports, release, feeds, landing_mart, run_date, rules),
-            partial(write_diagnoses, release, marts, feeds, run_date, rules),
-            partial(write_dashboards, release, marts, feeds, run_date, rules),
-        )
+
+        def write_overviews() -> None:
+            write_caveats(release, marts, feeds)
+            concurrently(
+                spark,
+                partial(write_diagnoses, release, marts, feeds, run_date, rules),
+                partial(write_dashboards, release, marts, feeds, run_date, rules),
+            )
+
+        write_weekly = partial(write_weekly_reports, release, feeds, landing_mart, run_date, rules)
+        concurrently(spark, write_weekly, write_overviews)
         write_pages(release)
     return release.read("rendered_files")
 
 
+def check_page_folder(release: Release) -> None:
+    """Fail before any work is done if the tasks could not save pages at a release's location."""
+    StoragePath(release.spark, release.location).for_tasks()
+
+
 def write_pages(release: Release) -> None:
     """Write ``pages`` and ``rendered_files`` for the JSON documents that a release holds."""
     pages = (show(release.read(name)) for name, show in _LAYOUTS.items() if name in release.tables)

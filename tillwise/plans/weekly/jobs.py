@@ -1,6 +1,5 @@
 """The whole weekly report, as one nested JSON document per store."""
 
-from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from tillwise.operators import (
     search,
     traffic,
 )
-from tillwise.operators.relational import beside, derive, project
+from tillwise.operators.relational import STORE, beside, derive, project
 from tillwise.plans.weekly.weeks import Weeks
 from tillwise.reports.documents import nest
 from tillwise.rules import EXPORT_DATE, RULES, Rules
@@ -74,86 +73,91 @@ def weekly_report(
 
 
 def write_weekly_reports(
-    release: Release, feeds: Tables, landing_mart: DataFrame, run_date: date, rules: Rules = RULES
+    release: Release,
+    feeds: Tables,
+    landing_mart: DataFrame,
+    run_date: date,
+    rules: Rules = RULES,
+    only: DataFrame | None = None,
 ) -> None:
-    """Write ``weekly_reports`` and, for the stores that get none, ``coverage_gaps``."""
-    weeks, landing_mart = concurrently(
+    """Write ``weekly_reports`` and, for the stores that get none, ``coverage_gaps``.
+
+    ``only`` is a table of the stores to report on, by default all.
+    """
+
+    def find_weeks() -> Weeks:
+        bits = periods.coverage_bits(feeds)
+        wanted = bits if only is None else bits.join(only, STORE, "semi")
+        return Weeks(feeds, materialize(wanted), run_date)
+
+    def of_pages() -> tuple[DataFrame, DataFrame]:
+        mart = reuse(landing_mart)
+        return mart, materialize(pages.page_actions(mart, feeds["stores"], rules))
+
+    weeks, (mart, page_actions), dated_funnels = concurrently(
         release.spark,
-        lambda: Weeks(feeds, materialize(periods.coverage_bits(feeds)), run_date),
-        lambda: reuse(landing_mart),
+        find_weeks,
+        of_pages,
+        lambda: materialize(funnel.dated_funnels(feeds["funnel_events"])),
     )
-    compared, sections = _sections(weeks, landing_mart, rules)
-    summary = decisions.executive_summary(compared, sections["next_actions"])
+    compared, sections = _sections(weeks, mart, page_actions, dated_funnels, rules)
     header = project(
-        beside(
-            compared,
-            project(feeds["stores"], "store_id", "store_name", "currency"),
-            project(summary, "store_id", "summary_lines"),
-        ),
+        beside(compared, project(feeds["stores"], "store_id", "store_name", "currency")),
         "store_id",
         "store_name",
         "currency",
         f"{day(run_date)} AS run_date",
         *periods.PERIOD_DATES,
-        "summary_lines",
+        summary_lines=decisions.figure_lines(),
         current_week=record({name: name for name in metrics.METRICS}),
         previous_week=record({name: f"previous_{name}" for name in metrics.METRICS}),
     )
+    last_line = decisions.task_line("get(next_actions, 0).task", "get(next_actions, 0).target")
+    lines = f"array_append(summary_lines, {last_line})"
+    reports = derive(nest(header, sections), summary_lines=lines)
     gaps = periods.coverage_gaps(weeks.bits, weeks.last_day, rules=rules)
-    release.write_all({"weekly_reports": nest(header, sections), "coverage_gaps": gaps}, "json")
+    release.write_all({"weekly_reports": reports, "coverage_gaps": gaps}, "json")
 
 
 def _sections(
-    weeks: Weeks, landing_mart: DataFrame, rules: Rules
+    weeks: Weeks, mart: DataFrame, page_actions: DataFrame, dated_funnels: DataFrame, rules: Rules
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The metrics and all sections on the same weeks. What several of them read is written once."""
-    stores = weeks.feeds["stores"]
-    coverage = periods.source_coverage(weeks.bits)
-    last_search_days = derive(coverage.where("feed = 'organic_search'"), report_date="last_date")
-
-    def of_metrics() -> dict[str, DataFrame]:
-        compared, events = materialize_all(weeks.compared, weeks.event_totals)
-        return {
-            "compared": compared,
-            "events": events,
-            "operator_conclusions": comparison.operator_conclusions(compared, rules),
-            "kpi_comparison": comparison.kpi_comparison(compared, rules),
-            "headline_kpis": comparison.headline_kpis(compared),
-            "revenue_bridge": comparison.revenue_bridge(compared),
-            "funnel_health": funnel.funnel_health(compared, events, landing_mart),
-            "anomaly_alerts": comparison.anomaly_alerts(compared, rules),
-            "data_health": comparison.data_health(compared, last_search_days, events, rules),
-        }
-
-    def of_ads() -> dict[str, DataFrame]:
-        groups = materialize(weeks.ad_groups)
-        return {
-            "budget_actions": materialize(ads.budget_actions(groups, rules)),
-            "weekly_top_ad_groups": ads.top_ad_groups(groups, rules),
-            "daily_ad_spend": ads.daily_ad_spend(weeks.recent("ad_group_days"), weeks.bounds),
-        }
-
-    def of_search() -> dict[str, DataFrame]:
-        queries = materialize(weeks.query_pages)
-        return {
-            "seo_intent_clusters": materialize(search.intent_clusters(queries, stores)),
-            "weekly_low_ctr_queries": search.low_ctr_queries(queries, rules),
-            "weekly_rank_opportunities": search.rank_opportunities(queries, rules),
-        }
-
-    def of_site() -> dict[str, DataFrame]:
-        channels = traffic.channel_change(weeks.recent("channel_traffic"), weeks.bounds, rules)
-        return {
-            "channel_change": channels,
-            "page_actions": materialize(pages.page_actions(landing_mart, stores, rules)),
-            "weak_landing_pages": pages.weak_pages(landing_mart, rules.weekly_rows, rules),
-        }
-
-    found = ChainMap(*concurrently(stores.sparkSession, of_metrics, of_ads, of_search, of_site))
-    advice = (found[name] for name in ("budget_actions", "page_actions", "seo_intent_clusters"))
-    tasks = decisions.next_actions(weeks.bounds, *advice, found["events"])
-    found["next_actions"] = materialize(tasks)
-    return found["compared"], {name: found[name] for name in _INDEX} | {"source_coverage": coverage}
+    """The metrics and all sections. Each feed is rolled up once, over both weeks, for them all."""
+    bounds, recent = weeks.bounds, weeks.recent
+    channels, ad_days, searches, events = materialize_all(
+        traffic.period_channels(recent("channel_traffic"), bounds),
+        ads.period_ad_days(recent("ad_group_days"), bounds, ads.AD_GROUP_NAMES),
+        search.period_query_pages(recent("organic_search"), bounds),
+        funnel.event_totals(recent("funnel_events"), dated_funnels, bounds),
+    )
+    groups = ads.ad_rollup(ad_days.where("is_current"), ads.AD_GROUP_NAMES)
+    queries = search.with_weekly_rates(searches.where("is_current"))
+    compared, budget_actions, clusters = materialize_all(
+        metrics.compared_rollups(recent("store_daily"), channels, ad_days, searches, bounds),
+        ads.budget_actions(groups, rules),
+        search.intent_clusters(queries, weeks.feeds["stores"]),
+    )
+    tasks = decisions.planned_tasks(bounds, budget_actions, page_actions, clusters, events)
+    return compared, {
+        "operator_conclusions": comparison.operator_conclusions(compared, rules),
+        "kpi_comparison": comparison.kpi_comparison(compared, rules),
+        "headline_kpis": comparison.headline_kpis(compared),
+        "revenue_bridge": comparison.revenue_bridge(compared),
+        "funnel_health": funnel.funnel_health(compared, events, mart),
+        "daily_ad_spend": ads.daily_ad_spend(ad_days),
+        "channel_change": traffic.channel_change(channels, rules),
+        "weekly_top_ad_groups": ads.top_ad_groups(groups, rules),
+        "budget_actions": budget_actions,
+        "weak_landing_pages": pages.weak_pages(mart, rules.weekly_rows, rules),
+        "page_actions": page_actions,
+        "seo_intent_clusters": clusters,
+        "weekly_low_ctr_queries": search.low_ctr_queries(queries, rules),
+        "weekly_rank_opportunities": search.rank_opportunities(queries, rules),
+        "anomaly_alerts": comparison.anomaly_alerts(compared, rules),
+        "next_actions": tasks,
+        "data_health": comparison.data_health(compared, events, rules),
+        "source_coverage": periods.source_coverage(weeks.bits),
+    }
 
 
 def _index(reports: DataFrame) -> DataFrame:

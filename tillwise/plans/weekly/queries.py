@@ -90,8 +90,7 @@ def data_health(
 ) -> DataFrame:
     """The four checks on the data behind each report."""
     weeks = Weeks.of(spark, source, run_date)
-    search_days = weeks.feeds["organic_search"]
-    return comparison.data_health(weeks.compared, search_days, weeks.dated_funnels, rules)
+    return comparison.data_health(weeks.compared, weeks.dated_funnels, rules)
 
 
 def funnel_event_totals(
@@ -113,13 +112,14 @@ def channel_change(
 ) -> DataFrame:
     """The largest traffic channels with the change in their sessions."""
     weeks = Weeks.of(spark, source, run_date)
-    return traffic.channel_change(weeks.recent("channel_traffic"), weeks.bounds, rules)
+    channels = traffic.period_channels(weeks.recent("channel_traffic"), weeks.bounds)
+    return traffic.channel_change(channels, rules)
 
 
 def daily_ad_spend(spark: SparkSession, source: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """The ad spend of every day of the current week."""
     weeks = Weeks.of(spark, source, run_date)
-    return ads.daily_ad_spend(weeks.recent("ad_group_days"), weeks.bounds)
+    return ads.daily_ad_spend(ads.period_ad_days(weeks.current("ad_group_days"), weeks.bounds))
 
 
 def weekly_top_ad_groups(
@@ -181,7 +181,14 @@ def next_actions(
     spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
 ) -> DataFrame:
     """Up to four prioritised tasks for the coming week, each with an owner."""
-    return _tasks(Weeks.of(spark, source, run_date), rules)
+    return decisions.next_actions(_tasks(Weeks.of(spark, source, run_date), rules))
+
+
+def task_targets(
+    spark: SparkSession, source: str, run_date: date = EXPORT_DATE, rules: Rules = RULES
+) -> DataFrame:
+    """The metrics that each task should move, their values now, and when the task is done."""
+    return decisions.task_targets(_tasks(Weeks.of(spark, source, run_date), rules))
 
 
 def executive_summary(
@@ -189,12 +196,12 @@ def executive_summary(
 ) -> DataFrame:
     """The week in four sentences: sales, ads, search and the first thing to do next."""
     weeks = Weeks.of(spark, source, run_date)
-    return decisions.executive_summary(weeks.compared, _tasks(weeks, rules))
+    return decisions.executive_summary(weeks.compared, _tasks(weeks, rules), weeks.feeds["stores"])
 
 
 def _tasks(weeks: Weeks, rules: Rules) -> DataFrame:
     feeds = weeks.feeds
-    return decisions.next_actions(
+    return decisions.planned_tasks(
         weeks.bounds,
         ads.budget_actions(weeks.ad_groups, rules),
         pages.page_actions(pages.landing_mart(feeds, rules), feeds["stores"], rules),

@@ -1,6 +1,7 @@
 """The aligned weeks of some feeds, and the inputs that the weekly sections share."""
 
-from datetime import date
+from collections import defaultdict
+from datetime import date, timedelta
 from functools import cached_property
 from typing import Self
 
@@ -14,6 +15,10 @@ from tillwise.sources.feeds import Feeds, Tables
 from tillwise.sources.schemas import CORE_FEEDS, FEEDS
 from tillwise.sources.scratch import materialize
 
+# Search data arrives up to three days late, so most stores' weeks end that close to the run.
+_USUAL_LAG = timedelta(days=3)
+_MOST_NAMED_STORES = 5_000
+
 
 class Weeks:
     """Every store's two weeks, or longer periods, found once for all that is computed on them.
@@ -26,9 +31,9 @@ class Weeks:
         self.feeds = feeds
         self.bits = bits
         self.last_day = day_before(run_date)
-        self.bounds = materialize(periods.aligned_periods(bits, self.last_day, period_days))
-        earliest = self.bounds.orderBy("previous_start").first()
-        self.first_day = earliest.previous_start if earliest else run_date
+        self.bounds = materialize(periods.report_periods(bits, self.last_day, period_days))
+        self._period_days = period_days
+        self._ends = _ends_by_lag(self.bounds, self.last_day)
 
     @classmethod
     def of(cls, spark: SparkSession, source: str, run_date: date, period_days: int = WEEK) -> Self:
@@ -37,13 +42,24 @@ class Weeks:
         return cls(feeds, periods.coverage_bits(feeds), run_date, period_days)
 
     def recent(self, feed: str) -> DataFrame:
-        """A feed without the days that no store needs. The scan can skip their files."""
-        as_text = FEEDS[feed]["report_date"] == "string"
-        first, last = (
-            quote(bound.isoformat().replace("-", "")) if as_text else day(bound)
-            for bound in (self.first_day, self.last_day)
+        """A feed cut down to little more than each store's two periods, already in the scan."""
+        return self._last(feed, 2 * self._period_days)
+
+    def current(self, feed: str) -> DataFrame:
+        """``recent`` for the current period alone."""
+        return self._last(feed, self._period_days)
+
+    def _last(self, feed: str, days: int) -> DataFrame:
+        def literal(bound: date) -> str:
+            as_text = FEEDS[feed]["report_date"] == "string"
+            return quote(bound.isoformat().replace("-", "")) if as_text else day(bound)
+
+        reach = timedelta(days=days - 1)
+        windows = (
+            f"{stores} AND report_date BETWEEN {literal(earliest - reach)} AND {literal(latest)}"
+            for stores, earliest, latest in self._ends
         )
-        return self.feeds[feed].where(f"report_date BETWEEN {first} AND {last}")
+        return self.feeds[feed].where(" OR ".join(windows))
 
     @cached_property
     def compared(self) -> DataFrame:
@@ -54,12 +70,12 @@ class Weeks:
     @cached_property
     def ad_groups(self) -> DataFrame:
         """The ad groups of the current week."""
-        return ads.current_ad_groups(self.recent("ad_group_days"), self.bounds)
+        return ads.current_ad_groups(self.current("ad_group_days"), self.bounds)
 
     @cached_property
     def query_pages(self) -> DataFrame:
         """The organic queries and pages of the current week."""
-        return search.current_query_pages(self.recent("organic_search"), self.bounds)
+        return search.current_query_pages(self.current("organic_search"), self.bounds)
 
     @cached_property
     def dated_funnels(self) -> DataFrame:
@@ -70,3 +86,24 @@ class Weeks:
     def event_totals(self) -> DataFrame:
         """The carts and checkouts of both weeks, for the ``dated_funnels``."""
         return funnel.event_totals(self.recent("funnel_events"), self.dated_funnels, self.bounds)
+
+
+def _ends_by_lag(bounds: DataFrame, last_day: date) -> list[tuple[str, date, date]]:
+    """Conditions on the store, each with the first and last day on which such stores' periods end.
+
+    The stores that are furthest behind are named, so that older days are read for them alone. If
+    there are too many to name, the window of all the others reaches back as far as they need.
+    """
+    usual_end = last_day - _USUAL_LAG
+    behind = bounds.where(f"current_end < {day(usual_end)} AND store_id IS NOT NULL")
+    order = ["current_end", "store_id"]
+    named = behind.select(*order).orderBy(*order).take(_MOST_NAMED_STORES)
+    alike = defaultdict(dict)
+    for end, store in named:
+        alike[(last_day - end).days.bit_length()][store] = end
+    groups = [
+        (f"store_id IN ({', '.join(map(str, ends))})", min(ends.values()), max(ends.values()))
+        for ends in alike.values()
+    ]
+    earliest = named[-1].current_end if len(named) == _MOST_NAMED_STORES else usual_end
+    return [("true", earliest, last_day), *groups]

@@ -1,20 +1,19 @@
 """What each report shows, and in which order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from tillwise.functions.display import (
-    change_text,
-    count,
-    fixed,
-    metric_text,
-    money,
-    percent,
-    signed_percent,
-)
+from tillwise.functions import display
+from tillwise.functions.display import change_text, count, fixed, percent, signed_percent
 from tillwise.functions.sql import fill, quote, quote_all, record
 from tillwise.operators.search import LOW_CTR, NEAR_TOP, WORTH_ADS, WORTH_CONTENT
 from tillwise.reports.blocks import cards, page, steps, table
-from tillwise.reports.wording import advice_for, name_of
+from tillwise.reports.wording import advice_for, name_of, task_of
+
+# Every document has its store's currency.
+money = partial(display.money, currency="currency")
+metric_text = partial(display.metric_text, currency="currency")
 
 _AD_GROUP = {"Campaign": "r.campaign_name", "Ad group": "r.ad_group_name", "Cost": money("r.cost")}
 _AD_RESULTS = {"Conversions": fixed("r.conversions"), "ROAS": fixed("r.roas")}
@@ -36,11 +35,29 @@ _DEFINITIONS = (
     "Landing pages carry no dates, so their figures cover the whole lookback.",
 )
 _HOW_TO_READ = steps("How to read this", f"array({quote_all(_DEFINITIONS)})")
+_DATA_WINDOW = table(
+    "The data behind this page",
+    "caveats",
+    {
+        "Feed": name_of("r.feed"),
+        "From": "r.first_date",
+        "To": "r.last_date",
+        "Caveat": "coalesce(r.note, '')",
+        "Findings in doubt": count("r.unsupported_findings"),
+    },
+)
+_DATED_SPAN = fill(
+    "Data from {} to {}. ", "array_min(caveats.first_date)", "array_max(caveats.last_date)"
+)
+_ALL_DATES = fill("{}Made on {}.", f"coalesce({_DATED_SPAN}, '')", "run_date")
 
 
 def weekly_pages(reports: DataFrame) -> DataFrame:
     """The weekly report: the verdict first, then the evidence, then the checks on the data."""
     queries = {"Query": "r.query", "Page": "r.page_label", **_RANKING}
+    baseline = f"nvl2(aim.baseline, ' from ' || {metric_text('aim.metric', 'aim.baseline')}, '')"
+    aim = fill("{} {}{}", name_of("aim.metric"), "aim.direction", baseline)
+    alert_kind = "if(r.metric = 'seo_ctr', 'points', 'relative')"
     blocks = [
         steps("Summary", "summary_lines"),
         cards("Headlines", "headline_kpis", name_of("r.metric"), _BOTH_WEEKS["This week"], _CHANGE),
@@ -50,9 +67,11 @@ def weekly_pages(reports: DataFrame) -> DataFrame:
             {
                 "Priority": "r.priority",
                 "Owner": name_of("r.owner"),
-                "Task": name_of("r.task"),
+                "Task": name_of(task_of("r.task")),
                 "Subject": "concat_ws(' / ', r.target, r.detail)",
                 "Advice": advice_for("r.task"),
+                "Should move": f"array_join(transform(r.metrics, aim -> {aim}), '; ')",
+                "Done when": "r.done_when",
             },
         ),
         table(
@@ -61,13 +80,20 @@ def weekly_pages(reports: DataFrame) -> DataFrame:
             {
                 "Area": name_of("r.area"),
                 "Status": name_of("r.status"),
+                "This week": _area_figure("r.current_value"),
+                "Last week": _area_figure("r.previous_value"),
                 "Advice": advice_for("coalesce(r.finding, r.area)"),
             },
         ),
         table(
             "Alerts",
             "anomaly_alerts",
-            {**_BOTH_WEEKS, "Status": name_of("r.status"), "Advice": advice_for("r.metric")},
+            {
+                **_BOTH_WEEKS,
+                "Change": change_text(alert_kind, "r.delta", "r.current_value"),
+                "Status": name_of("r.status"),
+                "Advice": advice_for("r.metric"),
+            },
         ),
         table("Core figures", "kpi_comparison", {**_BOTH_WEEKS, "Change": _CHANGE}),
         table(
@@ -180,8 +206,13 @@ def diagnosis_pages(diagnoses: DataFrame) -> DataFrame:
     """The diagnosis: what to do first, the totals, and the rows behind each finding."""
     queries = {"Query": "r.query", "Page": "r.page", **_RANKING}
     paid_results = {"Conversions": fixed("r.conversions"), "Value": money("r.conversion_value")}
+    # Without paid terms every keyword seems to lack an ad, so the caveat stands in for that advice.
+    no_terms = "filter(caveats, it -> it.feed = 'ad_terms' AND it.caveat = 'empty').note"
+    instead = f"if(r = {quote(WORTH_ADS)}, get({no_terms}, 0), NULL)"
+    heading = "Keywords to advertise"
+    to_advertise = table(heading, _of_type("search_opportunities", WORTH_ADS), queries)
     blocks = [
-        steps("Priorities", "priorities", advice_for("r")),
+        steps("Priorities", "priorities", f"coalesce({instead}, {advice_for('r')})"),
         steps("Marts without data", "empty_marts", name_of("r")),
         _figures(
             "Overall results",
@@ -226,15 +257,17 @@ def diagnosis_pages(diagnoses: DataFrame) -> DataFrame:
         ),
         table("Often seen, rarely clicked", _of_type("search_opportunities", LOW_CTR), queries),
         table("Close to the first results", _of_type("search_opportunities", NEAR_TOP), queries),
-        table("Keywords to advertise", _of_type("search_opportunities", WORTH_ADS), queries),
+        f"if(size({no_terms}) > 0, {steps(heading, no_terms)}, {to_advertise})",
         table(
             "Paid terms to write content for",
             _of_type("search_opportunities", WORTH_CONTENT),
             {"Term": "r.query", **_REACH, "Cost": money("r.cost"), **paid_results},
         ),
+        _DATA_WINDOW,
+        steps("What counts as a finding", "thresholds"),
         _HOW_TO_READ,
     ]
-    return page(diagnoses, "diagnosis", "diagnosis", fill("Made on {}.", "run_date"), blocks)
+    return page(diagnoses, "diagnosis", "diagnosis", _ALL_DATES, blocks)
 
 
 def dashboard_pages(snapshots: DataFrame) -> DataFrame:
@@ -246,6 +279,7 @@ def dashboard_pages(snapshots: DataFrame) -> DataFrame:
         "Click rate": f"{fixed('r.ctr_pct')} || '%'",
     }
     blocks = [
+        steps("Judgement, main risk and next step", "briefing_lines"),
         cards("Headlines", "cards", name_of("r.metric"), "r.text"),
         _figures(
             "Visits and orders",
@@ -276,8 +310,13 @@ def dashboard_pages(snapshots: DataFrame) -> DataFrame:
         _weak_pages("weak_pages", "r.dashboard_label"),
         table("Close to the first results", _of_type("top_seo_queries", NEAR_TOP), queries),
         table("Often seen, rarely clicked", _of_type("top_seo_queries", LOW_CTR), queries),
+        _DATA_WINDOW,
     ]
-    return page(snapshots, "dashboard", "dashboard", fill("Made on {}.", "run_date"), blocks)
+    return page(snapshots, "dashboard", "dashboard", _ALL_DATES, blocks)
+
+
+def _area_figure(value: str) -> str:
+    return f"if(r.area = 'traffic', {count(value)} || ' sessions', {money(value)})"
 
 
 def _figures(title: str, values: dict[str, str]) -> str:

@@ -22,6 +22,25 @@ _NAMES = {
     "high_spend_low_roas": "High spend, low ROAS",
     "high_spend_low_conversion": "High spend, few conversions",
     "ok": "OK",
+    "add_to_cart_rate": "Cart rate",
+    "ctr": "Click rate",
+}
+
+# Each task, in words that go on from "The task is to".
+_TASKS = {
+    "increase": "increase an ad group's budget",
+    "reduce": "reduce an ad group's budget",
+    "observe": "keep watching an ad group",
+    "fix_first_screen": "rework the top of a landing page",
+    "improve_collection": "improve a collection page",
+    "improve_product": "improve a product page",
+    "clarify_home": "make the home page clearer",
+    "check_intent": "check that a page suits its visitors",
+    "defend_brand": "defend the searches for the store's name",
+    "build_content": "write content for a search intent",
+    "screen_relevance": "sort out the searches of an intent",
+    "add_funnel_dates": "fetch the funnel events with their dates",
+    "find_biggest_lever": "find out what would move sales the most",
 }
 
 # What to do about each finding, action and alert.
@@ -35,16 +54,16 @@ _ADVICE = {
     "reduce": "It spends much without converting. Cut or pause it and review its search terms.",
     "observe": "There is too little evidence either way. Give it a few more days.",
     "fix_first_screen": "Visitors leave without a cart. Show the offer, price and button at once.",
-    "improve_collection": "Lead with best sellers and make the range easy to filter.",
-    "improve_product": "Answer buyers' open questions with photos, sizes and comparisons.",
-    "clarify_home": "Point visitors straight to the main categories.",
+    "improve_collection": "Few who browse this range go on to buy. Find out where they stop.",
+    "improve_product": "Views of this product seldom end in orders. Ask what holds people back.",
+    "clarify_home": "Visits that begin here lead to few orders. Test what the page invites to.",
     "check_intent": "Check that the page matches what its visitors came for, also on phones.",
     "defend_brand": "Make sure that the store owns the first result for its own name.",
     "build_content": "Serve this demand with collection pages and buying guides.",
     "screen_relevance": "Sort out which of these searches matter before writing for them.",
     "add_funnel_dates": "Fetch cart and checkout events with their dates, to compare them by week.",
     "revenue": "The revenue bridge shows which factor moved it.",
-    "aov": "Bundles, add-ons and a free shipping threshold all move the order value.",
+    "aov": "Compare the two weeks' orders: did prices, discounts or the mix of products change?",
     "ad_spend": "Check that orders moved with the spend.",
     "seo_ctr": "Compare the titles and descriptions of the pages that gained and lost.",
     "high_spend_low_conversion": "Cut the ad groups that spend much without converting.",
@@ -63,6 +82,11 @@ def name_of(code: str) -> str:
     return f"coalesce({_looked_up(_NAMES, code)}, {plain})"
 
 
+def task_of(code: str) -> str:
+    """What the task with the code in an expression asks for, starting with a lower-case verb."""
+    return _looked_up(_TASKS, code)
+
+
 def advice_for(code: str) -> str:
     """The advice that goes with the code in an expression; null if there is none."""
     return _looked_up(_ADVICE, code)

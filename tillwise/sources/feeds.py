@@ -1,14 +1,17 @@
 """The raw feeds in a source folder, as batch tables or as streams."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.functions.dates import compact_date, iso_date
+from tillwise.functions.numbers import AMOUNT, read_amount, read_bigint, read_count, read_rate
 from tillwise.sources.files import empty_table, load_feed_csv, read_files
 from tillwise.sources.releases import Release, Table
-from tillwise.sources.schemas import FEEDS, ddl
+from tillwise.sources.schemas import FEEDS, TEXT_COLUMN_TYPES, ddl
 from tillwise.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
@@ -51,7 +54,8 @@ class Feeds(Mapping[str, DataFrame]):
         if StoragePath(self.spark, location).qualified() != self._folder.qualified():
             return {}
         tables = self._published.tables
-        return {name: tables[name] for name in FEEDS if name in tables and not self._plain(name)}
+        feeds = [name for name in FEEDS if not self._plain(name)]
+        return {name: tables[name] for name in tables.keys() & {*feeds, *map(voided_weeks, feeds)}}
 
     @cached_property
     def _published(self) -> Release:
@@ -68,11 +72,43 @@ class Feeds(Mapping[str, DataFrame]):
                 return load_feed_csv(self.spark, path.uri, schema)
             return read_files(self.spark, [path.uri], "parquet", schema)
         if name in self._published.tables:
-            return as_stored(self._published.read(name), name)
+            return as_stored(read_feed(self._published, name), name)
         log.warning("%s has no feed %s; treating it as empty", self._folder.uri, name)
         return empty_table(self.spark, schema)
 
 
+def voided_weeks(feed: str) -> str:
+    """The name of the table of stores and weeks whose rows no longer count in a published feed."""
+    return f"{feed}_voided"
+
+
+def read_feed(release: Release, name: str, weeks: Iterable[str] | None = None) -> DataFrame:
+    """A published feed, or some of its weeks, without the rows of its ``voided_weeks``."""
+    rows = release.read(name, weeks)
+    if voided_weeks(name) not in release.tables:
+        return rows
+    voided = release.read(voided_weeks(name)).toDF("voided_store", "voided_week")
+    listed = f"store_id = voided_store AND {release.tables[name].split_by} = voided_week"
+    return rows.join(voided, F.expr(listed), "anti")
+
+
+def as_typed(rows: DataFrame, name: str) -> DataFrame:
+    """A feed's columns with their text read as dates and numbers; what is unreadable is null."""
+    given = dict(rows.dtypes)
+    compact = FEEDS[name].get("report_date") == "string"
+    readers = {"date": compact_date if compact else iso_date, "double": read_rate}
+    readers |= {"bigint": read_count, AMOUNT: read_amount}
+
+    def typed(column: str, kind: str) -> str:
+        kind = TEXT_COLUMN_TYPES.get(column, kind)
+        if given[column] != "string" or kind not in readers:
+            return f"cast({column} AS {kind}) AS {column}"
+        read = read_bigint if column.endswith("_id") else readers[kind]
+        return f"{read(column)} AS {column}"
+
+    return rows.selectExpr(*(typed(column, kind) for column, kind in FEEDS[name].items()))
+
+
 def as_stored(rows: DataFrame, name: str) -> DataFrame:
     """Decoded rows in the columns and types of the stored feed, which keeps some as text."""
     given = dict(rows.dtypes)

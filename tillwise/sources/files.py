@@ -2,15 +2,15 @@
 
 import logging
 import re
-from collections import defaultdict
-from functools import reduce
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import AMOUNT, read_amount, read_bigint
-from tillwise.sources.schemas import Schema, ddl
+from tillwise.sources.schemas import PROVIDER_HEADERS, Schema, ddl
+from tillwise.sources.scratch import materialize
 from tillwise.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
@@ -39,13 +39,7 @@ _READ_OPTIONS = {
 FORMATS = tuple(_WRITE_OPTIONS)
 
 _NUMBER_READERS = {"bigint": read_bigint, AMOUNT: read_amount}
-
-# The providers' names for columns whose names differ from ours by more than their case style.
-_HEADER_ALIASES = {
-    "date": "report_date",
-    "sessionDefaultChannelGroup": "channel",
-    "landingPagePlusQueryString": "landing_page",
-}
+_HEADER_ALIASES = {header: column for column, header in PROVIDER_HEADERS.items()}
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -72,51 +66,72 @@ def read_files(
     return reader.schema(ddl(schema)).load(paths)
 
 
-def load_feed_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def load_feed_csv(
+    spark: SparkSession, path: str, schema: Schema, one_header: bool = False
+) -> DataFrame:
     """Load a CSV export, matching its columns to the schema by their header names.
 
     Absent columns, empty text and unreadable values are null, and counts may be written like
-    ``12.0``. A missing file is an empty table. The files of a folder may differ in their columns.
+    ``12.0``. A missing file is an empty table. The files of a folder may differ in their columns,
+    which takes a pass to find out; ``one_header`` promises that they don't.
     """
-    if not StoragePath(spark, path).exists():
+    location = StoragePath(spark, path)
+    if not location.exists():
         log.warning("%s does not exist; treating it as empty", path)
         return empty_table(spark, schema)
-    alike = [_by_header_name(spark, paths, schema) for paths in _files_by_header(spark, path)]
-    return reduce(DataFrame.union, alike) if alike else empty_table(spark, schema)
+    if not (one_header or location.is_file()):
+        return _with_any_headers(spark, path, schema)
+    text = spark.read.options(**_READ_CSV).csv(path)
+    return _typed(text, {_column_name(header): f"`{header}`" for header in text.columns}, schema)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Spark takes one file's header for all, so files are read in groups that share theirs."""
-    lines = spark.read.text(path)
-    if len(lines.inputFiles()) == 1:
-        return [[path]]
-    numbered = lines.where("_metadata.file_block_start = 0").selectExpr(
+def _with_any_headers(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    """Spark takes one file's header for all, so fields are read by position and named per file.
+
+    Only one file name for each distinct header is collected.
+    """
+    starts = spark.read.text(folder).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+    lines = starts.selectExpr(
         "_metadata.file_path", "xxhash64(value) AS line", "monotonically_increasing_id() AS place"
     )
-    groups = defaultdict(list)
-    for file, header in numbered.groupBy("file_path").agg(F.min_by("line", "place")).collect():
-        groups[header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
-    return [[path]] if len(groups) == 1 else list(groups.values())
-
+    files = materialize(lines.groupBy("file_path").agg(F.min_by("line", "place").alias("header")))
+    layouts = {}
+    for header, example in files.groupBy("header").agg(F.min("file_path")).collect():
+        as_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(example))
+        names = spark.read.options(**_CSV).csv(as_pattern).columns
+        layouts[header] = list(map(_column_name, names))
+    if not layouts:
+        return empty_table(spark, schema)
 
-def _by_header_name(spark: SparkSession, paths: list[str], schema: Schema) -> DataFrame:
-    text = spark.read.options(**_READ_CSV).csv(paths)
-    headers = {_column_name(header): header for header in text.columns}
-    return text.selectExpr(
-        *(f"{_typed(headers.get(name), kind)} AS `{name}`" for name, kind in schema.items())
-    )
+    places = {f"field_{place}": "string" for place in range(max(map(len, layouts.values())))}
+    by_position = spark.read.options(**{**_READ_CSV, "enforceSchema": True}).schema(ddl(places))
+    fields = by_position.csv(folder).select("*", "_metadata.file_path").join(files, "file_path")
+    branches = {
+        name: " ".join(
+            f"WHEN {header}L THEN field_{names.index(name)}"
+            for header, names in layouts.items()
+            if name in names
+        )
+        for name in schema
+    }
+    texts = {name: f"CASE header {cases} END" for name, cases in branches.items() if cases}
+    return _typed(fields, texts, schema)
 
 
 def _column_name(header: str) -> str:
-    header = header.lstrip("\ufeff").strip()
+    header = header.lstrip("﻿").strip()
     return _HEADER_ALIASES.get(header) or re.sub(r"(?<=[a-z])(?=[A-Z])", "_", header).lower()
 
 
-def _typed(header: str | None, kind: str) -> str:
-    if header is None:
-        return f"cast(NULL AS {kind})"
-    if kind in _NUMBER_READERS:
-        return _NUMBER_READERS[kind](f"`{header}`")
-    if kind.startswith("array"):
-        return f"from_json(`{header}`, '{kind}')"
-    return f"try_cast(`{header}` AS {kind})"
+def _typed(rows: DataFrame, texts: Mapping[str, str], schema: Schema) -> DataFrame:
+    def read(text: str | None, kind: str) -> str:
+        if text is None:
+            return f"cast(NULL AS {kind})"
+        if kind in _NUMBER_READERS:
+            return _NUMBER_READERS[kind](text)
+        if kind.startswith("array"):
+            return f"from_json({text}, '{kind}')"
+        return f"try_cast({text} AS {kind})"
+
+    columns = (f"{read(texts.get(name), kind)} AS `{name}`" for name, kind in schema.items())
+    return rows.selectExpr(*columns)

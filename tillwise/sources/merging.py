@@ -1,21 +1,27 @@
 """Changing a stored table by rewriting only the parts that are affected."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import week_start
+from tillwise.functions.sql import quote
 from tillwise.sources.releases import Release
 from tillwise.sources.scratch import reuse
 
+BUCKETS = 64
+UNDATED = "1970-01-01"
+
+_PARTS_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A table's split into parts: the deciding column, and the label that it gives a row."""
+    """A table's split into parts: the deciding columns, and the label that they give a row."""
 
-    column: str
+    columns: tuple[str, ...]
     label: str
 
     def splits(self, release: Release, name: str) -> bool:
@@ -31,20 +37,32 @@ class Partitioning:
 def by_week(column: str) -> Partitioning:
     """Parts by the week of a date, so that old weeks are left alone as new rows arrive.
 
-    A week is labelled by its Monday. Undated rows go under 1970-01-01, which was none.
+    A week is labelled by its Monday. Undated rows go under ``UNDATED``, which was none.
     """
-    return Partitioning(column, f"coalesce({week_start(column)}, DATE '1970-01-01')")
+    return Partitioning((column,), f"coalesce({week_start(column)}, DATE '{UNDATED}')")
+
 
+def by_bucket(columns: Sequence[str], buckets: int = BUCKETS) -> Partitioning:
+    """Parts by hash, so that the keys of some changes name the parts that hold their rows."""
+    return Partitioning(tuple(columns), f"pmod(xxhash64({', '.join(columns)}), {buckets})")
 
-def by_utc_week(column: str) -> Partitioning:
-    """``by_week`` for a timestamp, whatever the session's time zone."""
-    day = f"date_from_unix_date(int(floor(unix_seconds({column}) / 86400)))"
-    return Partitioning(column, by_week(day).label)
 
+def merge_parts(
+    release: Release,
+    name: str,
+    changes: DataFrame,
+    parts: Partitioning,
+    merge: Callable[[DataFrame], DataFrame],
+) -> set[str] | None:
+    """Replace the parts in which ``changes`` fall by what ``merge`` makes of their stored rows.
 
-def by_bucket(column: str, buckets: int = 16) -> Partitioning:
-    """Parts by hash, for tables that have no date."""
-    return Partitioning(column, f"pmod(xxhash64({column}), {buckets})")
+    No other part is read. For a new table, ``merge`` gets ``changes`` without its rows. Returns the
+    labels of the replaced parts, or None if the table was written whole.
+    """
+    touched = parts.labels(changes) if parts.splits(release, name) else None
+    stored = release.read(name, touched) if name in release.tables else changes.limit(0)
+    release.write_parts(name, merge(stored), parts.label, replacing=touched, gather=True)
+    return touched
 
 
 def upsert(
@@ -56,13 +74,30 @@ def upsert(
         return
     changes = reuse(changes)
     touched = parts.labels(changes) if parts.splits(release, name) else None
-    if touched and parts.column not in keys:
+    if touched and not set(parts.columns) <= set(keys):
         # A row may be moving out of the part that it is stored in.
         touched |= parts.labels(with_keys_of(release.read(name), changes, keys))
     kept = without_keys_of(release.read(name, touched), changes, keys)
     release.write_parts(name, kept.unionByName(changes), parts.label, replacing=touched)
 
 
+def append(release: Release, name: str, rows: DataFrame) -> None:
+    """Add rows to a table, once per release, and keep the number of its parts logarithmic.
+
+    Every eighth part of a generation takes in the seven before it, and so joins the next one.
+    """
+    labels = release.tables[name].parts if name in release.tables else {}
+    generation, taken = 0, []
+    while True:
+        peers = [label for label in labels if label.startswith(f"{generation}_")]
+        if len(peers) < _PARTS_PER_MERGE - 1:
+            break
+        generation, taken = generation + 1, taken + peers
+    if taken:
+        rows = release.read(name, taken).unionByName(rows)
+    release.write_parts(name, rows, quote(f"{generation}_{release.number + 1}"), replacing=taken)
+
+
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``other``; null matches null."""
     return _match(rows, other, keys, "left_semi")
@@ -74,5 +109,5 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
 
 
 def _match(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = other.selectExpr(*(f"{key} AS other_{key}" for key in keys))
+    wanted = other.selectExpr(*(f"{key} AS other_{key}" for key in keys)).distinct()
     return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> other_{key}" for key in keys)), how)

@@ -80,23 +80,23 @@ class Release:
         writes = (partial(self.write, name, frame, file_format) for name, frame in frames.items())
         concurrently(self.spark, *writes)
 
-    def append(self, name: str, frame: DataFrame) -> None:
-        """Add rows to a table as one more Parquet part, labelled by the coming release."""
-        earlier = self.tables[name].parts if name in self.tables else {}
-        folder = _new_folder(name)
-        write_files(frame, f"{self.location}/{folder}")
-        parts = {**earlier, f"{self.number + 1}-{len(earlier)}": folder}
-        self.tables[name] = Table("parquet", dict(frame.dtypes), parts)
-
     def write_parts(
-        self, name: str, frame: DataFrame, label: str, replacing: Iterable[str] | None = None
+        self,
+        name: str,
+        frame: DataFrame,
+        label: str,
+        replacing: Iterable[str] | None = None,
+        gather: bool = False,
     ) -> None:
         """Write rows into Parquet parts by their ``label``, a SQL expression with few values.
 
         The new parts take the place of those listed in ``replacing``, and by default of all.
+        ``gather`` spends a shuffle so that not every task leaves a file in every part.
         """
         folder = _new_folder(name)
         labelled = frame.selectExpr("*", f"{label} AS {_PART}")
+        if gather:
+            labelled = labelled.hint("rebalance", _PART)
         write_files(labelled, f"{self.location}/{folder}", partition_by=_PART)
         parts = {}
         if replacing is not None and name in self.tables:

@@ -114,6 +114,40 @@ FEEDS: Mapping[str, Schema] = {
         "http_status": "int",
         "body": "string",
     },
+    "store_exports": {
+        "file_id": "bigint",
+        "store_id": "bigint",
+        "feed": "string",
+        "exported_at": "timestamp",
+        "body": "string",
+    },
+}
+
+# The feeds that hold figures. The others are the stores' settings and what is yet to be decoded.
+MEASURED_FEEDS = tuple(
+    name for name in FEEDS if name not in ("stores", "api_responses", "store_exports")
+)
+
+# The types behind the columns that web analytics delivers as text.
+TEXT_COLUMN_TYPES = {
+    "report_date": "date",
+    "sessions": "bigint",
+    "engaged_sessions": "bigint",
+    "conversions": AMOUNT,
+    "ecommerce_purchases": "bigint",
+    "total_revenue": AMOUNT,
+}
+
+# The headers of the columns that the providers' CSV exports name differently.
+PROVIDER_HEADERS = {
+    "report_date": "date",
+    "channel": "sessionDefaultChannelGroup",
+    "landing_page": "landingPagePlusQueryString",
+    "engaged_sessions": "engagedSessions",
+    "ecommerce_purchases": "ecommercePurchases",
+    "total_revenue": "totalRevenue",
+    "event_name": "eventName",
+    "event_count": "eventCount",
 }
 
 # The feeds whose rows belong to a day, and how that day is read from a stored row.

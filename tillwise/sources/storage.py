@@ -36,6 +36,10 @@ class StoragePath:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether what exists here is a single file."""
+        return self._files.getFileStatus(self._path).isFile()
+
     def make_folder(self) -> None:
         """Create this folder, and those above it."""
         self._files.mkdirs(self._path)

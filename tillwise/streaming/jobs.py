@@ -1,6 +1,9 @@
 """The streaming jobs. Each returns its table as published when the stream stops.
 
 Calling a job again with the same ``output`` resumes it and reads only the files that are new.
+
+A micro-batch reads and rewrites only the parts of a table that its keys fall in. Where a job has
+``buckets``, choose several times as many as the stores or orders that one batch changes.
 """
 
 from collections.abc import Sequence
@@ -13,22 +16,23 @@ from tillwise.functions.dates import day_before
 from tillwise.operators import ads, periods, sales
 from tillwise.operators.acquisition import with_problem
 from tillwise.operators.decoding import decode
-from tillwise.operators.relational import STORE, STORE_DAY, project
-from tillwise.operators.skew import lookup
+from tillwise.operators.relational import STORE, STORE_DAY, project, stack
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import stream_feed
 from tillwise.sources.merging import (
+    BUCKETS,
     Partitioning,
+    append,
     by_bucket,
-    by_utc_week,
     by_week,
+    merge_parts,
     upsert,
     with_keys_of,
     without_keys_of,
 )
 from tillwise.sources.releases import Release
 from tillwise.sources.schemas import CORE_FEEDS
-from tillwise.sources.scratch import concurrently
+from tillwise.sources.scratch import concurrently, materialize
 from tillwise.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_stream
 
 _RESPONSE = ["response_id"]
@@ -41,22 +45,25 @@ def stream_search_ingest(
     """Decode search responses as they land, each once, and set the bad ones aside with a reason."""
     responses = stream_feed(spark, source, "api_responses", pace.files_per_batch)
 
-    def append(release: Release, batch: DataFrame) -> None:
+    def ingest(release: Release, batch: DataFrame) -> None:
         # Copies can come at any later time, so the ids seen are a table and not ever-growing state.
         fresh = batch.dropDuplicates([*_RESPONSE, "problem"])
         if "seen_responses" in release.tables:
-            repeats = with_keys_of(release.read("seen_responses"), batch, _RESPONSE)
-            fresh = without_keys_of(fresh, repeats, _RESPONSE)
+            # Ids mostly rise, so the batch's least one lets the scan skip nearly all of them.
+            (least,) = batch.selectExpr("nvl(min(response_id), 0)").first()
+            seen = release.read("seen_responses").where(f"response_id >= {least}")
+            fresh = without_keys_of(fresh, with_keys_of(seen, batch, _RESPONSE), _RESPONSE)
+        fresh = materialize(fresh)
         origin = ["response_id", "record_no", "store_id", "attempt"]
         additions = {
             "search_records": decode(fresh.where("problem IS NULL"), "organic_search", origin),
             "search_quarantine": fresh.where("problem IS NOT NULL"),
             "seen_responses": fresh.select(*_RESPONSE),
         }
-        concurrently(spark, *(partial(release.append, *table) for table in additions.items()))
+        concurrently(spark, *(partial(append, release, *table) for table in additions.items()))
 
     judged = with_problem(responses.where("feed = 'organic_search'"))
-    release = publish_stream(judged, "search_records", output, append, pace)
+    release = publish_stream(judged, "search_records", output, ingest, pace)
     return release.read("search_records")
 
 
@@ -85,18 +92,25 @@ def stream_report_readiness(
     output: str | None = None,
     run_date: date = EXPORT_DATE,
     pace: Pace = UNTIL_CAUGHT_UP,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Watch the core feeds and tell whether, and for which week, each store's report can run."""
     feeds = {name: stream_feed(spark, source, name, pace.files_per_batch) for name in CORE_FEEDS}
+    parts = by_bucket(STORE, buckets)
 
-    def judge(release: Release) -> None:
-        bits = release.read("feed_coverage")
-        release.write("report_readiness", periods.report_readiness(bits, day_before(run_date)))
+    def judge(release: Release, touched: set[str] | None = None) -> None:
+        bits = release.read("feed_coverage", touched)
+        readiness = periods.report_readiness(bits, day_before(run_date))
+        release.write_parts("report_readiness", readiness, parts.label, touched, gather=True)
         release.notes["readiness_on"] = run_date.isoformat()
 
     def update(release: Release, bits: DataFrame) -> None:
-        upsert(release, "feed_coverage", bits, ["store_id", "block"], by_bucket("block"))
-        judge(release)
+        def merge(stored: DataFrame) -> DataFrame:
+            return stack(without_keys_of(stored, bits, ["store_id", "block"]), bits)
+
+        touched = merge_parts(release, "feed_coverage", bits, parts, merge)
+        same_day = release.notes.get("readiness_on") == run_date.isoformat()
+        judge(release, touched if same_day and parts.splits(release, "report_readiness") else None)
 
     release = publish_stream(periods.coverage_bits(feeds), "feed_coverage", output, update, pace)
     if release.notes["readiness_on"] != run_date.isoformat():
@@ -107,22 +121,24 @@ def stream_report_readiness(
 
 
 def stream_order_status(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep every order's latest state, and its history in ``order_versions``, up to date."""
     orders = stream_feed(spark, source, "store_orders", pace.files_per_batch)
+    parts = by_bucket(sales.ORDER, buckets)
 
     def update(release: Release, arrived: DataFrame) -> None:
+        def merge(stored: DataFrame) -> DataFrame:
+            return sales.order_versions(stack(stored, arrived))
+
         # There are too many orders to hold as stream state; the stored history takes its place.
-        if "order_versions" in release.tables:
-            rivals = with_keys_of(release.read("order_versions"), arrived, _VERSION)
-            arrived = arrived.unionByName(rivals)
-        versions = sales.order_versions(arrived)
-        upsert(release, "order_versions", versions, _VERSION, by_utc_week("landed_at"))
-        stored, changed = release.read("order_versions"), arrived.select(*sales.ORDER).distinct()
-        histories = lookup(stored, changed, sales.ORDER, ["landed_at"], how="semi", salts=2)
-        statuses = sales.order_status(histories)
-        upsert(release, "order_status", statuses, sales.ORDER, by_utc_week("first_landed_at"))
+        touched = merge_parts(release, "order_versions", arrived, parts, merge)
+        statuses = sales.order_status(release.read("order_versions", touched))
+        release.write_parts("order_status", statuses, parts.label, touched, gather=True)
 
     states = project(orders, *_VERSION, *sales.ORDER_STATE)
     release = publish_stream(states, "order_status", output, update, pace)
@@ -135,6 +151,7 @@ def stream_ads_diagnosis(
     output: str | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
     rules: Rules = RULES,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep the ad groups' totals and high-spend flags current without rereading old ad rows."""
     name = "ad_group_diagnoses"
@@ -144,13 +161,12 @@ def stream_ads_diagnosis(
     totals = project(ads.ad_rollup(rows, ads.AD_GROUP), *group, *measures)
 
     def update(release: Release, groups: DataFrame) -> None:
-        if name in release.tables:
+        def merge(stored: DataFrame) -> DataFrame:
             # One group's cost moves its store's threshold, and with that the others' diagnoses.
-            stores = groups.select(*STORE).distinct()
-            stored = lookup(release.read(name), stores, STORE, spread_by=ads.AD_GROUP, how="semi")
             others = without_keys_of(project(stored, *group, *measures), groups, group)
-            groups = others.unionByName(groups)
-        upsert(release, name, ads.diagnose_ad_groups(groups, rules), group, by_bucket("store_id"))
+            return ads.diagnose_ad_groups(stack(others, groups), rules)
+
+        merge_parts(release, name, groups, by_bucket(STORE, buckets), merge)
 
     return publish_stream(totals, name, output, update, pace).read(name)
 

@@ -1,10 +1,13 @@
 """Running a stream whose micro-batches each publish one release."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.session import ROCKSDB, STATE_STORE
 from tillwise.sources.files import empty_table
 from tillwise.sources.releases import Release
 from tillwise.sources.scratch import materialize, scratch_scope
@@ -20,6 +23,8 @@ class Pace:
 
 UNTIL_CAUGHT_UP = Pace()
 
+_starting = Lock()
+
 
 def publish_stream(
     changes: DataFrame,
@@ -46,13 +51,14 @@ def publish_stream(
                 release.publish()
 
     timing = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {}
-    query = (
+    writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{release.location}/_checkpoints/{name}")
         .trigger(**(timing or {"availableNow": True}))
         .foreachBatch(on_batch)
-        .start()
     )
+    with _state_off_the_heap(spark):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -61,3 +67,16 @@ def publish_stream(
         # No file has arrived yet; the tables are published empty.
         on_batch(empty_table(spark, dict(changes.dtypes)), -1)
     return release
+
+
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """A new stream that starts in this block uses RocksDB, unless the session names a store."""
+    with _starting:
+        chosen = spark.conf.get(STATE_STORE, None)
+        spark.conf.set(STATE_STORE, chosen or ROCKSDB)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(STATE_STORE)
