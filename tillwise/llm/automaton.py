@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from tillwise.llm.batches import ranks_in_runs
 
@@ -83,11 +84,11 @@ class BackoffAutomaton:
             first_state += len(counts)
             state = first_state + np.arange(len(seen)) if length <= len(longer) else shorter_state
             present = np.flatnonzero(seen)
-            present = present[np.argsort(labels[present])]
             arcs.append((labels[present], state[present], probabilities[present]))
             counts = seen
 
-        self._labels, self._targets, weights = map(np.concatenate, zip(*arcs))
+        labels, self._targets, weights = map(np.concatenate, zip(*arcs))
+        self._arcs = pd.Index(labels)
         self._failure_targets, failure_weights = map(np.concatenate, zip(*failures))
         self._weights, self._failure_weights = np.log10(weights), np.log10(failure_weights)
 
@@ -97,8 +98,8 @@ class BackoffAutomaton:
         waiting = np.arange(len(states))
         while len(waiting):
             labels = states[waiting] * self._symbols + symbols[waiting]
-            arc = np.searchsorted(self._labels, labels, side="right") - 1
-            found = self._labels[arc] == labels
+            arc = self._arcs.get_indexer(labels)
+            found = arc >= 0
             moved, arc, waiting = waiting[found], arc[found], waiting[~found]
             weights[moved] += self._weights[arc]
             states[moved] = self._targets[arc]
