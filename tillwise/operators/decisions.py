@@ -6,8 +6,7 @@ from tillwise.functions import display
 from tillwise.functions.numbers import ratio_or_null
 from tillwise.functions.sql import fill, quote, record
 from tillwise.operators.comparison import metric_delta
-from tillwise.operators.relational import STORE, beside, derive, numbered_rows, project
-from tillwise.operators.skew import top_rows
+from tillwise.operators.relational import STORE, beside, numbered_rows, project, stack, summarize
 from tillwise.reports.wording import task_of
 
 _BUDGET_REVIEW_DAYS = 3
@@ -32,9 +31,6 @@ def planned_tasks(
 
     A task has the ``metrics`` that it should move, each with its value now, and a done condition.
     """
-    # Stopping waste comes before any other budget advice.
-    advice = budget_actions.withColumnRenamed("ord", "place")
-    budget = top_rows(advice, STORE, ["action <> 'reduce'", "place"], 1)
     cpa = ratio_or_null("cost", "conversions")
     of_ads = _finding("action", "campaign_name", "ad_group_name", cpa=cpa, roas="roas")
     of_site = _finding(
@@ -42,13 +38,24 @@ def planned_tasks(
     )
     of_seo = _finding("action", "intent", ctr="ctr", position="position")
     of_data = _finding("'add_funnel_dates'", dated_funnel="NULL")
-    findings = beside(
-        periods.select(*STORE),
-        project(budget, "store_id", ads=of_ads),
+    # Stopping waste comes before any other budget advice.
+    urgency = "struct(action <> 'reduce' AS can_wait, ord)"
+    candidates = stack(
+        project(periods, "store_id", reported="true"),
+        project(budget_actions, "store_id", ads=of_ads, urgency=urgency),
         project(page_actions.where("ord = 1"), "store_id", site=of_site),
         project(intent_clusters.where("ord = 1"), "store_id", seo=of_seo),
         project(dated_funnels, "store_id", dated="true"),
     )
+    findings = summarize(
+        candidates,
+        STORE,
+        reported="any(reported)",
+        ads="min_by(ads, urgency)",
+        site="max(site)",
+        seo="max(seo)",
+        data=f"if(any(dated), NULL, {of_data})",
+    )
     tasks = [
         {
             "when": f"{owner} IS NOT NULL",
@@ -60,7 +67,7 @@ def planned_tasks(
         }
         for priority, owner in (("P0", "ads"), ("P1", "site"), ("P2", "seo"), ("P2", "data"))
     ]
-    return numbered_rows(derive(findings, data=f"if(dated, NULL, {of_data})"), STORE, tasks)
+    return numbered_rows(findings.where("reported"), STORE, tasks)
 
 
 def next_actions(tasks: DataFrame) -> DataFrame:

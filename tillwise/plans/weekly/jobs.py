@@ -1,6 +1,8 @@
 """The whole weekly report, as one nested JSON document per store."""
 
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,7 @@ from tillwise.operators import (
 )
 from tillwise.operators.relational import STORE, beside, derive, project
 from tillwise.plans.weekly.weeks import Weeks
-from tillwise.reports.documents import nest
+from tillwise.reports.documents import Entries, nest
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds, Tables
 from tillwise.sources.releases import Release, publishing
@@ -84,80 +86,134 @@ def write_weekly_reports(
 
     ``only`` is a table of the stores to report on, by default all.
     """
+    spark, stores = release.spark, feeds["stores"]
 
-    def find_weeks() -> Weeks:
-        bits = periods.coverage_bits(feeds)
-        wanted = bits if only is None else bits.join(only, STORE, "semi")
-        return Weeks(feeds, materialize(wanted), run_date)
-
-    def of_pages() -> tuple[DataFrame, DataFrame]:
+    def of_pages() -> tuple[DataFrame, Entries]:
         mart = reuse(landing_mart)
-        return mart, materialize(pages.page_actions(mart, feeds["stores"], rules))
-
-    weeks, (mart, page_actions), dated_funnels = concurrently(
-        release.spark,
-        find_weeks,
-        of_pages,
-        lambda: materialize(funnel.dated_funnels(feeds["funnel_events"])),
-    )
-    compared, sections = _sections(weeks, mart, page_actions, dated_funnels, rules)
-    header = project(
-        beside(compared, project(feeds["stores"], "store_id", "store_name", "currency")),
-        "store_id",
-        "store_name",
-        "currency",
-        f"{day(run_date)} AS run_date",
-        *periods.PERIOD_DATES,
-        summary_lines=decisions.figure_lines(),
-        current_week=record({name: name for name in metrics.METRICS}),
-        previous_week=record({name: f"previous_{name}" for name in metrics.METRICS}),
+        return mart, Entries.written(
+            weak_landing_pages=pages.weak_pages(mart, rules.weekly_rows, rules),
+            page_actions=pages.page_actions(mart, stores, rules),
+        )
+
+    def write_gaps() -> None:
+        gaps = periods.coverage_gaps(rollups.weeks.bits, rollups.weeks.last_day, rules=rules)
+        release.write("coverage_gaps", gaps, "json")
+
+    rollups, (mart, site) = concurrently(spark, partial(_roll_up, feeds, run_date, only), of_pages)
+    (header, figures), (tasks, advice), _ = concurrently(
+        spark,
+        partial(_figures, rollups, mart, run_date, rules),
+        partial(_advice, rollups, site, rules),
+        write_gaps,
     )
+    reports = nest(header, {"next_actions": tasks}, *figures, *advice, site)
     last_line = decisions.task_line("get(next_actions, 0).task", "get(next_actions, 0).target")
     lines = f"array_append(summary_lines, {last_line})"
-    reports = derive(nest(header, sections), summary_lines=lines)
-    gaps = periods.coverage_gaps(weeks.bits, weeks.last_day, rules=rules)
-    release.write_all({"weekly_reports": reports, "coverage_gaps": gaps}, "json")
+    release.write("weekly_reports", derive(reports, summary_lines=lines), "json")
+
 
+class _Rollups(NamedTuple):
+    """Each feed summed once over both weeks. All sections read these and not the feeds."""
 
-def _sections(
-    weeks: Weeks, mart: DataFrame, page_actions: DataFrame, dated_funnels: DataFrame, rules: Rules
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The metrics and all sections. Each feed is rolled up once, over both weeks, for them all."""
+    weeks: Weeks
+    channels: DataFrame
+    ad_days: DataFrame
+    searches: DataFrame
+    events: DataFrame
+
+
+def _roll_up(feeds: Tables, run_date: date, only: DataFrame | None) -> _Rollups:
+    bits = periods.coverage_bits(feeds)
+    bits, dated_funnels = materialize_all(
+        bits if only is None else bits.join(only, STORE, "semi"),
+        funnel.dated_funnels(feeds["funnel_events"]),
+    )
+    weeks = Weeks(feeds, bits, run_date)
     bounds, recent = weeks.bounds, weeks.recent
-    channels, ad_days, searches, events = materialize_all(
+    sums = materialize_all(
         traffic.period_channels(recent("channel_traffic"), bounds),
         ads.period_ad_days(recent("ad_group_days"), bounds, ads.AD_GROUP_NAMES),
         search.period_query_pages(recent("organic_search"), bounds),
         funnel.event_totals(recent("funnel_events"), dated_funnels, bounds),
     )
-    groups = ads.ad_rollup(ad_days.where("is_current"), ads.AD_GROUP_NAMES)
-    queries = search.with_weekly_rates(searches.where("is_current"))
-    compared, budget_actions, clusters = materialize_all(
-        metrics.compared_rollups(recent("store_daily"), channels, ad_days, searches, bounds),
-        ads.budget_actions(groups, rules),
-        search.intent_clusters(queries, weeks.feeds["stores"]),
+    return _Rollups(weeks, *sums)
+
+
+def _figures(
+    rollups: _Rollups, mart: DataFrame, run_date: date, rules: Rules
+) -> tuple[DataFrame, list[Entries]]:
+    """The head of each report, and the sections that compare the metrics of its two weeks."""
+    weeks, channels, ad_days, searches, events = rollups
+    sales, bounds = weeks.recent("store_daily"), weeks.bounds
+    compared = materialize(metrics.compared_rollups(sales, channels, ad_days, searches, bounds))
+
+    def of_store() -> DataFrame:
+        names = project(weeks.feeds["stores"], "store_id", "store_name", "currency")
+        return project(
+            beside(compared, names),
+            *names.columns,
+            f"{day(run_date)} AS run_date",
+            *periods.PERIOD_DATES,
+            summary_lines=decisions.figure_lines(),
+            current_week=record({name: name for name in metrics.METRICS}),
+            previous_week=record({name: f"previous_{name}" for name in metrics.METRICS}),
+        )
+
+    header, *sections = concurrently(
+        compared.sparkSession,
+        of_store,
+        lambda: Entries.written(
+            operator_conclusions=comparison.operator_conclusions(compared, rules),
+            anomaly_alerts=comparison.anomaly_alerts(compared, rules),
+            revenue_bridge=comparison.revenue_bridge(compared),
+        ),
+        lambda: Entries.written(
+            headline_kpis=comparison.headline_kpis(compared),
+            kpi_comparison=comparison.kpi_comparison(compared, rules),
+        ),
+        lambda: Entries.written(
+            funnel_health=funnel.funnel_health(compared, events, mart),
+            data_health=comparison.data_health(compared, events, rules),
+        ),
+    )
+    return header, sections
+
+
+def _advice(rollups: _Rollups, site: Entries, rules: Rules) -> tuple[DataFrame, list[Entries]]:
+    """The tasks, and the sections on ads, search and traffic that stand behind them."""
+    weeks, channels, ad_days, searches, events = rollups
+
+    def of_ads() -> Entries:
+        groups = ads.ad_rollup(ad_days.where("is_current"), ads.AD_GROUP_NAMES)
+        return Entries.written(
+            daily_ad_spend=ads.daily_ad_spend(ad_days),
+            weekly_top_ad_groups=ads.top_ad_groups(groups, rules),
+            budget_actions=ads.budget_actions(groups, rules),
+        )
+
+    def of_search() -> Entries:
+        queries = search.with_weekly_rates(searches.where("is_current"))
+        return Entries.written(
+            seo_intent_clusters=search.intent_clusters(queries, weeks.feeds["stores"]),
+            weekly_low_ctr_queries=search.low_ctr_queries(queries, rules),
+            weekly_rank_opportunities=search.rank_opportunities(queries, rules),
+        )
+
+    def of_traffic() -> Entries:
+        return Entries.written(
+            channel_change=traffic.channel_change(channels, rules),
+            source_coverage=periods.source_coverage(weeks.bits),
+        )
+
+    paid, organic, visits = concurrently(events.sparkSession, of_ads, of_search, of_traffic)
+    tasks = decisions.planned_tasks(
+        weeks.bounds,
+        paid.section("budget_actions"),
+        site.section("page_actions"),
+        organic.section("seo_intent_clusters"),
+        events,
     )
-    tasks = decisions.planned_tasks(bounds, budget_actions, page_actions, clusters, events)
-    return compared, {
-        "operator_conclusions": comparison.operator_conclusions(compared, rules),
-        "kpi_comparison": comparison.kpi_comparison(compared, rules),
-        "headline_kpis": comparison.headline_kpis(compared),
-        "revenue_bridge": comparison.revenue_bridge(compared),
-        "funnel_health": funnel.funnel_health(compared, events, mart),
-        "daily_ad_spend": ads.daily_ad_spend(ad_days),
-        "channel_change": traffic.channel_change(channels, rules),
-        "weekly_top_ad_groups": ads.top_ad_groups(groups, rules),
-        "budget_actions": budget_actions,
-        "weak_landing_pages": pages.weak_pages(mart, rules.weekly_rows, rules),
-        "page_actions": page_actions,
-        "seo_intent_clusters": clusters,
-        "weekly_low_ctr_queries": search.low_ctr_queries(queries, rules),
-        "weekly_rank_opportunities": search.rank_opportunities(queries, rules),
-        "anomaly_alerts": comparison.anomaly_alerts(compared, rules),
-        "next_actions": tasks,
-        "data_health": comparison.data_health(compared, events, rules),
-        "source_coverage": periods.source_coverage(weeks.bits),
-    }
+    return tasks, [paid, organic, visits]
 
 
 def _index(reports: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Report sections nested into one row per store."""
 
 from collections.abc import Mapping
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
@@ -8,31 +9,62 @@ from tillwise.functions.numbers import finite
 from tillwise.functions.sql import fill, quote, record
 from tillwise.operators.relational import STORE, beside, project, stack, summarize
 from tillwise.sources.schemas import ddl
+from tillwise.sources.scratch import materialize
 
 
-def nest(header: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
+class Entries(NamedTuple):
+    """The rows of some sections as JSON text, which lets all shapes share one narrow table."""
+
+    rows: DataFrame
+    record_types: dict[str, str]
+
+    @classmethod
+    def of(cls, sections: Mapping[str, DataFrame]) -> Self:
+        """The entries of sections that are yet to be computed."""
+        fields = {name: dict(rows.drop("store_id").dtypes) for name, rows in sections.items()}
+        return cls(
+            stack(*(_entries(name, rows) for name, rows in sections.items())),
+            {name: f"struct<{ddl(columns)}>" for name, columns in fields.items()},
+        )
+
+    @classmethod
+    def written(cls, **sections: DataFrame) -> Self:
+        """Compute some sections now. Small plans side by side are faster than a large one."""
+        rows, record_types = cls.of(sections)
+        return cls(materialize(rows), record_types)
+
+    def section(self, name: str) -> DataFrame:
+        """One of the sections as a table again."""
+        parsed = f"from_json(entry, {quote(self.record_types[name])})"
+        entries = self.rows.where(f"section = {quote(name)}")
+        return project(entries, "store_id", f"inline(array({parsed}))")
+
+
+def nest(header: DataFrame, sections: Mapping[str, DataFrame], *more: Entries) -> DataFrame:
     """One document per row of ``header``: its columns, and each section as a list of records.
 
     A section must have a bounded number of rows per store. Its list is sorted by its columns up to
     ``ord``, and is empty rather than null without rows. Doubles that JSON cannot hold become null.
-    Records travel as JSON text, which lets sections of all shapes share one narrow shuffle.
     """
-    entries = stack(*(_entries(name, rows) for name, rows in sections.items()))
+    parts = [Entries.of(sections), *more]
+    entries = stack(*(part.rows for part in parts))
     in_order = "listagg(entry, ',') WITHIN GROUP (ORDER BY label, ord, entry)"
-    lists = summarize(entries.repartition("store_id"), ["store_id", "section"], entries=in_order)
+    # JSON compresses so well that adaptive execution would leave too few tasks for parsing it.
+    tasks = int(header.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_store = entries.repartition(tasks, "store_id")
+    lists = summarize(by_store, ["store_id", "section"], entries=in_order)
     by_section = "map_from_entries(collect_list(struct(section, entries)))"
     texts = summarize(lists, STORE, lists=by_section)
 
-    def parsed(name: str, rows: DataFrame) -> str:
+    def parsed(name: str, record_type: str) -> str:
         listed = fill("[{}]", f"coalesce(lists[{quote(name)}], '')")
-        fields = ddl({column: kind for column, kind in rows.dtypes if column != "store_id"})
-        return f"from_json({listed}, {quote(f'array<struct<{fields}>>')})"
+        return f"from_json({listed}, {quote(f'array<{record_type}>')})"
 
     return project(
-        beside(header, texts),
+        beside(header, texts.hint("merge")),
         "store_id",
         **_fields(header),
-        **{name: parsed(name, rows) for name, rows in sections.items()},
+        **{name: parsed(name, kind) for part in parts for name, kind in part.record_types.items()},
     )
 
 
