@@ -17,7 +17,8 @@ _ROWS_AT_ONCE = 256
 def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to the rows of whole Arrow batches.
 
-    Only a few rows are Python objects at any time, however large the batch is.
+    Only a few rows are Python objects at any time, however large the batch is. Lists arrive as
+    NumPy arrays, and the arguments may hold null texts and lists but no null numbers.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -25,7 +26,8 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     def apply(*columns: pa.Array) -> pa.Array:
         results = [pa.array([], arrow_type)]
         for first in range(0, len(columns[0]), _ROWS_AT_ONCE):
-            values = (column.slice(first, _ROWS_AT_ONCE).to_pylist() for column in columns)
+            rows = slice(first, first + _ROWS_AT_ONCE)
+            values = (column[rows].to_numpy(zero_copy_only=False) for column in columns)
             results.append(pa.array(list(map(function, *values)), arrow_type))
         return pa.concat_arrays(results)
 
