@@ -46,13 +46,16 @@ def _shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, folder: str | None = None, **options: str
+) -> DataFrame:
     """Write a frame and read it back: it is computed once and Spark learns its true size.
 
-    ``spark`` is the session to read it in, by default the frame's own. The writer gets ``options``.
+    ``spark`` is the session to read it in, by default the frame's own. ``folder`` is an unused
+    ``scratch_folder``, by default a new one. The writer gets the ``options``.
     """
     spark = spark or frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
