@@ -65,15 +65,18 @@ def test_every_state_gives_out_a_probability_of_one():
         assert (10**weights).sum() == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 20), (3, 900), (4, 4000)])
-def test_scores_equal_the_formula_however_the_corpus_is_cut(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "fan_out"), [(1, 10**6, 99), (3, 900, 99), (4, 4000, 9), (2, 900, 3)]
+)
+def test_scores_equal_the_formula_however_the_corpus_is_cut(spark, order, block_bytes, fan_out):
     chance = random.Random(order)
     sizes = [0, 1, 126, 127, 128, 129, 256, *(chance.randrange(400) for _ in range(40))]
     rows = [
         (doc_id, " ".join(chance.choices([*"aAbcdéÉ", f"own{doc_id}"], k=size)))
         for doc_id, size in enumerate(sizes)
     ]
-    scores = score_documents(table(spark, rows), "doc_id % 3 > 0", order, block_bytes=block_bytes)
+    cutting = {"block_bytes": block_bytes, "fan_out": fan_out}
+    scores = score_documents(table(spark, rows), "doc_id % 3 > 0", order, **cutting)
     expected = plain_scores(rows, lambda doc_id: doc_id % 3 > 0, order)
     assert_same_rows(scores.drop("perplexity").collect(), expected)
 

@@ -1,16 +1,13 @@
 """Scores of documents under an n-gram model of the corpus, which no machine ever holds whole.
 
-The corpus is cut into blocks. Each block counts its own n-grams and sends them, by hash, to shards
-that add them up and answer with the totals. From these a block builds the part of the backoff
-automaton that its texts can reach, and walks them through it. Nothing is pruned or broadcast, and
-the most common n-gram brings its shard just one entry per block.
-
-N-grams are told apart by 64-bit hashes, and travel in binary parcels, one per block and shard.
+The corpus is cut into blocks. Each block counts its own n-grams, which are told apart by 64-bit
+hashes, and exchanges these counts for their totals in the corpus. From those it builds the part of
+the backoff automaton that its texts can reach, and walks them through it. Nothing is pruned or
+broadcast.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from tillwise.llm.automaton import BackoffAutomaton, Grams, Smoothing
-from tillwise.llm.batches import bounded, from_cells, ranks_in_runs, to_cells
+from tillwise.llm.batches import bounded, ranks_in_runs
+from tillwise.llm.counting import FAN_OUT, PARCELS, exchange_counts, make_parcels, read_totals
 from tillwise.llm.documents import DOC_ID, UTF8, settle
 from tillwise.llm.words import RunHashes, word_hashes
 from tillwise.operators.relational import derive, project, stack
@@ -28,7 +26,6 @@ from tillwise.operators.relational import derive, project, stack
 ORDER = 3
 BLOCK_BYTES = 3 << 20
 
-_BLOCKS_PER_SHARD = 2
 _BEGIN, _END = np.array([0], np.uint64), np.array([1], np.uint64)
 _BLOCKS = """
     doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, vocabulary binary,
@@ -46,6 +43,7 @@ def score_documents(
     order: int = ORDER,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score every row with a model of the rows for which the SQL condition ``training`` is true.
 
@@ -57,7 +55,7 @@ def score_documents(
     A null or empty text is the end mark alone. A row whose condition is null is ``held_out``; with
     no training rows, every score is 0. Ids are only passed on, null or not. A repeated row is
     counted and scored each time, other columns matter only to the condition, and no rows give none.
-    A task needs about 60 times ``block_bytes`` of memory; larger blocks make fewer, fuller parcels.
+    A task needs about 60 times ``block_bytes`` of memory, whatever the size of the corpus.
     """
     if order < 1:
         raise ValueError("order must be positive")
@@ -65,31 +63,26 @@ def score_documents(
     cut = texts.mapInArrow(partial(_cut_blocks, block_bytes), _BLOCKS)
     blocks = settle(derive(cut, block="monotonically_increasing_id()"), "uncompressed")
     count, train_tokens = blocks.selectExpr("count(*)", "nvl(sum(train_tokens), 0)").first()
-    shards = ceil(count / _BLOCKS_PER_SHARD)
+
+    def corpus_counts(length: int) -> DataFrame:
+        def send(shards: int) -> DataFrame:
+            return blocks.drop("doc_ids").mapInArrow(partial(_count, length, shards), PARCELS)
+
+        return derive(exchange_counts(send, count, fan_out), length=str(length))
 
     # One length at a time, so that only its parcels are on disk.
-    totals = [_corpus_counts(blocks, length, shards) for length in range(order, 0, -1)]
+    totals = [corpus_counts(length) for length in range(order, 0, -1)]
     # The begin mark is counted as a history, but is not a token.
     (kinds,) = totals[-1].selectExpr("greatest(sum(kinds) - 1, 0)").first()
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score(block, answers, order, smoothing, train_tokens, kinds)
 
-    answered = blocks.groupBy("block").cogroup(stack(*totals).drop("kinds").groupBy("block"))
+    by_sender = stack(*totals).drop("kinds", "origin").groupBy("sender")
+    answered = blocks.groupBy("block").cogroup(by_sender)
     return derive(answered.applyInArrow(score, _SCORES), perplexity="pow(10, -score / n_tokens)")
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """Per block and shard, how often each of the block's n-grams occurs in all training text."""
-    parcels = blocks.drop("doc_ids").mapInArrow(
-        partial(_send_counts, length, shards), "block bigint, shard bigint, keys binary, own binary"
-    )
-    totals = parcels.groupBy("shard").applyInArrow(
-        _add_counts, "block bigint, shard bigint, totals binary, kinds bigint"
-    )
-    return settle(derive(totals, length=str(length)))
-
-
 class _Block(NamedTuple):
     """Texts end to end, each between a begin and an end mark, as places in sorted word hashes."""
 
@@ -159,39 +152,14 @@ def _inflate(data: bytes, dtype: str) -> np.ndarray:
     return np.frombuffer(planes.reshape(np.dtype(dtype).itemsize, -1).T.tobytes(), dtype)
 
 
-def _send_counts(
-    length: int, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _count(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, number in enumerate(batch["block"].to_pylist()):
             block = _read_block(batch, row)
             keys, ends, which = block.grams(length)
             trains = np.repeat(block.trains, block.lengths)[ends]
             own = np.bincount(which[trains], minlength=len(keys)).astype("<u4")
-            # A shard is a range of hashes, so its answers come back in the order of the keys.
-            shard_of = ((keys >> 32) * shards >> 32).astype(np.int64)
-            firsts = np.flatnonzero(np.diff(shard_of, prepend=-1))
-            bounds = np.append(firsts, len(keys))
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(firsts), number),
-                    "shard": shard_of[firsts],
-                    "keys": to_cells(keys, bounds),
-                    "own": to_cells(own, bounds),
-                }
-            )
-
-
-def _add_counts(parcels: pa.Table) -> pa.Table:
-    keys, bounds = from_cells(parcels["keys"], "<u8")
-    own, _ = from_cells(parcels["own"], "<u4")
-    which = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(which, own).astype("<i8")
-    kinds = np.zeros(len(parcels), np.int64)
-    kinds[0] = np.count_nonzero(totals)
-    answers = parcels.select(["block", "shard"])
-    answers = answers.append_column("totals", to_cells(totals[which], bounds))
-    return answers.append_column("kinds", pa.array(kinds))
+            yield make_parcels(number, keys, own, shards)
 
 
 def _score(
@@ -203,8 +171,7 @@ def _score(
     kinds: int,
 ) -> pa.Table:
     def totals(length: int) -> np.ndarray:
-        parcels = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")
-        return from_cells(parcels["totals"], "<i8")[0]
+        return read_totals(answers.filter(pc.equal(answers["length"], length)))
 
     block = _read_block(rows, 0)
     longer, shorter = [], block.symbols
