@@ -90,6 +90,31 @@ def test_fetched_days_replace_stored_ones_also_in_feeds_kept_as_text(resumed, od
     assert_same_rows(events.drop("store_id", "report_date").collect(), expected)
 
 
+def test_rolled_marts_are_those_of_the_refreshed_feeds(spark, resumed, odd_source, tmp_path):
+    refreshed = Feeds(spark, resumed.location)
+
+    def in_window(row):
+        written = str(row.get("report_date") or row.get("created_at"))
+        try:
+            day = date.fromisoformat(written[:10])
+        except ValueError:
+            return True
+        undated = isinstance(row.get("report_date"), str) and not written.isdigit()
+        return undated or date(2025, 9, 12) <= day <= date(2025, 10, 1)
+
+    blocked = resumed.read("blocked_stores")
+    rows = {
+        name: refreshed[name].join(blocked, "store_id", "anti").toArrow().to_pylist()
+        for name in refresh_run.STORED_FEEDS
+    }
+    trimmed = {name: list(filter(in_window, feed)) for name, feed in rows.items()}
+    assert len(trimmed["organic_search"]) < len(rows["organic_search"])
+    expected = write_feeds(tmp_path / "trimmed", **trimmed)
+    roll_marts_forward(spark, odd_source, f"{tmp_path}/out", lookback_days=20)
+    for mart in MARTS:
+        assert_matches_sql(Release(spark, f"{tmp_path}/out").read(mart), expected, mart)
+
+
 def test_a_changed_input_is_not_resumed(spark, tmp_path):
     source, output = write_feeds(tmp_path / "in"), f"{tmp_path}/out"
     run_until("_refresh_feeds", spark, source, output)

@@ -118,8 +118,8 @@ def owner_briefing(marts: Tables, stores: DataFrame, rules: Rules) -> DataFrame:
 def thresholds(rules: Rules) -> str:
     """The sentences that say what each kind of finding takes, in the store's ``currency``."""
     high_spend = fill(
-        f"An ad group spends without converting if it has fewer than {rules.min_conversions:g}"
-        " conversions, and costs at least {} and at least the median of the store's ad groups.",
+        "An ad group spends without converting if its conversions are below"
+        f" {rules.min_conversions:g}, and it costs at least {{}} and at least the store's median.",
         money(str(rules.high_spend_floor), "currency"),
     )
     others = (
@@ -127,11 +127,11 @@ def thresholds(rules: Rules) -> str:
         f" and gets few carts if fewer than {rules.low_cart_rate:.2%} of them add to the cart.",
         f"A query is often seen but rarely clicked from {rules.high_impressions:,} impressions,"
         f" at a mean click rate below {rules.low_ctr:.2%}.",
-        f"A query is close to the first results at a mean position from"
+        "A query is close to the first results at a mean position from"
         f" {rules.best_near_position:g} to {rules.worst_near_position:g}, and worth advertising if"
         " no paid term matches it.",
-        f"A paid term deserves content from {rules.min_conversions:g} conversions or a ROAS of"
-        f" {rules.content_roas:g}.",
+        f"A paid term deserves content once its conversions reach {rules.min_conversions:g} or its"
+        f" ROAS reaches {rules.content_roas:g}.",
     )
     return f"array({high_spend}, {quote_all(others)})"
 
