@@ -9,10 +9,12 @@ A table of documents has an integer ``doc_id`` and a ``text``. Unless an operato
 - An empty table gives an empty result with the usual columns.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.relational import project
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, scratch_folder, scratch_scope
 
 DOC_ID = "bigint(doc_id)"
 TEXT = "coalesce(text, '')"
@@ -36,8 +38,8 @@ def keyed(documents: DataFrame, /, **computed: str) -> DataFrame:
 
 
 def attach(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join narrow findings, one per ``KEY``, to ``keyed`` rows without sorting their texts."""
-    return rows.join(settle(findings).hint("shuffle_hash"), KEY, how)
+    """Join written findings, one per ``KEY``, to ``keyed`` rows without sorting their texts."""
+    return rows.join(findings.hint("shuffle_hash"), KEY, how)
 
 
 def words_of(text: str) -> str:
@@ -45,7 +47,7 @@ def words_of(text: str) -> str:
     return rf"regexp_extract_all({text}, r'[^\x20\x09-\x0D]+', 0)"
 
 
-def settle(frame: DataFrame, compression: str = "zstd") -> DataFrame:
+def settle(frame: DataFrame, compression: str = "zstd", folder: str | None = None) -> DataFrame:
     """Write a frame to the shared folder, read it back, and free the shuffle files behind it.
 
     Those files are as large as the corpus, and would otherwise stay until a garbage collection.
@@ -56,6 +58,13 @@ def settle(frame: DataFrame, compression: str = "zstd") -> DataFrame:
     # A row can hold megabytes, so the writer must look at its buffers after every one.
     buffers = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
     try:
-        return materialize(frame, compression=compression, **buffers)
+        return materialize(frame, folder=folder, compression=compression, **buffers)
     finally:
         settings.set(_RELEASE_SHUFFLES, earlier)
+
+
+def settle_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``settle`` what ``compute`` returns, and discard the tables that it wrote on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return settle(compute(), folder=folder)

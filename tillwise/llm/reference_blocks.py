@@ -4,8 +4,9 @@ The anchor of a window of words is its run of a third as many words with the lea
 a row that have the same anchor form a block. Equal windows have equal anchors, so a look into the
 index by anchor stands for a comparison with every block of the corpus: no other holds the window.
 
-Only hashes are shuffled at first. Words are fetched for the few blocks that differ from another
-under their anchor, and are compared outwards from it.
+Only hashes are shuffled at first, and blocks with the same anchor and digest are equal. Words are
+fetched for the few blocks that differ from another under their anchor, and are compared outwards
+from it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -119,7 +120,7 @@ def _least_of_each(hashes: np.ndarray, width: int) -> np.ndarray:
 def _with_words(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     """The blocks with their words as ``text``. A document is split once for all its blocks."""
     block = "struct(start, length, anchor_at, anchor, crowded)"
-    wanted = summarize(blocks, KEY, blocks=f"collect_set({block})")
+    wanted = settle(summarize(blocks, KEY, blocks=f"collect_set({block})"))
     split = project(attach(texts, wanted, "inner"), *KEY, "blocks", words=words_of("text"))
     return derive(
         split.selectExpr(*KEY, "words", "inline(blocks)"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import per_row
-from tillwise.llm.documents import DOC_ID, KEY, TEXT, attach, keyed, words_of
+from tillwise.llm.documents import DOC_ID, KEY, TEXT, attach, keyed, settle_result, words_of
 from tillwise.llm.reference_blocks import BLOCKS_PER_ANCHOR, reference_matches
 from tillwise.operators.relational import project, summarize
 
@@ -90,11 +90,15 @@ def _with_parse(rows: DataFrame, min_words: int, blocks_per_anchor: int) -> Data
     """Add ``factors`` and ``spans``, which are null for a row that has no match at all."""
     if min_words < 1:
         raise ValueError("min_words must be positive")
+    parsed = settle_result(rows.sparkSession, lambda: _parse(rows, min_words, blocks_per_anchor))
+    return attach(rows, parsed, "left")
+
+
+def _parse(rows: DataFrame, min_words: int, blocks_per_anchor: int) -> DataFrame:
     matches = reference_matches(project(rows, *KEY, text=TEXT), min_words, blocks_per_anchor)
     gathered = summarize(matches, KEY, matches="collect_set(struct(start, length, source))")
     parse = per_row(lambda found: factorize(_chained(found), min_words), _PARSE)
-    parsed = gathered.select(*KEY, parse("matches").alias("parse")).select(*KEY, "parse.*")
-    return attach(rows, parsed, "left")
+    return gathered.select(*KEY, parse("matches").alias("parse")).select(*KEY, "parse.*")
 
 
 def _shortened(parsed: DataFrame) -> DataFrame:
