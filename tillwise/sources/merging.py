@@ -11,7 +11,7 @@ from tillwise.functions.sql import quote
 from tillwise.sources.releases import Release
 from tillwise.sources.scratch import reuse
 
-BUCKETS = 64
+BUCKETS = 256
 UNDATED = "1970-01-01"
 
 _PARTS_PER_MERGE = 8
