@@ -47,7 +47,7 @@ def odd_rows():
         (8, prose(70, 9)),
         (8, f"{prose(70, 9)} {prose(300, 10)}"),
         (9, prose(120, 1).upper()),
-        (10, "Ünï cödé ΣΑΣ İ 語 \U0001f600 \x00 a\x1cb <|endoftext|>, it's 'll."),
+        (10, "Ünï\u00a0cödé\u2003ΣΑΣ İ 語 \U0001f600 \x00 a\x1cb <|endoftext|>, it's 'll."),
         (-(2**40), prose(25, 11)),
         (None, f"{prose(200, 12)} {passage}"),
         (None, None),

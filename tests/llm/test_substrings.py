@@ -24,7 +24,7 @@ def test_texts_keep_their_layout_and_their_length_column(spark):
     rows = [
         (1, " ".join(passage)),
         (2, " head\n\n" + "\t".join(passage[5:55]) + "  tail\n"),
-        (3, "head " + " ".join(passage[5:54])),
+        (3, "other " + " ".join(passage[5:54])),
         (4, "\n".join(passage)),
         (5, " ".join(passage).upper()),
         (6, f"{prose(60, 1)} {prose(60, 1)}"),
