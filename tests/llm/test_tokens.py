@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tillwise.llm.queries import TOKENIZER
 from tillwise.llm.tokens import CachingTokenizer
 
-TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0  　,.'!aesté語अ1", "  ", "'ll", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2009\u3000,.'!aesté語अ1", "  ", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=2), max_size=40).map("".join)
 
 
@@ -30,3 +30,11 @@ def test_ids_equal_those_of_whole_texts(both_tokenizers, texts):
     assert [np.frombuffer(cell, "<u2").tolist() for cell in cells.to_pylist()] == [
         library.encode(text, add_special_tokens=False).ids for text in texts
     ]
+
+
+def test_what_is_remembered_is_bounded_in_number_and_in_length(tokenizer_dir):
+    definition = Path(tokenizer_dir, TOKENIZER).read_text(encoding="utf-8")
+    caching = CachingTokenizer(definition, "<u2", capacity=50)
+    for number in range(200):
+        caching.encode(pa.array([f"word{number} {'語' * (40 + number)}"]))
+    assert 30 < len(caching._known) <= 51 and max(map(len, caching._known)) < 10

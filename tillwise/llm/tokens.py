@@ -15,7 +15,9 @@ from tillwise.llm.batches import from_cells, to_cells
 
 TEXT_BYTES_AT_ONCE = 4 << 20
 
-_REMEMBERED_WORDS = 1_300_000
+_REMEMBERED_WORDS = 600_000
+# In a script without spaces a whole paragraph is one word, which would only fill the memory.
+_LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 64
 
 
@@ -86,24 +88,28 @@ class CachingTokenizer:
                 known.popitem()
         cells = list(map(known.get, words))
         new = [place for place, cell in enumerate(cells) if cell is None]
-        self._learn([words[place] for place in new])
+        learned = self._encode_new([words[place] for place in new])
         for place in new:
-            cells[place] = known[words[place]]
+            word = words[place]
+            cells[place] = learned[word]
+            if len(word) <= _LONGEST_REMEMBERED:
+                known[word] = cells[place]
         return pa.array(cells, pa.binary())
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, strung together where that is safe, since every call has its price."""
-        joinable = []
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words, strung together where that is safe, since every call has its price."""
+        cells, joinable = {}, []
         for word in words:
             if word[0] in " \n" and not word[-1].isspace():
                 joinable.append(word)
             else:
-                self._known[word] = self._cell(word)
+                cells[word] = self._cell(word)
         strings = map("".join, batched(joinable, _WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(map(self._ids, strings)), self._dtype)
         _, byte_bounds = from_cells(pa.array(joinable, pa.string()), "u1")
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), byte_bounds, side="right")
-        self._known.update(zip(joinable, to_cells(ids, bounds).to_numpy(zero_copy_only=False)))
+        cells.update(zip(joinable, to_cells(ids, bounds).to_numpy(zero_copy_only=False)))
+        return cells
 
     def _cell(self, text: str) -> bytes:
         return np.array(self._ids(text), self._dtype).tobytes()
