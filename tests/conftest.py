@@ -12,8 +12,9 @@ from tillwise import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """As on a cluster, a task that fails is tried again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             # The tests run many short queries, for which the optimising compiler never pays off.
