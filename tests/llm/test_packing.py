@@ -75,6 +75,15 @@ def test_several_pools_pad_little_whatever_the_partitioning(spark, library_ids,
     assert same_rows(pack_documents(documents.repartition(2), encoder, 256, 300), pieces)
 
 
+def test_a_crowd_of_equal_rows_is_dealt_over_the_pools(spark, library_ids):
+    rows = [(None, None) if n % 3 == 0 else (n, " a" * (n % 50)) for n in range(3000)]
+    documents = table(spark, rows).repartition(20)
+    encoder, pools = standard_encoder(spark, end_id=1), 30
+    pieces = pack_documents(documents, encoder, 64, len(rows) // pools).collect()
+    checked_fills(pieces, rows, library_ids, 64)
+    assert max(Counter(piece.sequence_id % pools for piece in pieces).values()) < len(rows) / 9
+
+
 def test_odd_rows(spark, odd_documents, no_documents, library_ids):
     encoder = standard_encoder(spark, end_id=1)
     pieces = pack_documents(odd_documents, encoder).collect()

@@ -20,6 +20,9 @@ DOC_ID = "bigint(doc_id)"
 TEXT = "coalesce(text, '')"
 UTF8 = f"binary({TEXT})"
 KEY = ["doc_key", "variant"]
+# Splits rows that are equal in every column. Unlike a row number, it is the same when a task is
+# repeated and gets its rows in another order.
+PART = "spark_partition_id()"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

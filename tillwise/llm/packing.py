@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwise.llm.batches import bounded, from_cells, per_row, ranks_in_runs, to_cells
-from tillwise.llm.documents import DOC_ID, UTF8, keyed
+from tillwise.llm.documents import DOC_ID, PART, UTF8, keyed, settle
 from tillwise.llm.tokens import TEXT_BYTES_AT_ONCE, TextEncoder
 from tillwise.operators.relational import derive, project, summarize
+from tillwise.operators.skew import lookup
 
 WINDOW = 2048
 DOCUMENTS_PER_POOL = 4096
@@ -35,7 +36,8 @@ def pack_documents(
 
     A piece has its ``doc_id``, the ``start`` and ``length`` of its share of that document's
     ``doc_tokens``, those ``ids`` as little-endian unsigned 32-bit numbers, a ``sequence_id``, and
-    its ``offset`` there, gapless from 0. The result doesn't depend on how the input is partitioned.
+    its ``offset`` there, gapless from 0. The result doesn't depend on how the input is partitioned,
+    unless more than ``documents_per_pool`` rows share an id.
 
     A null or empty text is the end id alone. Pieces of equal length go in order of id, nulls last.
     A repeated row is packed each time, other columns are not read, and no rows give no pieces.
@@ -43,7 +45,7 @@ def pack_documents(
     if window < 1:
         raise ValueError("window must be positive")
     pools = max(ceil(documents.count() / documents_per_pool), 1)
-    texts = keyed(documents, doc_id=DOC_ID, text=UTF8).drop("doc_key")
+    texts = _split_crowds(keyed(documents, doc_id=DOC_ID, text=UTF8), documents_per_pool)
     pieces = texts.mapInArrow(partial(_cut, encoder, window), f"{_PIECE}, variant bigint")
     pooled = derive(pieces, pool=f"pmod(xxhash64(doc_id, variant, start), {pools})")
     ordered = pooled.repartition("pool").sortWithinPartitions(
@@ -106,6 +108,17 @@ class OpenSequences:
             tree[node] = max(tree[2 * node], tree[2 * node + 1])
 
 
+def _split_crowds(texts: DataFrame, limit: int) -> DataFrame:
+    """Where over ``limit`` rows share an id, give the copies in each partition their own variant.
+
+    Equal rows would otherwise all go to one pool, however many they are.
+    """
+    crowded = settle(summarize(texts, ["doc_key"], crowded=f"count(*) > {limit}").where("crowded"))
+    marked = lookup(derive(texts, part=PART), crowded, ["doc_key"], ["variant", "part"])
+    variant = "if(crowded, xxhash64(variant, part), variant)"
+    return project(marked, "doc_id", "text", variant=variant)
+
+
 def _cut(
     encoder: TextEncoder, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
