@@ -84,6 +84,16 @@ def test_round_trip_through_many_files_and_blocks(spark, tmp_path, library_ids,
         write_token_files(table(spark, rows), encoder, str(tmp_path))
 
 
+def test_a_crowd_of_equal_rows_is_shared_by_several_tasks(spark, tmp_path, library_ids, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(600, "the same") if n % 3 == 0 else (n, f"text {n}") for n in range(1200)]
+    documents = table(spark, rows).repartition(12)
+    write_token_files(documents, standard_encoder(spark, end_id=0), str(tmp_path))
+    files = spark.read.parquet(str(tmp_path / "manifest.parquet")).collect()
+    assert max(file.documents for file in files) < len(rows) / 5
+    assert_round_trip(spark, tmp_path, rows, library_ids)
+
+
 def test_odd_rows_and_a_damaged_file(spark, odd_documents, tmp_path, library_ids):
     write_token_files(odd_documents, standard_encoder(spark, end_id=0), str(tmp_path))
     assert_round_trip(spark, tmp_path, odd_rows(), library_ids)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm.batches import bounded, from_cells, to_cells
-from tillwise.llm.documents import DOC_ID, KEY, UTF8, keyed, settle
+from tillwise.llm.documents import DOC_ID, KEY, PART, UTF8, keyed, settle
 from tillwise.llm.folders import MANIFEST, create_file, new_folder, open_file, spread_files
 from tillwise.llm.huffman import HuffmanCode, code_lengths
 from tillwise.llm.tokens import TEXT_BYTES_AT_ONCE, TextEncoder
@@ -67,8 +67,9 @@ def write_token_files(
     spark = documents.sparkSession
     uri = new_folder(spark, folder)
     with scratch_scope(spark):
-        texts = keyed(documents, doc_id=DOC_ID, text=UTF8)
-        ordered = texts.repartitionByRange(*KEY).sortWithinPartitions(*KEY).drop(*KEY)
+        texts = derive(keyed(documents, doc_id=DOC_ID, text=UTF8), part=PART)
+        ranges = texts.repartitionByRange(*KEY, "part")
+        ordered = ranges.sortWithinPartitions(*KEY).select("doc_id", "text")
         encoded = ordered.mapInArrow(partial(_tokenize, encoder), "doc_id bigint, ids binary")
         tokens = settle(derive(encoded, place="monotonically_increasing_id()"), "snappy")
 
