@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import odd_rows, prose, same_rows, table, words
-from tillwise.llm.quality import Band, QualityRules, assess_quality, drop_low_quality
+from tillwise.llm.quality import Band, QualityRules, assess_quality, drop_low_quality, fit_bands
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
@@ -90,6 +90,33 @@ def test_each_length_has_its_own_band(spark):
         QualityRules(bands=bands[1:])
 
 
+def test_a_fitted_limit_holds_for_the_lengths_that_have_enough_different_texts(spark):
+    texts = [prose(300, seed)[:1100] for seed in range(3)]
+    copies = [texts[0]] * 20 + [prose(900, 9)] * 20
+    ratios = [row.ratio for row in assess_quality(table(spark, enumerate(texts))).collect()]
+    fitted = fit_bands(table(spark, enumerate(texts + copies)), tail=0.5, margin=0.1, min_texts=3)
+    limit = pytest.approx(0.9 * round(sorted(ratios)[1], 3))
+    assert fitted.band(1024) == fitted.band(1279) == (1024, limit, 0.74)
+    for size in (0, 1023, 1280, len(copies[-1]), 10**9):
+        assert fitted.band(size)[1:] == QualityRules().band(size)[1:]
+
+
+def test_fitted_bands_on_held_out_documents(spark, data_dir):
+    documents, labels = (
+        spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels")
+    )
+    passed = drop_low_quality(documents.join(labels, "doc_id"))
+    fitted = fit_bands(passed.where("quality = 1 AND doc_id % 2 = 0"))
+    judged = assess_quality(passed.where("doc_id % 2 = 1"), fitted).join(labels, "doc_id")
+    counts = Counter(map(tuple, judged.select("quality", "kept").collect()))
+    assert counts[1, False] < 0.005 * counts[1, True]
+    assert counts[0, False] > counts[0, True]
+
+
+def test_too_few_texts_leave_the_bands_as_they_are(odd_documents, no_documents):
+    assert fit_bands(odd_documents) == fit_bands(no_documents) == QualityRules()
+
+
 def test_odd_rows(odd_documents):
     expected = [plain_base(*row) for row in odd_rows()]
     assert same_rows(assess_quality(odd_documents).select(BASE), expected)
