@@ -60,6 +60,12 @@ def test_other_versions_and_loose_talk_are_not_matched():
     assert licenses("He studied at MIT under the new license, and reserved all rights.") == []
 
 
+def test_identifier_tags_in_source_files():
+    assert licenses("// SPDX-License-Identifier: GPL-2.0-only\n#include <a.h>") == ["GPL-2.0"]
+    assert licenses("# SPDX-License-Identifier: CC-BY-NC-SA-4.0") == ["CC-BY-NC-SA-4.0"]
+    assert licenses("# SPDX-License-Identifier: BSD-4-Clause") == []
+
+
 def test_every_occurrence_is_reported():
     assert licenses("All rights reserved. " * 50) == ["LicenseRef-All-Rights-Reserved"] * 50
 

@@ -94,7 +94,13 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 """
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+_IDENTIFIERS = dict.fromkeys(identifier for identifier, *_ in _NAMES + _COMMONS_NAMES)
+
 TEMPLATES = (
+    *(
+        Template(identifier, "tag", f"SPDX-License-Identifier: {identifier}", f"SPDX {identifier}")
+        for identifier in (*_IDENTIFIERS, "Unlicense")
+    ),
     *(
         Template(identifier, "mention", f"{verb} under {name}", required)
         for identifier, name, required in _NAMES + _COMMONS_NAMES
