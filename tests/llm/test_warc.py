@@ -131,6 +131,14 @@ def test_files_roll_over_and_only_those_of_the_manifest_count(spark, tmp_path):
     assert read_warc(spark, str(tmp_path), strict=False).where("error IS NOT NULL").count() == 1
 
 
+def test_a_page_id_that_is_no_64_bit_integer_is_null(spark, tmp_path):
+    stated = [-(2**63), 2**63 - 1, 2**63, "9" * 5000, "home", ""]
+    archive = b"".join(member(b"text", fields=f"Page-ID: {value}\r\n") for value in stated)
+    (tmp_path / "other.warc.gz").write_bytes(archive)
+    found = read_warc(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [row.page_id for row in found] == [*stated[:2], None, None, None, None]
+
+
 def test_no_rows(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path), NOON)
     assert index_pages(read_warc(spark, str(tmp_path))).collect() == []

@@ -1,6 +1,7 @@
 """Web pages as WARC archives, in which a payload that many pages share is stored once."""
 
 import io
+import re
 import string
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -191,13 +192,12 @@ def _file_records(uri: str, name: str, listed_bytes: int) -> Iterator[Record]:
 
 def _row(file: str, record: Record) -> dict:
     field = record.fields.get
-    page_id = field("page-id", "")
     return {
         "file": file,
         "offset": record.offset,
         "record_type": field("warc-type"),
         "record_id": field("warc-record-id"),
-        "page_id": int(page_id) if page_id.removeprefix("-").isdecimal() else None,
+        "page_id": _page_id(field("page-id", "")),
         "url": field("warc-target-uri"),
         "captured_at": field("warc-date"),
         "refers_to_record": field("warc-refers-to"),
@@ -205,3 +205,9 @@ def _row(file: str, record: Record) -> dict:
         "payload": record.payload,
         "error": record.error,
     }
+
+
+def _page_id(stated: str) -> int | None:
+    """Archives from elsewhere may use the field for anything; only a 64-bit integer is an id."""
+    is_id = re.fullmatch(r"-?[0-9]{1,19}", stated) and -(2**63) <= int(stated) < 2**63
+    return int(stated) if is_id else None
