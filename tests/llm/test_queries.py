@@ -4,6 +4,7 @@ import zlib
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpus import plain_fingerprint, same_rows
 from tillwise.llm import queries, statements
@@ -47,6 +48,37 @@ def texts(spark, source):
     return dict(queries.read_table(spark, source, "documents").select("doc_id", "text").collect())
 
 
+@pytest.fixture
+def lost_tasks(spark, monkeypatch, tmp_path):
+    """Every task that scans a table or maps batches fails once, after it has done its work.
+
+    Gives a folder in which each failure leaves a file.
+    """
+    frames, read_table = type(spark.range(0)), queries.read_table
+    map_in_arrow = frames.mapInArrow
+
+    def map_and_fail(frame, function, schema):
+        def attempt(batches):
+            yield from function(batches)
+            if (task := TaskContext.get()).attemptNumber() == 0:
+                (tmp_path / str(task.taskAttemptId())).touch()
+                raise OSError("This failure is made up for the test")
+
+        return map_in_arrow(frame, attempt, schema)
+
+    def read_and_fail(*arguments):
+        rows = read_table(*arguments)
+        return map_and_fail(rows, iter, rows.schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", map_and_fail)
+    monkeypatch.setattr(queries, "read_table", read_and_fail)
+    return tmp_path
+
+
+def frozen(frame):
+    return frame.selectExpr("to_json(struct(*))")
+
+
 def checksum(ids):
     return zlib.crc32(b"".join(number.to_bytes(4, "little") for number in ids))
 
@@ -66,6 +98,12 @@ def test_rows_equal_the_sql(results, source, name):
         assert same_rows(results[name].select(expected.columns), expected.fetchall())
 
 
+@pytest.mark.parametrize("name", LEADING_COLUMNS)
+def test_repeated_tasks_change_no_result(spark, source, results, lost_tasks, name):
+    assert same_rows(frozen(getattr(queries, name)(spark, source)), frozen(results[name]).collect())
+    assert any(lost_tasks.iterdir())
+
+
 def test_checksums_and_fingerprints(results, texts, library_ids):
     def per_document(name, column, value, condition="true"):
         found = results[name].where(condition).select("doc_id", column)
