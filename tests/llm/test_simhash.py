@@ -86,6 +86,17 @@ def test_chains_of_small_edits_form_one_group(spark):
     assert same_rows(group_near_duplicates(table(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_one_row_stays_of_a_leader_that_repeats(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    often, once = prose(50, 1), prose(50, 2)
+    rows = [(1 + n % 2, often, f"site {n % 7}") for n in range(300)] + [(3, once, None)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = sorted(drop_near_duplicates(documents).collect())
+    assert [row.doc_id for row in kept] == [1, 3] and set(kept) <= set(rows)
+    assert same_rows(drop_near_duplicates(documents.repartition(2, "source")), kept)
+
+
 def test_odd_rows(odd_documents):
     assert same_rows(group_near_duplicates(odd_documents), plain_groups(odd_rows()))
     kept = drop_near_duplicates(odd_documents)

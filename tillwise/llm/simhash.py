@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tillwise.llm.batches import per_row, portions, ranks_in_runs
-from tillwise.llm.documents import DOC_ID, KEY, UTF8, keyed, settle
+from tillwise.llm.documents import DOC_ID, KEY, PART, UTF8, attach, keyed, settle
 from tillwise.operators.components import connected_components
 from tillwise.operators.relational import derive, project, summarize
 from tillwise.operators.skew import lookup, top_rows
@@ -76,9 +76,13 @@ def drop_near_duplicates(
     """
     grouped = _with_leaders(documents, shingle_words, max_distance, tile_size)
     leading = grouped.where("doc_key = leader.doc_key AND variant = leader.variant")
-    rows = keyed(documents, row="struct(*)", content="xxhash64(string(struct(*)))")
-    once = top_rows(rows, KEY, ["content"], 1)
-    return once.join(settle(leading.select(*KEY).distinct()), KEY, "semi").select("row.*")
+    leaders = settle(summarize(leading, KEY, copies="count(*)"))
+    # Choosing among rows sorts their texts, so it is done only for the leaders that repeat.
+    repeated = settle(leaders.where("copies > 1"))
+    rows = derive(keyed(documents, row="struct(*)"), part=PART)
+    single, tied = (lookup(rows, repeated, KEY, ["part"], how) for how in ("anti", "semi"))
+    chosen = top_rows(tied, KEY, ["xxhash64(string(row))"], 1)
+    return attach(single, leaders, "semi").select("row.*").union(chosen.select("row.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
