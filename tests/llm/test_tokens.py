@@ -37,4 +37,5 @@ def test_what_is_remembered_is_bounded_in_number_and_in_length(tokenizer_dir):
     caching = CachingTokenizer(definition, "<u2", capacity=50)
     for number in range(200):
         caching.encode(pa.array([f"word{number} {'語' * (40 + number)}"]))
-    assert 30 < len(caching._known) <= 51 and max(map(len, caching._known)) < 10
+    known = caching._known.to_pylist()
+    assert 30 < len(known) <= 50 and max(map(len, known)) < 10

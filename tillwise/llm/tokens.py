@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -64,7 +64,7 @@ class CachingTokenizer:
         self._tokenizer.no_padding()
         self._dtype = dtype
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+        self._known = self._known_cells = pa.array([], pa.binary())
         self._token_bytes = _token_sizes(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -76,40 +76,39 @@ class CachingTokenizer:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = to_cells(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, ends = from_cells(self._cells(distinct).take(words.indices), self._dtype)
+        ids, ends = from_cells(self._cells(words.dictionary).take(words.indices), self._dtype)
         return to_cells(ids, ends[np.searchsorted(cuts, bounds)])
 
-    def _cells(self, words: list[str]) -> pa.Array:
-        known = self._known
-        # Common words come early, so it is the latest ones that make room.
-        while len(known) > self._capacity:
-            for _ in range(len(known) // 4 + 1):
-                known.popitem()
-        cells = list(map(known.get, words))
-        new = [place for place, cell in enumerate(cells) if cell is None]
-        learned = self._encode_new([words[place] for place in new])
-        for place in new:
-            word = words[place]
-            cells[place] = learned[word]
-            if len(word) <= _LONGEST_REMEMBERED:
-                known[word] = cells[place]
-        return pa.array(cells, pa.binary())
-
-    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+    def _cells(self, words: pa.Array) -> pa.Array:
+        # The words at hand are the fewer, so it is they that go into the hash table.
+        places = pc.index_in(self._known, value_set=words)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), found)
+        unknown = words.take(new)
+        learned = self._encode_new(unknown)
+        cells = pa.concat_arrays([self._known_cells.filter(places.is_valid()), learned])
+        self._remember(unknown, learned)
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([found, new])] = np.arange(len(words))
+        return cells.take(order)
+
+    def _remember(self, words: pa.Array, cells: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        # Common words come early, so it is the latest quarter that makes room.
+        stay = min(len(self._known), max(self._capacity - len(short), self._capacity * 3 // 4))
+        short = short[: self._capacity - stay]
+        self._known = pa.concat_arrays([self._known[:stay], words.take(short)])
+        self._known_cells = pa.concat_arrays([self._known_cells[:stay], cells.take(short)])
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
         """Encode words, strung together where that is safe, since every call has its price."""
-        cells, joinable = {}, []
-        for word in words:
-            if word[0] in " \n" and not word[-1].isspace():
-                joinable.append(word)
-            else:
-                cells[word] = self._cell(word)
-        strings = map("".join, batched(joinable, _WORDS_PER_CALL))
+        data, bounds = from_cells(words, "u1")
+        begins_call = ~_word_ends(data)[bounds]
+        begins_call[::_WORDS_PER_CALL] = begins_call[-1] = True
+        strings = to_cells(data, bounds[begins_call]).cast(pa.string()).to_pylist()
         ids = np.fromiter(chain.from_iterable(map(self._ids, strings)), self._dtype)
-        _, byte_bounds = from_cells(pa.array(joinable, pa.string()), "u1")
-        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), byte_bounds, side="right")
-        cells.update(zip(joinable, to_cells(ids, bounds).to_numpy(zero_copy_only=False)))
-        return cells
+        byte_ends = np.cumsum(self._token_bytes[ids])
+        return to_cells(ids, np.searchsorted(byte_ends, bounds, side="right"))
 
     def _cell(self, text: str) -> bytes:
         return np.array(self._ids(text), self._dtype).tobytes()
