@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.llm.batches import per_row, portions, ranks_in_runs
 from tillwise.llm.documents import DOC_ID, KEY, PART, UTF8, attach, keyed, settle
+from tillwise.llm.forests import spanning_forest
 from tillwise.operators.components import connected_components
 from tillwise.operators.relational import derive, project, summarize
 from tillwise.operators.skew import lookup, top_rows
@@ -200,23 +201,10 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             one = seekers[seeker_at[rows][row] + seeker]
             other = members[member_at[rows][row] + member]
             close = np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance
-            forest = _spanning_forest(np.hstack([forest, [one[close], other[close]]]))
+            forest = spanning_forest(np.hstack([forest, [one[close], other[close]]]))
         yield pa.record_batch({"node": forest[0], "other": forest[1]})
 
 
-def _spanning_forest(edges: np.ndarray) -> np.ndarray:
-    """One edge from every node to the least node that the given edges connect it with."""
-    nodes, ends = np.unique(edges, return_inverse=True)
-    one, other = ends
-    roots = np.arange(len(nodes))
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return np.stack([nodes[roots], nodes])[:, nodes[roots] != nodes]
-
-
 def _mask(bits: Iterable[int]) -> int:
     """The signed 64-bit number with these bits set."""
     return sum(-(1 << bit) if bit == 63 else 1 << bit for bit in bits)

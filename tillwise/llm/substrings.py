@@ -6,7 +6,6 @@ duplicate spans. Greed can also cut a long repeat into two short factors, so eve
 checked for a repeat that reaches across it.
 """
 
-import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -18,11 +17,11 @@ from pyspark.sql import functions as F
 from tillwise.llm.batches import per_row
 from tillwise.llm.documents import DOC_ID, KEY, TEXT, attach, keyed, settle_result, words_of
 from tillwise.llm.reference_blocks import BLOCKS_PER_ANCHOR, reference_matches
+from tillwise.llm.words import cut_spans, merge_spans
 from tillwise.operators.relational import project, summarize
 
 MIN_WORDS = 50
 
-_WORD = re.compile(r"\S+", re.ASCII)
 _PARSE = """
     factors array<struct<start bigint, length bigint, source_id bigint, source_start bigint>>,
     spans array<struct<start bigint, end bigint>>
@@ -126,7 +125,7 @@ def factorize(matches: Iterable[Match], min_words: int) -> tuple[list[tuple], li
         across = (match for match in reaching if match.start < position)
         spans += [match[:2] for match in across if match.end - match.start >= min_words]
         position = end
-    return factors, _merged(spans)
+    return factors, merge_spans(spans)
 
 
 def _chained(found: list[dict]) -> Iterator[Match]:
@@ -137,24 +136,11 @@ def _chained(found: list[dict]) -> Iterator[Match]:
         return source["doc_key"], source["variant"], source["start"] - match["start"]
 
     for (source_id, _, shift), parts in groupby(sorted(found, key=diagonal), key=diagonal):
-        runs = _merged((part["start"], part["start"] + part["length"]) for part in parts)
+        runs = merge_spans((part["start"], part["start"] + part["length"]) for part in parts)
         yield from (Match(start, end, source_id, shift) for start, end in runs)
 
 
-def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    merged = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
-
-
 def _cut(text: str | None, spans: list[dict] | None) -> str | None:
     if text is None:
         return None
-    word_at = [*(word.start() for word in _WORD.finditer(text)), len(text)]
-    resumes = [0, *(word_at[span["end"]] for span in spans)]
-    stops = [*(word_at[span["start"]] for span in spans), len(text)]
-    return "".join(text[resume:stop] for resume, stop in zip(resumes, stops))
+    return cut_spans(text, [(span["start"], span["end"]) for span in spans])

@@ -1,6 +1,7 @@
 """Words of a text, for code inside tasks: hashed as they stand, or folded for loose matching."""
 
 import re
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -9,6 +10,7 @@ import xxhash
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
+_WORD = re.compile(r"\S+", re.ASCII)
 # Kana and ideographs are written without spaces, so each of them counts as a word.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _LOOSE_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
@@ -20,6 +22,25 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The fewest spans that cover the same places, in order. Ends are excluded."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def cut_spans(text: str, spans: Sequence[tuple[int, int]]) -> str:
+    """The text without these merged spans of words, and without the white space behind them."""
+    word_at = [*(word.start() for word in _WORD.finditer(text)), len(text)]
+    resumes = [0, *(word_at[end] for _, end in spans)]
+    stops = [*(word_at[start] for start, _ in spans), len(text)]
+    return "".join(text[resume:stop] for resume, stop in zip(resumes, stops))
+
+
 class RunHashes:
     """Polynomial hashes of any runs of hashed words, each in constant time."""
 
