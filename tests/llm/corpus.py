@@ -134,3 +134,21 @@ def plain_kept_words(rows, width=50):
         gone = {place for at in starts for place in range(at, at + width)}
         kept.append([word for place, word in enumerate(tokens) if place not in gone])
     return kept
+
+
+def plain_runs(tokens, min_length=12):
+    """Each periodic run's start, length and period, from a look at every lag and place."""
+    tokens, periods = np.unique(tokens, return_inverse=True)[1], {}
+    for lag in range(1, len(tokens) // 2 + 1):
+        changes = np.flatnonzero(np.diff(tokens[lag:] == tokens[:-lag], prepend=0, append=0))
+        stretches = changes.reshape(-1, 2) + [0, lag]
+        for start, end in stretches[np.diff(stretches)[:, 0] >= max(min_length, 2 * lag)].tolist():
+            periods.setdefault((start, end), lag)
+    runs = [(start, end - start, period) for (start, end), period in periods.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def plain_collapse(tokens, runs):
+    """The words that lie in no run after its first period."""
+    gone = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(tokens) if at not in gone]
