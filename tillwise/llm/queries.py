@@ -1,7 +1,8 @@
 """Each corpus operator applied to the whole tables of a folder, with its production parameters.
 
-The folder holds ``documents``, ``pages`` and ``benchmark`` as Parquet. Where an operator gives
-texts or files, its query reports their sizes and digests, by which runs can be compared.
+The folder holds ``documents``, ``embeddings``, ``pages`` and ``benchmark`` as Parquet. Where an
+operator gives texts or files, its query reports their sizes and digests, by which runs can be
+compared.
 """
 
 import os
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.documents import DOC_ID, TEXT, UTF8, words_of
+from tillwise.llm.embeddings import group_near_vectors
 from tillwise.llm.language_model import score_documents
 from tillwise.llm.licenses import scan_licenses
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.quality import assess_quality
+from tillwise.llm.resampling import rank_by_importance
 from tillwise.llm.sharding import assign_shards, number_slots
 from tillwise.llm.simhash import group_near_duplicates
 from tillwise.llm.substrings import find_repeats
@@ -130,3 +133,14 @@ def token_file_round_trip(spark: SparkSession, source: str, output: str | None =
     write_token_files(read_table(spark, source, "documents"), encoder, folder)
     documents = read_token_files(spark, folder)
     return project(documents, "doc_id", "start", "n_tokens", ids_crc32="crc32(ids)")
+
+
+def embedding_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and the first vector of its group."""
+    return group_near_vectors(read_table(spark, source, "embeddings"))
+
+
+def importance_ranks(spark: SparkSession, source: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank in a draw of one in ten."""
+    documents, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return rank_by_importance(documents, benchmark)
