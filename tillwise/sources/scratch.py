@@ -65,13 +65,18 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether the frame is within the session's broadcast limit, judging by the files it reads.
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size of a frame, judging by the files it reads.
 
     The estimate assumes that filters and aggregates remove no rows and that joins multiply them.
     """
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the frame's ``estimated_bytes`` are within the session's broadcast limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(frame) <= limit
 
 
 def reuse(frame: DataFrame) -> DataFrame:
