@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from functools import cache
+from itertools import accumulate
 from math import inf
 
 import numpy as np
@@ -12,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 _SYLLABLES = "an ber co da el fi gor hu in jo ka lem mi nor op pra qui ros sta tu ul ven wi".split()
+_ZIPF = list(accumulate(1 / rank for rank in range(2, 5002)))
 _INNER_NAMES = """
     doc_key variant row content ord salt start length spans factors matches fingerprint kept ids
     pool block place slice_no rank copy found leader anchor trains page payload original a.b
@@ -20,15 +22,13 @@ _INNER_NAMES = """
 
 def prose(words, seed):
     """Invented words with the frequencies of a natural language."""
-    vocabulary = _vocabulary()
-    weights = [1 / rank for rank in range(2, len(vocabulary) + 2)]
-    return " ".join(random.Random(seed).choices(vocabulary, weights, k=words))
+    return " ".join(random.Random(seed).choices(_vocabulary(), cum_weights=_ZIPF, k=words))
 
 
 @cache
 def _vocabulary():
     chance = random.Random(0)
-    return ["".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(5000)]
+    return ["".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in _ZIPF]
 
 
 @cache

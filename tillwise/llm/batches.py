@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 _ROWS_AT_ONCE = 256
+_POWERS_OF_128 = 128 ** np.arange(1, 9)
 
 
 def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
@@ -74,3 +75,26 @@ def from_cells(cells: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarra
     bounds = np.frombuffer(offsets, np.int64, len(cells) + 1, 8 * cells.offset)
     values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
     return values, (bounds - bounds[0]) // values.itemsize
+
+
+def to_varints(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """``to_cells`` for numbers from 0 up, of which most are small: seven bits go into each byte.
+
+    The lowest bits come first, and the top bit of a byte says that it continues a number.
+    """
+    large = np.flatnonzero(numbers > 127)
+    which, digit = ranks_in_runs(np.searchsorted(_POWERS_OF_128, numbers[large], side="right"))
+    owners = large[which]
+    further = (numbers[owners] >> 7 * (digit + 1)).astype(np.uint8) | 128
+    data = np.insert(numbers.astype(np.uint8) & 127, owners + 1, further)
+    return to_cells(data, bounds + np.searchsorted(owners, bounds))
+
+
+def from_varints(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All numbers in a column that ``to_varints`` made."""
+    data, _ = from_cells(cells, "u1")
+    numbers, further = data[data < 128].astype(np.int64), np.flatnonzero(data > 127)
+    owners = further - np.arange(1, len(further) + 1)
+    digit = np.arange(1, len(further) + 1) - np.searchsorted(owners, owners)
+    np.add.at(numbers, owners, (data[further] & 127).astype(np.int64) << 7 * digit)
+    return numbers

@@ -9,12 +9,14 @@ A table of documents has an integer ``doc_id`` and a ``text``. Unless an operato
 - An empty table gives an empty result with the usual columns.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.relational import project
-from tillwise.sources.scratch import materialize, scratch_folder, scratch_scope
+from tillwise.operators.relational import derive, project, summarize
+from tillwise.sources.scratch import estimated_bytes, materialize, scratch_folder, scratch_scope
 
 DOC_ID = "bigint(doc_id)"
 TEXT = "coalesce(text, '')"
@@ -23,9 +25,16 @@ KEY = ["doc_key", "variant"]
 # Splits rows that are equal in every column. Unlike a row number, it is the same when a task is
 # repeated and gets its rows in another order.
 PART = "spark_partition_id()"
+ROWS_PER_SALT = 4096
 
+_MOST_CROWDS = 1024
+_HASHED_BYTES_PER_TASK = 4 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session in which tables are being settled: how many, and what the setting was before.
+_settling: dict[SparkSession, tuple[int, str]] = {}
+_settling_lock = Lock()
+
 
 def keyed(documents: DataFrame, /, **computed: str) -> DataFrame:
     """The computed columns behind a ``KEY`` that is never null, to join and to sort by.
@@ -40,9 +49,35 @@ def keyed(documents: DataFrame, /, **computed: str) -> DataFrame:
     )
 
 
-def attach(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join written findings, one per ``KEY``, to ``keyed`` rows without sorting their texts."""
-    return rows.join(findings.hint("shuffle_hash"), KEY, how)
+def attach(
+    rows: DataFrame, findings: DataFrame, how: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Join written findings, one per ``KEY``, to ``keyed`` rows, of which many may be equal.
+
+    The commonest ids are counted from their column alone, and their rows split by input partition.
+    No other id can hold a thousandth of the rows. A hash join spares sorting the texts but cannot
+    spill, so it is asked for only if a task's share of the findings is small.
+    """
+    sizes = summarize(rows, ["doc_key"], salts=f"int(ceil(count(*) / {rows_per_salt}))")
+    crowds = sizes.where("salts > 1").orderBy("salts", ascending=False).take(_MOST_CROWDS)
+    listed = ", ".join(f"{doc_key}L, {salts}" for doc_key, salts in crowds)
+    salts = f"nvl(map({listed})[doc_key], 1)" if crowds else "1"
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = estimated_bytes(findings) <= tasks * _HASHED_BYTES_PER_TASK
+    copies = derive(findings, salt=f"explode(sequence(0, {salts} - 1))")
+    salted = derive(rows, salt=f"pmod({PART}, {salts})")
+    joined = salted.join(copies.hint("shuffle_hash" if hashed else "merge"), [*KEY, "salt"], how)
+    return joined.drop("salt")
+
+
+def least_hashed(rows: DataFrame, column: str, distinct: int, wanted: int) -> DataFrame:
+    """A repeatable sample: a row for each of the least ``wanted`` among ``distinct`` 64-bit hashes.
+
+    A filter first leaves only a few more than are wanted, so no task has many to sort.
+    """
+    share = min((1.1 * wanted + 50) / max(distinct, 1), 1)
+    drawn = rows.where(f"{column} <= {round(share * 2**64) - 2**63 - 1}")
+    return drawn.dropDuplicates([column]).orderBy(column).limit(wanted)
 
 
 def words_of(text: str) -> str:
@@ -55,15 +90,10 @@ def settle(frame: DataFrame, compression: str = "zstd", folder: str | None = Non
 
     Those files are as large as the corpus, and would otherwise stay until a garbage collection.
     """
-    settings = frame.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
     # A row can hold megabytes, so the writer must look at its buffers after every one.
     buffers = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
-    try:
+    with _releasing_shuffles(frame.sparkSession):
         return materialize(frame, folder=folder, compression=compression, **buffers)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
 
 
 def settle_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -71,3 +101,21 @@ def settle_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
     folder = scratch_folder(spark)
     with scratch_scope(spark):
         return settle(compute(), folder=folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so it is put back when the last thread is done."""
+    with _settling_lock:
+        callers, earlier = _settling.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _settling[spark] = callers + 1, earlier
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _settling_lock:
+            callers, earlier = _settling.pop(spark)
+            if callers > 1:
+                _settling[spark] = callers - 1, earlier
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, earlier)

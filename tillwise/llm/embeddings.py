@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from tillwise.llm.batches import from_cells, to_cells
-from tillwise.llm.documents import PART, settle, settle_result
+from tillwise.llm.documents import PART, least_hashed, settle, settle_result
 from tillwise.llm.forests import join_trees
 from tillwise.llm.quantizers import FINE_WORDS, SAMPLES_PER_WORD, InvertedIndex
 from tillwise.operators.components import connected_components
@@ -104,10 +104,7 @@ def fit_index(vectors: DataFrame, distinct: int, search: VectorSearch) -> Invert
     """Fit an index to those of so many distinct vectors whose ``digest_high`` is least."""
     words = ceil(sqrt(distinct / search.list_size))
     wanted = min(search.sample_size, SAMPLES_PER_WORD * max(words, FINE_WORDS))
-    # The filter leaves a few more than are wanted, so that no task has many to sort.
-    share = min((1.1 * wanted + 50) / distinct, 1)
-    drawn = vectors.where(f"digest_high <= {round(share * 2**64) - 2**63 - 1}")
-    sample = drawn.dropDuplicates(_DIGEST).orderBy(*_DIGEST).limit(wanted).select("vector")
+    sample = least_hashed(vectors, "digest_high", distinct, wanted).select("vector")
     units = _units(sample.toArrow()["vector"])
     return InvertedIndex.fit(units, words, search.min_cosine, search.recall)
 
