@@ -46,8 +46,8 @@ def test_bit_parallel_distances_equal_the_matrix(pattern, words):
     assert list(edit_distances(pattern, words)) == list(plain_distances(pattern, words))
 
 
-@pytest.mark.parametrize("block_characters", [1 << 20, 150])
-def test_no_occurrence_within_the_budget_is_missed(spark, block_characters):
+@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(filter_bytes=8), MatchRules(9)])
+def test_no_occurrence_within_the_budget_is_missed(spark, without_broadcasts, rules):
     chance = random.Random(1)
     items = [chance.choices("abcdef", k=chance.randint(8, 30)) for _ in range(12)]
     documents = [
@@ -60,14 +60,14 @@ def test_no_occurrence_within_the_budget_is_missed(spark, block_characters):
         (doc_id, item_id, distance)
         for doc_id, tokens in enumerate(documents)
         for item_id, item in enumerate(items)
-        if (distance := min(plain_distances(item, tokens))) <= len(item) // 5
+        if (distance := min(plain_distances(item, tokens))) <= len(item) * rules.edit_percent // 100
     ]
     found = find_contamination(
         table(spark, enumerate(map(" ".join, documents))),
         benchmark(spark, enumerate(map(" ".join, items))),
-        MatchRules(block_characters=block_characters),
+        rules,
     )
-    assert 50 < len(expected) < 140
+    assert 2.5 * rules.edit_percent < len(expected) < 140
     assert same_rows(found.selectExpr("doc_id", "inline(matches)").drop("start", "end"), expected)
 
 
@@ -88,18 +88,49 @@ def test_scripts_without_spaces_are_matched_by_character(spark):
     assert same_rows(found.select("doc_id", "contaminated"), [(1, True), (2, False)])
 
 
+def test_items_too_short_for_an_edit_must_occur_exactly(spark):
+    items = benchmark(spark, [(1, "Quillby"), (4, "the old town hall")])
+    texts = ["Near QUILLBY.", "in the old town-hall", "Quillbys", "the new town hall", "the old"]
+    found = find_contamination(table(spark, enumerate([*texts, "town hall"])), items)
+    assert same_rows(found.selectExpr("doc_id", "explode(matches.item_id)"), [(0, 1), (1, 4)])
+
+
+def test_a_large_benchmark_takes_no_more_scans_and_no_larger_broadcast(spark, monkeypatch):
+    items = [f"which of these t{n % 20} q{n} {prose(12, n)}" for n in range(20_000)]
+    texts = [f"{prose(30, -n)} {items[n * 97] if n % 2 else 'none of these'}" for n in range(200)]
+    scanned, sent = spark.sparkContext.accumulator(0), []
+    broadcast = spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda it: sent.append(it) or broadcast(it))
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    documents = table(spark, enumerate(texts)).mapInArrow(counted, "doc_id bigint, text string")
+    suite, rules = benchmark(spark, enumerate(items)), MatchRules(filter_bytes=4096)
+    found = find_contamination(documents, suite, rules)
+    expected = [(n, n * 97) for n in range(1, 200, 2)]
+    assert same_rows(found.selectExpr("doc_id", "explode(matches.item_id)"), expected)
+    assert (scanned.value, [it.cells.nbytes for it in sent]) == (len(texts), [4096])
+    assert len(drop_contaminated(documents, suite, rules).collect()) == 100
+    assert scanned.value == 3 * len(texts)
+
+
 def test_odd_rows(spark, odd_documents):
-    passage = prose(80, "passage")
-    short = " ".join(prose(120, 1).split()[:4])
+    passage, short = prose(80, "passage"), " ".join(prose(60, 8).split()[:4])
     rows = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (4, "?"), (5, short)]
     items = benchmark(spark, rows)
+
+    def held(text):
+        return "[null, 1]" if passage in str(text) else "[5]" if short in str(text) else "[]"
+
     found = find_contamination(odd_documents, items).selectExpr("doc_id", "string(matches.item_id)")
-    expected = [(key, "[null, 1]" if passage in (text or "") else "[]") for key, text in odd_rows()]
-    assert same_rows(found, expected)
+    assert same_rows(found, [(doc_id, held(text)) for doc_id, text in odd_rows()])
 
     kept = drop_contaminated(odd_documents, items)
     assert kept.columns == odd_documents.columns
-    assert same_rows(kept, [row for row in odd_documents.collect() if passage not in str(row.text)])
+    assert same_rows(kept, [row for row in odd_documents.collect() if held(row.text) == "[]"])
 
 
 def test_no_rows_on_either_side(spark, odd_documents, no_documents):

@@ -1,48 +1,66 @@
 """Benchmark decontamination: find test items in documents, also after a few words were edited.
 
 An item that may have ``k`` edits is split into ``k + 1`` pieces, so one of them survives exactly.
-An Aho-Corasick automaton finds all pieces in one pass, and Myers' bit-parallel edit distance (1999)
-judges the words around each hit. No occurrence within the budget is missed.
+The pieces are a table, which is joined to the places at which documents have them, and Myers'
+bit-parallel edit distance (1999) judges the words around each hit. No occurrence within the budget
+is missed.
+
+The corpus is scanned once, however large the benchmark is. All that the scan is sent is a filter
+of bounded size, which keeps the word runs that are no piece, and the texts without any, out of the
+joins.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
-import ahocorasick
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import per_row
-from tillwise.llm.documents import DOC_ID, KEY, TEXT, keyed, settle
-from tillwise.llm.words import FoldedText
+from tillwise.llm.batches import bounded, per_row
+from tillwise.llm.documents import DOC_ID, KEY, PART, TEXT, keyed, settle, settle_result
+from tillwise.llm.key_filter import FILTER_BYTES, broadcast_filter
+from tillwise.llm.words import FoldedText, RunHashes, word_hashes
 from tillwise.operators.relational import derive, project, stack, summarize
-
-Item = tuple[int | None, list[str]]
-
-_MATCHES = "array<struct<item_id bigint, distance int, start bigint, end bigint>>"
+from tillwise.operators.skew import lookup
+
+# A longer piece, which only a small edit budget makes, is looked up by this many first words.
+_INDEXED_WORDS = 8
+# Every word run of the corpus is tested, so false hits must be very rare.
+_FILTER_BITS_PER_PIECE = 256
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_PIECES = "array<struct<piece bigint, words int, begins_at bigint>>"
+_SCANNED = """
+    doc_key bigint, variant bigint, doc_id bigint, text string,
+    hits array<struct<piece bigint, found_at bigint>>
+"""
+_MATCH = "doc_key bigint, variant bigint, item_id bigint, distance int, start bigint, end bigint"
 
 
 @dataclass(frozen=True)
 class MatchRules:
-    """What counts as an occurrence of an item, and how many items one pass looks for.
+    """What counts as an occurrence of an item, and how large the broadcast filter may be.
 
     Words may be inserted, deleted or replaced, up to ``edit_percent`` of the item's words, rounded
-    down. Items under ``min_words`` are everyday phrases that prove nothing, and are not looked for.
+    down. So by default an item of under five words must occur exactly. A smaller filter lets more
+    hits into the join, and changes no result.
     """
 
     edit_percent: int = 20
-    min_words: int = 5
-    block_characters: int = 4 << 20
+    filter_bytes: int = FILTER_BYTES
 
     def __post_init__(self):
-        if not 0 <= self.edit_percent < 100 or self.min_words < 1:
-            raise ValueError("edit_percent must be from 0 to 99, and min_words positive")
+        if not 0 <= self.edit_percent < 100:
+            raise ValueError("edit_percent must be from 0 to 99")
 
-    def budget(self, words: Sequence[str]) -> int:
-        """The edits that an item of these words may have."""
-        return len(words) * self.edit_percent // 100
+    def budget(self, words: int) -> int:
+        """The edits that an item of so many words may have."""
+        return words * self.edit_percent // 100
 
 
 def find_contamination(
@@ -50,20 +68,23 @@ def find_contamination(
 ) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and its ``matches`` by ``item_id``.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. A match is an item's closest
-    occurrence, on ties the first: its distance in word edits, and its span in code points from 0,
-    end excluded. Case, punctuation and layout don't count.
+    ``benchmark`` has an integer ``item_id`` and a ``text``. Every item that has a word is looked
+    for, so leave out those that are everyday phrases. A match is an item's closest occurrence, on
+    ties the first: its distance in word edits, and its span in code points from 0, end excluded.
+    Case, punctuation and layout don't count.
 
-    Null and empty texts match nothing, on either side. Null ids are reported as null. A repeated
+    Null and wordless texts match nothing, on either side. Null ids are reported as null. A repeated
     item counts once, a repeated document gets its row each time, and other columns are not read.
     With an empty benchmark every document is clean.
     """
-    matched = _with_matches(keyed(documents, doc_id=DOC_ID, text=TEXT), benchmark, rules)
+    scanned, matches = _search(documents, benchmark, rules)
+    match = "struct(item_id, distance, start, end)"
+    findings = settle(summarize(matches, KEY, matches=f"array_sort(collect_set({match}))"))
     return project(
-        matched,
+        lookup(derive(scanned, part=PART), findings, KEY, ["part"]),
         "doc_id",
-        contaminated="size(matches) > 0",
-        matches="array_sort(array_distinct(matches))",
+        contaminated="matches IS NOT NULL",
+        matches="nvl(matches, array())",
     )
 
 
@@ -71,88 +92,132 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds no item, with all their columns."""
-    matched = _with_matches(keyed(documents, row="struct(*)", text=TEXT), benchmark, rules)
-    return matched.where("size(matches) = 0").select("row.*")
 
-
-def _with_matches(texts: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """One scan per block of items. A benchmark that fits one block needs no shuffle."""
-    first, *others = (
-        _matcher(texts.sparkSession, items, rules) for items in _blocks(benchmark, rules)
-    )
-    matched = texts.withColumn("matches", first)
-    if not others:
-        return matched
-    hits = stack(*(texts.select(*KEY, F.explode(other).alias("hit")) for other in others))
-    more = settle(summarize(hits, KEY, more="collect_set(hit)"))
-    both = derive(matched.join(more, KEY, "left"), matches="concat(matches, nvl(more, array()))")
-    return both.drop("more")
-
-
-def _blocks(benchmark: DataFrame, rules: MatchRules) -> Iterator[list[Item]]:
-    """The items in at least one block. Only a block of one item can exceed the size limit."""
-    block, size = [], 0
-    for item_id, text in benchmark.selectExpr("bigint(item_id)", TEXT).toLocalIterator():
-        words = FoldedText(text).words
-        if len(words) < rules.min_words:
-            continue
-        if block and size + len(text) > rules.block_characters:
-            yield block
-            block, size = [], 0
-        block.append((item_id, words))
-        size += len(text)
-    yield block
-
-
-def _matcher(spark: SparkSession, items: list[Item], rules: MatchRules) -> Column:
-    if not items:
-        return F.array().cast(_MATCHES)
-    shared = spark.sparkContext.broadcast((items, index_pieces(items, rules)))
-    return per_row(lambda text: match_items(text, *shared.value, rules), _MATCHES)("text")
-
-
-def index_pieces(items: Sequence[Item], rules: MatchRules) -> ahocorasick.Automaton:
-    """An automaton from each piece to the items that have it, and the word at which it ends."""
-    owners = defaultdict(list)
-    for number, (_, words) in enumerate(items):
-        count = rules.budget(words) + 1
-        for first, end in pairwise(len(words) * piece // count for piece in range(count + 1)):
-            owners[f" {' '.join(words[first:end])} "].append((number, end))
-    pieces = ahocorasick.Automaton()
-    for piece, places in owners.items():
-        pieces.add_word(piece, places)
-    pieces.make_automaton()
-    return pieces
-
-
-def match_items(
-    text: str, items: Sequence[Item], pieces: ahocorasick.Automaton, rules: MatchRules
-) -> list[tuple[int | None, int, int, int]]:
-    """The id, distance and span of every item that occurs in one text."""
-    folded = FoldedText(text)
-    padded = f" {folded.joined} "
-    starts = defaultdict(set)
-    words_before = counted = 0
-    for last, places in pieces.iter(padded):
-        words_before += padded.count(" ", counted, last)
-        counted = last
-        for number, end in places:
-            starts[number].add(words_before - end)
-
-    matches = []
-    for number, likely in starts.items():
-        item_id, pattern = items[number]
-        budget = rules.budget(pattern)
-        distance, end = min(
-            (distance, end)
-            for low, high in _regions(likely, len(pattern), budget)
-            for end, distance in enumerate(edit_distances(pattern, folded.words[low:high]), low + 1)
+    def contaminated() -> DataFrame:
+        _, matches = _search(documents, benchmark, rules)
+        return matches.select(*KEY).distinct()
+
+    rows = derive(keyed(documents, row="struct(*)"), part=PART)
+    dropped = settle_result(documents.sparkSession, contaminated)
+    return lookup(rows, dropped, KEY, ["part"], "anti").select("row.*")
+
+
+def index_items(benchmark: DataFrame, rules: MatchRules) -> tuple[DataFrame, DataFrame]:
+    """The numbered items with their folded ``pattern``, and the hash and place of their pieces."""
+    fold = per_row(lambda text: FoldedText(text).joined, "string")
+    folded = project(benchmark, item_id="bigint(item_id)", pattern=TEXT)
+    distinct = folded.withColumn("pattern", fold("pattern")).distinct()
+    items = settle(derive(distinct, item="monotonically_increasing_id()")).where("pattern <> ''")
+    split = per_row(partial(_pieces, rules), _PIECES)
+    return items, settle(items.select("item", F.inline(split("pattern"))))
+
+
+def closest_occurrence(
+    pattern: Sequence[str], words: Sequence[str], starts: Iterable[int], budget: int
+) -> tuple[int, int, int] | None:
+    """The distance, first word and end of the best occurrence near one of ``starts``, if any."""
+    distance, end = budget + 1, 0
+    for low, high in _regions(starts, len(pattern), budget):
+        # Each word that the region lacks altogether costs an edit, which settles most chance hits.
+        present = sum(map(set(region := words[low:high]).__contains__, pattern))
+        if len(pattern) - present < distance:
+            by_end = zip(edit_distances(pattern, region), range(low + 1, high + 1))
+            distance, end = min((distance, end), min(by_end))
+    if distance > budget:
+        return None
+    before = words[max(end - len(pattern) - budget, 0) : end]
+    length = list(edit_distances(pattern[::-1], before[::-1])).index(distance) + 1
+    return distance, end - length, end
+
+
+def _search(
+    documents: DataFrame, benchmark: DataFrame, rules: MatchRules
+) -> tuple[DataFrame, DataFrame]:
+    """One written row per document, and one row per ``KEY`` and item that occurs there."""
+    items, pieces = index_items(benchmark, rules)
+    count, lengths = pieces.selectExpr("count(*)", "collect_set(words)").first()
+    known = broadcast_filter(pieces, "piece", count, _FILTER_BITS_PER_PIECE, rules.filter_bytes)
+    texts = keyed(documents, doc_id=DOC_ID, text=TEXT)
+    scanned = settle(texts.mapInArrow(partial(_scan, known, lengths), _SCANNED))
+
+    hits = scanned.selectExpr(*KEY, "inline(hits)")
+    owned = lookup(hits, pieces, ["piece"], KEY, "inner")
+    candidates = summarize(owned, [*KEY, "item"], starts="collect_set(found_at - begins_at)")
+    trials = lookup(candidates, items, ["item"], KEY, "inner").drop("item")
+    # A text travels once, and is followed by all the items that it is tried against.
+    queue = stack(scanned.where("text IS NOT NULL").select(*KEY, "text"), trials)
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = queue.repartition(tasks, *KEY).sortWithinPartitions(*KEY, F.isnull("text"))
+    return scanned.select(*KEY, "doc_id"), in_order.mapInArrow(partial(_verify, rules), _MATCH)
+
+
+def _pieces(rules: MatchRules, pattern: str) -> list[tuple[int, int, int]]:
+    words = word_hashes(pattern.encode())
+    count = rules.budget(len(words)) + 1
+    bounds = len(words) * np.arange(count + 1) // count
+    firsts, lengths = bounds[:-1], np.minimum(np.diff(bounds), _INDEXED_WORDS)
+    hashes = RunHashes(words).between(firsts, firsts + lengths).view(np.int64)
+    return list(zip(hashes.tolist(), lengths.tolist(), firsts.tolist()))
+
+
+def _scan(
+    known: Broadcast, lengths: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Every row with its hits. Only a row that has some keeps its text, and only once per task."""
+    reported = set()
+    for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+        folded = map(FoldedText, batch["text"].to_pylist())
+        texts = [word_hashes(text.joined.encode()) for text in folded]
+        bounds = np.cumsum([0, *map(len, texts)])
+        runs, hits = RunHashes(np.concatenate(texts)), np.empty((3, 0), np.int64)
+        for length in lengths:
+            hashes = runs.sliding(length).view(np.int64)
+            at = known.value.passing(hashes)
+            row = np.searchsorted(bounds, at, side="right") - 1
+            found = np.stack([row, hashes[at], at - bounds[row]])
+            hits = np.hstack([hits, found[:, at + length <= bounds[row + 1]]])
+
+        keys, wanted = list(zip(*(batch[name].to_pylist() for name in KEY))), [False] * len(batch)
+        for row in np.unique(hits[0]).tolist():
+            wanted[row] = keys[row] not in reported
+            reported.add(keys[row])
+        hits = hits[:, np.take(wanted, hits[0])]
+        rows, *fields = np.ascontiguousarray(hits[:, np.argsort(hits[0])])
+        places = pa.StructArray.from_arrays(fields, ["piece", "found_at"])
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in (*KEY, "doc_id")},
+                "text": pc.if_else(pa.array(wanted), batch["text"], None),
+                "hits": pa.ListArray.from_arrays(rows.searchsorted(range(len(batch) + 1)), places),
+            }
         )
-        if distance <= budget:
-            before = folded.words[max(end - len(pattern) - budget, 0) : end]
-            length = list(edit_distances(pattern[::-1], before[::-1])).index(distance) + 1
-            matches.append((item_id, distance, *folded.characters(end - length, end)))
-    return matches
+
+
+def _verify(rules: MatchRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folded = None
+    for batch in batches:
+        rows, matches = [], []
+        queue = (batch[name].to_numpy(False) for name in ("text", "pattern", "starts"))
+        for row, (text, pattern, starts) in enumerate(zip(*queue)):
+            if text is not None:
+                folded = FoldedText(text)
+                continue
+            words = pattern.split()
+            budget = rules.budget(len(words))
+            if found := closest_occurrence(words, folded.words, starts.tolist(), budget):
+                distance, first, end = found
+                rows.append(row)
+                matches.append((distance, *folded.characters(first, end)))
+        if matches:
+            distances, starts, ends = zip(*matches)
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(rows) for name in (*KEY, "item_id")},
+                    "distance": pa.array(distances, pa.int32()),
+                    "start": starts,
+                    "end": ends,
+                }
+            )
 
 
 def _regions(starts: Iterable[int], length: int, budget: int) -> list[list[int]]:
