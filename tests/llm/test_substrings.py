@@ -1,10 +1,12 @@
 """The Lempel-Ziv parse by hand, and its spans against a plain look at every window."""
 
 import random
+from os.path import commonprefix
 
 import pytest
 
 from tests.llm.corpus import odd_rows, plain_kept_words, prose, same_rows, table, words
+from tillwise.llm.common_prefixes import longest_matches, with_forks
 from tillwise.llm.documents import words_of
 from tillwise.llm.substrings import Match, factorize, find_repeats, remove_repeats
 
@@ -35,11 +37,11 @@ def test_texts_keep_their_layout_and_their_length_column(spark):
 
 
 @pytest.mark.parametrize(
-    ("letters", "width", "blocks_per_anchor"),
-    [("ab", 14, 10**6), ("abcdefghij", 50, 3), ("abc", 9, 32)],
+    ("letters", "width", "range_size"),
+    [("ab", 14, 10**6), ("abcdefghij", 50, 64), ("abc", 9, 32)],
 )
 def test_spans_cover_exactly_the_repeated_windows(
-    spark, without_broadcasts, letters, width, blocks_per_anchor
+    spark, without_broadcasts, letters, width, range_size
 ):
     chance = random.Random(width)
     texts = [["a"] * 130, ["a", "b"] * 60, ["a"] * 70]
@@ -54,7 +56,7 @@ def test_spans_cover_exactly_the_repeated_windows(
     ids = chance.sample(range(1000), len(texts))
     rows = list(zip(ids, map(" ".join, texts)))
 
-    found = find_repeats(table(spark, rows), width, blocks_per_anchor).collect()
+    found = find_repeats(table(spark, rows), width, range_size).collect()
     expected = dict(zip(ids, plain_kept_words(rows, width)))
     assert {row.doc_id: words(row.text) for row in found} == expected
     original = dict(zip(ids, texts))
@@ -75,6 +77,40 @@ def test_a_passage_that_many_documents_share_stays_in_the_first(spark):
     assert [row.n_removed for row in found] == [0] + [55] * 119
 
 
+@pytest.mark.parametrize("sharers", [32, 33, 5000])
+def test_a_run_below_the_window_is_a_factor_however_many_share_it(spark, sharers):
+    run = " ".join(f"w{number}" for number in range(3000, 3048))
+    rows = [(n, f"u{n} {run} v{n}") for n in range(sharers)]
+    found = find_repeats(table(spark, rows), range_size=500).orderBy("doc_id").collect()
+    assert not any(row.n_removed for row in found)
+    # A text's only window may have its anchor at an edge, in words that no other text has.
+    factored = [row for row in found if row.factors]
+    assert len(factored) > 0.8 * sharers
+    assert {tuple(row.factors) for row in factored} == {((1, 48, factored[0].factors[0][2], 1),)}
+
+
+@pytest.mark.parametrize("range_size", [10**6, 40])
+def test_sorted_neighbours_give_the_longest_match_wherever_the_ranges_end(spark, range_size):
+    chance, rows = random.Random(1), []
+    for start in range(900):
+        tokens = chance.choices(["a", "ab", "é", "a\x01"], [9, 1, 1, 1], k=chance.randrange(14))
+        rows.append((chance.choice([0, 0, 0, 1, start]), chance.randrange(200), 0, start, tokens))
+    schema = "family bigint, doc_key bigint, variant bigint, start int, text string"
+    spaced = [(*row[:4], "".join(f"{word} " for word in row[4])) for row in rows]
+    passages = spark.createDataFrame(spaced, schema)
+
+    forks, longest = set(), []
+    for family, *place, tokens in rows:
+        kin = [row for row in rows if row[0] == family and row[3] != place[2]]
+        shared = [(-len(commonprefix([tokens, row[4]])), row[1:4]) for row in kin]
+        forks.update((place[2], -shortness) for shortness, _ in shared)
+        if best := min((match for match in shared if match[1][0] < place[0]), default=None):
+            longest.append((*place, -best[0], best[1]))
+    assert same_rows(longest_matches(passages, range_size), longest)
+    found = with_forks(passages, range_size).selectExpr("start", "explode(forks.length)").collect()
+    assert forks <= set(found) <= forks | {(row[3], len(row[4])) for row in rows}
+
+
 def test_odd_rows(odd_documents):
     expected = [
         (doc_id, None if text is None else " ".join(kept))

@@ -5,63 +5,53 @@ a row that have the same anchor form a block. Equal windows have equal anchors,
 index by anchor stands for a comparison with every block of the corpus: no other holds the window.
 
 Only hashes are shuffled at first, and blocks with the same anchor and digest are equal. Words are
-fetched for the few blocks that differ from another under their anchor, and are compared outwards
-from it.
+fetched for the few blocks that differ from another under their anchor, and are sorted twice. Read
+backwards from the anchor, neighbours show at which words a match can begin. Read onwards from each
+such word, they show how far the longest one goes. Two blocks or two million are treated alike.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import takewhile
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwise.llm.batches import bounded, per_row, ranks_in_runs
+from tillwise.llm.batches import bounded, ranks_in_runs
+from tillwise.llm.common_prefixes import PLACE, RANGE_SIZE, longest_matches, with_forks
 from tillwise.llm.documents import KEY, attach, settle, words_of
 from tillwise.llm.words import RunHashes, word_hashes
 from tillwise.operators.relational import derive, project, stack, summarize
 from tillwise.operators.skew import lookup
 
-BLOCKS_PER_ANCHOR = 32
-
 _TEXT_BYTES_AT_ONCE = 1 << 20
-_PLACE = "doc_key bigint, variant bigint, start int"
-_BLOCKS = f"{_PLACE}, length int, anchor_at int, anchor bigint, digest bigint"
-_MATCH = [*KEY, "start", "length", "source"]
+_BLOCKS = """
+    doc_key bigint, variant bigint, start int, length int, anchor_at int, anchor bigint,
+    digest bigint
+"""
 
 
-def reference_matches(
-    texts: DataFrame, window: int, blocks_per_anchor: int = BLOCKS_PER_ANCHOR
-) -> DataFrame:
+def reference_matches(texts: DataFrame, window: int, range_size: int = RANGE_SIZE) -> DataFrame:
     """Runs of ``length`` words from ``start`` that an earlier document has too, at ``source``.
 
-    ``texts`` has the ``KEY`` and a ``text``. Every window that an earlier document has too lies
-    within a match, and shorter matches come with them. Where more than ``blocks_per_anchor``
-    different blocks share an anchor, they are indexed again by their single windows, which finds
-    the same without bringing them together.
+    ``texts`` has the ``KEY`` and a ``text``. Whatever a block shares around its anchor with any
+    earlier block lies within a match, and so does every window that an earlier document has too.
+    A task holds the words of ``range_size`` blocks at a time, however many share an anchor.
     """
-    whole = project(texts, *KEY, "text", start="0")
-    shared = _shared_blocks(whole, window, anchor_words=max(window // 3, 1))
+    shared = _shared_blocks(texts, window)
     # A block that has a copy in an earlier document is one match, and is nothing new as a source.
     copies = shared.where("source.doc_key < doc_key")
     firsts = shared.where("source.doc_key = doc_key")
+    rivals = _by_block(firsts, _in_several_documents(firsts), ["anchor"], "semi")
+    forked = with_forks(settle(_with_words(texts, rivals), "snappy"), range_size)
+    matches = copies, longest_matches(_suffixes(forked), range_size)
+    return stack(*(found.select(*PLACE, "length", "source") for found in matches))
 
-    crowds = _in_several_documents(firsts, crowded=f"count(*) > {blocks_per_anchor}")
-    rivals = settle(_with_words(texts, _by_block(firsts, crowds, ["anchor"], "inner")))
-    matches = [copies, _extended(rivals.where("NOT crowded"))]
-    if not (crowded := rivals.where("crowded")).isEmpty():
-        windows = _shared_blocks(crowded, window, anchor_words=window)
-        matches.append(windows.where("source.doc_key < doc_key"))
-    return stack(*(found.select(*_MATCH) for found in matches))
 
-
-def _shared_blocks(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
+def _shared_blocks(texts: DataFrame, window: int) -> DataFrame:
     """The blocks whose anchor another document has, each with the first place of its words."""
-    rows = project(passages, *KEY, "start", text="binary(text)")
-    blocks = settle(rows.mapInArrow(partial(_cut_blocks, window, anchor_words), _BLOCKS), "snappy")
+    cut = partial(_cut_blocks, window, max(window // 3, 1))
+    blocks = settle(project(texts, *KEY, text="binary(text)").mapInArrow(cut, _BLOCKS), "snappy")
     anchors = settle(_in_several_documents(blocks))
     shared = settle(_by_block(blocks, anchors, ["anchor"], "semi"))
     content = ["anchor", "digest"]
@@ -69,8 +59,8 @@ def _shared_blocks(passages: DataFrame, window: int, anchor_words: int) -> DataF
     return settle(_by_block(shared, sources, content, "inner").drop("digest"))
 
 
-def _in_several_documents(blocks: DataFrame, /, **measures: str) -> DataFrame:
-    anchors = summarize(blocks, ["anchor"], several="min(doc_key) < max(doc_key)", **measures)
+def _in_several_documents(blocks: DataFrame) -> DataFrame:
+    anchors = summarize(blocks, ["anchor"], several="min(doc_key) < max(doc_key)")
     return anchors.where("several").drop("several")
 
 
@@ -98,7 +88,7 @@ def _cut_blocks(
         yield pa.record_batch(
             {
                 **{name: batch[name].take(owners) for name in KEY},
-                "start": (batch["start"].to_numpy()[owners] + place[first]).astype(np.int32),
+                "start": place[first].astype(np.int32),
                 "length": length.astype(np.int32),
                 "anchor_at": (anchor_at - block_at).astype(np.int32),
                 "anchor": anchors[anchor_at].view(np.int64),
@@ -118,43 +108,32 @@ def _least_of_each(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _with_words(texts: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The blocks with their words as ``text``. A document is split once for all its blocks."""
-    block = "struct(start, length, anchor_at, anchor, crowded)"
+    """The blocks with their words, and as ``text`` those before the anchor, from the nearest back.
+
+    A document is split once for all its blocks.
+    """
+    block = "struct(start, length, anchor_at, anchor AS family)"
     wanted = settle(summarize(blocks, KEY, blocks=f"collect_set({block})"))
     split = project(attach(texts, wanted, "inner"), *KEY, "blocks", words=words_of("text"))
+
+    def spaced(words: str) -> str:
+        return f"array_join(array_append({words}, ''), ' ')"
+
     return derive(
         split.selectExpr(*KEY, "words", "inline(blocks)"),
-        text="array_join(slice(words, start + 1, length), ' ')",
+        block=spaced("slice(words, start + 1, length)"),
+        text=spaced("reverse(slice(words, start + 1, anchor_at))"),
     ).drop("words")
 
 
-def _extended(blocks: DataFrame) -> DataFrame:
-    block = "struct(doc_key, variant, start, anchor_at, text)"
-    groups = summarize(blocks, ["anchor"], blocks=f"sort_array(collect_list({block}))")
-    extend = per_row(_extend, f"array<struct<{_PLACE}, length int, source struct<{_PLACE}>>>")
-    return groups.select(F.inline(extend("blocks")))
-
-
-def _extend(blocks: list[dict]) -> list[tuple]:
-    """For the sorted blocks of one anchor: the matches through it that no other one contains."""
-    matches, references = [], []
-    for doc_key, variant, start, anchor_at, text in map(dict.values, blocks):
-        words = text.split(" ")
-        left, right = words[:anchor_at][::-1], words[anchor_at:]
-        reaches = [
-            (_agreement(left, their_left), _agreement(right, their_right), source)
-            for source, their_left, their_right in references
-            if source[0] < doc_key
-        ]
-        reaches.sort(key=lambda reach: reach[:2], reverse=True)
-        centre, furthest = start + anchor_at, 0
-        for back, ahead, (*document, their_centre) in reaches:
-            if ahead > furthest:
-                furthest, source = ahead, (*document, their_centre - back)
-                matches.append((doc_key, variant, centre - back, back + ahead, source))
-        references.append(((doc_key, variant, centre), left, right))
-    return matches
-
-
-def _agreement(one: list[str], other: list[str]) -> int:
-    return sum(takewhile(bool, map(eq, one, other)))
+def _suffixes(forked: DataFrame) -> DataFrame:
+    """Each block from every word on at which it begins to agree with another one."""
+    begun = project(forked, "* EXCEPT (forks)", back="explode(array_distinct(forks.length))")
+    suffixes = derive(begun, text="substring_index(block, ' ', anchor_at - back - length - 1)")
+    return project(
+        suffixes,
+        *KEY,
+        "text",
+        start="start + anchor_at - back",
+        family="xxhash64(family, substring_index(text, ' ', back))",
+    )

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import per_row
+from tillwise.llm.common_prefixes import RANGE_SIZE
 from tillwise.llm.documents import DOC_ID, KEY, TEXT, attach, keyed, settle_result, words_of
-from tillwise.llm.reference_blocks import BLOCKS_PER_ANCHOR, reference_matches
+from tillwise.llm.reference_blocks import reference_matches
 from tillwise.llm.words import cut_spans, merge_spans
 from tillwise.operators.relational import project, summarize
 
@@ -38,7 +39,7 @@ class Match(NamedTuple):
 
 
 def find_repeats(
-    documents: DataFrame, min_words: int = MIN_WORDS, blocks_per_anchor: int = BLOCKS_PER_ANCHOR
+    documents: DataFrame, min_words: int = MIN_WORDS, range_size: int = RANGE_SIZE
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without repeats, the removed ``spans``, and ``factors``.
 
@@ -53,7 +54,7 @@ def find_repeats(
     """
     rows = keyed(documents, doc_id=DOC_ID, text="string(text)")
     return project(
-        _shortened(_with_parse(rows, min_words, blocks_per_anchor)),
+        _shortened(_with_parse(rows, min_words, range_size)),
         "doc_id",
         "text",
         n_removed="nvl(aggregate(spans, 0L, (words, span) -> words + span.end - span.start), 0)",
@@ -65,7 +66,7 @@ def find_repeats(
 def remove_repeats(
     documents: DataFrame,
     min_words: int = MIN_WORDS,
-    blocks_per_anchor: int = BLOCKS_PER_ANCHOR,
+    range_size: int = RANGE_SIZE,
     length_column: str = "n_chars",
 ) -> DataFrame:
     """The rows with all their columns and the texts of ``find_repeats``.
@@ -77,7 +78,7 @@ def remove_repeats(
     # The text travels beside its row, not a second time within it.
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     emptied = f"get(spans, 0).start <=> 0 AND get(spans, 0).end = size({words_of('text')})"
-    left = _with_parse(rows, min_words, blocks_per_anchor).where(f"NOT ({emptied})")
+    left = _with_parse(rows, min_words, range_size).where(f"NOT ({emptied})")
     row = F.col("row").withField("text", F.col("text"))
     if (kind := dict(documents.dtypes).get(length_column)) in ("int", "bigint"):
         new_length = F.when(F.size("spans") > 0, F.length("text").cast(kind))
@@ -85,16 +86,16 @@ def remove_repeats(
     return _shortened(left).select(row.alias("row")).select("row.*")
 
 
-def _with_parse(rows: DataFrame, min_words: int, blocks_per_anchor: int) -> DataFrame:
+def _with_parse(rows: DataFrame, min_words: int, range_size: int) -> DataFrame:
     """Add ``factors`` and ``spans``, which are null for a row that has no match at all."""
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    parsed = settle_result(rows.sparkSession, lambda: _parse(rows, min_words, blocks_per_anchor))
+    parsed = settle_result(rows.sparkSession, lambda: _parse(rows, min_words, range_size))
     return attach(rows, parsed, "left")
 
 
-def _parse(rows: DataFrame, min_words: int, blocks_per_anchor: int) -> DataFrame:
-    matches = reference_matches(project(rows, *KEY, text=TEXT), min_words, blocks_per_anchor)
+def _parse(rows: DataFrame, min_words: int, range_size: int) -> DataFrame:
+    matches = reference_matches(project(rows, *KEY, text=TEXT), min_words, range_size)
     gathered = summarize(matches, KEY, matches="collect_set(struct(start, length, source))")
     parse = per_row(lambda found: factorize(_chained(found), min_words), _PARSE)
     return gathered.select(*KEY, parse("matches").alias("parse")).select(*KEY, "parse.*")
