@@ -1,14 +1,20 @@
 """License scans: the winnowing guarantee, the alignment, and what is reported."""
 
+import random
+import tracemalloc
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import odd_rows, prose, same_rows, table
-from tillwise.llm.license_templates import TEMPLATES, Template
+from tests.llm.corpus import odd_rows, prose, same_rows, table, with_clashing_columns
+from tillwise.llm.license_templates import TEMPLATES, Template, whole_texts
 from tillwise.llm.licenses import LicenseIndex, align, scan_licenses, winnow
+from tillwise.llm.words import FoldedText
 
-INDEX = LicenseIndex(TEMPLATES, min_coverage=0.8)
+INDEX = LicenseIndex(TEMPLATES)
+WORDINGS = [FoldedText(template.text).words for template in TEMPLATES]
+GRANTS = {template.license: template.text for template in TEMPLATES if template.kind == "grant"}
 LETTERS = st.lists(st.sampled_from("abc"), max_size=12)
 
 
@@ -27,6 +33,31 @@ def full_alignment_score(template, words):
     return best
 
 
+def aligned_everywhere(text):
+    """The licenses of the best alignments of all templates with the whole text, without an index."""
+    words, found, taken = FoldedText(text).words, [], set()
+    for number, (template, wording) in enumerate(zip(TEMPLATES, WORDINGS)):
+        if len(words) >= 0.8 * len(wording):
+            centre, reach = (len(words) - len(wording)) // 2, (len(words) + len(wording)) // 2 + 1
+            score, first, end, matched, inserted = align(wording, words, centre, reach)
+            is_named = set(FoldedText(template.required).words) <= set(matched)
+            if is_named and len(matched) >= 0.8 * len(wording) and inserted <= 0.15 * (end - first):
+                found.append((-score, -len(matched) / len(wording), number, range(first, end)))
+    for *_, number, span in sorted(found):
+        if taken.isdisjoint(span):
+            taken.update(span)
+            yield TEMPLATES[number].license
+
+
+def edited(text, share, chance):
+    """The words of a text with this share replaced, deleted or followed by a made-up one."""
+    kept = (
+        chance.choice(["x", "", f"{word} x"]) if chance.random() < share else word
+        for word in FoldedText(text).words
+    )
+    return " ".join(kept)
+
+
 def test_winnowing_on_the_example_of_its_paper():
     hashes = [77, 74, 42, 17, 98, 50, 17, 98, 8, 88, 67, 39, 77, 74, 42, 17, 98]
     assert winnow(hashes, 4) == [3, 6, 8, 11, 15]
@@ -44,8 +75,8 @@ def test_a_wide_band_aligns_like_the_full_matrix(template, words):
 
 def test_the_band_limits_how_far_an_alignment_drifts():
     template, words = list("abcdefgh"), list("abcdxyefgh")
-    assert align(template, words, diagonal=0, band=2) == (14, 0, 10, template)
-    assert align(template, words, diagonal=0, band=1) == (8, 0, 4, list("abcd"))
+    assert align(template, words, diagonal=0, band=2) == (14, 0, 10, template, 2)
+    assert align(template, words, diagonal=0, band=1) == (8, 0, 4, list("abcd"), 0)
 
 
 @pytest.mark.parametrize("template", TEMPLATES, ids=lambda template: template.license)
@@ -60,10 +91,90 @@ def test_other_versions_and_loose_talk_are_not_matched():
     assert licenses("He studied at MIT under the new license, and reserved all rights.") == []
 
 
-def test_identifier_tags_in_source_files():
-    assert licenses("// SPDX-License-Identifier: GPL-2.0-only\n#include <a.h>") == ["GPL-2.0"]
-    assert licenses("# SPDX-License-Identifier: CC-BY-NC-SA-4.0") == ["CC-BY-NC-SA-4.0"]
-    assert licenses("# SPDX-License-Identifier: BSD-4-Clause") == []
+@pytest.mark.parametrize(
+    ("written", "names", "expression"),
+    [
+        ("GPL-2.0-only\nOR MIT", ["GPL-2.0-only"], "GPL-2.0-only"),
+        ("Apache-2.0 AND GPL-3.0-only", ["Apache-2.0", "GPL-3.0-only"], None),
+        ("MIT OR Apache-2.0", ["MIT", "Apache-2.0"], None),
+        ("MIT-0", ["MIT-0"], None),
+        ("CC-BY-NC-SA-4.0", ["CC-BY-NC-SA-4.0"], None),
+        ("BSD-3-Clause-No-Nuclear-License", ["BSD-3-Clause-No-Nuclear-License"], None),
+        ("((GPL-2.0+ WITH Linux-syscall-note) OR curl) AND 0BSD", ["GPL-2.0+", "curl", "0BSD"], None),
+        ("DocumentRef-a:LicenseRef-b", ["DocumentRef-a:LicenseRef-b"], None),
+        ("( mit  or\tZlib */", ["MIT", "Zlib"], "(MIT OR Zlib)"),
+        ('"ISC")-->', ["ISC"], "ISC"),
+        ("MIT and nothing else.", ["MIT"], "MIT"),
+        ("MIT with thanks", ["MIT"], "MIT"),
+        ("MIT OR", ["MIT"], "MIT"),
+        ("MIT ORACLE", ["MIT"], "MIT"),
+        ("<identifier>", [], None),
+    ],
+)
+def test_every_license_of_a_tag_is_reported_whole(written, names, expression):
+    text = f"é // SPDX-License-Identifier: {written}\n#include <a.h>"
+    matches = INDEX.scan(text)
+    assert [match.license for match in matches] == names
+    for match in matches:
+        assert text[match.start : match.end].lower() == match.license.lower()
+        assert (match.kind, match.expression) == ("tag", expression or written)
+
+
+@pytest.mark.parametrize("name", whole_texts())
+def test_a_whole_license_is_reported_as_itself_alone(name):
+    matches = INDEX.scan(whole_texts()[name])
+    assert {match.license for match in matches} == {name}
+    assert (matches[0].kind, matches[0].coverage, matches[0].inserted) == ("text", 1, 0)
+
+
+def test_licenses_in_a_row_are_each_found():
+    texts, names = whole_texts(), ["LGPL-3.0", "GPL-3.0", "LGPL-2.1", "GPL-2.0", "GPL-2.0"]
+    matches = INDEX.scan("\n".join(texts[name] for name in names))
+    assert [match.license for match in matches if match.kind == "text"] == names
+
+
+def test_the_longest_license_aligns_in_little_memory():
+    text = whole_texts()["GPL-3.0"]
+    tracemalloc.start()
+    try:
+        INDEX.scan(text)
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_further_clause_makes_another_license():
+    owner = "the University of California, Berkeley and its contributors"
+    four_clauses = GRANTS["BSD-4-Clause"].replace("the organization", owner)
+    assert licenses(four_clauses) == ["BSD-4-Clause"]
+    known = [Template("BSD-3-Clause", "grant", GRANTS["BSD-3-Clause"])]
+    assert LicenseIndex(known).scan(four_clauses) == []
+    for name in ("MIT", "ISC"):
+        assert licenses(f'{GRANTS[name]} THE SOFTWARE IS PROVIDED "AS IS"') == [name]
+
+
+def test_the_index_finds_what_aligning_every_template_everywhere_finds():
+    chance, expected, found = random.Random(1), set(), set()
+    wordings = [template for template in TEMPLATES if len(template.text) < 8000]
+    cases = [*wordings, *(template for template in wordings * 2 if template.kind != "mention")]
+    for case, template in enumerate(cases):
+        wording = edited(template.text, chance.uniform(0.05, 0.25), chance)
+        text = f"{prose(20, case)} {wording} {prose(20, -case - 1)}"
+        expected.update((case, name) for name in aligned_everywhere(text))
+        found.update((case, name) for name in licenses(text))
+    assert len(expected) > 90
+    assert len(found & expected) >= 0.95 * len(expected) and len(found - expected) <= 2
+
+
+def test_ties_go_to_the_better_covered_and_then_to_the_earlier_template():
+    wording = " ".join(f"w{number}" for number in range(10))
+    longer, first, second = (
+        Template(name, "grant", text)
+        for name, text in {"Longer": f"{wording} more", "First": wording, "Second": wording}.items()
+    )
+    assert [match.license for match in LicenseIndex([longer, first, second]).scan(wording)] == [
+        "First"
+    ]
 
 
 def test_every_occurrence_is_reported():
@@ -72,13 +183,14 @@ def test_every_occurrence_is_reported():
 
 def test_coverage_counts_the_template_words_that_are_found():
     wording = [f"w{number}" for number in range(40)]
-    index = LicenseIndex([Template("Mine", "grant", " ".join(wording))], min_coverage=0.8)
+    index = LicenseIndex([Template("Mine", "grant", " ".join(wording))])
 
     def scan(replaced):
         edited = ["x" if number in replaced else word for number, word in enumerate(wording)]
         return index.scan(" ".join([*edited[:30], "put", "in", *edited[30:]]))
 
-    assert [match[2] for match in scan(range(2, 18, 2))] == [32 / 40]
+    (match,) = scan(range(2, 18, 2))
+    assert (match.coverage, match.inserted) == (32 / 40, 2 / 42)
     assert scan(range(2, 20, 2)) == []
 
 
@@ -92,10 +204,19 @@ def test_spans_are_code_points_of_the_whole_text(spark):
 
 def test_a_template_must_have_a_fingerprint():
     with pytest.raises(ValueError):
-        LicenseIndex([Template("Mine", "notice", "too short")], 0.8)
+        LicenseIndex([Template("Mine", "notice", "too short")])
 
 
 def test_odd_rows(odd_documents, no_documents):
     sizes = scan_licenses(odd_documents).selectExpr("doc_id", "size(licenses)", "size(matches)")
     assert same_rows(sizes, [(doc_id, 0, 0) for doc_id, _ in odd_rows()])
     assert scan_licenses(no_documents).collect() == []
+
+
+def test_odd_rows_that_hold_a_license(spark):
+    text = "All rights reserved.\nSPDX-License-Identifier: MIT OR MIT"
+    rows = [(None, text), (None, text), (1, text), (1, None)]
+    found = scan_licenses(with_clashing_columns(table(spark, rows)))
+    both = "[LicenseRef-All-Rights-Reserved, MIT]"
+    expected = [(None, both, 3), (None, both, 3), (1, both, 3), (1, "[]", 0)]
+    assert same_rows(found.selectExpr("doc_id", "string(licenses)", "size(matches)"), expected)

@@ -1,55 +1,104 @@
 """License scans: winnowed fingerprints pick the candidates, and a banded alignment judges them.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least hash of every few consecutive word
-triples of a template. A document that shares six words in a row with it is sure to hit one.
+triples of a template. A document that shares six words in a row with it is sure to hit one. SPDX
+tags have no wording to align, and are read by ``license_tags``.
 """
 
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import compress, count
 from math import ceil
 from typing import NamedTuple
 
+import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import per_row
 from tillwise.llm.documents import DOC_ID, TEXT
+from tillwise.llm.license_tags import tagged_licenses
 from tillwise.llm.license_templates import TEMPLATES, Template
 from tillwise.llm.words import FoldedText
 from tillwise.operators.relational import project
 
 MAX_TEMPLATE_CHARACTERS = 16 << 20
+MAX_TEMPLATE_WORDS = 16_000
 
 _GRAM_WORDS = 3
 _WINNOW_WINDOW = 4
+# An edit spoils three triples at most, so a tenth of the fingerprints survives three in ten words.
+_FINGERPRINTS_PER_HIT = 10
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
-_MATCHES = "array<struct<license string, kind string, coverage double, start bigint, end bigint>>"
+_STOP, _PAIRED, _DELETED, _INSERTED = range(4)
+_MATCHES = """array<struct<license string, kind string, coverage double, start bigint, end bigint,
+    inserted double, expression string>>"""
+
+
+@dataclass(frozen=True)
+class Tolerance:
+    """The least share of a template that a match holds, and the most of its span that is inserted.
+
+    Inserted words can be a further condition, which would make it another license.
+    """
+
+    min_coverage: float = 0.8
+    max_inserted: float = 0.15
+
+    def __post_init__(self):
+        if not (0.5 <= self.min_coverage <= 1 and 0 <= self.max_inserted <= 1 / 3):
+            raise ValueError("min_coverage must be from 1/2 to 1, and max_inserted from 0 to 1/3")
+
+    def band(self, words: int) -> int:
+        """How far a match with a template of so many words can drift from any of its diagonals."""
+        drift = max(1 - self.min_coverage, self.max_inserted / (1 - self.max_inserted))
+        return 2 + ceil(words * drift)
 
 
 class Alignment(NamedTuple):
-    """A run of document words, and the words of a template that it holds in the same order."""
+    """A run of document words, the template words that it holds in order, and how many it adds."""
 
     score: int
     first: int
     end: int
     matched: list[str]
+    inserted: int
+
+
+class LicenseMatch(NamedTuple):
+    """Where a text states a license, and in which ``kind`` of wording."""
+
+    license: str
+    kind: str
+    coverage: float
+    start: int
+    end: int
+    inserted: float
+    expression: str | None = None
 
 
 def scan_licenses(
-    documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8
+    documents: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    tolerance: Tolerance = Tolerance(),
 ) -> DataFrame:
     """Each row's ``doc_id``, its sorted ``licenses``, and their ``matches`` in text order.
 
-    A match gives the share of its template's words that were found, and its span in code points
-    from 0, end excluded. Case, punctuation and layout don't count. Of overlapping matches the best
-    aligned stays; on a tie the better covered, then the earlier template.
+    A match gives the share of its template's words that were found, its span in code points from 0,
+    end excluded, and the share of the span's words that are ``inserted``. Case, punctuation and
+    layout don't count. Of overlapping matches the best aligned stays; on a tie the better covered,
+    then the earlier template. Each identifier in an SPDX tag is a match of its own, whose
+    ``expression`` tells whether all of the tag's licenses apply or one may be chosen.
 
     A null, empty or unlicensed text has two empty lists. Rows are scanned one by one without a
     shuffle, so null ids, repeated rows and other columns make no difference. The index goes to
-    every task, so the templates may hold ``MAX_TEMPLATE_CHARACTERS`` together.
+    every task, so the templates may hold ``MAX_TEMPLATE_CHARACTERS`` together. Each may have
+    ``MAX_TEMPLATE_WORDS``, which take about 100 MB to align at the default tolerance.
     """
-    index = LicenseIndex(templates, min_coverage)
+    index = LicenseIndex(templates, tolerance)
     matches = per_row(index.scan, _MATCHES)(F.expr(TEXT))
     return project(
         documents.select(F.expr(DOC_ID).alias("doc_id"), matches.alias("matches")),
@@ -62,69 +111,80 @@ def scan_licenses(
 class LicenseIndex:
     """An inverted index from the templates' winnowed word triples to their places."""
 
-    def __init__(self, templates: Sequence[Template], min_coverage: float):
+    def __init__(self, templates: Sequence[Template], tolerance: Tolerance = Tolerance()):
         if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
             raise ValueError("The templates are too large for one index; scan for them in parts")
-        self._templates = list(templates)
-        self._min_coverage = min_coverage
+        self._tolerance = tolerance
+        self._names = [(template.license, template.kind) for template in templates]
+        self._spellings = {name.lower(): name for name, _ in self._names}
         self._words = [FoldedText(template.text).words for template in templates]
         self._required = [set(FoldedText(template.required).words) for template in templates]
+        self._hits_needed: list[int] = []
         self._postings: dict[tuple[str, ...], list[tuple[int, int]]] = {}
         for number, words in enumerate(self._words):
+            if not _GRAM_WORDS <= len(words) <= MAX_TEMPLATE_WORDS:
+                sizes = f"{_GRAM_WORDS} to {MAX_TEMPLATE_WORDS} words"
+                raise ValueError(f"A template must have {sizes}: {self._names[number]}")
             grams = list(_grams(words))
-            if not grams:
-                raise ValueError(f"A template needs {_GRAM_WORDS} words: {templates[number]}")
             hashes = [xxhash.xxh3_64_intdigest(" ".join(gram).encode()) for gram in grams]
             # One changed word spoils most triples of a short template, so it keeps more of them.
-            for place in winnow(hashes, min(_WINNOW_WINDOW, 1 + len(grams) // 12)):
+            places = winnow(hashes, min(_WINNOW_WINDOW, 1 + len(grams) // 12))
+            self._hits_needed.append(len(places) // _FINGERPRINTS_PER_HIT)
+            for place in places:
                 self._postings.setdefault(grams[place], []).append((number, place))
 
-    def scan(self, text: str) -> list[tuple[str, str, float, int, int]]:
-        """The license, kind of wording, coverage and span of every match in one text."""
+    def scan(self, text: str) -> list[LicenseMatch]:
+        """Every match in one text."""
         folded = FoldedText(text)
         best_first = sorted(
-            (-score, -len(matched) / len(self._words[number]), number, first, end)
-            for number, hits in self._hits(folded.words).items()
-            for score, first, end, matched in self._verified(number, hits, folded.words)
+            (-score, -len(matched) / len(self._words[number]), number, first, end, inserted)
+            for number, diagonals in self._hits(folded.words).items()
+            for score, first, end, matched, inserted in self._verified(number, diagonals, folded)
         )
-        taken, matches = set(), []
-        for _, coverage, number, first, end in best_first:
+        matches = [
+            LicenseMatch(name, "tag", 1.0, start, end, 0.0, expression)
+            for name, start, end, expression in tagged_licenses(text, self._spellings)
+        ]
+        taken = set()
+        for _, coverage, number, first, end, inserted in best_first:
             if taken.isdisjoint(range(first, end)):
                 taken.update(range(first, end))
-                identifier, kind, *_ = self._templates[number]
-                matches.append((identifier, kind, -coverage, *folded.characters(first, end)))
-        return sorted(matches, key=lambda match: match[3])
+                span, added = folded.characters(first, end), inserted / (end - first)
+                matches.append(LicenseMatch(*self._names[number], -coverage, *span, added))
+        return sorted(matches, key=lambda match: match.start)
 
-    def _hits(self, words: list[str]) -> dict[int, list[tuple[int, int]]]:
-        """Per template: where a fingerprint was hit, and where the template would then begin."""
+    def _hits(self, words: list[str]) -> dict[int, list[int]]:
+        """Per template and hit of one of its fingerprints: where the template would then begin."""
         hits = defaultdict(list)
-        if not self._postings.keys().isdisjoint(_grams(words)):
-            for position, gram in enumerate(_grams(words)):
-                for number, place in self._postings.get(gram, ()):
-                    hits[number].append((position, position - place))
-        return hits
-
-    def _verified(
-        self, number: int, hits: list[tuple[int, int]], words: list[str]
-    ) -> Iterator[Alignment]:
-        template, required = self._words[number], self._required[number]
-        band = 2 + ceil(len(template) * (1 - self._min_coverage))
-
-        def suffices(matched: list[str]) -> bool:
-            return len(matched) / len(template) >= self._min_coverage and required <= set(matched)
-
-        free_from, tried = 0, set()
-        for position, diagonal in hits:
-            if position < free_from or diagonal in tried:
+        for position in compress(count(), map(self._postings.__contains__, _grams(words))):
+            for number, place in self._postings[tuple(words[position : position + _GRAM_WORDS])]:
+                hits[number].append(position - place)
+        return {number: at for number, at in hits.items() if len(at) >= self._hits_needed[number]}
+
+    def _verified(self, number: int, hits: list[int], text: FoldedText) -> Iterator[Alignment]:
+        """One template's matches. The diagonals with the most hits are tried first."""
+        template, required, words = self._words[number], self._required[number], text.words
+        band, untried, wanted = self._tolerance.band(len(template)), sorted(hits), Counter(template)
+
+        def covers(matched: list[str]) -> bool:
+            enough = len(matched) / len(template) >= self._tolerance.min_coverage
+            return enough and required <= set(matched)
+
+        for diagonal, _ in Counter(hits).most_common():
+            low, high = (bisect_left(untried, diagonal + side) for side in (-band, band + 1))
+            if high - low < self._hits_needed[number]:
                 continue
-            tried.add(diagonal)
-            nearby = set(words[max(diagonal - band, free_from) : diagonal + len(template) + band])
-            if not suffices([word for word in template if word in nearby]):
+            del untried[low:high]
+            nearby = Counter(words[max(diagonal - band, 0) : diagonal + len(template) + band])
+            if not covers(list((wanted & nearby).elements())):
                 continue
-            alignment = align(template, words, diagonal, band, free_from)
-            if suffices(alignment.matched):
-                free_from = alignment.end
-                yield alignment
+            found = align(template, words, diagonal, band)
+            length = found.end - found.first
+            if covers(found.matched) and found.inserted / length <= self._tolerance.max_inserted:
+                # The next occurrence cannot have these words too.
+                words = list(words) if words is text.words else words
+                words[found.first : found.end] = [""] * length
+                yield found
 
 
 def winnow(hashes: Sequence[int], window: int) -> list[int]:
@@ -133,37 +193,45 @@ def winnow(hashes: Sequence[int], window: int) -> list[int]:
     return sorted({min(reversed(range(at, at + window)), key=hashes.__getitem__) for at in starts})
 
 
-def align(
-    template: Sequence[str], words: Sequence[str], diagonal: int, band: int, free_from: int = 0
-) -> Alignment:
+def align(template: Sequence[str], words: Sequence[str], diagonal: int, band: int) -> Alignment:
     """The best local alignment that keeps template word ``i`` near ``words[diagonal + i]``.
 
-    This is Smith-Waterman on the cells within ``band`` of that diagonal, over the words from
-    ``free_from`` on. Of equally good alignments, the one that ends first is taken.
+    This is Smith-Waterman on the cells within ``band`` of that diagonal. Only one row of scores is
+    held, and one byte per cell for the way back. Of equally good alignments, the one that ends
+    first in the template is taken.
     """
-    scores: dict[tuple[int, int], int] = {}
-
-    def steps(row: int, column: int) -> list[tuple[int, tuple[int, int]]]:
-        gain = _MATCH if template[row] == words[column] else _MISMATCH
-        before = {(row - 1, column - 1): gain, (row - 1, column): _GAP, (row, column - 1): _GAP}
-        return [(scores.get(cell, 0) + change, cell) for cell, change in before.items()]
-
-    for row in range(len(template)):
-        centre = diagonal + row
-        for column in range(max(centre - band, free_from), min(centre + band + 1, len(words))):
-            if (score := max(steps(row, column))[0]) > 0:
-                scores[row, column] = score
-    if not scores:
-        return Alignment(0, free_from, free_from, [])
-
-    last = cell = max(scores, key=scores.get)
-    matched = []
-    while cell in scores:
-        row, column = cell
-        _, cell = max(steps(row, column), key=lambda step: step[0])
-        if cell == (row - 1, column - 1) and template[row] == words[column]:
-            matched.append(template[row])
-    return Alignment(scores[last], column, last[1] + 1, matched[::-1])
+    symbols, low, width = dict(zip(template, count())), diagonal - band, 2 * band + 1
+    reach = range(low, low + len(template) + width - 1)
+    window = np.array([symbols.get(words[at], -1) if 0 <= at < len(words) else -1 for at in reach])
+
+    moves = np.empty((len(template), width), np.uint8)
+    above, ramp = np.zeros(width + 1, np.int64), np.arange(width) * _GAP
+    best = last_row = last_cell = 0
+    for row, word in enumerate(template):
+        gains = np.where(window[row : row + width] == symbols[word], _MATCH, _MISMATCH)
+        paired, deleted = above[:-1] + gains, above[1:] + _GAP
+        # Inserting costs the same for every word, so a running maximum tries all lengths at once.
+        scores = np.maximum.accumulate(np.maximum(np.maximum(paired, deleted), 0) - ramp) + ramp
+        gaps = np.where(scores == deleted, _DELETED, _INSERTED)
+        moves[row] = np.where(scores == 0, _STOP, np.where(scores == paired, _PAIRED, gaps))
+        if scores[cell := int(scores.argmax())] > best:
+            best, last_row, last_cell = int(scores[cell]), row, cell
+        above[:-1] = scores
+    if not best:
+        return Alignment(0, 0, 0, [], 0)
+
+    row, cell, matched, inserted = last_row, last_cell, [], 0
+    while row >= 0 and (move := moves[row, cell]) != _STOP:
+        if move == _INSERTED:
+            cell, inserted = cell - 1, inserted + 1
+        elif move == _DELETED:
+            row, cell = row - 1, cell + 1
+        else:
+            if window[row + cell] == symbols[template[row]]:
+                matched.append(template[row])
+            row -= 1
+    first, end = low + row + cell + 1, low + last_row + last_cell + 1
+    return Alignment(best, first, end, matched[::-1], inserted)
 
 
 def _grams(words: list[str]) -> Iterator[tuple[str, ...]]:
