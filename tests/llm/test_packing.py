@@ -64,6 +64,20 @@ def test_packing_worked_by_hand(spark, library_ids):
     assert sequences[4].input_ids == [word] * 5 + [1, 0, 0, 0, 0]
 
 
+def test_a_whole_table_fills_its_sequences_like_plain_best_fit_decreasing(spark, library_ids):
+    chance = random.Random(2)
+    rows = [(n, prose(int(chance.expovariate(1 / 50)), n)) for n in range(400)]
+    sizes, fills = [len(library_ids(text)) + 1 for _, text in rows], []
+    lengths = [min(size - start, 256) for size in sizes for start in range(0, size, 256)]
+    for length in sorted(lengths, reverse=True):
+        fullest = max((fill for fill in fills if fill + length <= 256), default=0)
+        if fullest:
+            fills.remove(fullest)
+        fills.append(fullest + length)
+    pieces = pack_documents(table(spark, rows), standard_encoder(spark, end_id=1), 256).collect()
+    assert sorted(checked_fills(pieces, rows, library_ids, 256)) == sorted(fills)
+
+
 def test_several_pools_pad_little_whatever_the_partitioning(spark, library_ids, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     chance, tokens = random.Random(1), prose(400, 1).split()
@@ -88,4 +102,5 @@ def test_odd_rows(spark, odd_documents, no_documents, library_ids):
     encoder = standard_encoder(spark, end_id=1)
     pieces = pack_documents(odd_documents, encoder).collect()
     assert checked_fills(pieces, odd_rows(), library_ids, 2048).count(2048) > 40
-    assert pack_documents(no_documents, encoder).collect() == []
+    no_pieces = pack_documents(no_documents, encoder)
+    assert no_pieces.collect() == assemble_sequences(no_pieces, pad_id=0).collect() == []

@@ -7,9 +7,18 @@ import textwrap
 from collections import Counter
 
 import pytest
+import zstandard
 
 from tests.llm.corpus import odd_rows, prose, same_rows, table, words
-from tillwise.llm.quality import Band, QualityRules, assess_quality, drop_low_quality, fit_bands
+from tillwise.llm.quality import (
+    Band,
+    QualityRules,
+    assess_quality,
+    drop_low_quality,
+    fit_bands,
+    labelled_good,
+)
+from tillwise.llm.queries import quality_verdicts, read_table
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
@@ -32,6 +41,23 @@ def plain_base(doc_id, text):
     )
 
 
+def plain_verdict(doc_id, text, bands):
+    compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
+
+    def side(data):
+        _, lowest, highest = [band for band in bands if band.from_bytes <= len(data)][-1]
+        ratio = len(compressor.compress(data)) / len(data)
+        return ratio, (ratio > highest) - (ratio < lowest)
+
+    if not (data := (text or "").encode()):
+        return doc_id, None, 0, 0, False
+    chunks = [data[at : at + 1024] for at in range(0, len(data), 1024)]
+    below, above = (sum(len(c) for c in chunks if side(c)[1] == it) / len(data) for it in (-1, 1))
+    ratio, outside = side(data)
+    rejected = plain_base(doc_id, text)[-1] or outside or below + above > 0.25
+    return doc_id, ratio, below, above, not rejected
+
+
 def noise(size):
     """Random bytes in base64, made up for the test and broken into words."""
     return textwrap.fill(base64.b64encode(random.Random(size).randbytes(size)).decode(), 30)
@@ -62,6 +88,20 @@ def test_base_measures_equal_plain_counting(spark):
     assert same_rows(assessed, [plain_base(*row) for row in rows])
 
 
+def test_ratios_shares_and_verdicts_equal_plain_compression(spark):
+    chance, rows = random.Random(2), list(odd_rows())
+    for doc_id in range(100, 300):
+        sizes = [int(chance.expovariate(1 / mean)) * chance.randrange(2) for mean in (600, 9, 900)]
+        parts = prose(sizes[0], doc_id), stutter(sizes[1]), noise(sizes[2])
+        rows.append((doc_id, " ".join(chance.sample(parts, 3))))
+    fitted = fit_bands(table(spark, enumerate(prose(20 + 9 * n, n) for n in range(99))), min_texts=2)
+    for rules in (QualityRules(), fitted):
+        assessed = assess_quality(table(spark, rows), rules)
+        names = ["doc_id", "ratio", "repetitive_share", "incompressible_share", "kept"]
+        assert same_rows(assessed.select(names), [plain_verdict(*row, rules.bands) for row in rows])
+        assert assessed.select("reason").distinct().count() >= 5
+
+
 def test_values_on_the_base_limits_pass(spark):
     twice = prose(15, "twice")
     texts = [prose(19, 1), prose(20, 1), *(f"{twice} {prose(n, 2)} {twice}" for n in (70, 69))]
@@ -101,18 +141,24 @@ def test_a_fitted_limit_holds_for_the_lengths_that_have_enough_different_texts(s
         assert fitted.band(size)[1:] == QualityRules().band(size)[1:]
 
 
-def test_fitted_bands_on_held_out_documents(spark, data_dir):
-    documents, labels = (
-        spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels")
-    )
-    passed = drop_low_quality(documents.join(labels, "doc_id"))
-    fitted = fit_bands(passed.where("quality = 1 AND doc_id % 2 = 0"))
-    judged = assess_quality(passed.where("doc_id % 2 = 1"), fitted).join(labels, "doc_id")
-    counts = Counter(map(tuple, judged.select("quality", "kept").collect()))
+def test_the_query_on_labels_that_it_has_not_seen(spark, data_dir, tmp_path):
+    labels = read_table(spark, f"{data_dir}/sf0.1", "labels")
+    labels.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(data_dir / "sf0.1/documents.parquet")
+    verdicts = quality_verdicts(spark, str(tmp_path)).where("NOT base_failed AND doc_id % 2 = 1")
+    judged = verdicts.join(labels, "doc_id").select("quality", "kept")
+    counts = Counter(map(tuple, judged.collect()))
     assert counts[1, False] < 0.005 * counts[1, True]
     assert counts[0, False] > counts[0, True]
 
 
+def test_the_trusted_sample_is_bounded_and_holds_only_good_documents(spark):
+    documents = table(spark, [(None, "none"), *((n, "text") for n in range(3000))])
+    labels = documents.selectExpr("doc_id", "nullif(nvl(doc_id, 1) % 3, 2) AS quality")
+    sample = labelled_good(documents, labels.union(labels), sample_size=40).collect()
+    assert len(set(sample)) == len(sample) == 40 and {row.doc_id % 3 for row in sample} == {1}
+
+
 def test_too_few_texts_leave_the_bands_as_they_are(odd_documents, no_documents):
     assert fit_bands(odd_documents) == fit_bands(no_documents) == QualityRules()
 

@@ -25,6 +25,9 @@ LEADING_COLUMNS = {
     "shard_assignment": """doc_id bigint, size bigint, text_crc32 bigint, law string, shard int,
         slot bigint, grown_shard int""",
     "token_file_round_trip": "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
+    "embedding_groups": "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
+    "importance_ranks": """doc_id bigint, n_features bigint, weight bigint, score bigint,
+        rank bigint""",
 }
 STATEMENTS = {
     "substring_dedup": statements.SUBSTRING_DEDUP,

@@ -60,7 +60,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     """One row per ``sequence_id``: its ``input_ids``, and the ``lengths`` of the pieces in them.
 
-    A sequence is padded to ``window``, unless its length is a power of two as it stands.
+    A sequence is padded to ``window``, unless its length is a power of two as it stands. No pieces
+    give no sequences.
     """
     parts = summarize(
         pieces, ["sequence_id"], parts="array_sort(collect_list(struct(offset, length, ids)))"

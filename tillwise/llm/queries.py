@@ -1,8 +1,8 @@
 """Each corpus operator applied to the whole tables of a folder, with its production parameters.
 
-The folder holds ``documents``, ``embeddings``, ``pages`` and ``benchmark`` as Parquet. Where an
-operator gives texts or files, its query reports their sizes and digests, by which runs can be
-compared.
+The folder holds ``documents``, ``embeddings``, ``pages``, ``benchmark`` and perhaps ``labels`` as
+Parquet. Where an operator gives texts or files, its query reports their sizes and digests, by which
+runs can be compared.
 """
 
 import os
@@ -16,7 +16,7 @@ from tillwise.llm.embeddings import group_near_vectors
 from tillwise.llm.language_model import score_documents
 from tillwise.llm.licenses import scan_licenses
 from tillwise.llm.packing import pack_documents
-from tillwise.llm.quality import assess_quality
+from tillwise.llm.quality import QualityRules, assess_quality, fit_bands, labelled_good
 from tillwise.llm.resampling import rank_by_importance
 from tillwise.llm.sharding import assign_shards, number_slots
 from tillwise.llm.simhash import group_near_duplicates
@@ -26,6 +26,7 @@ from tillwise.llm.tokens import TextEncoder
 from tillwise.llm.warc import index_pages, read_warc, write_warc
 from tillwise.operators.relational import derive, project
 from tillwise.sources.scratch import scratch_folder
+from tillwise.sources.storage import StoragePath
 
 TOKENIZER = "byte_bpe_50k.json"
 PACKING_END_ID = 1
@@ -46,6 +47,13 @@ def standard_encoder(spark: SparkSession, end_id: int, folder: str | None = None
     return TextEncoder(spark, f"{folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER}", end_id)
 
 
+def standard_quality_rules(spark: SparkSession, source: str, documents: DataFrame) -> QualityRules:
+    """The default rules, with bands fitted to the documents that the source labels good, if any."""
+    if not StoragePath(spark, f"{source}/labels.parquet").exists():
+        return QualityRules()
+    return fit_bands(labelled_good(documents, read_table(spark, source, "labels")))
+
+
 def describe_pieces(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the checksum of their ids, which follow in the last column."""
     return derive(pieces, ids_crc32="crc32(ids)").select(
@@ -79,7 +87,8 @@ def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's word counts and compression ratios, and whether they let it stay."""
-    return assess_quality(read_table(spark, source, "documents"))
+    documents = read_table(spark, source, "documents")
+    return assess_quality(documents, standard_quality_rules(spark, source, documents))
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
