@@ -5,11 +5,13 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import lowered, odd_rows, table, words
 from tests.support import assert_same_rows
 from tillwise.llm.automaton import BackoffAutomaton, Grams, Smoothing
+from tillwise.llm.counting import exchange_counts, read_totals
 from tillwise.llm.language_model import score_documents
 
 
@@ -66,21 +68,37 @@ def test_every_state_gives_out_a_probability_of_one():
 
 
 @pytest.mark.parametrize(
-    ("order", "block_bytes", "fan_out"), [(1, 10**6, 99), (3, 900, 99), (4, 4000, 9), (2, 900, 3)]
+    ("order", "block_bytes", "waves"), [(1, 10**6, 1), (3, 900, 4), (4, 4000, 1), (2, 300, 3)]
 )
-def test_scores_equal_the_formula_however_the_corpus_is_cut(spark, order, block_bytes, fan_out):
+def test_scores_equal_the_formula_however_the_corpus_is_cut(spark, order, block_bytes, waves):
     chance = random.Random(order)
     sizes = [0, 1, 126, 127, 128, 129, 256, *(chance.randrange(400) for _ in range(40))]
     rows = [
         (doc_id, " ".join(chance.choices([*"aAbcdéÉ", f"own{doc_id}"], k=size)))
         for doc_id, size in enumerate(sizes)
     ]
-    cutting = {"block_bytes": block_bytes, "fan_out": fan_out}
+    cutting = {"block_bytes": block_bytes, "waves": waves}
     scores = score_documents(table(spark, rows), "doc_id % 3 > 0", order, **cutting)
     expected = plain_scores(rows, lambda doc_id: doc_id % 3 > 0, order)
     assert_same_rows(scores.drop("perplexity").collect(), expected)
 
 
+def test_a_wave_leaves_only_its_answers_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.scratch._shared_root", lambda _: str(tmp_path))
+    tables_found, keys = [], np.arange(1, 9, dtype=np.uint64) * (2**61 - 1)
+
+    def send(wave):
+        tables_found.append(len(list(tmp_path.rglob("_SUCCESS"))))
+        ours = keys[wave.has(keys)]
+        parcels = [wave.parcels(0, n, ours, np.full(len(ours), n * 10**9)) for n in range(30)]
+        return spark.createDataFrame(pa.Table.from_batches(parcels))
+
+    answers = exchange_counts(spark, send, senders=30, waves=3)
+    assert tables_found == [0, 1, 2]
+    assert read_totals(answers.where("sender = 7").toArrow()).tolist() == [435 * 10**9] * 8
+    assert answers.selectExpr("sum(kinds)").first() == (8,)
+
+
 def test_held_out_text_in_order_beats_its_words_shuffled(spark):
     chance = random.Random(1)
 

@@ -1,102 +1,141 @@
 """Many senders each count some 64-bit keys, and each learns the totals of its own keys.
 
-Keys travel in binary parcels, one per sender and shard, where a shard is a range of keys. A sender
-never makes more than ``fan_out`` parcels. If there are more senders than that serves, they form
-teams, which add up their counts and send them on in the same way. So parcels stay full, and a task
-holds about as many keys as one sender has, even if some key is common to all of them.
+Keys travel in binary parcels, one per sender and shard, where a shard is a range of keys. They take
+two hops at every size: n senders form √n teams, each team pools its counts shard by shard, and the
+pools are cut √n ways again to be added up. Totals go back the same way. So parcels stay full, and a
+task holds about as many keys as one sender has, even if some key is common to all of them.
+
+The key range is worked off in waves. All that one wave has written and shuffled is freed before
+the next, except for its answers, which take little over a byte per key.
 """
 
 from collections.abc import Callable
-from math import ceil
+from functools import partial
+from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.llm.batches import from_cells, to_cells
-from tillwise.llm.documents import settle
-from tillwise.operators.relational import derive
+from tillwise.llm.batches import from_cells, from_varints, to_cells, to_varints
+from tillwise.llm.documents import settle, settle_result
+from tillwise.operators.relational import derive, stack
 
-FAN_OUT = 4096
-PARCELS = "sender bigint, shard bigint, keys binary, counts binary"
+WAVES = 4
+PARCELS = "topic bigint, sender bigint, shard bigint, keys binary, counts binary"
 
-_SENDERS_PER_SHARD = 2
-_ANSWERS = "sender bigint, shard bigint, totals binary, kinds bigint"
+_ADDRESS = ["topic", "sender", "shard"]
+_POOLED = f"{PARCELS}, members array<bigint>, receipt binary"
+_ANSWERS = "topic bigint, sender bigint, shard bigint, totals binary, kinds bigint"
 
 
-def make_parcels(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One sender's sorted distinct keys and their unsigned counts, cut into ``PARCELS``."""
-    shard_of = ((keys >> 32) * shards >> 32).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(shard_of, prepend=-1))
-    bounds = np.append(firsts, len(keys))
-    return pa.record_batch(
-        {
-            "sender": np.full(len(firsts), sender),
-            "shard": shard_of[firsts],
-            "keys": to_cells(keys, bounds),
-            "counts": to_cells(counts, bounds),
-        }
-    )
+class Wave(NamedTuple):
+    """One of ``count`` equal ranges of keys, which together are cut into ``shards``."""
 
+    number: int
+    count: int
+    shards: int
 
-def read_totals(answers: pa.Table) -> np.ndarray:
-    """The totals in all answers to one sender, in the order of its keys."""
-    return from_cells(answers.sort_by("shard")["totals"], "<i8")[0]
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the keys travel in this wave."""
+        return _range_of(keys, self.count) == self.number
+
+    def parcels(
+        self, topic: int, sender: int, keys: np.ndarray, counts: np.ndarray
+    ) -> pa.RecordBatch:
+        """A sender's sorted distinct keys of this wave and their counts, cut into ``PARCELS``."""
+        return _parcels(topic, sender, keys, counts, self.shards)
 
 
 def exchange_counts(
-    send: Callable[[int], DataFrame], senders: int, fan_out: int = FAN_OUT, ranges: int = 1
+    spark: SparkSession, send: Callable[[Wave], DataFrame], senders: int, waves: int = WAVES
 ) -> DataFrame:
-    """An answer with ``totals`` for each of the parcels that ``send`` makes for a number of shards.
+    """An answer with ``totals`` for each of the parcels that ``send`` makes in each wave.
 
-    Over all answers, ``kinds`` adds up to the number of keys whose total is not 0. Where senders
-    hold their keys in several ``ranges``, ``origin`` tells from which of them a parcel came.
+    Each ``topic`` is counted apart. Over all its answers, ``kinds`` adds up to the number of keys
+    whose total is not 0.
     """
-    if fan_out < 2:
-        raise ValueError("fan_out must be at least 2")
-    split = max(ceil(senders / _SENDERS_PER_SHARD), 1)
-    if split <= fan_out:
-        answers = send(ranges * split).groupBy("shard").applyInArrow(_add_up, _ANSWERS)
-    else:
-        split, teams = fan_out, ceil(senders / fan_out)
-        parcels = settle(derive(send(ranges * split), team=f"pmod(xxhash64(sender), {teams})"))
-        by_team = parcels.groupBy("team", "shard")
+    if waves < 1:
+        raise ValueError("waves must be positive")
+    teams = max(ceil(sqrt(senders)), 1)
+    shards = waves * ceil(teams / waves)
 
-        def send_on(shards: int) -> DataFrame:
-            return by_team.applyInArrow(lambda team: _pass_up(team, shards), PARCELS)
+    def exchange(number: int) -> DataFrame:
+        sent = derive(send(Wave(number, waves, shards)), team=f"pmod(xxhash64(sender), {teams})")
+        by_team = sent.groupBy("topic", "team", "shard")
+        pools = by_team.applyInArrow(lambda parcels: _pool(parcels, shards * teams), _POOLED)
+        pooled = settle(pools, "uncompressed")
+        sent_on = pooled.where("keys IS NOT NULL").drop("members", "receipt")
+        added = sent_on.groupBy("topic", "shard").applyInArrow(_add_up, _ANSWERS)
+        returned = derive(added, shard=f"shard div {teams}").groupBy(*_ADDRESS)
+        receipts = pooled.where("receipt IS NOT NULL").drop("keys", "counts").groupBy(*_ADDRESS)
+        return receipts.cogroup(returned).applyInArrow(_hand_down, _ANSWERS)
 
-        from_above = exchange_counts(send_on, teams, fan_out, ranges * split)
-        answered = by_team.cogroup(from_above.groupBy("sender", "origin"))
-        answers = answered.applyInArrow(_hand_down, _ANSWERS)
-    return settle(derive(answers, origin=f"shard div {split}"))
+    return stack(*(settle_result(spark, partial(exchange, number)) for number in range(waves)))
 
 
-def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, _ = from_cells(parcels["keys"], "<u8")
-    counts, _ = from_cells(parcels["counts"], "u1")
-    return keys, counts.view(f"<u{len(counts) // len(keys)}")
+def read_totals(answers: pa.Table) -> np.ndarray:
+    """The totals in all answers to one sender on one topic, in the order of its keys."""
+    return from_varints(answers.sort_by("shard")["totals"])
 
 
-def _add_up(parcels: pa.Table) -> pa.Table:
-    keys, counts = _contents(parcels)
-    which = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(which, counts).astype("<i8")
-    return _answers(parcels, totals[which], np.count_nonzero(totals))
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    return ((keys >> 32) * ranges >> 32).view(np.int64)
 
 
-def _pass_up(parcels: pa.Table, shards: int) -> pa.Table:
-    keys, counts = _contents(parcels)
+def _parcels(
+    topic: int, sender: int, keys: np.ndarray, counts: np.ndarray, shards: int
+) -> pa.RecordBatch:
+    shard_of = _range_of(keys, shards)
+    firsts = np.flatnonzero(np.diff(shard_of, prepend=-1))
+    bounds = np.append(firsts, len(keys))
+    return pa.record_batch(
+        {
+            "topic": np.full(len(firsts), topic),
+            "sender": np.full(len(firsts), sender),
+            "shard": shard_of[firsts],
+            "keys": to_cells(keys, bounds),
+            "counts": to_varints(counts, bounds),
+        }
+    )
+
+
+def _pool(parcels: pa.Table, shards: int) -> pa.Table:
+    """A team's sums as parcels, and a receipt that says which of their keys each member sent."""
+    topic, team, shard = (parcels[name][0].as_py() for name in ("topic", "team", "shard"))
+    keys, bounds = from_cells(parcels["keys"], "<u8")
     distinct, which = np.unique(keys, return_inverse=True)
-    sums = np.bincount(which, counts).astype("<u8")
-    return pa.Table.from_batches([make_parcels(parcels["team"][0].as_py(), distinct, sums, shards)])
+    sums = np.bincount(which, from_varints(parcels["counts"])).astype(np.int64)
+    # Numbered member by member, the keys' places only rise, and by small steps.
+    places = which + np.repeat(np.arange(len(parcels)) * len(distinct), np.diff(bounds))
+    receipt = {
+        "topic": [topic],
+        "sender": [team],
+        "shard": [shard],
+        "members": [parcels["sender"].to_numpy()],
+        "receipt": to_varints(np.diff(places, prepend=0), np.array([0, len(places)])),
+    }
+    sent_on = pa.table(_parcels(topic, team, distinct, sums, shards))
+    return pa.concat_tables([sent_on, pa.table(receipt)], promote_options="default")
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    keys, bounds = from_cells(parcels["keys"], "<u8")
+    which = pa.array(keys).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(which, from_varints(parcels["counts"])).astype(np.int64)
+    return _answers(parcels.select(_ADDRESS), totals[which], bounds, np.count_nonzero(totals))
 
 
-def _hand_down(parcels: pa.Table, answers: pa.Table) -> pa.Table:
-    _, which = np.unique(_contents(parcels)[0], return_inverse=True)
-    return _answers(parcels, read_totals(answers)[which], answers["kinds"].to_numpy().sum())
+def _hand_down(receipt: pa.Table, answers: pa.Table) -> pa.Table:
+    totals, members = read_totals(answers), receipt["members"][0].values
+    places = np.cumsum(from_varints(receipt["receipt"]))
+    bounds = np.searchsorted(places, np.arange(len(members) + 1) * len(totals))
+    addresses = receipt.select(_ADDRESS).take([0] * len(members)).set_column(1, "sender", members)
+    kinds = answers["kinds"].to_numpy().sum()
+    return _answers(addresses, totals[places % len(totals)], bounds, kinds)
 
 
-def _answers(parcels: pa.Table, totals: np.ndarray, kinds: int) -> pa.Table:
-    _, bounds = from_cells(parcels["keys"], "<u8")
-    answers = parcels.select(["sender", "shard"]).append_column("totals", to_cells(totals, bounds))
-    return answers.append_column("kinds", pa.array(np.pad([kinds], (0, len(parcels) - 1))))
+def _answers(addresses: pa.Table, totals: np.ndarray, bounds: np.ndarray, kinds: int) -> pa.Table:
+    answers = addresses.append_column("totals", to_varints(totals, bounds))
+    return answers.append_column("kinds", pa.array(np.pad([kinds], (0, len(addresses) - 1))))

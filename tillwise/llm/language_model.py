@@ -18,15 +18,17 @@ from pyspark.sql import DataFrame
 
 from tillwise.llm.automaton import BackoffAutomaton, Grams, Smoothing
 from tillwise.llm.batches import bounded, ranks_in_runs
-from tillwise.llm.counting import FAN_OUT, PARCELS, exchange_counts, make_parcels, read_totals
+from tillwise.llm.counting import PARCELS, WAVES, Wave, exchange_counts, read_totals
 from tillwise.llm.documents import DOC_ID, UTF8, settle
-from tillwise.llm.words import RunHashes, word_hashes
-from tillwise.operators.relational import derive, project, stack
+from tillwise.llm.words import word_hashes
+from tillwise.operators.relational import derive, project
 
 ORDER = 3
 BLOCK_BYTES = 3 << 20
 
 _BEGIN, _END = np.array([0], np.uint64), np.array([1], np.uint64)
+# The multiplier of the n-grams' polynomial hash: two to the 64 over the golden ratio.
+_STEP = 0x9E3779B97F4A7C15
 _BLOCKS = """
     doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, vocabulary binary,
     symbols binary, train_tokens bigint
@@ -43,7 +45,7 @@ def score_documents(
     order: int = ORDER,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
-    fan_out: int = FAN_OUT,
+    waves: int = WAVES,
 ) -> DataFrame:
     """Score every row with a model of the rows for which the SQL condition ``training`` is true.
 
@@ -55,7 +57,9 @@ def score_documents(
     A null or empty text is the end mark alone. A row whose condition is null is ``held_out``; with
     no training rows, every score is 0. Ids are only passed on, null or not. A repeated row is
     counted and scored each time, other columns matter only to the condition, and no rows give none.
-    A task needs about 60 times ``block_bytes`` of memory, whatever the size of the corpus.
+
+    Whatever the size of the corpus, a task needs about 60 times ``block_bytes`` of memory, or 60
+    times its longest text if that is more. More ``waves`` need less disk and a little more time.
     """
     if order < 1:
         raise ValueError("order must be positive")
@@ -64,22 +68,18 @@ def score_documents(
     blocks = settle(derive(cut, block="monotonically_increasing_id()"), "uncompressed")
     count, train_tokens = blocks.selectExpr("count(*)", "nvl(sum(train_tokens), 0)").first()
 
-    def corpus_counts(length: int) -> DataFrame:
-        def send(shards: int) -> DataFrame:
-            return blocks.drop("doc_ids").mapInArrow(partial(_count, length, shards), PARCELS)
-
-        return derive(exchange_counts(send, count, fan_out), length=str(length))
+    def send(wave: Wave) -> DataFrame:
+        return blocks.drop("doc_ids").mapInArrow(partial(_count, order, wave), PARCELS)
 
-    # One length at a time, so that only its parcels are on disk.
-    totals = [corpus_counts(length) for length in range(order, 0, -1)]
+    # The topics are the n-gram lengths.
+    totals = exchange_counts(blocks.sparkSession, send, count, waves)
     # The begin mark is counted as a history, but is not a token.
-    (kinds,) = totals[-1].selectExpr("greatest(sum(kinds) - 1, 0)").first()
+    (kinds,) = totals.where("topic = 1").selectExpr("greatest(sum(kinds) - 1, 0)").first()
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score(block, answers, order, smoothing, train_tokens, kinds)
 
-    by_sender = stack(*totals).drop("kinds", "origin").groupBy("sender")
-    answered = blocks.groupBy("block").cogroup(by_sender)
+    answered = blocks.groupBy("block").cogroup(totals.drop("kinds").groupBy("sender"))
     return derive(answered.applyInArrow(score, _SCORES), perplexity="pow(10, -score / n_tokens)")
 
 
@@ -91,15 +91,13 @@ class _Block(NamedTuple):
     vocabulary: np.ndarray
     symbols: np.ndarray
 
-    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted distinct hashes of the n-grams; and of each occurrence, its end and which."""
-        if length == 1:
-            return self.vocabulary, np.arange(len(self.symbols)), self.symbols
+    def grams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per length from 2 on: at which places an n-gram ends, and there its hash."""
         _, places = ranks_in_runs(self.lengths)
-        ends = np.flatnonzero(places >= length - 1)
-        hashes = RunHashes(self.vocabulary[self.symbols]).sliding(length)[ends - (length - 1)]
-        keys, which = np.unique(hashes, return_inverse=True)
-        return keys, ends, which
+        hashes = words = self.vocabulary[self.symbols]
+        for length in range(2, order + 1):
+            hashes = np.roll(hashes, 1) * _STEP + words
+            yield places >= length - 1, hashes
 
 
 def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,14 +150,18 @@ def _inflate(data: bytes, dtype: str) -> np.ndarray:
     return np.frombuffer(planes.reshape(np.dtype(dtype).itemsize, -1).T.tobytes(), dtype)
 
 
-def _count(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(order: int, wave: Wave, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, number in enumerate(batch["block"].to_pylist()):
+        for row, sender in enumerate(batch["block"].to_pylist()):
             block = _read_block(batch, row)
-            keys, ends, which = block.grams(length)
-            trains = np.repeat(block.trains, block.lengths)[ends]
-            own = np.bincount(which[trains], minlength=len(keys)).astype("<u4")
-            yield make_parcels(number, keys, own, shards)
+            trains, words = np.repeat(block.trains, block.lengths), block.vocabulary
+            counts, ours = np.bincount(block.symbols[trains], minlength=len(words)), wave.has(words)
+            yield wave.parcels(1, sender, words[ours], counts[ours])
+            for length, (whole, hashes) in enumerate(block.grams(order), 2):
+                ends = np.flatnonzero(whole & wave.has(hashes))
+                keys, which = np.unique(hashes[ends], return_inverse=True)
+                counts = np.bincount(which[trains[ends]], minlength=len(keys))
+                yield wave.parcels(length, sender, keys, counts)
 
 
 def _score(
@@ -171,12 +173,13 @@ def _score(
     kinds: int,
 ) -> pa.Table:
     def totals(length: int) -> np.ndarray:
-        return read_totals(answers.filter(pc.equal(answers["length"], length)))
+        return read_totals(answers.filter(pc.equal(answers["topic"], length)))
 
     block = _read_block(rows, 0)
     longer, shorter = [], block.symbols
-    for length in range(2, order + 1):
-        keys, ends, which = block.grams(length)
+    for length, (whole, hashes) in enumerate(block.grams(order), 2):
+        ends = np.flatnonzero(whole)
+        keys, which = np.unique(hashes[ends], return_inverse=True)
         end = np.empty(len(keys), np.int64)
         end[which] = ends
         longer.append(Grams(shorter[end - 1], shorter[end], block.symbols[end], totals(length)))
