@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_feeds import odd_feeds
 from tests.support import write_feeds
@@ -71,6 +72,20 @@ def without_broadcasts(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every frame that is written during the test."""
+    plans, begin = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(frame._jdf.queryExecution(), "formatted"))
+        begin(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def odd_source(tmp_path_factory):
     return write_feeds(tmp_path_factory.mktemp("odd"), **odd_feeds(seed=1))

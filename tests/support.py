@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillwise.operators.acquisition import REQUIRED_FEEDS
 from tillwise.plans.statements import statement
 from tillwise.sources.schemas import CORE_FEEDS, FEEDS
 
@@ -86,6 +88,30 @@ def response(response_id, feed, body, **fields):
     }
 
 
+def fetch_of(store, **bodies):
+    """A fetch without records that passes the gate, except for the given bodies."""
+    pages = {**dict.fromkeys(REQUIRED_FEEDS, {}), **bodies}
+    numbered = enumerate(pages.items(), 100 * store)
+    return [response(number, feed, body, store_id=store) for number, (feed, body) in numbered]
+
+
+def passes_over_bodies(plans):
+    """How many scans in these plans read the responses' bodies, and how many shuffles move them."""
+    patterns = r"ReadSchema: .*\bbody:string", r"\) Exchange\nInput .*\bbody#"
+    return tuple(len(re.findall(pattern, "".join(plans))) for pattern in patterns)
+
+
+def rows_in(paths):
+    """The number of rows in the Parquet files of these folders."""
+    files = {file for path in paths for file in Path(path).glob("*.parquet")}
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def all_paths(release):
+    """The folders of all tables of a release."""
+    return {path for name in release.tables for path in release.paths(name)}
+
+
 def column(frame, name, order_by=None):
     """The values of a column, sorted by the given columns or else by themselves."""
     return [row[name] for row in frame.orderBy(order_by or name).collect()]

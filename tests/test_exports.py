@@ -2,13 +2,14 @@
 
 import csv
 import io
+import os
 import random
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 from tests.support import assert_values, feed_frame, records, write_feeds
 from tillwise.operators.exports import parse_exports
-from tillwise.plans.feeds.jobs import import_store_exports
+from tillwise.plans.feeds.jobs import import_csv_files, import_store_exports
 from tillwise.sources.feeds import Feeds
 
 
@@ -76,3 +77,20 @@ def test_a_stores_files_replace_its_rows_and_no_others(spark, tmp_path, caplog):
     stored = Feeds(spark, f"{tmp_path}/feeds")["store_daily"]
     assert_values(stored, "store_id orders", [(1, 7), (1, 7), (1, 8), (2, 1), (4, 1)])
     assert "1 exported files are empty" in caplog.text and "ad_terms from 3" in caplog.text
+
+
+def test_only_an_amount_that_rounds_up_to_the_limit_is_unreadable(spark):
+    nines = "999999999999.999999"
+    body = f"sessions,conversions,totalRevenue\n{nines}5,{nines}5,-{nines}4"
+    expected = [(999_999_999_999, None, -Decimal(nines))]
+    found = parsed(spark, "channel_traffic", body)
+    assert_values(found, "sessions conversions total_revenue", expected)
+
+
+def test_an_order_from_a_file_lands_at_the_time_of_the_file(spark, tmp_path):
+    exported = datetime(2025, 9, 5, 12, tzinfo=UTC)
+    (tmp_path / "orders.csv").write_text("order_id\na\n")
+    os.utime(tmp_path / "orders.csv", (0, exported.timestamp()))
+    import_csv_files(spark, str(tmp_path), f"{tmp_path}/feeds", 7, {"store_orders": "orders.csv"})
+    orders = Feeds(spark, f"{tmp_path}/feeds")["store_orders"]
+    assert_values(orders, "store_id order_id landed_at", [(7, "a", exported)])

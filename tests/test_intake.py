@@ -2,6 +2,9 @@
 
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
+import pytest
+
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -9,6 +12,9 @@ from tests.support import (
     column,
     days,
     feed_frame,
+    feed_table,
+    fetch_of,
+    passes_over_bodies,
     records,
     response,
     write_feeds,
@@ -18,8 +24,9 @@ from tillwise.operators.decoding import decode
 from tillwise.operators.refresh import latest_stored_orders
 from tillwise.plans.intake import ingestion, merges
 from tillwise.sources.feeds import Feeds
-from tillwise.sources.releases import Release
+from tillwise.sources.releases import Release, publish_tables
 from tillwise.sources.schemas import FEEDS
+from tillwise.sources.stored_feeds import StoredFeed
 
 
 def search_page(*dates, clicks=1):
@@ -49,10 +56,10 @@ def test_only_one_complete_object_without_errors_is_a_good_body(spark):
     good += ['{"errors":"[1]"}', '{"errors":{"count":[1]}}']
     malformed += ['{},{"errors":"end"}]}', '{},{"errors":"0"}]}']
     expected = {
-        **dict.fromkeys(['{"errors":[null]}', '{"errors":[[]]}'], "api_errors"),
+        **dict.fromkeys(['{"errors":[null]}', '{"errors":[[]]}'], "provider_error"),
         **dict.fromkeys(good),
-        **dict.fromkeys(malformed, "malformed_body"),
-        '{"data": {}, "errors": [{"message": "throttled"}]}': "api_errors",
+        **dict.fromkeys(malformed, "broken_body"),
+        '{"data": {}, "errors": [{"message": "throttled"}]}': "provider_error",
     }
     rows = [response(0, "store_orders", body) for body in expected]
     judged = with_problem(feed_frame(spark, "api_responses", rows))
@@ -63,7 +70,7 @@ def test_every_cut_of_a_body_is_malformed(spark):
     body = '{"rows":[{"keys":["a\\"]},{"],"clicks":1},{"keys":[]}],"x":{"y":[{}]}}'
     rows = [response(0, "organic_search", body[:length]) for length in range(len(body))]
     judged = with_problem(feed_frame(spark, "api_responses", rows))
-    assert set(column(judged, "problem")) == {"malformed_body"}
+    assert set(column(judged, "problem")) == {"broken_body"}
 
 
 def test_a_record_of_the_wrong_shape_does_not_spoil_its_page(spark):
@@ -87,6 +94,86 @@ def test_the_gate_publishes_what_blocks_each_store(spark, odd_source, tmp_path):
     assert column(blocked.where("store_id = 9"), "status") == ["missing"] * 6
 
 
+def test_each_failure_gets_its_reason_and_remedy(spark, tmp_path):
+    # Made-up responses: status, body and attempt, then what the plan should say.
+    cases = [
+        (None, None, 2, "no_response", "retry"),
+        (401, "{", 3, "authentication", "authorize"),
+        (403, "{}", 1, "permission", "authorize"),
+        (429, "{}", 1, "quota", "retry"),
+        (429, "{}", 3, "quota", "repair"),
+        (599, "{}", 1, "server_error", "retry"),
+        (600, "{}", 1, "http_error", "repair"),
+        (204, None, 1, "http_error", "repair"),
+        (200, None, 2, "broken_body", "retry"),
+        (200, '{"errors":[1]}', 1, "provider_error", "repair"),
+    ]
+    landed = [
+        response(store, "store_orders", body, store_id=store, http_status=status, attempt=attempt)
+        for store, (status, body, attempt, *_) in enumerate(cases)
+    ]
+    source, output = write_feeds(tmp_path / "in", api_responses=landed * 2), f"{tmp_path}/out"
+    plan = ingestion.fetch_repair_plan(spark, source, output)
+    expected = [(store, case[0], *case[2:]) for store, case in enumerate(cases)]
+    for table in (plan, Release(spark, output).read("blocked_stores")):
+        orders = table.where("feed = 'store_orders'")
+        assert_values(orders, "store_id http_status attempt reason action", expected)
+
+    ingestion.fetch_repair_plan(spark, source, output, attempt_limit=2)
+    retried = Release(spark, output).read("blocked_stores").where("action = 'retry'")
+    assert column(retried, "store_id") == [3, 5]
+
+
+def test_only_open_failures_of_required_feeds_block_a_report(spark, tmp_path):
+    landed = [
+        *fetch_of(1, ad_terms="<html>")[1:],
+        response(9, "store_orders", {}, attempt=0, page_no=2, http_status=500),
+        response(8, "store_orders", {}, attempt=0, page_no=2, http_status=429),
+        response(7, "store_orders", {}, attempt=0, page_no=3, http_status=401),
+        response(6, "store_orders", {}, attempt=0, page_no=1),
+        response(5, "product_sales", None),
+    ]
+    assert_values(
+        ingestion.fetch_repair_plan(spark, write_feeds(tmp_path, api_responses=landed)),
+        "feed attempt response_id reason action blocks_report",
+        [
+            ("channel_traffic", None, None, "not_fetched", "fetch", True),
+            ("store_orders", 0, 8, "quota", "none", False),
+            ("ad_terms", 1, 106, "broken_body", "retry", False),
+            ("ad_pages", None, None, "not_fetched", "fetch", False),
+        ],
+    )
+
+
+@pytest.mark.parametrize("feeds", ["web_analytics", "organic_search", "ads", "orders"])
+def test_bodies_are_scanned_once_to_judge_and_once_to_decode(
+    spark, thirty_stores, written_plans, feeds
+):
+    getattr(ingestion, f"ingest_{feeds}")(spark, thirty_stores)
+    assert passes_over_bodies(written_plans) == (2, 0)
+
+
+@pytest.mark.parametrize("stored_as", ["files", "csv"])
+def test_copies_count_once_wherever_they_landed(spark, tmp_path, configure, stored_as):
+    pages = [
+        response(number, "organic_search", search_page("2025-10-01", clicks=number), attempt=attempt)
+        for attempt, numbers in ((1, range(200, 230)), (2, range(-70, 130)))
+        for number in numbers
+    ]
+    deliveries = [pages + pages[::3], pages[::-2]]
+    if stored_as == "files":
+        # Each file is read in several splits.
+        configure({"spark.sql.files.maxPartitionBytes": "8k"})
+        (folder := tmp_path / "api_responses.parquet").mkdir()
+        for number, rows in enumerate(deliveries):
+            pq.write_table(feed_table("api_responses", rows), folder / f"{number}.parquet", 25)
+    else:
+        landed = feed_frame(spark, "api_responses", sum(deliveries, []))
+        publish_tables(spark, str(tmp_path), {"api_responses": landed}, "csv")
+    rows = ingestion.ingest_organic_search(spark, str(tmp_path))
+    assert column(rows, "clicks") == list(range(-70, 130))
+
+
 def test_a_rerun_after_a_failed_attempt_leaves_no_stale_rows(spark, tmp_path):
     first = response(1, "organic_search", search_page("2025-10-01"))
     second = response(2, "organic_search", None, attempt=2, http_status=None)
@@ -130,7 +217,7 @@ def test_refreshing_twice_gives_the_same_feed_and_leaves_old_weeks(spark, odd_so
     again = merges.refresh_search_window(spark, odd_source, output)
     after = Release(spark, output)
     assert_matches_sql(again, odd_source, "refresh_search_window")
-    assert_same_rows(*(release.read("organic_search").collect() for release in (before, after)))
+    assert_same_rows(*(StoredFeed(it, "organic_search").read().collect() for it in (before, after)))
     earlier, later = (release.tables["organic_search"].parts for release in (before, after))
     assert {week for week in later if later[week] != earlier[week]} == {"2025-09-22", "2025-09-29"}
 

@@ -10,6 +10,8 @@ from tests.support import (
     assert_values,
     by_sql,
     column,
+    fetch_of,
+    passes_over_bodies,
     records,
     response,
     write_feeds,
@@ -63,14 +65,20 @@ def test_every_store_has_a_report_or_the_reason_for_none(resumed):
     assert all(not stores(mart) & stores("blocked_stores") for mart in MARTS)
 
 
+def test_blocked_stores_are_listed_with_their_remedies(resumed, odd_source):
+    names, plan = by_sql(odd_source, "fetch_repair_plan")
+    blocking = [row[:-1] for row in plan if row[-1]]
+    assert_values(resumed.read("blocked_stores"), " ".join(names[:-1]), blocking)
+
+
 def test_blocked_stores_keep_their_rows_and_failed_optional_feeds_empty(spark, resumed, odd_source):
-    stored, refreshed = Feeds(spark, odd_source)["ad_terms"], resumed.read("ad_terms")
+    stored, refreshed = (Feeds(spark, it)["ad_terms"] for it in (odd_source, resumed.location))
     assert_same_rows(*(terms.where("store_id = 4").collect() for terms in (stored, refreshed)))
     assert stored.where("store_id = 2").count() > 0 == refreshed.where("store_id = 2").count()
 
 
 def test_an_optional_feed_that_was_not_fetched_keeps_its_rows(spark, resumed, odd_source):
-    stored, refreshed = Feeds(spark, odd_source)["ad_pages"], resumed.read("ad_pages")
+    stored, refreshed = (Feeds(spark, it)["ad_pages"] for it in (odd_source, resumed.location))
     before, after = (pages.where("store_id = 3").collect() for pages in (stored, refreshed))
     assert before
     assert_same_rows(after, before)
@@ -87,7 +95,7 @@ def test_fetched_days_replace_stored_ones_also_in_feeds_kept_as_text(resumed, od
     ]
     events = resumed.read("funnel_events").where("store_id <= 3 AND report_date = '20250930'")
     assert expected
-    assert_same_rows(events.drop("store_id", "report_date").collect(), expected)
+    assert_values(events, "landing_page event_name event_count", expected)
 
 
 def test_rolled_marts_are_those_of_the_refreshed_feeds(spark, resumed, odd_source, tmp_path):
@@ -131,20 +139,13 @@ def test_the_next_run_starts_from_this_output_and_leaves_no_stale_report(spark,
     assert column(status.where("status <> 'blocked'"), "store_id") == [1]
     assert column(latest.read("weekly_reports"), "store_id") == [1]
     assert latest.read("store_daily").where("report_date > '2025-10-01'").count() == 7
-    assert latest.read("pages").count() == 2
+    assert latest.read("pages").count() == 3
     earlier, later = (release.tables["organic_search"].parts for release in (resumed, latest))
     assert {week for week in later if later[week] != earlier[week]} == {"2025-09-29"}
     assert latest.read("organic_search").count() == resumed.read("organic_search").count()
     assert Feeds(spark, latest.location)["ad_terms"].count() == resumed.read("ad_terms").count()
 
 
-def fetch_of(store, **bodies):
-    """A fetch without records that passes the gate, except for the given bodies."""
-    pages = {**dict.fromkeys(REQUIRED_FEEDS, {}), **bodies}
-    numbered = enumerate(pages.items(), 100 * store)
-    return [response(number, feed, body, store_id=store) for number, (feed, body) in numbered]
-
-
 def test_a_failed_optional_feed_is_emptied_without_rewriting_old_weeks(spark, tmp_path):
     dates = [None, date(2025, 7, 3), date(2025, 7, 4), date(2025, 8, 20), date(2025, 9, 30)]
     terms = [(store, day, 1) for store in (1, 2) for day in dates]
@@ -174,7 +175,7 @@ def test_a_failed_optional_feed_is_emptied_without_rewriting_old_weeks(spark, tm
     assert_values(release.read("search_opportunities"), "store_id conversions", [(1, 7), (2, 4)])
 
 
-def test_rolling_the_marts_forward_tells_which_findings_came_and_went(spark, tmp_path):
+def test_rolling_the_marts_tells_which_findings_came_and_went(spark, tmp_path, written_plans):
     early, inside, fetched = date(2025, 7, 3), date(2025, 7, 4), date(2025, 9, 30)
     shown = [("aged", early, 1), ("restated", fetched, 2), (None, early, 4), (None, inside, 8)]
     stored = records("query report_date impressions", [*shown, (None, None, 16)], position=5.0)
@@ -202,3 +203,4 @@ def test_rolling_the_marts_forward_tells_which_findings_came_and_went(spark, tmp
         ],
     )
     assert MARTS.keys() <= Release(spark, f"{tmp_path}/out").tables.keys()
+    assert passes_over_bodies(written_plans) == (2, 0)

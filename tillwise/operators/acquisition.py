@@ -2,16 +2,26 @@
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.sql import first_label, quote, quote_all, switch
+from tillwise.functions.sql import first_label, quote_all, switch
 from tillwise.operators.relational import STORE, derive, derive_once, project, stack, summarize
 from tillwise.operators.skew import lookup, top_rows
 from tillwise.sources.payloads import parse_json
+from tillwise.sources.scratch import reuse
 
 WEB_FEEDS = ("channel_traffic", "landing_traffic", "funnel_events")
 REQUIRED_FEEDS = (*WEB_FEEDS, "organic_search", "ad_group_days", "store_orders")
 OPTIONAL_FEEDS = ("ad_terms", "ad_pages")
 FETCHED_FEEDS = (*REQUIRED_FEEDS, *OPTIONAL_FEEDS)
 STORE_FEED = ["store_id", "feed"]
+ATTEMPT = [*STORE_FEED, "attempt"]
+ATTEMPT_LIMIT = 3
+
+_IS_FETCHED = f"feed IN ({quote_all(FETCHED_FEEDS)})"
+_STATUS = [*ATTEMPT, "responses", "bad_responses", "status"]
+_REMEDY = ["response_id", "http_status", "reason", "action"]
+# Only the store's owner can mend the former problems, while the latter may pass by themselves.
+_NEEDS_OWNER = ("authentication", "permission")
+_MAY_PASS = ("no_response", "quota", "server_error", "broken_body")
 
 # The other feeds that must have succeeded before a feed's records may be used.
 _DEPENDS_ON = {
@@ -35,59 +45,101 @@ def with_problem(responses: DataFrame) -> DataFrame:
         AND size({parse_json("body", "errors array<string>")}.errors) > 0"""
     problems = {
         "no_response": "http_status IS NULL",
+        "authentication": "http_status = 401",
+        "permission": "http_status = 403",
+        "quota": "http_status = 429",
+        "server_error": "http_status BETWEEN 500 AND 599",
         "http_error": "http_status <> 200",
-        "malformed_body": f"({complete}) IS NOT TRUE",
-        "api_errors": has_errors,
+        "broken_body": f"({complete}) IS NOT TRUE",
+        "provider_error": has_errors,
     }
     opened = derive_once(responses, envelope=f"if(http_status = 200, {parsed}, NULL)")
     return derive(opened, problem=first_label(problems)).drop("envelope")
 
 
-def latest_attempts(responses: DataFrame) -> DataFrame:
-    """For each store and feed, its highest attempt with its responses, bad ones and date range."""
-    attempt = [*STORE_FEED, "attempt"]
-    response = [*attempt, "response_id", "start_date", "end_date", "problem"]
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Every response once and without its body: its ``problem``, and the ``place`` of one copy.
+
+    This is the gate's only pass over the bodies. All else is decided from these narrow rows.
+    """
+    columns = [*ATTEMPT, "page_no", "response_id", "start_date", "end_date", "http_status"]
+    return summarize(with_problem(responses), [*columns, "problem"], place="min(place)")
+
+
+def all_attempts(judged: DataFrame) -> DataFrame:
+    """Each attempt's responses, bad ones and date range, and the ``reason`` of its first bad one."""
+    failure = "struct(page_no, response_id, http_status, problem AS reason)"
     attempts = summarize(
-        summarize(with_problem(responses), response, copies="count(*)"),
-        attempt,
+        judged,
+        ATTEMPT,
         responses="count(*)",
         bad_responses="count(problem)",
-        has_copies="max(copies) > 1",
         start_date="min(start_date)",
         end_date="max(end_date)",
+        failure=f"min({failure}) FILTER (WHERE problem IS NOT NULL)",
     )
-    return top_rows(attempts, STORE_FEED, ["attempt DESC"], 1).drop("ord")
+    return attempts.select("*", "failure.*").drop("failure")
+
+
+def latest_attempts(judged: DataFrame) -> DataFrame:
+    """Of ``all_attempts``, the highest for each store and feed."""
+    return top_rows(all_attempts(judged), STORE_FEED, ["attempt DESC"], 1).drop("ord")
+
 
+def feed_statuses(latest: DataFrame, stores: DataFrame, attempt_limit: int) -> DataFrame:
+    """The ``status`` of every store's feeds; and where it isn't ok, why, and what is to be done.
 
-def acquisition_gate(attempts: DataFrame, stores: DataFrame) -> DataFrame:
-    """The status of every store's feeds, and whether all of its required feeds are ok."""
+    A failure that may pass by itself is retried until there have been ``attempt_limit`` attempts.
+    """
     expected = project(
-        stack(stores.select(*STORE), attempts.select(*STORE)).distinct(),
+        stack(stores.select(*STORE), latest.select(*STORE)).distinct(),
         "store_id",
         feed=f"explode(array({quote_all(FETCHED_FEEDS)}))",
     )
-    statuses = project(
-        expected.join(attempts, STORE_FEED, "left"),
-        *STORE_FEED,
-        "attempt",
+    statuses = derive(
+        expected.join(latest, STORE_FEED, "left"),
         responses="coalesce(responses, 0)",
         bad_responses="coalesce(bad_responses, 0)",
         status=first_label({"missing": "attempt IS NULL", "failed": "bad_responses > 0"}, "ok"),
+        reason="if(attempt IS NULL, 'not_fetched', reason)",
     )
-    harmless = f"status = 'ok' OR feed IN ({quote_all(OPTIONAL_FEEDS)})"
-    return derive(statuses, store_passed=f"every({harmless}) OVER (PARTITION BY store_id)")
+    actions = {
+        "none": "status = 'ok'",
+        "fetch": "status = 'missing'",
+        "authorize": f"reason IN ({quote_all(_NEEDS_OWNER)})",
+        "retry": f"reason IN ({quote_all(_MAY_PASS)}) AND attempt < {attempt_limit}",
+    }
+    return derive(
+        statuses,
+        action=first_label(actions, "repair"),
+        blocks_report=f"status <> 'ok' AND feed IN ({quote_all(REQUIRED_FEEDS)})",
+    )
+
+
+def acquisition_gate(statuses: DataFrame) -> DataFrame:
+    """The ``feed_statuses``, and whether all of a store's required feeds are ok."""
+    passed = "NOT any(blocks_report) OVER (PARTITION BY store_id)"
+    return project(statuses, *_STATUS, store_passed=passed)
 
 
-def blocking_feeds(gate: DataFrame) -> DataFrame:
-    """The required feeds that keep each blocked store from being reported."""
-    blocking = gate.where(f"status <> 'ok' AND feed IN ({quote_all(REQUIRED_FEEDS)})")
-    return blocking.drop("store_passed")
+def blocking_feeds(statuses: DataFrame) -> DataFrame:
+    """The required feeds that keep each blocked store from being reported, with their remedies."""
+    return statuses.where("blocks_report").select(*_STATUS, *_REMEDY)
+
+
+def repair_plan(judged: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Every failed attempt and missing feed. One that a later attempt superseded needs nothing."""
+    failed = all_attempts(judged.where(f"problem IS NOT NULL AND {_IS_FETCHED}"))
+    earlier = failed.join(statuses, ATTEMPT, "anti")
+    superseded = derive(earlier, action="'none'", blocks_report="false")
+    failures = stack(statuses.where("status <> 'ok'"), superseded)
+    return failures.select(*ATTEMPT, *_REMEDY, "blocks_report")
 
 
 def with_acceptance(attempts: DataFrame) -> DataFrame:
     """Add ``accepted``: whether an attempt succeeded, as did those of the feeds it depends on."""
     judged = derive(
-        attempts.where(f"feed IN ({quote_all(FETCHED_FEEDS)})"),
+        attempts.where(_IS_FETCHED),
         succeeded="collect_list(if(bad_responses = 0, feed, NULL)) OVER (PARTITION BY store_id)",
     )
     ready = {
@@ -98,12 +150,15 @@ def with_acceptance(attempts: DataFrame) -> DataFrame:
     return derive(judged, accepted=accepted).drop("succeeded")
 
 
-def accepted_responses(responses: DataFrame, accepted: DataFrame, feed: str) -> DataFrame:
-    """The responses of a feed's accepted attempts, each once."""
-    of_feed = f"feed = {quote(feed)}"
-    keys = ["store_id", "attempt"]
-    wanted = project(accepted.where(of_feed), *keys, "has_copies")
-    chosen = lookup(responses.where(of_feed), wanted, keys, spread_by=["response_id"], how="inner")
-    # Dropping copies shuffles whole bodies, so it is done only where there are any.
-    once = chosen.where("has_copies").dropDuplicates(["response_id"])
-    return stack(chosen.where("NOT has_copies"), once)
+def accepted_responses(responses: DataFrame, judged: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The responses of the accepted attempts, each once, picked by their places in one scan.
+
+    The choice takes one bit per landed row. So it passes the size check for a broadcast, and no
+    body is shuffled, long after a list of the responses would have outgrown it.
+    """
+    block = {"file_no": "place.file_no", "row_block": "shiftright(place.row_no, 6)"}
+    bit = "shiftleft(1L, int(place.row_no & 63))"
+    wanted = lookup(judged, accepted, ATTEMPT, spread_by=["response_id"], how="semi")
+    choice = reuse(summarize(derive(wanted, **block), block, chosen=f"bit_or({bit})"))
+    marked = lookup(derive(responses, **block), choice, block, ["response_id"], "inner", salts=1)
+    return marked.where(f"(chosen & {bit}) <> 0").drop(*block, "chosen", "place")

@@ -1,12 +1,15 @@
-"""Response pages turned into feed rows."""
+"""Response pages turned into feed rows: first into records of text, then into typed columns."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.sql import quote
+from tillwise.functions.sql import quote, quote_all
 from tillwise.operators.relational import STORE, derive_once, project
-from tillwise.sources.payloads import PAYLOADS, parse_json
+from tillwise.sources.payloads import PAYLOADS, Payload, parse_json
+
+# The columns of a response that the payloads' expressions read.
+_CONTEXT = ("feed", "start_date", "end_date", "fetched_at")
 
 
 def decode(responses: DataFrame, feed: str, carry: Sequence[str] = STORE) -> DataFrame:
@@ -15,13 +18,39 @@ def decode(responses: DataFrame, feed: str, carry: Sequence[str] = STORE) -> Dat
     ``carry`` names the columns of the response to keep, and may include ``record_no``, which
     counts from 1 within a response.
     """
+    return read_records(split_records(responses, [feed], carry), feed, carry)
+
+
+def split_records(
+    responses: DataFrame, feeds: Sequence[str], carry: Sequence[str] = STORE
+) -> DataFrame:
+    """One row per record in the good responses of these feeds, from one pass over their bodies.
+
+    Each provider has a column for its records, which is null in the rows of the others.
+    """
+    payloads = {PAYLOADS[feed].provider: PAYLOADS[feed] for feed in feeds}
+
+    def parsed(payload: Payload) -> str:
+        own = [feed for feed in feeds if PAYLOADS[feed].provider == payload.provider]
+        body = parse_json("body", payload.body_fields(payload.record_type))
+        return f"if(feed IN ({quote_all(own)}), {body}, NULL)"
+
+    def listed(page: str, payload: Payload) -> str:
+        # A record of the wrong shape spoils the whole list, so such a page is read record by record.
+        texts = f"{parse_json('body', payload.body_fields('string'))}.{payload.path}"
+        one_by_one = f"transform({texts}, text -> from_json(text, {quote(payload.record_type)}))"
+        return f"nvl(if({page}.corrupt IS NULL, {page}.{payload.path}, {one_by_one}), array())"
+
+    kept = [name for name in (*carry, *_CONTEXT) if name != "record_no"]
+    pages = derive_once(responses, **{name: parsed(payload) for name, payload in payloads.items()})
+    lists = project(pages, *kept, **{name: listed(name, it) for name, it in payloads.items()})
+    records = f"posexplode(arrays_zip({', '.join(payloads)})) AS (place, record)"
+    return project(project(lists, *kept, records), *kept, "record.*", record_no="place + 1")
+
+
+def read_records(records: DataFrame, feed: str, carry: Sequence[str] = STORE) -> DataFrame:
+    """One feed's rows among those of ``split_records``."""
     payload = PAYLOADS[feed]
-    record_type = f"struct<{payload.record_fields}>"
-    pages = derive_once(responses, parsed=parse_json("body", payload.body_fields(record_type)))
-    # A record of the wrong shape spoils the whole list, so such a page is read record by record.
-    record_texts = f"{parse_json('body', payload.body_fields('string'))}.{payload.path}"
-    one_by_one = f"transform({record_texts}, text -> from_json(text, {quote(record_type)}))"
-    listed = f"if(parsed.corrupt IS NULL, parsed.{payload.path}, {one_by_one})"
-    records = pages.selectExpr("*", f"posexplode({listed}) AS (place, record)")
-    rows = derive_once(records, record_no="place + 1", **payload.columns)
+    own = records.where(f"feed = {quote(feed)}")
+    rows = derive_once(project(own, *carry, *_CONTEXT, record=payload.provider), **payload.columns)
     return project(rows.where(payload.keep), *carry, *payload.columns)

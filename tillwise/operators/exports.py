@@ -19,16 +19,17 @@ def parse_exports(files: DataFrame, feed: str) -> DataFrame:
     """One typed row of a feed for each record in the ``body`` of each of these files.
 
     Fields are found by their header names, and text stays as it is. Empty lines are skipped, and a
-    value that is empty, absent or unreadable is null.
+    value that is empty, absent or unreadable is null. An order lands when its file was exported.
     """
     records = f"array_remove(regexp_extract_all(body, {_RECORD}, 1), '')"
-    split = derive_once(project(files, "store_id", "body"), records=records).drop("body")
+    sender = ["store_id", "exported_at"]
+    split = derive_once(project(files, *sender, "body"), records=records).drop("body")
     headed = derive_once(split, header=_fields("get(records, 0)"))
     columns = [name for name in FEEDS[feed] if name not in ("store_id", "landed_at")]
     places = (f"array_position(header, {quote(PROVIDER_HEADERS.get(it, it))})" for it in columns)
     rows = project(
-        project(headed, "store_id", "records", places=f"array({', '.join(places)})"),
-        "store_id",
+        project(headed, *sender, "records", places=f"array({', '.join(places)})"),
+        *sender,
         "places",
         "posexplode(records) AS (line, record)",
     )
@@ -37,7 +38,7 @@ def parse_exports(files: DataFrame, feed: str) -> DataFrame:
         for number, name in enumerate(columns)
     }
     fields = derive_once(rows.where("line > 0"), fields=_fields("record"))
-    return as_typed(project(fields, "store_id", **values, landed_at="NULL"), feed)
+    return as_typed(project(fields, "store_id", **values, landed_at="exported_at"), feed)
 
 
 def _fields(record: str) -> str:

@@ -4,16 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.numbers import total
-from tillwise.functions.sql import first_label, record
+from tillwise.functions.numbers import amount_total, as_total, total
+from tillwise.functions.sql import first_label, quote, record
 from tillwise.operators.relational import STORE, STORE_DAY, derive, project, stack, summarize
 from tillwise.operators.sales import ORDER, ORDER_STATE, least_version
 from tillwise.operators.skew import lookup
+from tillwise.operators.traffic import TRAFFIC_MEASURES
+from tillwise.sources.feeds import Tables
 from tillwise.sources.schemas import FEED_DAY
 
 _ORDER_VALUES = ("order_date", *ORDER_STATE)
 # Of equally new versions of an order, the one with the least of these values wins.
 _TIE_BREAKERS = (*ORDER_STATE, "order_date")
+# The one figure by which each feed's rows are described.
+_MAIN_MEASURES = {
+    "channel_traffic": TRAFFIC_MEASURES["sessions"],
+    "landing_traffic": "sessions",
+    "funnel_events": "event_count",
+    "organic_search": "clicks",
+    **dict.fromkeys(["ad_group_days", "ad_terms", "ad_pages"], "cost"),
+    "store_orders": "total_price",
+    **dict.fromkeys(["store_daily", "connector_orders"], "total_sales"),
+}
 
 
 def with_refreshed(
@@ -35,6 +47,29 @@ def replace_days(stored: DataFrame, fetched: DataFrame, ranges: DataFrame, feed:
     return marked.where("refreshed = is_new").drop("refreshed", "is_new")
 
 
+def feed_origins(feeds: Tables) -> DataFrame:
+    """Per store, feed and day: where its rows came from, their number, and their main measure."""
+    rows = (
+        project(
+            feed,
+            "store_id",
+            "origin",
+            feed=quote(name),
+            report_date=FEED_DAY.get(name, "date(NULL)"),
+            measure=as_total(_MAIN_MEASURES[name]),
+            landed_at="landed_at" if "landed_at" in feed.columns else "timestamp(NULL)",
+        )
+        for name, feed in feeds.items()
+    )
+    return summarize(
+        stack(*rows),
+        ["store_id", "feed", "report_date", "origin"],
+        row_count="count(*)",
+        total=amount_total("measure"),
+        last_landed_at="max(landed_at)",
+    )
+
+
 def ad_restatements(stored: DataFrame, fetched: DataFrame, ranges: DataFrame) -> DataFrame:
     """The ad group days in the fetched ranges that the fetch adds, removes or changes."""
     keys = [*STORE_DAY, "campaign_id", "ad_group_id"]

@@ -13,18 +13,19 @@ from tillwise.operators import quality, sales
 from tillwise.operators.exports import HAS_HEADER, parse_exports
 from tillwise.operators.relational import STORE, derive, project, stack, summarize
 from tillwise.rules import EXPORT_DATE
-from tillwise.sources.feeds import Feeds, as_typed, read_feed, voided_weeks
+from tillwise.sources.feeds import Feeds, as_stored, as_typed
 from tillwise.sources.files import load_feed_csv
-from tillwise.sources.merging import by_bucket, with_keys_of, without_keys_of
+from tillwise.sources.merging import with_keys_of
 from tillwise.sources.releases import Release, publish_tables, publishing
 from tillwise.sources.schemas import FEED_DAY, FEEDS, MEASURED_FEEDS
 from tillwise.sources.scratch import concurrently
+from tillwise.sources.storage import StoragePath
+from tillwise.sources.stored_feeds import StoredFeed
 
 log = logging.getLogger(__name__)
 
 LOOKBACK_DAYS = 90
 
-_STORE_BUCKETS = by_bucket(STORE, 16)
 _IMPORTED_COLUMNS = """
     store_id feed report_date channel landing_page sessions engaged_sessions conversions
     ecommerce_purchases total_revenue event_name event_count page query country device clicks
@@ -92,26 +93,29 @@ def import_store_exports(spark: SparkSession, source: str, output: str | None =
     A store's files for a feed add up, and replace its earlier rows there; all other rows stay. A
     file without even a header gives a warning, and replaces nothing.
     """
-    exports = Feeds(spark, source)["store_exports"].where(f"feed IN ({quote_all(MEASURED_FEEDS)})")
     with publishing(spark, output) as release:
-        files = project(exports, "file_id", "store_id", "feed", readable=HAS_HEADER)
-        release.write("imported_files", files.distinct())
-        files = release.read("imported_files")
+        write_imports(release, Feeds(spark, source)["store_exports"])
 
-        def senders(feed: str) -> DataFrame:
-            return files.where(f"feed = {quote(feed)} AND readable")
+    def imported(feed: str) -> DataFrame:
+        rows = StoredFeed(release, feed).read().where("origin = 'import'")
+        own = with_keys_of(rows, _senders(release, feed), STORE)
+        return derive(as_typed(own, feed), feed=quote(feed))
 
-        def load(feed: str) -> None:
-            once = exports.where(f"feed = {quote(feed)}").dropDuplicates(["file_id"])
-            _replace_stores(release, feed, parse_exports(once, feed), senders(feed))
+    return project(stack(*map(imported, MEASURED_FEEDS)), *_IMPORTED_COLUMNS)
 
-        loads = (partial(load, feed) for feed in MEASURED_FEEDS)
-        concurrently(spark, partial(_warn_of_lacking_files, files), *loads)
-    imported = (
-        derive(with_keys_of(release.read(feed), senders(feed), STORE), feed=quote(feed))
-        for feed in MEASURED_FEEDS
-    )
-    return project(stack(*imported), *_IMPORTED_COLUMNS)
+
+def write_imports(release: Release, exports: DataFrame) -> None:
+    """Take exported files into a release's feeds, and list them as ``imported_files``."""
+    exports = exports.where(f"feed IN ({quote_all(MEASURED_FEEDS)})")
+    files = project(exports, "file_id", "store_id", "feed", readable=HAS_HEADER)
+    release.write("imported_files", files.distinct())
+
+    def load(feed: str) -> None:
+        once = exports.where(f"feed = {quote(feed)}").dropDuplicates(["file_id"])
+        _replace_stores(release, feed, parse_exports(once, feed), _senders(release, feed))
+
+    warn = partial(_warn_of_lacking_files, release.read("imported_files"))
+    concurrently(release.spark, warn, *(partial(load, feed) for feed in MEASURED_FEEDS))
 
 
 def import_csv_files(
@@ -121,11 +125,16 @@ def import_csv_files(
 
     ``files`` gives each feed's file in ``source``. The files need no ``store_id`` column and may
     use the providers' column names. Importing a store again replaces its rows and no others.
+    An order that doesn't say when it landed takes the time of its file.
     """
-    exports = {
-        feed: derive(load_feed_csv(spark, f"{source}/{file}", FEEDS[feed]), store_id=f"{store_id}L")
-        for feed, file in files.items()
-    }
+
+    def load(feed: str, path: StoragePath) -> DataFrame:
+        rows = derive(load_feed_csv(spark, path.uri, FEEDS[feed]), store_id=f"{store_id}L")
+        if "landed_at" in rows.columns and path.exists():
+            return derive(rows, landed_at=f"nvl(landed_at, timestamp_millis({path.changed_at()}))")
+        return rows
+
+    exports = {feed: load(feed, StoragePath(spark, source) / file) for feed, file in files.items()}
     with publishing(spark, output) as release:
         for feed, rows in exports.items():
             _replace_stores(release, feed, as_typed(rows, feed), rows.limit(1))
@@ -133,14 +142,19 @@ def import_csv_files(
     return stack(*imported).groupBy("feed").count()
 
 
-def _replace_stores(release: Release, feed: str, rows: DataFrame, stores: DataFrame) -> None:
-    """Put typed rows in place of all that some stores have in a feed, rewriting their buckets."""
-    touched = _STORE_BUCKETS.labels(stores) if _STORE_BUCKETS.splits(release, feed) else None
-    if feed in release.tables:
-        stored = as_typed(read_feed(release, feed, touched), feed)
-        rows = stack(without_keys_of(stored, stores, STORE), rows)
-    release.write_parts(feed, rows, _STORE_BUCKETS.label, replacing=touched)
-    release.tables.pop(voided_weeks(feed), None)
+def _senders(release: Release, feed: str) -> DataFrame:
+    return release.read("imported_files").where(f"feed = {quote(feed)} AND readable")
+
+
+def _replace_stores(release: Release, name: str, rows: DataFrame, stores: DataFrame) -> None:
+    """Put typed rows in place of all that some stores have in a feed, or begin it with them."""
+    feed, imported = StoredFeed(release, name), derive(as_stored(rows, name), origin="'import'")
+    if name not in release.tables:
+        feed.rewrite(imported)
+        return
+    if not feed.exists():
+        feed.take_over(as_stored(release.read(name), name))
+    feed.replace_stores(stores, imported)
 
 
 def _warn_of_lacking_files(files: DataFrame) -> None:

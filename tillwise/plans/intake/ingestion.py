@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.sql import quote, quote_all
 from tillwise.operators import acquisition, sales
-from tillwise.operators.acquisition import OPTIONAL_FEEDS, WEB_FEEDS
-from tillwise.operators.decoding import decode
+from tillwise.operators.acquisition import ATTEMPT_LIMIT, OPTIONAL_FEEDS, WEB_FEEDS
+from tillwise.operators.decoding import read_records, split_records
 from tillwise.operators.pages import with_clean_url
 from tillwise.operators.relational import derive, project, stack, summarize
-from tillwise.sources.feeds import Feeds, Tables
+from tillwise.sources.feeds import Feeds
 from tillwise.sources.releases import Release, publish_tables, publishing
 from tillwise.sources.scratch import materialize
 
@@ -22,18 +22,27 @@ AD_FEEDS = ("ad_group_days", *OPTIONAL_FEEDS)
 
 
 class Fetch:
-    """Some landed responses, their ``latest_attempts``, and the rows of the accepted ones."""
+    """The ``latest_attempts`` among some judged responses, and the rows of the accepted ones.
 
-    def __init__(self, responses: DataFrame, attempts: DataFrame):
-        self.responses = responses
+    The bodies of all feeds in ``names`` are parsed in one scan. If those are several, their records
+    are written down by feed, so that each is typed and stored without another look at the bodies.
+    """
+
+    def __init__(
+        self, responses: DataFrame, judged: DataFrame, attempts: DataFrame, names: Sequence[str]
+    ):
         self.attempts = materialize(acquisition.with_acceptance(attempts))
         self.accepted = self.attempts.where("accepted")
+        chosen = acquisition.accepted_responses(_of_feeds(responses, names), judged, self.accepted)
+        records = split_records(chosen, names)
+        self._records = materialize(records, partition_by="feed") if len(names) > 1 else records
 
     @classmethod
-    def of(cls, feeds: Tables, names: Sequence[str]) -> "Fetch":
+    def of(cls, feeds: Feeds, names: Sequence[str]) -> "Fetch":
         """Judge the responses of the named feeds, once for all that is read from them."""
-        responses = feeds["api_responses"].where(f"feed IN ({quote_all(names)})")
-        return cls(responses, acquisition.latest_attempts(responses))
+        responses = feeds.placed_responses()
+        judged = materialize(acquisition.judge_responses(_of_feeds(responses, names)))
+        return cls(responses, judged, acquisition.latest_attempts(judged), names)
 
     def failed(self, feed: str) -> DataFrame:
         """The stores whose fetch of a feed was tried and went wrong."""
@@ -41,7 +50,7 @@ class Fetch:
 
     def rows(self, feed: str) -> DataFrame:
         """A feed's decoded rows. A store whose fetch failed has none."""
-        return decode(acquisition.accepted_responses(self.responses, self.accepted, feed), feed)
+        return read_records(self._records, feed)
 
     def ranges(self, feed: str) -> DataFrame:
         """The first and last day that each store's accepted fetch of a feed asked for."""
@@ -49,19 +58,46 @@ class Fetch:
         return project(accepted, "store_id", "start_date", "end_date")
 
 
-def acquisition_gate(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def acquisition_gate(
+    spark: SparkSession, source: str, output: str | None = None, attempt_limit: int = ATTEMPT_LIMIT
+) -> DataFrame:
     """Judge every store's latest fetch of each feed, and publish which feeds block which stores."""
+    feeds = Feeds(spark, source)
     with publishing(spark, output) as release:
-        write_gate(release, Feeds(spark, source))
+        write_gate(release, feeds.placed_responses(), feeds["stores"], attempt_limit)
     return release.read("acquisition_gate")
 
 
-def write_gate(release: Release, feeds: Tables) -> None:
-    """Write ``fetch_attempts``, ``acquisition_gate`` and ``blocked_stores``."""
-    release.write("fetch_attempts", acquisition.latest_attempts(feeds["api_responses"]))
-    gate = acquisition.acquisition_gate(release.read("fetch_attempts"), feeds["stores"])
-    blocked = acquisition.blocking_feeds(gate)
+def fetch_repair_plan(
+    spark: SparkSession, source: str, output: str | None = None, attempt_limit: int = ATTEMPT_LIMIT
+) -> DataFrame:
+    """Publish why each fetch failed, whether that blocks the store's report, and what to do.
+
+    An attempt is explained by its first bad page. The action is to ``fetch`` a missing feed, to
+    ``authorize`` after a refusal, to ``retry`` a passing fault while attempts are left, and else to
+    ``repair`` the request. The gate and its ``blocked_stores`` are published too.
+    """
+    feeds = Feeds(spark, source)
+    with publishing(spark, output) as release:
+        statuses = write_gate(release, feeds.placed_responses(), feeds["stores"], attempt_limit)
+        plan = acquisition.repair_plan(release.read("judged_responses"), statuses)
+        release.write("fetch_repair_plan", plan)
+    return release.read("fetch_repair_plan")
+
+
+def write_gate(
+    release: Release, responses: DataFrame, stores: DataFrame, attempt_limit: int = ATTEMPT_LIMIT
+) -> DataFrame:
+    """Write ``judged_responses``, ``fetch_attempts``, ``acquisition_gate`` and ``blocked_stores``.
+
+    Returns the ``feed_statuses`` behind the last two.
+    """
+    release.write("judged_responses", acquisition.judge_responses(responses))
+    release.write("fetch_attempts", acquisition.latest_attempts(release.read("judged_responses")))
+    statuses = acquisition.feed_statuses(release.read("fetch_attempts"), stores, attempt_limit)
+    gate, blocked = acquisition.acquisition_gate(statuses), acquisition.blocking_feeds(statuses)
     release.write_all({"acquisition_gate": gate, "blocked_stores": blocked})
+    return statuses
 
 
 def ingest_web_analytics(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -145,5 +181,9 @@ def warn_of_optional_feeds(fetch: Fetch) -> None:
             log.warning("Optional feed %s was not fetched for %d stores", feed, missing)
 
 
+def _of_feeds(responses: DataFrame, names: Sequence[str]) -> DataFrame:
+    return responses.where(f"feed IN ({quote_all(names)})")
+
+
 def _all_rows(release: Release, names: Sequence[str]) -> DataFrame:
     return stack(*(derive(release.read(name), feed=quote(name)) for name in names))

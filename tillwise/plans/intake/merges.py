@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.dates import days_between
 from tillwise.functions.numbers import total
-from tillwise.functions.sql import quote_all
 from tillwise.operators import refresh
-from tillwise.operators.relational import STORE, STORE_DAY, derive, project, stack, summarize
+from tillwise.operators.relational import STORE, STORE_DAY, derive, project, summarize
 from tillwise.operators.sales import ORDER
 from tillwise.operators.skew import lookup
 from tillwise.plans.intake.ingestion import Fetch
-from tillwise.sources.feeds import Feeds, as_stored, read_feed, voided_weeks
+from tillwise.sources.feeds import Feeds, Tables, as_stored
 from tillwise.sources.merging import by_week, upsert
 from tillwise.sources.releases import Release, publishing
-from tillwise.sources.schemas import FEED_DAY
 from tillwise.sources.scratch import concurrently
+from tillwise.sources.stored_feeds import StoredFeed
 
 
 class FeedUpdate(NamedTuple):
@@ -31,7 +30,8 @@ class FeedUpdate(NamedTuple):
         """The stored rows after this update."""
         if self.emptied is not None:
             stored = lookup(stored, self.emptied, STORE, spread_by=stored.columns, how="anti")
-        return refresh.replace_days(stored, as_stored(self.rows, self.feed), self.ranges, self.feed)
+        fetched = derive(as_stored(self.rows, self.feed), origin="'fetch'")
+        return refresh.replace_days(stored, fetched, self.ranges, self.feed)
 
 
 def refresh_search_window(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -45,10 +45,10 @@ def refresh_search_window(spark: SparkSession, source: str, output: str | None =
         fetch = Fetch.of(feeds, [name])
         release.write("refreshed_ranges", fetch.ranges(name))
         ranges = release.read("refreshed_ranges")
-        stored = release.read(name) if name in release.tables else feeds[name]
-        write_refreshed_feed(release, stored, FeedUpdate(name, fetch.rows(name), ranges))
+        earlier = Feeds(spark, release.location) if name in release.tables else feeds
+        write_refreshed_feed(release, earlier, FeedUpdate(name, fetch.rows(name), ranges))
     contents = summarize(
-        release.read(name),
+        StoredFeed(release, name).read(),
         STORE_DAY,
         row_count="count(*)",
         clicks=total("clicks"),
@@ -57,28 +57,20 @@ def refresh_search_window(spark: SparkSession, source: str, output: str | None =
     return refresh.with_refreshed(contents, ranges)
 
 
-def write_refreshed_feed(release: Release, stored: DataFrame, update: FeedUpdate) -> None:
-    """Write a dated feed by week, after an update.
+def write_refreshed_feed(release: Release, earlier: Tables, update: FeedUpdate) -> None:
+    """Update a ``StoredFeed``, or begin one with what the update makes of the ``earlier`` feed.
 
-    If the release holds ``stored`` by week already, only the weeks in some range are rewritten. In
-    all other weeks the emptied stores' rows stay on disk, and are listed as ``voided_weeks``.
+    Only the weeks in some range are rewritten. In the others, the emptied stores' rows are voided.
     """
-    name, weeks, touched = update.feed, by_week(FEED_DAY[update.feed]), None
-    if weeks.splits(release, name):
-        days = project(update.ranges, day=f"explode({days_between('start_date', 'end_date')})")
-        touched = by_week("day").labels(days)
-        stored = read_feed(release, name, touched)
-    release.write_parts(name, update.applied_to(stored), weeks.label, replacing=touched)
-
-    listing = voided_weeks(name)
-    left = set() if touched is None else release.tables[name].parts.keys() - touched
-    if update.emptied is not None and (left or listing in release.tables):
-        untouched = f"cast(array({quote_all(sorted(left))}) AS array<date>)"
-        voided = project(update.emptied, "store_id", week=f"explode({untouched})")
-        if listing in release.tables:
-            earlier = release.read(listing).where(f"array_contains({untouched}, week)")
-            voided = stack(voided, earlier).distinct()
-        release.write(listing, voided)
+    feed = StoredFeed(release, update.feed)
+    if not feed.exists():
+        feed.rewrite(update.applied_to(derive(earlier[update.feed], origin="'stored'")))
+        return
+    days = project(update.ranges, day=f"explode({days_between('start_date', 'end_date')})")
+    weeks = by_week("day").labels(days)
+    feed.rewrite(update.applied_to(feed.read(weeks)), weeks)
+    if update.emptied is not None:
+        feed.void(update.emptied)
 
 
 def upsert_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The workflows that begin with a new fetch: the resumable weekly run, and rolling the marts on."""
+"""The workflows that take in a new fetch: the weekly run, rolling the marts on, consolidation."""
 
 import logging
 from datetime import date, timedelta
@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.dates import lookback_range
 from tillwise.functions.sql import first_label
-from tillwise.operators import overview, quality, sales
-from tillwise.operators.acquisition import OPTIONAL_FEEDS
+from tillwise.operators import overview, quality, refresh, sales
+from tillwise.operators.acquisition import ATTEMPT_LIMIT, FETCHED_FEEDS, OPTIONAL_FEEDS
 from tillwise.operators.relational import STORE, beside, project
-from tillwise.plans.feeds.jobs import LOOKBACK_DAYS
+from tillwise.plans.feeds.jobs import LOOKBACK_DAYS, write_imports
 from tillwise.plans.intake.ingestion import Fetch, warn_of_optional_feeds, write_gate
 from tillwise.plans.intake.merges import FeedUpdate, write_refreshed_feed
 from tillwise.plans.marts.jobs import all_marts, of_stores, read_marts, write_marts
 from tillwise.plans.rendering import check_page_folder, write_pages
 from tillwise.plans.weekly.jobs import write_weekly_reports
 from tillwise.rules import FETCH_DATE, RULES, Rules
-from tillwise.sources.feeds import Feeds, Tables, as_stored, read_feed
+from tillwise.sources.feeds import Feeds, Tables, as_stored
 from tillwise.sources.merging import UNDATED
 from tillwise.sources.releases import Release, publishing
 from tillwise.sources.schemas import FEED_DAY, MARTS, MEASURED_FEEDS
 from tillwise.sources.scratch import concurrently, materialize, scratch_scope
 from tillwise.sources.storage import StoragePath
+from tillwise.sources.stored_feeds import StoredFeed, voided_stores
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +49,7 @@ def weekly_refresh_run(
     responses: str | None = None,
     rules: Rules = RULES,
     lookback_days: int | None = None,
+    attempt_limit: int = ATTEMPT_LIMIT,
 ) -> DataFrame:
     """Gate the new fetch, refresh the feeds, build the marts and publish the weekly reports.
 
@@ -63,20 +65,19 @@ def weekly_refresh_run(
     """
     stored = Feeds(spark, source)
     landed = Feeds(spark, responses) if responses else stored
-    feeds = {name: stored[name] for name in STORED_FEEDS}
-    feeds["api_responses"] = landed["api_responses"]
+    fetched = landed.placed_responses()
     window = None if lookback_days is None else lookback_range(run_date, lookback_days)
     progress = Release(spark, output, manifests="_progress")
     check_page_folder(progress)
-    identity = [run_date.isoformat(), repr(rules), lookback_days, *stored.signature()]
-    identity += landed.signature() if responses else []
+    identity = [run_date.isoformat(), repr(rules), lookback_days, attempt_limit]
+    identity += stored.signature() + (landed.signature() if responses else [])
     if progress.notes.get("identity") != identity:
         progress.tables = stored.tables_at(progress.location)
         progress.notes = {"identity": identity, "done": []}
 
     steps = {
-        "gate": partial(write_gate, progress, feeds),
-        "feeds": partial(_refresh_feeds, progress, feeds),
+        "gate": partial(write_gate, progress, fetched, stored["stores"], attempt_limit),
+        "feeds": partial(_refresh_feeds, progress, stored, fetched),
         "marts": partial(_build_marts, progress, window, rules),
         "reports": partial(_build_reports, progress, run_date, rules),
     }
@@ -104,11 +105,12 @@ def roll_marts_forward(
     Only stores that pass the gate take part. The old findings are those of the feeds as stored.
     """
     feeds = Feeds(spark, source)
+    fetched = feeds.placed_responses()
     with publishing(spark, output) as release:
-        write_gate(release, feeds)
+        write_gate(release, fetched, feeds["stores"])
         passed = _passed_stores(release)
         refreshed = {name: feeds[name] for name in STORED_FEEDS}
-        for update in _updates(_passed_fetch(release, feeds)):
+        for update in _updates(_passed_fetch(release, fetched)):
             refreshed[update.feed] = update.applied_to(feeds[update.feed])
         recent = quality.without_other_days(refreshed, *lookback_range(run_date, lookback_days))
         write_marts(release, recent, rules=rules, only=passed)
@@ -116,15 +118,43 @@ def roll_marts_forward(
     return overview.finding_changes(old, read_marts(release))
 
 
-def _passed_fetch(gated: Release, feeds: Tables) -> Fetch:
+def consolidate_feeds(
+    spark: SparkSession, source: str, output: str | None = None, attempt_limit: int = ATTEMPT_LIMIT
+) -> DataFrame:
+    """Take the source's CSV exports and then its fetch into one set of feeds, and describe those.
+
+    A feed that the output lacks starts as the source's. A store's exports replace all its rows in
+    their feeds, and its fetch, if it passes the gate, the fetched days. The output is a source for
+    every report, and further imports and weekly runs update it in place. Running again with the
+    same files changes no rows. Returns each day's ``origin``: stored, import or fetch.
+    """
+    feeds = Feeds(spark, source)
+    fetched = feeds.placed_responses()
+    with publishing(spark, output) as release:
+        stored = {name: StoredFeed(release, name) for name in STORED_FEEDS}
+        if feeds.has("stores") or not stored["stores"].exists():
+            stored["stores"].take_over(feeds["stores"])
+        stores, lacking = stored["stores"].read(), stored.keys() - release.tables
+        concurrently(
+            spark,
+            partial(write_gate, release, fetched, stores, attempt_limit),
+            *(partial(stored[name].take_over, feeds[name]) for name in lacking),
+        )
+        write_imports(release, feeds["store_exports"])
+        _refresh_feeds(release, feeds, fetched)
+    return refresh.feed_origins({name: stored[name].read() for name in MEASURED_FEEDS})
+
+
+def _passed_fetch(gated: Release, responses: DataFrame) -> Fetch:
     attempts = gated.read("fetch_attempts").join(gated.read("blocked_stores"), STORE, "anti")
-    return Fetch(feeds["api_responses"], attempts)
+    dated = [name for name in FETCHED_FEEDS if name in FEED_DAY]
+    return Fetch(responses, gated.read("judged_responses"), attempts, dated)
 
 
 def _updates(fetch: Fetch) -> list[FeedUpdate]:
     """What a fetch does to each dated feed. Its orders are decoded once, and give the sales too."""
     orders, _ = concurrently(
-        fetch.responses.sparkSession,
+        fetch.attempts.sparkSession,
         partial(materialize, fetch.rows("store_orders")),
         partial(warn_of_optional_feeds, fetch),
     )
@@ -140,13 +170,13 @@ def _updates(fetch: Fetch) -> list[FeedUpdate]:
     return list(map(update, FEED_DAY))
 
 
-def _refresh_feeds(progress: Release, feeds: Tables) -> None:
-    updates = _updates(_passed_fetch(progress, feeds))
-    undated = [name for name in STORED_FEEDS if name not in (*FEED_DAY, *progress.tables)]
+def _refresh_feeds(gated: Release, earlier: Tables, responses: DataFrame) -> None:
+    updates = _updates(_passed_fetch(gated, responses))
+    undated = {name: StoredFeed(gated, name) for name in STORED_FEEDS if name not in FEED_DAY}
     concurrently(
-        progress.spark,
-        *(partial(write_refreshed_feed, progress, feeds[it.feed], it) for it in updates),
-        *(partial(progress.write, name, feeds[name]) for name in undated),
+        gated.spark,
+        *(partial(write_refreshed_feed, gated, earlier, update) for update in updates),
+        *(partial(it.take_over, earlier[name]) for name, it in undated.items() if not it.exists()),
     )
 
 
@@ -185,6 +215,9 @@ def _finish(progress: Release, run_date: date) -> Release:
     ]
     release = Release(progress.spark, progress.location)
     if not missing:
+        # Stores that were voided in the feeds that this run replaces must not be in its own.
+        for name in map(voided_stores, STORED_FEEDS):
+            release.tables.pop(name, None)
         release.tables |= progress.tables
         release.notes["run_date"] = run_date.isoformat()
         release.publish()
@@ -210,8 +243,8 @@ def _stored_feeds(progress: Release, since: date = date.min) -> Tables:
     first_week = (since - timedelta(days=since.weekday())).isoformat()
 
     def read(name: str) -> DataFrame:
-        parts = progress.tables[name].parts
-        weeks = [week for week in parts if week == UNDATED or week >= first_week]
-        return as_stored(read_feed(progress, name, weeks if name in FEED_DAY else None), name)
+        feed = StoredFeed(progress, name)
+        weeks = [week for week in feed.weeks() if week == UNDATED or week >= first_week]
+        return as_stored(feed.read(weeks), name)
 
     return {name: read(name) for name in STORED_FEEDS}

@@ -1,18 +1,19 @@
 """The raw feeds in a source folder, as batch tables or as streams."""
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.functions.dates import compact_date, iso_date
 from tillwise.functions.numbers import AMOUNT, read_amount, read_bigint, read_count, read_rate
+from tillwise.functions.sql import record
 from tillwise.sources.files import empty_table, load_feed_csv, read_files
 from tillwise.sources.releases import Release, Table
 from tillwise.sources.schemas import FEEDS, TEXT_COLUMN_TYPES, ddl
 from tillwise.sources.storage import StoragePath
+from tillwise.sources.stored_feeds import StoredFeed, voided_stores
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,24 @@ class Feeds(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(FEEDS)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a feed in any form."""
+        return bool(self._plain(name)) or name in self._published.tables
+
+    def placed_responses(self) -> DataFrame:
+        """``api_responses`` with a ``place`` that is each row's own, and the same in every scan.
+
+        In Parquet files that is the file and the row in it. Other sources don't number their rows,
+        so their copies are dropped, at the price of a shuffle, and the id serves as the number.
+        """
+        responses, path = self["api_responses"], self._plain("api_responses")
+        if path and path.uri.endswith(".parquet"):
+            place = {"file_no": "xxhash64(_metadata.file_path)", "row_no": "_metadata.row_index"}
+        else:
+            place = {"file_no": "0L", "row_no": "response_id"}
+            responses = responses.dropDuplicates(["response_id"])
+        return responses.selectExpr("*", f"{record(place)} AS place")
+
     def signature(self) -> list[str]:
         """Values that change when any feed does, to tell a resumed run from a new one."""
         files = [path.signature() for path in map(self._plain, FEEDS) if path]
@@ -55,7 +74,7 @@ class Feeds(Mapping[str, DataFrame]):
             return {}
         tables = self._published.tables
         feeds = [name for name in FEEDS if not self._plain(name)]
-        return {name: tables[name] for name in tables.keys() & {*feeds, *map(voided_weeks, feeds)}}
+        return {name: tables[name] for name in tables.keys() & {*feeds, *map(voided_stores, feeds)}}
 
     @cached_property
     def _published(self) -> Release:
@@ -72,26 +91,12 @@ class Feeds(Mapping[str, DataFrame]):
                 return load_feed_csv(self.spark, path.uri, schema)
             return read_files(self.spark, [path.uri], "parquet", schema)
         if name in self._published.tables:
-            return as_stored(read_feed(self._published, name), name)
+            stored = StoredFeed(self._published, name)
+            return as_stored(stored.read() if stored.exists() else self._published.read(name), name)
         log.warning("%s has no feed %s; treating it as empty", self._folder.uri, name)
         return empty_table(self.spark, schema)
 
 
-def voided_weeks(feed: str) -> str:
-    """The name of the table of stores and weeks whose rows no longer count in a published feed."""
-    return f"{feed}_voided"
-
-
-def read_feed(release: Release, name: str, weeks: Iterable[str] | None = None) -> DataFrame:
-    """A published feed, or some of its weeks, without the rows of its ``voided_weeks``."""
-    rows = release.read(name, weeks)
-    if voided_weeks(name) not in release.tables:
-        return rows
-    voided = release.read(voided_weeks(name)).toDF("voided_store", "voided_week")
-    listed = f"store_id = voided_store AND {release.tables[name].split_by} = voided_week"
-    return rows.join(voided, F.expr(listed), "anti")
-
-
 def as_typed(rows: DataFrame, name: str) -> DataFrame:
     """A feed's columns with their text read as dates and numbers; what is unreadable is null."""
     given = dict(rows.dtypes)

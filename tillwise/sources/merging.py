@@ -14,7 +14,7 @@ from tillwise.sources.scratch import reuse
 BUCKETS = 256
 UNDATED = "1970-01-01"
 
-_PARTS_PER_MERGE = 8
+_LAYERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -81,21 +81,31 @@ def upsert(
     release.write_parts(name, kept.unionByName(changes), parts.label, replacing=touched)
 
 
-def append(release: Release, name: str, rows: DataFrame) -> None:
-    """Add rows to a table, once per release, and keep the number of its parts logarithmic.
+def append(
+    release: Release,
+    name: str,
+    rows: DataFrame,
+    parts: Partitioning | None = None,
+    compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Add rows to a table as a layer of their own, and keep the number of layers logarithmic.
 
-    Every eighth part of a generation takes in the seven before it, and so joins the next one.
+    Every eighth layer of a generation takes in the seven before it, and so joins the next one;
+    ``compact`` may then drop the rows that no longer matter. A layer is one part, or else several
+    whose labels end in those of ``parts``.
     """
     labels = release.tables[name].parts if name in release.tables else {}
     generation, taken = 0, []
     while True:
         peers = [label for label in labels if label.startswith(f"{generation}_")]
-        if len(peers) < _PARTS_PER_MERGE - 1:
+        if len({label.split("_")[1] for label in peers}) < _LAYERS_PER_MERGE - 1:
             break
         generation, taken = generation + 1, taken + peers
     if taken:
-        rows = release.read(name, taken).unionByName(rows)
-    release.write_parts(name, rows, quote(f"{generation}_{release.number + 1}"), replacing=taken)
+        rows = compact(release.read(name, taken).unionByName(rows))
+    layer = quote(f"{generation}_{release.next_revision(name)}")
+    label = f"concat({layer}, '_', {parts.label})" if parts else layer
+    release.write_parts(name, rows, label, replacing=taken)
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

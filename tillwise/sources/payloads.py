@@ -30,13 +30,19 @@ def parse_json(text: str, fields: str) -> str:
 
 @dataclass(frozen=True)
 class Payload:
-    """How the bodies of one feed are decoded."""
+    """How the bodies of one feed are decoded. Those of one provider all have the same shape."""
 
+    provider: str
     path: str
     record_fields: str
     columns: Mapping[str, str]
     keep: str = "true"
 
+    @property
+    def record_type(self) -> str:
+        """The type of one record."""
+        return f"struct<{self.record_fields}>"
+
     def body_fields(self, record_type: str) -> str:
         """The schema of a body whose records have the given type."""
         *outer, innermost = self.path.split(".")
@@ -63,7 +69,8 @@ def _web_report(dimensions: Sequence[str], metrics: Mapping, keep: str = "true")
     for place, (name, read) in enumerate(metrics.items()):
         columns[name] = _or_zero(read(f"get(record.metric_values, {place}).value"))
     values = "array<struct<value string>>"
-    return Payload("rows", f"dimension_values {values}, metric_values {values}", columns, keep)
+    fields = f"dimension_values {values}, metric_values {values}"
+    return Payload("analytics", "rows", fields, columns, keep)
 
 
 _VISIT_METRICS = {
@@ -75,6 +82,7 @@ _VISIT_METRICS = {
 }
 
 _SEARCH = Payload(
+    "search",
     "rows",
     "keys array<string>, clicks string, impressions string, ctr string, position string",
     {
@@ -113,7 +121,7 @@ def _ad_report(**detail: str) -> Payload:
         "conversions": _or_zero(read_amount("record.metrics.conversions")),
         "conversion_value": _or_zero(read_amount("record.metrics.conversions_value")),
     }
-    return Payload("results", fields, columns, keep="report_date BETWEEN start_date AND end_date")
+    return Payload("ads", "results", fields, columns, "report_date BETWEEN start_date AND end_date")
 
 
 def _order_text(path: str) -> str:
@@ -126,6 +134,7 @@ def _order_amount(price_set: str) -> str:
 
 _PRICE_SET = "struct<shopMoney struct<amount string, currencyCode string>>"
 _ORDERS = Payload(
+    "shop",
     "data.orders.edges",
     f"""node struct<id string, name string, createdAt string,
         displayFinancialStatus string, displayFulfillmentStatus string,

@@ -27,12 +27,14 @@ class Table:
     """Where a table's files are: a folder under the output location for each part's label.
 
     ``split_by`` is the SQL expression that gave the rows their labels, if there was one.
+    ``revision`` counts how often parts have been written.
     """
 
     file_format: str
     schema: dict[str, str]
     parts: dict[str, str]
     split_by: str | None = None
+    revision: int = 0
 
 
 class Release:
@@ -105,7 +107,12 @@ class Release:
         for entry in (self._root / folder).names():
             if entry.startswith(f"{_PART}="):
                 parts[entry.partition("=")[2]] = f"{folder}/{entry}"
-        self.tables[name] = Table("parquet", dict(frame.dtypes), parts, label)
+        revision = self.next_revision(name)
+        self.tables[name] = Table("parquet", dict(frame.dtypes), parts, label, revision)
+
+    def next_revision(self, name: str) -> int:
+        """The revision that a table gets when parts of it are next written."""
+        return self.tables[name].revision + 1 if name in self.tables else 1
 
     def reserve_folder(self, name: str) -> str:
         """A new folder for loose files that are published together with the tables."""

@@ -47,16 +47,20 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def materialize(
-    frame: DataFrame, spark: SparkSession | None = None, folder: str | None = None, **options: str
+    frame: DataFrame,
+    spark: SparkSession | None = None,
+    folder: str | None = None,
+    partition_by: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Write a frame and read it back: it is computed once and Spark learns its true size.
 
     ``spark`` is the session to read it in, by default the frame's own. ``folder`` is an unused
-    ``scratch_folder``, by default a new one. The writer gets the ``options``.
+    ``scratch_folder``, by default a new one. The writer gets ``partition_by`` and the ``options``.
     """
     spark = spark or frame.sparkSession
     path = f"{folder or scratch_folder(spark)}/rows"
-    frame.write.options(**options).parquet(path)
+    frame.write.options(**options).parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -50,11 +50,14 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def changed_at(self) -> int:
+        """When what exists here was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def signature(self) -> str:
         """Text that changes when files are added here or replaced."""
         content = self._files.getContentSummary(self._path)
-        changed = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri} {content.getFileCount()} {content.getLength()} {changed}"
+        return f"{self.uri} {content.getFileCount()} {content.getLength()} {self.changed_at()}"
 
     def read_text(self) -> str:
         """The content of a small file."""
