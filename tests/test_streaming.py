@@ -4,7 +4,6 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.odd_feeds import odd_feeds
 from tests.support import (
+    all_paths,
     assert_matches_sql,
     assert_values,
     column,
@@ -21,6 +21,7 @@ from tests.support import (
     merged,
     records,
     response,
+    rows_in,
     write_feeds,
 )
 from tillwise.session import ROCKSDB, STATE_STORE
@@ -84,7 +85,7 @@ def test_bad_responses_are_quarantined_once_with_their_reason(spark, tmp_path):
     source = write_feeds(tmp_path / "in", api_responses=responses * 2)
     jobs.stream_search_ingest(spark, source, f"{tmp_path}/out")
     quarantine = Release(spark, f"{tmp_path}/out").read("search_quarantine")
-    reasons = ["no_response", "http_error", "malformed_body", "api_errors"]
+    reasons = ["no_response", "server_error", "broken_body", "provider_error"]
     assert column(quarantine, "problem", "response_id") == reasons
 
 
@@ -168,28 +169,43 @@ def test_a_day_without_one_side_differs_from_a_day_of_zeros(spark, tmp_path):
     )
 
 
-def rows_in(paths):
-    files = {file for path in paths for file in Path(path).glob("*.parquet")}
-    return sum(pq.read_metadata(file).num_rows for file in files)
+def test_a_batch_of_orders_writes_only_its_own_rows(spark, tmp_path):
+    source, output, delivered = tmp_path / "arrivals", f"{tmp_path}/tables", []
 
+    def arrive(numbers, day):
+        state = {"landed_at": datetime(2025, 9, day, tzinfo=UTC), "total_price": day}
+        delivered.extend(orders := records("order_id", zip(map(str, numbers)), **state))
+        deliver(source, "store_orders", orders)
+        return jobs.stream_order_status(spark, str(source), output)
 
-def all_paths(release):
-    return {path for name in release.tables for path in release.paths(name)}
+    arrive(range(40_000), day=1)
+    before = all_paths(Release(spark, output))
+    result = arrive(range(39_900, 40_400), day=2)
+    after = all_paths(Release(spark, output))
+    assert before < after and rows_in(after - before) == 500
+    everything = write_feeds(tmp_path / "all", store_orders=delivered)
+    assert_matches_sql(result, everything, "stream_order_status")
+
+
+def test_repeated_versions_leave_the_disk_when_layers_are_merged(spark, tmp_path):
+    for batch in range(8):
+        version = {"landed_at": datetime(2025, 9, 2 - batch % 2, tzinfo=UTC), "total_price": batch}
+        deliver(tmp_path, "store_orders", [{"order_id": "a", **version}])
+    jobs.stream_order_status(spark, str(tmp_path), f"{tmp_path}/out", Pace(files_per_batch=1))
+    release = Release(spark, f"{tmp_path}/out")
+    assert rows_in(all_paths(release)) == 2
+    assert_values(jobs.read_order_status(release), "total_price versions", [(0, 2)])
 
 
 @pytest.mark.parametrize(
-    "job",
-    [jobs.stream_order_status, jobs.stream_ads_diagnosis, jobs.stream_report_readiness],
-    ids=lambda job: job.__name__,
+    "job", [jobs.stream_ads_diagnosis, jobs.stream_report_readiness], ids=lambda job: job.__name__
 )
 def test_a_batch_for_a_few_stores_reads_and_rewrites_a_small_share(spark, tmp_path, job):
     source, output = tmp_path / "arrivals", f"{tmp_path}/tables"
-    order = dict(order_id="a", landed_at=datetime(2025, 9, 1, tzinfo=UTC), total_price=5)
     delivered = []
 
     def arrive(stores, day):
-        orders = [{**order, "store_id": store, "total_price": -day.day} for store in stores]
-        feeds = merged({"store_orders": orders}, *(core_rows([day], store) for store in stores))
+        feeds = merged(*(core_rows([day], store) for store in stores))
         delivered.append({feed: feeds[feed] for feed in INPUTS[job]})
         for feed in INPUTS[job]:
             deliver(source, feed, feeds[feed])

@@ -2,8 +2,8 @@
 
 Calling a job again with the same ``output`` resumes it and reads only the files that are new.
 
-A micro-batch reads and rewrites only the parts of a table that its keys fall in. Where a job has
-``buckets``, choose several times as many as the stores or orders that one batch changes.
+A micro-batch appends to a table, or reads and rewrites only the parts that its keys fall in. Where
+a job has ``buckets``, choose several times as many as the stores that one batch changes.
 """
 
 from collections.abc import Sequence
@@ -121,28 +121,27 @@ def stream_report_readiness(
 
 
 def stream_order_status(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    pace: Pace = UNTIL_CAUGHT_UP,
-    buckets: int = BUCKETS,
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep every order's latest state, and its history in ``order_versions``, up to date."""
-    orders = stream_feed(spark, source, "store_orders", pace.files_per_batch)
-    parts = by_bucket(sales.ORDER, buckets)
+    """Keep every order's latest state up to date as repeated, changed and late versions arrive.
 
-    def update(release: Release, arrived: DataFrame) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            return sales.order_versions(stack(stored, arrived))
+    Orders spread evenly over any parts, so even a small batch would rewrite them all. It is instead
+    appended to ``order_versions``, and the latest version wins when ``read_order_status`` reads it.
+    Repeats are dropped whenever the appended layers are merged.
+    """
+    orders = stream_feed(spark, source, "store_orders", pace.files_per_batch)
 
-        # There are too many orders to hold as stream state; the stored history takes its place.
-        touched = merge_parts(release, "order_versions", arrived, parts, merge)
-        statuses = sales.order_status(release.read("order_versions", touched))
-        release.write_parts("order_status", statuses, parts.label, touched, gather=True)
+    def upsert_versions(release: Release, arrived: DataFrame) -> None:
+        versions = sales.order_versions(arrived)
+        append(release, "order_versions", versions, compact=sales.order_versions)
 
     states = project(orders, *_VERSION, *sales.ORDER_STATE)
-    release = publish_stream(states, "order_status", output, update, pace)
-    return release.read("order_status")
+    return read_order_status(publish_stream(states, "order_status", output, upsert_versions, pace))
+
+
+def read_order_status(release: Release) -> DataFrame:
+    """One row per order from what ``stream_order_status`` has published, also while it runs."""
+    return sales.order_status(sales.order_versions(release.read("order_versions")))
 
 
 def stream_ads_diagnosis(
