@@ -8,10 +8,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, by_sql, column, days, feed_frame, write_feeds
+from tests.support import (
+    assert_same_rows,
+    assert_values,
+    by_sql,
+    column,
+    days,
+    feed_frame,
+    records,
+    write_feeds,
+)
 from tillwise.operators.ads import ads_mart
 from tillwise.plans.overview.jobs import diagnosis_report
-from tillwise.plans.rendering import render_store_reports
+from tillwise.plans.rendering import dashboard_manifest, render_store_reports
 from tillwise.reports.documents import nest
 from tillwise.rules import Rules
 from tillwise.sources.releases import Release, publish_tables
@@ -64,9 +73,12 @@ def test_every_store_gets_its_files(release, files, odd_source):
         f"{store}/{report}.{extension}"
         for report, stores in reports.items()
         for store in stores
-        for extension in ("md", "html")
+        for extension in ("md", "html", *["json"] * (report == "weekly"))
     }
-    assert dict(release.read("rendered_files").select("file_name", "content").collect()) == files
+    pages = {name: content for name, content in files.items() if not name.endswith(".json")}
+    assert dict(release.read("rendered_files").select("file_name", "content").collect()) == pages
+    for report in documents(release, "weekly_reports"):
+        assert json.loads(files[f"{report['store_id']}/weekly.json"]) == report
 
 
 def test_text_from_the_data_cannot_become_html(files):
@@ -140,6 +152,36 @@ def test_a_store_without_data_has_a_snapshot_of_zeros(release, odd_source):
     assert_same_rows(release.read("order_listing").collect(), orders)
 
 
+def test_a_manifest_binds_every_widget_to_its_snapshot(spark, tmp_path):
+    visits = records("landing_page sessions", [("/a?<b>", 400), ("/c", 100), ("/quiet", 9)])
+    source = write_feeds(tmp_path / "in", stores=[{}, {"store_id": 2}], landing_traffic=visits)
+    shown = dashboard_manifest(spark, source, f"{tmp_path}/out")
+    assert_values(
+        shown.where("kind = 'chart'"),
+        "store_id widget ord label figure bar_pct",
+        [(1, "weak_pages", 1, "/a?<b>", 400, 100), (1, "weak_pages", 2, "/c", 100, 25)],
+    )
+
+    release = Release(spark, f"{tmp_path}/out")
+    written = documents(release, "dashboard_manifests")
+    assert sorted(document["store_id"] for document in written) == [1, 2]
+    for manifest, snapshot in ((it["manifest"], it["snapshot"]) for it in written):
+        widgets, sources = manifest["widgets"], manifest["sources"]
+        assert [it["kind"] for it in widgets] == ["card"] * 4 + ["chart"] * 3 + ["table"] * 2
+        assert {name for source in sources for name in source["datasets"]} == snapshot.keys()
+        for widget in widgets:
+            named = {it["field"] for it in widget["fields"]}
+            assert all(named <= row.keys() for row in snapshot[widget["dataset"]])
+        formats = {it["field"]: it["format"] for card in widgets[:4] for it in card["fields"]}
+        assert formats == {
+            **dict.fromkeys(["revenue", "aov", "ads_spend"], "currency"),
+            **dict.fromkeys(["orders", "sessions", "ads_roas"], "number"),
+            "store_cvr": "percent",
+        }
+    page = Path(release.paths("pages")[0], "1/dashboard.html").read_text()
+    assert re.findall(r'<div style="width:([\d.]+)%', page) == ["100.0", "25.0"]
+
+
 def test_doubles_that_json_cannot_hold_become_null(spark):
     rows = [(1, 10, float("inf")), (1, 9, float("nan")), (1, 2, 0.1), (2, 1, 5.0)]
     section = spark.createDataFrame(rows, "store_id bigint, ord int, rate double")

@@ -164,7 +164,7 @@ def top_channels(channel_mart: DataFrame, rules: Rules = RULES) -> DataFrame:
         orders="bigint(orders)",
         revenue="revenue",
         conversion_rate_pct=f"{ratio('orders', 'greatest(sessions, 0)')} * 100",
-        share_of_leader=_share_of_leader("sessions"),
+        share_of_leader=share_of_leader("sessions"),
     )
 
 
@@ -181,7 +181,7 @@ def top_ad_spend(ads_mart: DataFrame, rules: Rules = RULES) -> DataFrame:
         "conversion_value",
         "roas",
         diagnosis="if(diagnosis = '', 'ok', diagnosis)",
-        share_of_leader=_share_of_leader("cost"),
+        share_of_leader=share_of_leader("cost"),
     )
 
 
@@ -243,6 +243,6 @@ def finding_changes(old: Tables, new: Tables) -> DataFrame:
     )
 
 
-def _share_of_leader(measure: str) -> str:
+def share_of_leader(measure: str) -> str:
     """The length of a row's bar, in percent of the longest bar of its short list."""
     return f"100 * double({measure}) / greatest(max({measure}) OVER (PARTITION BY store_id), 1)"

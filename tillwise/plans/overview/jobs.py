@@ -13,6 +13,7 @@ from tillwise.functions.sql import day, quote
 from tillwise.operators import briefing, overview, pages, sales
 from tillwise.operators.relational import STORE, beside, derive, numbered_rows, project, summarize
 from tillwise.plans.marts.jobs import read_marts, write_marts
+from tillwise.reports import manifests
 from tillwise.reports.documents import nest
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds, Tables
@@ -33,7 +34,7 @@ def diagnosis_report(
     """Publish every store's diagnosis, and return its totals, empty marts and priorities."""
     feeds = Feeds(spark, source)
     with publishing(spark, output) as release:
-        written = _written_marts(feeds, marts, rules)
+        written = written_marts(feeds, marts, rules)
         write_caveats(release, written, feeds)
         write_diagnoses(release, written, feeds, run_date, rules)
     return project(
@@ -64,7 +65,7 @@ def owner_dashboard(
     """Publish every store's dashboard snapshot and order list, and return their summaries."""
     feeds = Feeds(spark, source)
     with publishing(spark, output) as release:
-        written = _written_marts(feeds, marts, rules)
+        written = written_marts(feeds, marts, rules)
         write_caveats(release, written, feeds)
         write_dashboards(release, written, feeds, run_date, rules)
     return release.read("dashboard_summaries")
@@ -115,7 +116,10 @@ def write_dashboards(
         ).drop("currency"),
         "top_channels": overview.top_channels(marts["channel_performance"], rules),
         "top_ad_spend": overview.top_ad_spend(marts["ads_diagnosis"], rules),
-        "weak_pages": pages.weak_pages(landing_mart, rules.dashboard_rows, rules),
+        "weak_pages": derive(
+            pages.weak_pages(landing_mart, rules.dashboard_rows, rules),
+            share_of_leader=overview.share_of_leader("traffic"),
+        ),
         "top_seo_queries": overview.top_seo_queries(marts["search_opportunities"], rules),
         "caveats": release.read("report_caveats"),
     }
@@ -125,29 +129,12 @@ def write_dashboards(
         partial(release.write, "dashboards", snapshots, "json"),
         partial(release.write, "order_listing", sales.order_listing(orders)),
     )
-    summaries = project(
-        release.read("dashboards"),
-        "store_id",
-        "revenue",
-        "orders",
-        "sessions",
-        store_cvr="conversion_rate",
-        aov="aov",
-        ads_spend="ad_spend",
-        ads_value="ad_value",
-        ads_roas="roas",
-        ads_events="ad_conversions",
-        ads_cpa="cpa",
-        channel_rows="bigint(size(top_channels))",
-        ad_rows="bigint(size(top_ad_spend))",
-        weak_page_rows="bigint(size(weak_pages))",
-        seo_rows="bigint(size(top_seo_queries))",
-        order_rows="order_rows",
-    )
+    summaries = project(release.read("dashboards"), "store_id", **manifests.SUMMARY)
     release.write("dashboard_summaries", summaries)
 
 
-def _written_marts(feeds: Feeds, location: str | None, rules: Rules) -> Tables:
+def written_marts(feeds: Feeds, location: str | None, rules: Rules) -> Tables:
+    """The marts that are published at a location, or without one, new ones of the feeds."""
     release = Release(feeds.spark, location)
     if location is None:
         write_marts(release, feeds, rules=rules)

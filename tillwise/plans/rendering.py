@@ -1,19 +1,26 @@
-"""All three reports of every store as files for readers."""
+"""The reports of every store as files for readers and front ends, and the audit of those files."""
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.operators.pages import landing_mart
 from tillwise.operators.relational import stack
 from tillwise.plans.marts.jobs import read_marts, write_marts
-from tillwise.plans.overview.jobs import write_caveats, write_dashboards, write_diagnoses
+from tillwise.plans.overview.jobs import (
+    write_caveats,
+    write_dashboards,
+    write_diagnoses,
+    written_marts,
+)
 from tillwise.plans.weekly.jobs import write_weekly_reports
-from tillwise.reports import layouts, markup
+from tillwise.plans.weekly.weeks import Weeks
+from tillwise.reports import audit, layouts, manifests, markup
 from tillwise.rules import EXPORT_DATE, RULES, Rules
 from tillwise.sources.feeds import Feeds
 from tillwise.sources.releases import Release, publishing
-from tillwise.sources.scratch import concurrently
+from tillwise.sources.scratch import concurrently, materialize
 from tillwise.sources.storage import StoragePath
 
 _LAYOUTS = {
@@ -33,14 +40,14 @@ def render_store_reports(
     """Publish every store's weekly report, diagnosis and dashboard as Markdown and HTML files.
 
     The files are ``<store_id>/<report>.<md or html>`` in the folder ``pages``, and the marts and
-    JSON documents behind them are published too. Returns one row per file, with its content.
+    JSON documents behind them are published too. Returns one row per page, with its content.
     """
     feeds = Feeds(spark, source)
     with publishing(spark, output) as release:
         check_page_folder(release)
         write_marts(release, feeds, rules=rules)
         marts = read_marts(release)
-        landing_mart = marts["landing_page_performance"]
+        landings = marts["landing_page_performance"]
 
         def write_overviews() -> None:
             write_caveats(release, marts, feeds)
@@ -50,19 +57,84 @@ def render_store_reports(
                 partial(write_dashboards, release, marts, feeds, run_date, rules),
             )
 
-        write_weekly = partial(write_weekly_reports, release, feeds, landing_mart, run_date, rules)
+        write_weekly = partial(write_weekly_reports, release, feeds, landings, run_date, rules)
         concurrently(spark, write_weekly, write_overviews)
         write_pages(release)
     return release.read("rendered_files")
 
 
+def dashboard_manifest(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    marts: str | None = None,
+    run_date: date = EXPORT_DATE,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Publish each store's dashboard as cards, bar charts and tables that are bound to its data.
+
+    ``dashboard_manifests`` has one JSON document per store for a front end, and ``pages`` the same
+    dashboard as Markdown and HTML. Returns the entries that the written manifests show.
+    """
+    feeds = Feeds(spark, source)
+    with publishing(spark, output) as release:
+        check_page_folder(release)
+        written = written_marts(feeds, marts, rules)
+        write_caveats(release, written, feeds)
+        write_dashboards(release, written, feeds, run_date, rules)
+        documents = manifests.dashboard_manifests(release.read("dashboards"))
+        write_manifests = partial(release.write, "dashboard_manifests", documents, "json")
+        concurrently(spark, write_manifests, partial(write_pages, release))
+    return manifests.shown_entries(release.read("dashboard_manifests"))
+
+
+def audit_weekly_reports(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    reports: str | None = None,
+    run_date: date = EXPORT_DATE,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Check each store's written weekly report against the feeds, and publish ``failed_checks``.
+
+    A report passes if its three files are there, its weeks are fully covered, its figures and
+    funnel counts are those of the feeds, and its rates are shown as percentages. A store whose
+    funnel events have no dates therefore fails.
+
+    ``reports`` is the output of an earlier job that wrote pages, or a copy of its folder ``pages``.
+    It is only read. Without it, the reports are first written to the output.
+    """
+    feeds = Feeds(spark, source)
+    with publishing(spark, output) as release:
+        if reports is None:
+            check_page_folder(release)
+            write_weekly_reports(release, feeds, landing_mart(feeds, rules), run_date, rules)
+            write_pages(release)
+        written = Release(spark, reports) if reports else release
+        folder = written.paths("pages")[0] if "pages" in written.tables else written.location
+
+        weeks = Weeks.of(spark, source, run_date)
+        reported = materialize(audit.reported_values(weeks.bounds, folder))
+        expected = weeks.compared, weeks.event_totals, weeks.bits, weeks.last_day
+        release.write("report_audit", audit.audit_reports(reported, *expected))
+        release.write("failed_checks", release.read("report_audit").where("NOT passed"))
+    return release.read("report_audit")
+
+
 def check_page_folder(release: Release) -> None:
     """Fail before any work is done if the tasks could not save pages at a release's location."""
     StoragePath(release.spark, release.location).for_tasks()
 
 
 def write_pages(release: Release) -> None:
-    """Write ``pages`` and ``rendered_files`` for the JSON documents that a release holds."""
+    """Write ``pages`` and ``rendered_files`` for the JSON documents that a release holds.
+
+    A weekly report is handed over with its figures, so its document is saved beside its pages.
+    """
     pages = (show(release.read(name)) for name, show in _LAYOUTS.items() if name in release.tables)
-    files = markup.save_files(markup.render(stack(*pages)), release.reserve_folder("pages"))
-    release.write("rendered_files", files)
+    files = markup.render(stack(*pages))
+    if "weekly_reports" in release.tables:
+        files = stack(files, markup.as_json_files(release.read("weekly_reports"), "weekly"))
+    saved = markup.save_files(files, release.reserve_folder("pages"))
+    release.write("rendered_files", saved.where("file_format <> 'json'"))

@@ -307,7 +307,7 @@ def dashboard_pages(snapshots: DataFrame) -> DataFrame:
             {"Diagnosis": name_of("r.diagnosis"), "ROAS": fixed("r.roas"), **_AD_GROUP},
             bar="r.share_of_leader",
         ),
-        _weak_pages("weak_pages", "r.dashboard_label"),
+        _weak_pages("weak_pages", "r.dashboard_label", bar="r.share_of_leader"),
         table("Close to the first results", _of_type("top_seo_queries", NEAR_TOP), queries),
         table("Often seen, rarely clicked", _of_type("top_seo_queries", LOW_CTR), queries),
         _DATA_WINDOW,
@@ -337,9 +337,9 @@ def _ad_figures() -> str:
     )
 
 
-def _weak_pages(records: str, label: str) -> str:
-    cells = {"Page": label, "Traffic": count("r.traffic"), "Ad cost": money("r.ad_cost")}
-    return table("Busy pages with few carts", records, {**cells, **_CARTS, **_SALES})
+def _weak_pages(records: str, label: str, bar: str | None = None) -> str:
+    cells = {"Page": label, "Ad cost": money("r.ad_cost"), **_CARTS, **_SALES}
+    return table("Busy pages with few carts", records, cells | {"Traffic": count("r.traffic")}, bar)
 
 
 def _stage_count(week: str) -> str:

@@ -13,6 +13,7 @@ from tillwise.functions.sql import fill, quote, record, switch
 from tillwise.operators.relational import project
 from tillwise.sources.storage import StoragePath
 
+_FILES_AT_ONCE = 256
 _NOTHING = "Nothing to show."
 _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
 _MARKDOWN_SYNTAX = quote(r"[\\`*_\[\]<>|#~&]")
@@ -33,6 +34,18 @@ def render(pages: DataFrame) -> DataFrame:
     )
 
 
+def as_json_files(documents: DataFrame, report: str) -> DataFrame:
+    """Rows like those of ``render`` that hold each store's document itself."""
+    return project(
+        documents,
+        "store_id",
+        report=quote(report),
+        file_format="'json'",
+        file_name=fill(f"{{}}/{report}.json", "store_id"),
+        content="to_json(struct(*), map('ignoreNullFields', 'false'))",
+    )
+
+
 def save_files(files: DataFrame, folder: str) -> DataFrame:
     """The rows of ``render``, unchanged; the tasks that compute them also save them as files.
 
@@ -57,6 +70,28 @@ def save_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(save, files.schema)
 
 
+def load_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of each ``file_name`` in a folder, or null if there is no such file."""
+    root = StoragePath(files.sparkSession, folder).for_tasks()
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = pyarrow.fs.FileSystem.from_uri(root)
+
+        def content(name: str) -> str | None:
+            if not storage.get_file_info(f"{base}/{name}").is_file:
+                return None
+            with storage.open_input_stream(f"{base}/{name}") as file:
+                return file.readall().decode(errors="replace")
+
+        for batch in batches:
+            for first in range(0, len(batch), _FILES_AT_ONCE):
+                rows = batch[first : first + _FILES_AT_ONCE]
+                contents = list(map(content, rows["file_name"].to_pylist()))
+                yield rows.append_column("content", pa.array(contents, pa.string()))
+
+    return files.mapInArrow(load, f"{files.schema.toDDL()}, content string")
+
+
 def _each(items: str, item: str, text: str, separator: str = "") -> str:
     return f"array_join(transform({items}, {item} -> {text}), {quote(separator)})"
 

@@ -24,6 +24,12 @@ _NAMES = {
     "ok": "OK",
     "add_to_cart_rate": "Cart rate",
     "ctr": "Click rate",
+    "ctr_pct": "Click rate in %",
+    "store_cvr": "Conversion rate",
+    "ads_roas": "ROAS",
+    "ads_spend": "Ad spend",
+    "ad_group_name": "Ad group",
+    "dashboard_label": "Page",
 }
 
 # Each task, in words that go on from "The task is to".
@@ -76,6 +82,11 @@ _ADVICE = {
 }
 
 
+def readable_name(code: str) -> str:
+    """What ``name_of`` gives for a code that is known beforehand."""
+    return _NAMES.get(code, code.replace("_", " ").capitalize())
+
+
 def name_of(code: str) -> str:
     """The readable name of the code in an expression."""
     plain = f"upper(left({code}, 1)) || replace(substr({code}, 2), '_', ' ')"
