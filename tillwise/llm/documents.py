@@ -54,15 +54,22 @@ def attach(
 ) -> DataFrame:
     """Join written findings, one per ``KEY``, to ``keyed`` rows, of which many may be equal.
 
-    The commonest ids are counted from their column alone, and their rows split by input partition.
-    No other id can hold a thousandth of the rows. A hash join spares sorting the texts but cannot
-    spill, so it is asked for only if a task's share of the findings is small.
+    The largest crowds of equal rows are split by input partition; no other can hold a thousandth
+    of the rows. Texts are read to find them only if the ids alone show that there may be some. A
+    hash join spares sorting the texts but cannot spill, so it is asked for only if a task's share
+    of the findings is small.
     """
-    sizes = summarize(rows, ["doc_key"], salts=f"int(ceil(count(*) / {rows_per_salt}))")
-    crowds = sizes.where("salts > 1").orderBy("salts", ascending=False).take(_MOST_CROWDS)
-    listed = ", ".join(f"{doc_key}L, {salts}" for doc_key, salts in crowds)
-    salts = f"nvl(map({listed})[doc_key], 1)" if crowds else "1"
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def crowds_by(key: str) -> list[str]:
+        needed = f"int(least(ceil(count(*) / {rows_per_salt}), {tasks}))"
+        sizes = summarize(project(rows, crowd=key), ["crowd"], salts=needed, size="count(*)")
+        largest = sizes.where("salts > 1").orderBy("size", ascending=False).take(_MOST_CROWDS)
+        return [f"{row.crowd}L, {row.salts}" for row in largest]
+
+    whole_key = f"xxhash64({', '.join(KEY)})"
+    crowds = crowds_by("doc_key") and crowds_by(whole_key)
+    salts = f"nvl(map({', '.join(crowds)})[{whole_key}], 1)" if crowds else "1"
     hashed = estimated_bytes(findings) <= tasks * _HASHED_BYTES_PER_TASK
     copies = derive(findings, salt=f"explode(sequence(0, {salts} - 1))")
     salted = derive(rows, salt=f"pmod({PART}, {salts})")
