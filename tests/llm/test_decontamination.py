@@ -98,9 +98,9 @@ def test_items_too_short_for_an_edit_must_occur_exactly(spark):
 def test_a_large_benchmark_takes_no_more_scans_and_no_larger_broadcast(spark, monkeypatch):
     items = [f"which of these t{n % 20} q{n} {prose(12, n)}" for n in range(20_000)]
     texts = [f"{prose(30, -n)} {items[n * 97] if n % 2 else 'none of these'}" for n in range(200)]
-    scanned, sent = spark.sparkContext.accumulator(0), []
-    broadcast = spark.sparkContext.broadcast
-    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda it: sent.append(it) or broadcast(it))
+    context = spark.sparkContext
+    scanned, sent, broadcast = context.accumulator(0), [], context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda it: sent.append(it) or broadcast(it))
 
     def counted(batches):
         for batch in batches:

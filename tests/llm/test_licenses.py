@@ -34,7 +34,7 @@ def full_alignment_score(template, words):
 
 
 def aligned_everywhere(text):
-    """The licenses of the best alignments of all templates with the whole text, without an index."""
+    """The licenses of the best alignments of all templates with the whole text."""
     words, found, taken = FoldedText(text).words, [], set()
     for number, (template, wording) in enumerate(zip(TEMPLATES, WORDINGS)):
         if len(words) >= 0.8 * len(wording):
@@ -100,7 +100,7 @@ def test_other_versions_and_loose_talk_are_not_matched():
         ("MIT-0", ["MIT-0"], None),
         ("CC-BY-NC-SA-4.0", ["CC-BY-NC-SA-4.0"], None),
         ("BSD-3-Clause-No-Nuclear-License", ["BSD-3-Clause-No-Nuclear-License"], None),
-        ("((GPL-2.0+ WITH Linux-syscall-note) OR curl) AND 0BSD", ["GPL-2.0+", "curl", "0BSD"], None),
+        ("((GPL-2.0+ WITH Linux-syscall-note) OR curl) AND X11", ["GPL-2.0+", "curl", "X11"], None),
         ("DocumentRef-a:LicenseRef-b", ["DocumentRef-a:LicenseRef-b"], None),
         ("( mit  or\tZlib */", ["MIT", "Zlib"], "(MIT OR Zlib)"),
         ('"ISC")-->', ["ISC"], "ISC"),

@@ -94,8 +94,8 @@ def test_ratios_shares_and_verdicts_equal_plain_compression(spark):
         sizes = [int(chance.expovariate(1 / mean)) * chance.randrange(2) for mean in (600, 9, 900)]
         parts = prose(sizes[0], doc_id), stutter(sizes[1]), noise(sizes[2])
         rows.append((doc_id, " ".join(chance.sample(parts, 3))))
-    fitted = fit_bands(table(spark, enumerate(prose(20 + 9 * n, n) for n in range(99))), min_texts=2)
-    for rules in (QualityRules(), fitted):
+    trusted = table(spark, enumerate(prose(20 + 9 * n, n) for n in range(99)))
+    for rules in (QualityRules(), fit_bands(trusted, min_texts=2)):
         assessed = assess_quality(table(spark, rows), rules)
         names = ["doc_id", "ratio", "repetitive_share", "incompressible_share", "kept"]
         assert same_rows(assessed.select(names), [plain_verdict(*row, rules.bands) for row in rows])

@@ -127,8 +127,8 @@ def _forks(places: pa.RecordBatch, agreement: np.ndarray, longest_only: bool) ->
     rows, lengths, sources = np.hstack(found)
     by_row = np.argsort(rows, kind="stable")
     fields = [lengths[by_row], places.take(sources[by_row]).to_struct_array()]
-    bounds = np.searchsorted(rows[by_row], np.arange(len(places) + 1))
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["length", "source"]))
+    forks = pa.StructArray.from_arrays(fields, ["length", "source"])
+    return pa.ListArray.from_arrays(rows[by_row].searchsorted(np.arange(len(places) + 1)), forks)
 
 
 def _stubs(texts: list[bytes], agreement: np.ndarray) -> pa.Array:

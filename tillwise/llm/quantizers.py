@@ -99,7 +99,7 @@ class InvertedIndex:
     def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The numbers of each vector's ``count`` nearest lists. The first is its own."""
         words = self.coarse.codebooks.shape[1]
-        # The words of ranks i and j, counted from 1, make a list that i * j others are no worse than.
+        # The list of the i-th and j-th nearest words is at best the (i * j)-th nearest.
         ranks = np.arange(1, min(words, count) + 1)
         ranks = np.nonzero(np.outer(ranks, ranks) <= count)
         nearest = []

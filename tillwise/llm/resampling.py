@@ -60,12 +60,12 @@ class Resampling:
 def rank_by_importance(
     documents: DataFrame, target: DataFrame, rules: Resampling = Resampling()
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_features``, ``weight``, ``score``, and if it is drawn its ``rank``.
+    """Each row's ``doc_id``, ``n_features``, ``weight``, ``score``, and ``rank`` if it is drawn.
 
     Words are runs of digits, letters a to z and characters beyond ASCII, with A to Z in lower case.
     ``weight`` is the mean log ratio of the features' smoothed shares in the ``text`` of ``target``
-    and of ``documents``, and ``score`` adds the noise of the id. Both are thousandths, rounded down.
-    Ranks count from 1 by falling score; ties go to the smaller id.
+    and of ``documents``, and ``score`` adds the noise of the id. Both are thousandths, rounded
+    down. Ranks count from 1 by falling score; ties go to the smaller id.
 
     A null or wordless text has no features and weight 0, on either side. A null id gets the noise
     of an empty one, and loses ties. Repeated rows each count and each get a rank of their own.
