@@ -7,15 +7,15 @@ import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
-from tests.support import assert_values, feed_frame, records, write_feeds
-from tillwise.operators.exports import parse_exports
+from tests.support import assert_values, feed_frame, passes_over_bodies, records, write_feeds
+from tillwise.operators.exports import read_exports, split_exports
 from tillwise.plans.feeds.jobs import import_csv_files, import_store_exports
 from tillwise.sources.feeds import Feeds
 
 
 def parsed(spark, feed, *bodies):
-    files = feed_frame(spark, "store_exports", [{"body": body} for body in bodies])
-    return parse_exports(files, feed)
+    files = feed_frame(spark, "store_exports", [{"feed": feed, "body": body} for body in bodies])
+    return read_exports(split_exports(files), feed)
 
 
 def test_text_comes_back_as_a_csv_writer_put_it_in(spark):
@@ -52,7 +52,7 @@ def test_values_that_are_absent_or_unreadable_are_null(spark):
     assert_values(parsed(spark, "organic_search", body), "ctr position", expected)
 
 
-def test_every_record_of_the_sample_files_is_imported_once(spark, thirty_stores):
+def test_every_record_of_the_sample_files_is_imported_once(spark, thirty_stores, written_plans):
     files = {file.file_id: file for file in Feeds(spark, thirty_stores)["store_exports"].collect()}
     expected = [
         (file.store_id, file.feed, row.get("query") or None, row.get("order_name") or None)
@@ -62,6 +62,7 @@ def test_every_record_of_the_sample_files_is_imported_once(spark, thirty_stores)
     ]
     imported = import_store_exports(spark, thirty_stores)
     assert_values(imported, "store_id feed query order_name", expected)
+    assert passes_over_bodies(written_plans) == (2, 0)
 
 
 def test_a_stores_files_replace_its_rows_and_no_others(spark, tmp_path, caplog):

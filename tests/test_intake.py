@@ -156,9 +156,9 @@ def test_bodies_are_scanned_once_to_judge_and_once_to_decode(
 @pytest.mark.parametrize("stored_as", ["files", "csv"])
 def test_copies_count_once_wherever_they_landed(spark, tmp_path, configure, stored_as):
     pages = [
-        response(number, "organic_search", search_page("2025-10-01", clicks=number), attempt=attempt)
+        response(n, "organic_search", search_page("2025-10-01", clicks=n), attempt=attempt)
         for attempt, numbers in ((1, range(200, 230)), (2, range(-70, 130)))
-        for number in numbers
+        for n in numbers
     ]
     deliveries = [pages + pages[::3], pages[::-2]]
     if stored_as == "files":

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tillwise.functions.sql import first_label, quote_all, switch
+from tillwise.operators.places import rows_at
 from tillwise.operators.relational import STORE, derive, derive_once, project, stack, summarize
 from tillwise.operators.skew import lookup, top_rows
 from tillwise.sources.payloads import parse_json
-from tillwise.sources.scratch import reuse
 
 WEB_FEEDS = ("channel_traffic", "landing_traffic", "funnel_events")
 REQUIRED_FEEDS = (*WEB_FEEDS, "organic_search", "ad_group_days", "store_orders")
@@ -67,7 +67,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 
 def all_attempts(judged: DataFrame) -> DataFrame:
-    """Each attempt's responses, bad ones and date range, and the ``reason`` of its first bad one."""
+    """Each attempt's responses, bad ones and date range, and the first bad one's ``reason``."""
     failure = "struct(page_no, response_id, http_status, problem AS reason)"
     attempts = summarize(
         judged,
@@ -151,14 +151,5 @@ def with_acceptance(attempts: DataFrame) -> DataFrame:
 
 
 def accepted_responses(responses: DataFrame, judged: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The responses of the accepted attempts, each once, picked by their places in one scan.
-
-    The choice takes one bit per landed row. So it passes the size check for a broadcast, and no
-    body is shuffled, long after a list of the responses would have outgrown it.
-    """
-    block = {"file_no": "place.file_no", "row_block": "shiftright(place.row_no, 6)"}
-    bit = "shiftleft(1L, int(place.row_no & 63))"
-    wanted = lookup(judged, accepted, ATTEMPT, spread_by=["response_id"], how="semi")
-    choice = reuse(summarize(derive(wanted, **block), block, chosen=f"bit_or({bit})"))
-    marked = lookup(derive(responses, **block), choice, block, ["response_id"], "inner", salts=1)
-    return marked.where(f"(chosen & {bit}) <> 0").drop(*block, "chosen", "place")
+    """The responses of the accepted attempts, each once, picked by their places in one scan."""
+    return rows_at(responses, lookup(judged, accepted, ATTEMPT, ["response_id"], "semi"))

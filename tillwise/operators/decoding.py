@@ -36,7 +36,7 @@ def split_records(
         return f"if(feed IN ({quote_all(own)}), {body}, NULL)"
 
     def listed(page: str, payload: Payload) -> str:
-        # A record of the wrong shape spoils the whole list, so such a page is read record by record.
+        # A record of the wrong shape spoils the whole list, which is then read record by record.
         texts = f"{parse_json('body', payload.body_fields('string'))}.{payload.path}"
         one_by_one = f"transform({texts}, text -> from_json(text, {quote(payload.record_type)}))"
         return f"nvl(if({page}.corrupt IS NULL, {page}.{payload.path}, {one_by_one}), array())"

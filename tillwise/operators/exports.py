@@ -2,43 +2,57 @@
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.sql import quote
-from tillwise.operators.relational import derive_once, project
+from tillwise.functions.sql import quote, quote_all, switch
+from tillwise.operators.relational import derive_once, project, summarize
 from tillwise.sources.feeds import as_typed
-from tillwise.sources.schemas import FEEDS, PROVIDER_HEADERS
+from tillwise.sources.schemas import FEEDS, MEASURED_FEEDS, PROVIDER_HEADERS
 
 # No quantifier gives anything back, so matching takes linear time and no stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = quote(rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)")
 _FIELD_AND_COMMA = quote(f"({_FIELD}),")
+_HAS_HEADER = "(body RLIKE " + quote(r"[^\s\x{FEFF}]") + ") IS TRUE"
+_SENDER = ["store_id", "feed", "exported_at"]
+# The columns of each feed that a file can have.
+_COLUMNS = {
+    feed: [name for name in FEEDS[feed] if name not in ("store_id", "landed_at")]
+    for feed in MEASURED_FEEDS
+}
 
-HAS_HEADER = "(body RLIKE " + quote(r"[^\s\x{FEFF}]") + ") IS TRUE"
 
+def list_exports(files: DataFrame) -> DataFrame:
+    """Every file once, without its body: whether it is ``readable``, and one copy's ``place``."""
+    listed = project(files, "file_id", "store_id", "feed", "place", readable=_HAS_HEADER)
+    return summarize(listed, ["file_id", "store_id", "feed", "readable"], place="min(place)")
 
-def parse_exports(files: DataFrame, feed: str) -> DataFrame:
-    """One typed row of a feed for each record in the ``body`` of each of these files.
 
-    Fields are found by their header names, and text stays as it is. Empty lines are skipped, and a
-    value that is empty, absent or unreadable is null. An order lands when its file was exported.
+def split_exports(files: DataFrame) -> DataFrame:
+    """One row per record in the ``body`` of each file, with its ``fields`` in its feed's order.
+
+    Fields are found by their header names, and text stays as it is. Empty lines are skipped.
     """
     records = f"array_remove(regexp_extract_all(body, {_RECORD}, 1), '')"
-    sender = ["store_id", "exported_at"]
-    split = derive_once(project(files, *sender, "body"), records=records).drop("body")
+    split = derive_once(project(files, *_SENDER, "body"), records=records).drop("body")
     headed = derive_once(split, header=_fields("get(records, 0)"))
-    columns = [name for name in FEEDS[feed] if name not in ("store_id", "landed_at")]
-    places = (f"array_position(header, {quote(PROVIDER_HEADERS.get(it, it))})" for it in columns)
-    rows = project(
-        project(headed, *sender, "records", places=f"array({', '.join(places)})"),
-        *sender,
-        "places",
-        "posexplode(records) AS (line, record)",
-    )
-    values = {
-        name: f"nullif(get(fields, int(places[{number}]) - 1), '')"
-        for number, name in enumerate(columns)
+    headers = {
+        feed: f"array({quote_all(PROVIDER_HEADERS.get(name, name) for name in columns)})"
+        for feed, columns in _COLUMNS.items()
     }
-    fields = derive_once(rows.where("line > 0"), fields=_fields("record"))
-    return as_typed(project(fields, "store_id", **values, landed_at="exported_at"), feed)
+    places = f"transform({switch('feed', headers)}, name -> int(array_position(header, name)) - 1)"
+    placed = project(headed, *_SENDER, "records", places=places)
+    rows = project(placed, *_SENDER, "places", "posexplode(records) AS (line, record)")
+    given = derive_once(rows.where("line > 0"), given=_fields("record"))
+    return project(given, *_SENDER, fields="transform(places, place -> get(given, place))")
+
+
+def read_exports(records: DataFrame, feed: str) -> DataFrame:
+    """One feed's typed rows among those of ``split_exports``.
+
+    A value that is empty, absent or unreadable is null. An order lands when its file was exported.
+    """
+    values = {name: f"nullif(fields[{number}], '')" for number, name in enumerate(_COLUMNS[feed])}
+    own = records.where(f"feed = {quote(feed)}")
+    return as_typed(project(own, "store_id", **values, landed_at="exported_at"), feed)
 
 
 def _fields(record: str) -> str:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions.dates import lookback_range
 from tillwise.functions.sql import day, quote, quote_all
 from tillwise.operators import quality, sales
-from tillwise.operators.exports import HAS_HEADER, parse_exports
+from tillwise.operators.exports import list_exports, read_exports, split_exports
+from tillwise.operators.places import rows_at
 from tillwise.operators.relational import STORE, derive, project, stack, summarize
 from tillwise.rules import EXPORT_DATE
 from tillwise.sources.feeds import Feeds, as_stored, as_typed
@@ -18,7 +19,7 @@ from tillwise.sources.files import load_feed_csv
 from tillwise.sources.merging import with_keys_of
 from tillwise.sources.releases import Release, publish_tables, publishing
 from tillwise.sources.schemas import FEED_DAY, FEEDS, MEASURED_FEEDS
-from tillwise.sources.scratch import concurrently
+from tillwise.sources.scratch import concurrently, materialize
 from tillwise.sources.storage import StoragePath
 from tillwise.sources.stored_feeds import StoredFeed
 
@@ -94,7 +95,7 @@ def import_store_exports(spark: SparkSession, source: str, output: str | None =
     file without even a header gives a warning, and replaces nothing.
     """
     with publishing(spark, output) as release:
-        write_imports(release, Feeds(spark, source)["store_exports"])
+        write_imports(release, Feeds(spark, source).placed("store_exports"))
 
     def imported(feed: str) -> DataFrame:
         rows = StoredFeed(release, feed).read().where("origin = 'import'")
@@ -105,14 +106,17 @@ def import_store_exports(spark: SparkSession, source: str, output: str | None =
 
 
 def write_imports(release: Release, exports: DataFrame) -> None:
-    """Take exported files into a release's feeds, and list them as ``imported_files``."""
+    """Take placed files into a release's feeds, and list them as ``imported_files``.
+
+    Their bodies are scanned once for that list, and once to split those of all feeds into records.
+    """
     exports = exports.where(f"feed IN ({quote_all(MEASURED_FEEDS)})")
-    files = project(exports, "file_id", "store_id", "feed", readable=HAS_HEADER)
-    release.write("imported_files", files.distinct())
+    release.write("imported_files", list_exports(exports))
+    once = rows_at(exports, release.read("imported_files"))
+    records = materialize(split_exports(once), partition_by="feed")
 
     def load(feed: str) -> None:
-        once = exports.where(f"feed = {quote(feed)}").dropDuplicates(["file_id"])
-        _replace_stores(release, feed, parse_exports(once, feed), _senders(release, feed))
+        _replace_stores(release, feed, read_exports(records, feed), _senders(release, feed))
 
     warn = partial(_warn_of_lacking_files, release.read("imported_files"))
     concurrently(release.spark, warn, *(partial(load, feed) for feed in MEASURED_FEEDS))

@@ -40,7 +40,7 @@ class Fetch:
     @classmethod
     def of(cls, feeds: Feeds, names: Sequence[str]) -> "Fetch":
         """Judge the responses of the named feeds, once for all that is read from them."""
-        responses = feeds.placed_responses()
+        responses = feeds.placed("api_responses")
         judged = materialize(acquisition.judge_responses(_of_feeds(responses, names)))
         return cls(responses, judged, acquisition.latest_attempts(judged), names)
 
@@ -64,7 +64,7 @@ def acquisition_gate(
     """Judge every store's latest fetch of each feed, and publish which feeds block which stores."""
     feeds = Feeds(spark, source)
     with publishing(spark, output) as release:
-        write_gate(release, feeds.placed_responses(), feeds["stores"], attempt_limit)
+        write_gate(release, feeds.placed("api_responses"), feeds["stores"], attempt_limit)
     return release.read("acquisition_gate")
 
 
@@ -78,8 +78,9 @@ def fetch_repair_plan(
     ``repair`` the request. The gate and its ``blocked_stores`` are published too.
     """
     feeds = Feeds(spark, source)
+    responses = feeds.placed("api_responses")
     with publishing(spark, output) as release:
-        statuses = write_gate(release, feeds.placed_responses(), feeds["stores"], attempt_limit)
+        statuses = write_gate(release, responses, feeds["stores"], attempt_limit)
         plan = acquisition.repair_plan(release.read("judged_responses"), statuses)
         release.write("fetch_repair_plan", plan)
     return release.read("fetch_repair_plan")

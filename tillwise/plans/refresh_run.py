@@ -65,7 +65,7 @@ def weekly_refresh_run(
     """
     stored = Feeds(spark, source)
     landed = Feeds(spark, responses) if responses else stored
-    fetched = landed.placed_responses()
+    fetched = landed.placed("api_responses")
     window = None if lookback_days is None else lookback_range(run_date, lookback_days)
     progress = Release(spark, output, manifests="_progress")
     check_page_folder(progress)
@@ -105,7 +105,7 @@ def roll_marts_forward(
     Only stores that pass the gate take part. The old findings are those of the feeds as stored.
     """
     feeds = Feeds(spark, source)
-    fetched = feeds.placed_responses()
+    fetched = feeds.placed("api_responses")
     with publishing(spark, output) as release:
         write_gate(release, fetched, feeds["stores"])
         passed = _passed_stores(release)
@@ -129,7 +129,7 @@ def consolidate_feeds(
     same files changes no rows. Returns each day's ``origin``: stored, import or fetch.
     """
     feeds = Feeds(spark, source)
-    fetched = feeds.placed_responses()
+    fetched = feeds.placed("api_responses")
     with publishing(spark, output) as release:
         stored = {name: StoredFeed(release, name) for name in STORED_FEEDS}
         if feeds.has("stores") or not stored["stores"].exists():
@@ -140,7 +140,7 @@ def consolidate_feeds(
             partial(write_gate, release, fetched, stores, attempt_limit),
             *(partial(stored[name].take_over, feeds[name]) for name in lacking),
         )
-        write_imports(release, feeds["store_exports"])
+        write_imports(release, feeds.placed("store_exports"))
         _refresh_feeds(release, feeds, fetched)
     return refresh.feed_origins({name: stored[name].read() for name in MEASURED_FEEDS})
 

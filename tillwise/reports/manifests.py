@@ -4,6 +4,7 @@ A front end needs nothing but such a document to draw the dashboard.
 """
 
 import json
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ SUMMARY = {
 
 
 class Widget(NamedTuple):
-    """A card shows its ``fields``. In a chart or table the first names a row, the second sizes it."""
+    """A card shows its ``fields``. In a chart or table the first names a row, the next sizes it."""
 
     id: str
     kind: str
@@ -64,8 +65,8 @@ WIDGETS = (
 
 # How the fields that are no plain numbers are shown. A percent is held as a fraction.
 _FORMATS = {
-    **dict.fromkeys(["revenue", "aov", "ads_spend", "cost"], "currency"),
-    **dict.fromkeys(["channel", "ad_group_name", "dashboard_label", "query", "topic", "line"], "text"),
+    **dict.fromkeys("revenue aov ads_spend cost".split(), "currency"),
+    **dict.fromkeys("channel ad_group_name dashboard_label query topic line".split(), "text"),
     "store_cvr": "percent",
 }
 _TOPICS = f"array({quote_all(['judgement', 'main_risk', 'next_step'])})"
@@ -91,11 +92,11 @@ def dashboard_manifests(snapshots: DataFrame) -> DataFrame:
 
     The manifest lists every widget in display order, also where its dataset is empty.
     """
-    tables = dict.fromkeys(table for _, used in _DATASETS.values() for table in used)
-    sources = [
-        {"name": table, "datasets": [name for name, (_, used) in _DATASETS.items() if table in used]}
-        for table in tables
-    ]
+    served = defaultdict(list)
+    for dataset, (_, tables) in _DATASETS.items():
+        for table in tables:
+            served[table].append(dataset)
+    sources = [{"name": table, "datasets": datasets} for table, datasets in served.items()]
     manifest = {
         **{name: name for name in ("store_name", "currency", "run_date")},
         "first_date": "array_min(caveats.first_date)",

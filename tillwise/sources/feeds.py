@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
+_LANDED_IDS = {"api_responses": "response_id", "store_exports": "file_id"}
+
 
 class Feeds(Mapping[str, DataFrame]):
     """The feeds of a folder by name, each with its declared schema.
@@ -49,19 +51,19 @@ class Feeds(Mapping[str, DataFrame]):
         """Whether the folder holds a feed in any form."""
         return bool(self._plain(name)) or name in self._published.tables
 
-    def placed_responses(self) -> DataFrame:
-        """``api_responses`` with a ``place`` that is each row's own, and the same in every scan.
+    def placed(self, name: str) -> DataFrame:
+        """Landed responses or files, each with its own ``place``, which is the same in all scans.
 
         In Parquet files that is the file and the row in it. Other sources don't number their rows,
         so their copies are dropped, at the price of a shuffle, and the id serves as the number.
         """
-        responses, path = self["api_responses"], self._plain("api_responses")
+        rows, path = self[name], self._plain(name)
         if path and path.uri.endswith(".parquet"):
             place = {"file_no": "xxhash64(_metadata.file_path)", "row_no": "_metadata.row_index"}
         else:
-            place = {"file_no": "0L", "row_no": "response_id"}
-            responses = responses.dropDuplicates(["response_id"])
-        return responses.selectExpr("*", f"{record(place)} AS place")
+            place = {"file_no": "0L", "row_no": _LANDED_IDS[name]}
+            rows = rows.dropDuplicates([_LANDED_IDS[name]])
+        return rows.selectExpr("*", f"{record(place)} AS place")
 
     def signature(self) -> list[str]:
         """Values that change when any feed does, to tell a resumed run from a new one."""
