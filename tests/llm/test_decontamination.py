@@ -117,6 +117,14 @@ def test_a_large_benchmark_takes_no_more_scans_and_no_larger_broadcast(spark, mo
     assert scanned.value == 3 * len(texts)
 
 
+def test_a_batch_that_is_scanned_in_several_portions(spark):
+    filler, item = prose(5000, 1), prose(20, "item")
+    rows = [(n, f"{filler} {item if n % 7 == 0 else n}") for n in range(150)]
+    documents = table(spark, rows).coalesce(1)
+    found = find_contamination(documents, benchmark(spark, [(1, item)]))
+    assert same_rows(found.select("doc_id", "contaminated"), [(n, n % 7 == 0) for n, _ in rows])
+
+
 def test_odd_rows(spark, odd_documents):
     passage, short = prose(80, "passage"), " ".join(prose(60, 8).split()[:4])
     rows = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (4, "?"), (5, short)]

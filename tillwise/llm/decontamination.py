@@ -17,14 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import bounded, per_row
 from tillwise.llm.documents import DOC_ID, KEY, PART, TEXT, keyed, settle, settle_result
-from tillwise.llm.key_filter import FILTER_BYTES, broadcast_filter
+from tillwise.llm.key_filter import FILTER_BYTES, KeyFilter, broadcast_filter
 from tillwise.llm.words import FoldedText, RunHashes, word_hashes
 from tillwise.operators.relational import derive, project, stack, summarize
 from tillwise.operators.skew import lookup
@@ -166,33 +165,37 @@ def _scan(
     """Every row with its hits. Only a row that has some keeps its text, and only once per task."""
     reported = set()
     for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
-        folded = map(FoldedText, batch["text"].to_pylist())
-        texts = [word_hashes(text.joined.encode()) for text in folded]
-        bounds = np.cumsum([0, *map(len, texts)])
-        runs, hits = RunHashes(np.concatenate(texts)), np.empty((3, 0), np.int64)
-        for length in lengths:
-            hashes = runs.sliding(length).view(np.int64)
-            at = known.value.passing(hashes)
-            row = np.searchsorted(bounds, at, side="right") - 1
-            found = np.stack([row, hashes[at], at - bounds[row]])
-            hits = np.hstack([hits, found[:, at + length <= bounds[row + 1]]])
-
-        keys, wanted = list(zip(*(batch[name].to_pylist() for name in KEY))), [False] * len(batch)
-        for row in np.unique(hits[0]).tolist():
-            wanted[row] = keys[row] not in reported
+        hits = _hits(batch["text"].to_pylist(), known.value, lengths)
+        keys = list(zip(*(batch[name].to_pylist() for name in KEY)))
+        skipped = np.ones(len(batch), bool)
+        for row in np.unique(hits[0]):
+            skipped[row] = keys[row] in reported
             reported.add(keys[row])
-        hits = hits[:, np.take(wanted, hits[0])]
-        rows, *fields = np.ascontiguousarray(hits[:, np.argsort(hits[0])])
+        rows, *fields = hits.compress(~skipped[hits[0]], axis=1)
         places = pa.StructArray.from_arrays(fields, ["piece", "found_at"])
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in (*KEY, "doc_id")},
-                "text": pc.if_else(pa.array(wanted), batch["text"], None),
+                "text": batch["text"].take(pa.array(np.arange(len(batch)), mask=skipped)),
                 "hits": pa.ListArray.from_arrays(rows.searchsorted(range(len(batch) + 1)), places),
             }
         )
 
 
+def _hits(texts: Sequence[str], known: KeyFilter, lengths: Sequence[int]) -> np.ndarray:
+    """The text, hash and first word of every word run that passes the filter, sorted by text."""
+    words = [word_hashes(FoldedText(text).joined.encode()) for text in texts]
+    bounds = np.cumsum([0, *map(len, words)])
+    runs, hits = RunHashes(np.concatenate(words)), np.empty((3, 0), np.int64)
+    for length in lengths:
+        hashes = runs.sliding(length).view(np.int64)
+        at = known.passing(hashes)
+        text = np.searchsorted(bounds, at, side="right") - 1
+        found = np.stack([text, hashes[at], at - bounds[text]])
+        hits = np.hstack([hits, found[:, at + length <= bounds[text + 1]]])
+    return hits[:, np.argsort(hits[0])]
+
+
 def _verify(rules: MatchRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folded = None
     for batch in batches:
