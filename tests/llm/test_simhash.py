@@ -15,6 +15,7 @@ from tests.llm.corpus import (
     same_rows,
     table,
 )
+from tillwise.llm import simhash
 from tillwise.llm.simhash import (
     drop_near_duplicates,
     fingerprint,
@@ -76,6 +77,23 @@ def test_the_index_connects_what_all_pairs_connect(
     assert len(edges) < 4 * len(values)
 
 
+def test_only_probes_of_occupied_values_are_shuffled(spark, monkeypatch):
+    chance = random.Random(1)
+    values = [signed(chance.getrandbits(64)) for _ in range(500)]
+    values += [signed(value ^ 0b11 << 31) for value in values[:100]]
+    distinct = table(spark, [(value, "") for value in values], key="fingerprint")
+    lookup, joined = simhash.lookup, []
+    monkeypatch.setattr(simhash, "lookup", lambda *sides: joined.append(sides[0]) or lookup(*sides))
+
+    def links_and_probes(filter_bytes):
+        edges = link_fingerprints(distinct, plan_segments(4, 10**10), 4, filter_bytes=filter_bytes)
+        return plain_components(values, edges.collect()), joined[-1].count()
+
+    (filtered, few), (unfiltered, many) = map(links_and_probes, [1 << 20, 8])
+    assert filtered == unfiltered == plain_components(values, close_pairs(values, 4))
+    assert few < many / 20
+
+
 def test_chains_of_small_edits_form_one_group(spark):
     tokens, rows = prose(900, 1).split(), [(100 + seed, prose(200, seed)) for seed in range(2, 20)]
     for step in range(40):

@@ -2,7 +2,8 @@
 
 Fingerprints within a few bits of each other are even closer in at least one of their segments. So
 each segment gets a table, which is probed with a small Hamming ball around every value in it, and
-what is fetched is verified over all 64 bits.
+what is fetched is verified over all 64 bits. Most of a ball is empty, so its values first pass a
+filter of bounded size, and only those that may be occupied are shuffled.
 
 Large groups never meet in one task. Equal fingerprints are indexed once; a crowded table entry is
 dealt into tiles; and a task passes on a spanning forest of its links, not the links themselves.
@@ -17,11 +18,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tillwise.llm.batches import per_row, portions, ranks_in_runs
 from tillwise.llm.documents import DOC_ID, KEY, PART, UTF8, attach, keyed, settle
 from tillwise.llm.forests import spanning_forest
+from tillwise.llm.key_filter import FILTER_BYTES, broadcast_filter
 from tillwise.operators.components import connected_components
 from tillwise.operators.relational import derive, project, summarize
 from tillwise.operators.skew import lookup, top_rows
@@ -33,7 +36,9 @@ TILE_SIZE = 512
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 19
+_FILTER_BITS_PER_ENTRY = 12
 _ENTRY = ["segment", "value"]
+_PROBES = "segment int, own_value bigint, own_tile int, seekers array<bigint>, value bigint"
 
 
 class Segment(NamedTuple):
@@ -126,7 +131,11 @@ def plan_segments(max_distance: int, fingerprints: int) -> list[Segment]:
 
 
 def link_fingerprints(
-    distinct: DataFrame, segments: list[Segment], max_distance: int, tile_size: int = TILE_SIZE
+    distinct: DataFrame,
+    segments: list[Segment],
+    max_distance: int,
+    tile_size: int = TILE_SIZE,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Edges ``(node, other)`` that connect distinct fingerprints just as all their links would."""
     masks = _array(_mask(segment.bits) for segment in segments)
@@ -144,18 +153,10 @@ def link_fingerprints(
     )
     table = settle(summarize(dealt, [*_ENTRY, "tile"], members="collect_list(fingerprint)"))
 
-    balls = ", ".join(_array(segment.ball()) for segment in segments)
-    around = project(
-        project(table, "*", flip=f"explode(array({balls})[segment])"),
-        "segment",
-        own_value="value",
-        own_tile="tile",
-        seekers="members",
-        value="value ^ flip",
-    )
-    # Two tiles would find each other from both sides; the greater one does the looking.
+    occupied = broadcast_filter(table, "value", table.count(), _FILTER_BITS_PER_ENTRY, filter_bytes)
+    around = table.mapInArrow(partial(_probe, segments, occupied), _PROBES)
     probes = derive(
-        lookup(around.where("value <= own_value"), crowded, _ENTRY, ["own_value", "own_tile"]),
+        lookup(around, crowded, _ENTRY, ["own_value", "own_tile"]),
         tile="explode(sequence(0, if(value = own_value, own_tile, nvl(tiles, 1) - 1)))",
     ).where("value < own_value OR tile < own_tile OR size(seekers) > 1")
     fetched = probes.join(table, [*_ENTRY, "tile"]).select("seekers", "members")
@@ -187,6 +188,26 @@ def _with_leaders(
     return derive(grouped, leader=f"nvl(leader, {itself})")
 
 
+def _probe(
+    segments: list[Segment], occupied: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each tile once for every value in its ball that may be occupied."""
+    balls = [np.array(segment.ball(), np.int64) for segment in segments]
+    for batch in batches:
+        tiles = batch.rename_columns(["segment", "own_value", "own_tile", "seekers"])
+        numbers, values = batch["segment"].to_numpy(), batch["value"].to_numpy()
+        for number, ball in enumerate(balls):
+            rows = np.flatnonzero(numbers == number)
+            for portion in portions(np.full(len(rows), len(ball)), _PAIRS_AT_ONCE):
+                own = values[rows[portion], None]
+                around = own ^ ball
+                # Two tiles would find each other from both sides; the greater one does the looking.
+                probes = np.flatnonzero(around <= own)
+                probes = probes[occupied.value.passing(around.take(probes))]
+                seeking = tiles.take(rows[portion][probes // len(ball)])
+                yield seeking.append_column("value", pa.array(around.take(probes)))
+
+
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sides = batch["seekers"], batch["members"]
