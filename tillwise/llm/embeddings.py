@@ -17,7 +17,8 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.llm.batches import from_cells, to_cells
 from tillwise.llm.documents import PART, least_hashed, settle, settle_result
@@ -31,10 +32,11 @@ from tillwise.operators.skew import lookup
 _USABLE = """array_contains(vector, float('nan')) IS FALSE
     AND greatest(array_max(vector), -array_min(vector)) NOT IN (0, double('inf'))"""
 _DIGEST = ["digest_high", "digest_low"]
-_CELL = ["list", "member_tile", "seeker_tile"]
+_TILE = ["list", "member_tile", "seeker_tile"]
 _LINKS = "node bigint, other bigint, links bigint"
 # Lists are searched in waves that each shuffle the vectors about this many times.
 _COPIES_PER_WAVE = 2
+_SEEKERS_PER_MEMBER = 4
 _VALUES_AT_ONCE = 1 << 20
 _ROUNDING_SLACK = 1e-4
 
@@ -43,16 +45,16 @@ _ROUNDING_SLACK = 1e-4
 class VectorSearch:
     """Which vectors link, and how the index that finds them is sized.
 
-    The index is fitted to at most ``sample_size`` vectors, which are all that is collected. It has
-    about ``list_size`` vectors in a list, and probes enough lists to find the share ``recall`` of
-    the pairs at just ``min_cosine``; closer pairs are found more surely. A task compares at most
-    about ``tile_size`` vectors with as many others at a time.
+    The index is fitted to at most ``sample_size`` vectors, which are all that is collected. For n
+    vectors it has √n lists, or more where those would be longer than ``list_size``. It probes
+    enough of them to find the share ``recall`` of the pairs at just ``min_cosine``; closer pairs
+    are found more surely. A tile has up to ``tile_size`` members, and four times as many seekers.
     """
 
     min_cosine: float = 0.95
     recall: float = 0.99
     sample_size: int = 1 << 16
-    list_size: int = 256
+    list_size: int = 2048
     tile_size: int = 4096
 
     def __post_init__(self):
@@ -82,15 +84,15 @@ def group_near_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearc
         digest_low="xxhash64(1, vector)",
     )
     rows = settle(vectors.drop("vector"))
-    usable, found = rows.where("dimensions > 0"), derive(rows, n_links="NULL", leader="NULL")
+    usable = derive(rows.where("dimensions > 0"), part=PART)
     sizes = summarize(usable, ["dimensions"], distinct="count(DISTINCT digest_high, digest_low)")
     groups = [
         settle_result(rows.sparkSession, partial(_groups, vectors, dimensions, distinct, search))
         for dimensions, distinct in sorted(sizes.collect())
     ]
+    found = derive(rows.where("dimensions = 0"), n_links="0L", leader="vec_id")
     if groups:
-        grouped = lookup(derive(usable, part=PART), stack(*groups), _DIGEST, ["vec_id", "part"])
-        found = stack(grouped, rows.where("dimensions = 0"))
+        found = stack(found, lookup(usable, stack(*groups), _DIGEST, ["vec_id", "part"]))
     return project(
         derive(found, component_id="nvl(leader, vec_id)"),
         "vec_id",
@@ -102,7 +104,7 @@ def group_near_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearc
 
 def fit_index(vectors: DataFrame, distinct: int, search: VectorSearch) -> InvertedIndex:
     """Fit an index to those of so many distinct vectors whose ``digest_high`` is least."""
-    words = ceil(sqrt(distinct / search.list_size))
+    words = ceil(sqrt(max(sqrt(distinct), distinct / search.list_size)))
     wanted = min(search.sample_size, SAMPLES_PER_WORD * max(words, FINE_WORDS))
     sample = least_hashed(vectors, "digest_high", distinct, wanted).select("vector")
     units = _units(sample.toArrow()["vector"])
@@ -120,7 +122,7 @@ def _groups(vectors: DataFrame, dimensions: int, distinct: int, search: VectorSe
     encoded = once.mapInArrow(partial(_encode, index), schema)
     nodes = settle(derive(encoded, node="monotonically_increasing_id()"), "snappy")
 
-    links = _search_lists(nodes, index, search)
+    links = _search_lists(nodes, distinct, index, search)
     # Components are found per store; the whole table counts as one.
     edges = project(links.where("node <> other"), "node", "other", store_id="0L").distinct()
     totals = summarize(links, ["node"], links="sum(links)")
@@ -138,37 +140,43 @@ def _groups(vectors: DataFrame, dimensions: int, distinct: int, search: VectorSe
     return lookup(labelled, leaders, ["component"], _DIGEST).select(*_DIGEST, "n_links", "leader")
 
 
-def _search_lists(nodes: DataFrame, index: InvertedIndex, search: VectorSearch) -> DataFrame:
+def _search_lists(
+    nodes: DataFrame, distinct: int, index: InvertedIndex, search: VectorSearch
+) -> DataFrame:
     """Per tile and node that has links there: how many, and a node that they connect it with."""
     visits = nodes.selectExpr("posexplode(lists) AS (probe, list)")
-    sizes = summarize(
-        visits,
-        ["list"],
-        member_tiles=f"greatest(int(ceil(count_if(probe = 0) / {search.tile_size})), 1)",
-        seeker_tiles=f"int(ceil(count(*) / {search.tile_size}))",
+    sizes = derive(
+        summarize(visits, ["list"], members="count_if(probe = 0)", seekers="count(*)"),
+        member_tiles=f"greatest(int(ceil(members / {search.tile_size})), 1)",
+        seeker_tiles=f"int(ceil(seekers / {_SEEKERS_PER_MEMBER * search.tile_size}))",
     )
-    crowded = settle(sizes.where("seeker_tiles > 1"))
-    waves = ceil((index.probes + 1) / _COPIES_PER_WAVE)
+    crowded = settle(sizes.where("member_tiles > 1 OR seeker_tiles > 1"))
+    repeated = "members * (seeker_tiles - 1) + seekers * (member_tiles - 1)"
+    (repeats,) = crowded.selectExpr(f"nvl(sum({repeated}), 0)").first()
+    waves = ceil((1 + index.probes + repeats / distinct) / _COPIES_PER_WAVE)
 
-    def dealt(rows: DataFrame, own: str, opposite: str, wave: int) -> GroupedData:
-        of_wave = rows.where(f"pmod(hash(list), {waves}) = {wave}")
+    def dealt(rows: DataFrame, own: str, opposite: str) -> DataFrame:
         tiles = {
             f"{own}_tile": f"pmod(hash(node), nvl({own}_tiles, 1))",
             f"{opposite}_tile": f"explode(sequence(0, nvl({opposite}_tiles, 1) - 1))",
         }
-        tiled = project(lookup(of_wave, crowded, ["list"], ["node"]), *rows.columns, **tiles)
+        # The sample's size bounds the number of lists, to four million by default.
+        tiled = project(rows.join(F.broadcast(crowded), "list", "left"), *rows.columns, **tiles)
         # Both sides come from one table, so each needs columns of its own.
-        return tiled.toDF(*tiled.columns).groupBy(*_CELL)
+        return tiled.toDF(*tiled.columns)
+
+    shared = ["node", "copies", "vector"]
+    as_members = project(nodes, *shared, "lists", "code", "error", list="lists[0]")
+    as_seekers = project(nodes, *shared, home="lists[0]", list="explode(lists)")
+    sides = dealt(as_members, "member", "seeker"), dealt(as_seekers, "seeker", "member")
 
     def compare(members: pa.Table, seekers: pa.Table) -> pa.Table:
         return _compare(index, search.min_cosine, members, seekers)
 
     def search_wave(wave: int) -> DataFrame:
-        shared = ["node", "copies", "vector"]
-        members = project(nodes, *shared, "lists", "code", "error", list="lists[0]")
-        seekers = project(nodes, *shared, home="lists[0]", list="explode(lists)")
-        sides = dealt(members, "member", "seeker", wave), dealt(seekers, "seeker", "member", wave)
-        return settle(GroupedData.cogroup(*sides).applyInArrow(compare, _LINKS))
+        in_wave = f"pmod(xxhash64({', '.join(_TILE)}), {waves}) = {wave}"
+        members, seekers = (side.where(in_wave).groupBy(*_TILE) for side in sides)
+        return settle(members.cogroup(seekers).applyInArrow(compare, _LINKS))
 
     return stack(*map(search_wave, range(waves)))
 
@@ -196,50 +204,58 @@ def _compare(
     nodes, local = np.unique(np.append(members["node"], seekers["node"]), return_inverse=True)
     copies, links, roots = np.zeros_like(nodes), np.zeros_like(nodes), np.arange(len(nodes))
     copies[local] = np.append(members["copies"], seekers["copies"])
-    for member, seeker in _links(index, min_cosine, members, seekers):
-        one, other = local[member], local[len(members) + seeker]
-        np.add.at(links, one, copies[other])
-        np.add.at(links, other, copies[one])
-        roots = join_trees(roots, one, other)
+    for member, seeker, linked in _links(index, min_cosine, members, seekers):
+        ones, others = local[member], local[len(members) + seeker]
+        links[ones] += np.einsum("ij,j->i", linked, copies[others])
+        links[others] += np.einsum("ij,i->j", linked, copies[ones])
+        # In a crowd, one link for each node leaves hardly any that join different trees.
+        for rows, columns, matrix in ((ones, others, linked), (others, ones, linked.T)):
+            has_link = matrix.any(axis=1)
+            roots = join_trees(roots, rows[has_link], columns[matrix.argmax(axis=1)[has_link]])
+        one, other = np.nonzero(linked & (roots[ones, None] != roots[others]))
+        roots = join_trees(roots, ones[one], others[other])
     return pa.table({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
 
 
 def _links(
     index: InvertedIndex, min_cosine: float, members: pa.Table, seekers: pa.Table
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows of the linked members and seekers. Over all tiles, a pair comes at most once."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of members and seekers, and which of them link. Over all tiles, a pair comes once."""
     if not len(members) or not len(seekers):
         return
-    stored, sought = _units(members["vector"]), _units(seekers["vector"])
-    residuals = index.residuals(sought, members["list"][:1].to_numpy())
+    stored, own_list = _units(members["vector"]), members["list"][:1].to_numpy()
     codes = from_cells(members["code"], "u1")[0].reshape(len(members), -1)
     reach = sqrt(2 - 2 * min_cosine) + members["error"].to_numpy()
     limits = (np.square(reach) + _ROUNDING_SLACK).astype(np.float32)[:, None]
 
-    # Where the member finds the seeker too, the pair is left to the smaller node.
     homes, home_of = np.unique(seekers["home"], return_inverse=True)
     probed = pc.list_flatten(members["lists"]).to_numpy().reshape(len(members), -1)
-    looks_back = np.stack([(probed == home).any(axis=1) for home in homes], axis=1)
+    overlooks = np.stack([(probed != home).all(axis=1) for home in homes], axis=1)
     member_nodes, seeker_nodes = members["node"].to_numpy(), seekers["node"].to_numpy()
 
     step = min(index.fine.rows_at_once, max(_VALUES_AT_ONCE // len(members), 1))
     for first in range(0, len(seekers), step):
-        rows = slice(first, first + step)
-        member, seeker = np.nonzero(index.fine.distances(codes, residuals[rows]) <= limits)
-        ours = seeker_nodes[rows][seeker] < member_nodes[member]
-        ours |= ~looks_back[member, home_of[rows][seeker]]
-        member, seeker = member[ours], seeker[ours]
-        close = _cosines(stored, sought[rows], member, seeker) >= min_cosine
-        yield member[close], first + seeker[close]
-
-
-def _cosines(
-    ones: np.ndarray, others: np.ndarray, one: np.ndarray, other: np.ndarray
+        sought = _units(seekers["vector"][first : first + step])
+        candidates = index.fine.distances(codes, index.residuals(sought, own_list)) <= limits
+        close = _rerank(candidates, stored, sought, min_cosine)
+        member, seeker = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        if len(member):
+            # Where the member finds the seeker too, the pair is left to the smaller node.
+            ours = seeker_nodes[first + seeker] < member_nodes[member, None]
+            ours |= overlooks[member].take(home_of[first + seeker], axis=1)
+            yield member, first + seeker, close[member].take(seeker, axis=1) & ours
+
+
+def _rerank(
+    candidates: np.ndarray, ones: np.ndarray, others: np.ndarray, min_cosine: float
 ) -> np.ndarray:
-    """The cosines of chosen pairs of unit vectors. For very many, a matrix product is cheaper."""
-    if len(one) * ones.shape[1] > 4 * len(ones) * len(others):
-        return (ones @ others.T)[one, other]
-    return np.einsum("ij,ij->i", ones[one], others[other])
+    """The candidate pairs whose exact cosine is enough. For very many, one product is cheaper."""
+    if np.count_nonzero(candidates) * ones.shape[1] > 4 * candidates.size:
+        return candidates & (ones @ others.T >= min_cosine)
+    one, other = np.nonzero(candidates)
+    close = np.zeros_like(candidates)
+    close[one, other] = np.einsum("ij,ij->i", ones[one], others[other]) >= min_cosine
+    return close
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

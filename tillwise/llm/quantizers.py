@@ -85,16 +85,18 @@ class InvertedIndex:
         """An index of up to ``words`` squared lists, fitted to unit vectors in random order.
 
         It gets the fewest probes that find the share ``recall`` of the hardest pairs: those whose
-        cosine is just ``min_cosine``.
+        cosine is just ``min_cosine``. They are tried on vectors that the quantisers have not seen.
         """
         # Many words inside a crowd of near copies would scatter it over more lists than are probed.
         sample = _without_near_copies(sample.astype(np.float32), min_cosine)
-        coarse = ProductQuantizer.fit(sample, 2, min(words, ceil(len(sample) / SAMPLES_PER_WORD)))
-        residuals = sample[: FINE_WORDS * SAMPLES_PER_WORD]
-        residuals = residuals - coarse.decode(coarse.encode(residuals))
+        unseen = sample[-min(ceil(len(sample) / 4), _TRIAL_PAIRS) :]
+        seen = sample[: max(len(sample) - len(unseen), 1)]
+        coarse = ProductQuantizer.fit(seen, 2, min(words, ceil(len(seen) / SAMPLES_PER_WORD)))
+        coded = seen[: FINE_WORDS * SAMPLES_PER_WORD]
+        residuals = coded - coarse.decode(coarse.encode(coded))
         fine = ProductQuantizer.fit(residuals, ceil(sample.shape[1] / _SUBSPACE_WIDTH), FINE_WORDS)
         index = cls(coarse, fine)
-        return replace(index, probes=index._probes_for(*_trial_pairs(sample, min_cosine), recall))
+        return replace(index, probes=index._probes_for(*_trial_pairs(unseen, min_cosine), recall))
 
     def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The numbers of each vector's ``count`` nearest lists. The first is its own."""
