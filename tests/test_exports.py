@@ -73,11 +73,11 @@ def test_a_stores_files_replace_its_rows_and_no_others(spark, tmp_path, caplog):
 
     load("first", *((store, store, "orders\n1") for store in (1, 2, 3, 4)))
     twice = [(5, 1, "orders\n7\n7"), (6, 1, "total_sales,orders\n,8")] * 2
-    imported = load("second", *twice, (7, 2, None), (8, 3, "orders\n"))
+    imported = load("second", *twice, (7, 2, None), (8, 3, "orders\n"), (9, 4, " \n \n"))
     assert_values(imported, "store_id orders", [(1, 7), (1, 7), (1, 8)])
     stored = Feeds(spark, f"{tmp_path}/feeds")["store_daily"]
     assert_values(stored, "store_id orders", [(1, 7), (1, 7), (1, 8), (2, 1), (4, 1)])
-    assert "1 exported files are empty" in caplog.text and "ad_terms from 3" in caplog.text
+    assert "2 exported files are empty" in caplog.text and "ad_terms from 4" in caplog.text
 
 
 def test_only_an_amount_that_rounds_up_to_the_limit_is_unreadable(spark):

@@ -48,6 +48,7 @@ _OPTIONS = {
     "responses": {"help": "the folder that holds the new fetch (default: the source)"},
     "reports": {"help": "the reports to audit (default: write them to the output first)"},
     "attempt_limit": {"type": int, "help": "the attempt after which a fetch is not retried"},
+    "compact": {"action": "store_true", "help": "rewrite the feeds without replaced rows"},
     "require_all": {"action": "store_true", "help": "fail if any store lacks aligned weeks"},
     "store_id": {"type": int, "help": "the store that the files belong to"},
     "files": {"type": _feed_file, "nargs": "+", "metavar": "FEED=FILE", "help": "what to import"},

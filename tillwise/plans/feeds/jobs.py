@@ -112,7 +112,7 @@ def write_imports(release: Release, exports: DataFrame) -> None:
     """
     exports = exports.where(f"feed IN ({quote_all(MEASURED_FEEDS)})")
     release.write("imported_files", list_exports(exports))
-    once = rows_at(exports, release.read("imported_files"))
+    once = rows_at(exports, release.read("imported_files").where("readable"))
     records = materialize(split_exports(once), partition_by="feed")
 
     def load(feed: str) -> None:

@@ -119,7 +119,11 @@ def roll_marts_forward(
 
 
 def consolidate_feeds(
-    spark: SparkSession, source: str, output: str | None = None, attempt_limit: int = ATTEMPT_LIMIT
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    attempt_limit: int = ATTEMPT_LIMIT,
+    compact: bool = False,
 ) -> DataFrame:
     """Take the source's CSV exports and then its fetch into one set of feeds, and describe those.
 
@@ -127,6 +131,9 @@ def consolidate_feeds(
     their feeds, and its fetch, if it passes the gate, the fetched days. The output is a source for
     every report, and further imports and weekly runs update it in place. Running again with the
     same files changes no rows. Returns each day's ``origin``: stored, import or fetch.
+
+    Rows that an import replaced stay on disk and are skipped by readers. ``compact`` rewrites the
+    feeds without them, which pays once many stores have imported again.
     """
     feeds = Feeds(spark, source)
     fetched = feeds.placed("api_responses")
@@ -142,6 +149,8 @@ def consolidate_feeds(
         )
         write_imports(release, feeds.placed("store_exports"))
         _refresh_feeds(release, feeds, fetched)
+        if compact:
+            concurrently(spark, *(stored[name].compact for name in MEASURED_FEEDS))
     return refresh.feed_origins({name: stored[name].read() for name in MEASURED_FEEDS})
 
 

@@ -4,7 +4,7 @@ A fetch replaces a few days of all stores, and an import all days of a few store
 by week, so a fetch rewrites only its weeks. An import rewrites nothing: it appends its rows, week
 by week, and lists its stores in the table ``<feed>_voided``. Every row has the ``revision`` of the
 table that wrote it, and a listed store's rows count only from the listed revision on. Void rows
-leave the disk when their week is next rewritten.
+are left behind when their week is next rewritten, or the feed is compacted.
 """
 
 from collections.abc import Collection
@@ -56,6 +56,10 @@ class StoredFeed:
         if weeks is None:
             self._release.tables.pop(self._voided, None)
 
+    def compact(self) -> None:
+        """Rewrite the feed as one part per week, without void rows and without their list."""
+        self.rewrite(self.read())
+
     def replace_stores(self, stores: DataFrame, rows: DataFrame) -> None:
         """Put rows in the place of all that these stores have."""
         self.void(stores)
