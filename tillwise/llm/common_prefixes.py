@@ -11,6 +11,7 @@ A passage has a ``family``, a ``PLACE``, and a ``text`` in which a space follows
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tillwise.operators.skew import lookup
 PLACE = [*KEY, "start"]
 RANGE_SIZE = 1 << 15
 
-_RANGES_PER_TASK = 8
+_RANGES_PER_TASK = 2
 _FORKS = "array<struct<length int, source struct<doc_key bigint, variant bigint, start int>>>"
 
 
@@ -51,8 +52,8 @@ def _forked(passages: DataFrame, range_size: int, longest_only: bool) -> DataFra
     count, order = passages.count(), ["family", "text", *PLACE]
     is_cut = count > range_size
     if is_cut:
-        cores = passages.sparkSession.sparkContext.defaultParallelism
-        tasks = max(count // (_RANGES_PER_TASK * range_size), min(count // range_size, cores))
+        most = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(ceil(count / (_RANGES_PER_TASK * range_size)), most)
         dealt = derive(passages, part=PART).repartitionByRange(tasks, *order, "part").drop("part")
     else:
         dealt = passages.repartition(1)
