@@ -6,8 +6,7 @@ made from those alone, and a second scan picks the chosen places.
 
 from pyspark.sql import DataFrame
 
-from tillwise.operators.relational import derive, summarize
-from tillwise.operators.skew import lookup
+from tillwise.operators.relational import project, summarize
 from tillwise.sources.scratch import reuse
 
 _BLOCK = {"file_no": "place.file_no", "row_block": "shiftright(place.row_no, 6)"}
@@ -17,9 +16,9 @@ _BIT = "shiftleft(1L, int(place.row_no & 63))"
 def rows_at(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows whose ``place`` occurs in ``chosen``.
 
-    The choice takes one bit per row. So it passes the size check for a broadcast long after a list
-    of the rows would have outgrown it. Beyond that it is joined, on keys of 64 rows at most.
+    The choice takes one bit per row. So it passes Spark's size check for a broadcast long after a
+    list of the rows would have outgrown it. Beyond that it is joined, on keys of 64 rows at most.
     """
-    choice = reuse(summarize(derive(chosen, **_BLOCK), _BLOCK, bits=f"bit_or({_BIT})"))
-    marked = lookup(derive(rows, **_BLOCK), choice, _BLOCK, ["place"], "inner", salts=1)
+    choice = reuse(summarize(project(chosen, "place", **_BLOCK), _BLOCK, bits=f"bit_or({_BIT})"))
+    marked = project(rows, "*", **_BLOCK).join(choice, list(_BLOCK))
     return marked.where(f"(bits & {_BIT}) <> 0").drop(*_BLOCK, "bits", "place")

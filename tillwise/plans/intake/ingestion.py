@@ -14,7 +14,7 @@ from tillwise.operators.pages import with_clean_url
 from tillwise.operators.relational import derive, project, stack, summarize
 from tillwise.sources.feeds import Feeds
 from tillwise.sources.releases import Release, publish_tables, publishing
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import gather_if_small, materialize, reuse
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ class Fetch:
     def __init__(
         self, responses: DataFrame, judged: DataFrame, attempts: DataFrame, names: Sequence[str]
     ):
-        self.attempts = materialize(acquisition.with_acceptance(attempts))
+        self.attempts = reuse(acquisition.with_acceptance(attempts))
         self.accepted = self.attempts.where("accepted")
         chosen = acquisition.accepted_responses(_of_feeds(responses, names), judged, self.accepted)
         records = split_records(chosen, names)
@@ -42,6 +42,7 @@ class Fetch:
         """Judge the responses of the named feeds, once for all that is read from them."""
         responses = feeds.placed("api_responses")
         judged = materialize(acquisition.judge_responses(_of_feeds(responses, names)))
+        judged = gather_if_small(judged)
         return cls(responses, judged, acquisition.latest_attempts(judged), names)
 
     def failed(self, feed: str) -> DataFrame:
@@ -94,7 +95,8 @@ def write_gate(
     Returns the ``feed_statuses`` behind the last two.
     """
     release.write("judged_responses", acquisition.judge_responses(responses))
-    release.write("fetch_attempts", acquisition.latest_attempts(release.read("judged_responses")))
+    judged = gather_if_small(release.read("judged_responses"))
+    release.write("fetch_attempts", acquisition.latest_attempts(judged))
     statuses = acquisition.feed_statuses(release.read("fetch_attempts"), stores, attempt_limit)
     gate, blocked = acquisition.acquisition_gate(statuses), acquisition.blocking_feeds(statuses)
     release.write_all({"acquisition_gate": gate, "blocked_stores": blocked})

@@ -22,7 +22,7 @@ from tillwise.sources.feeds import Feeds, Tables, as_stored
 from tillwise.sources.merging import UNDATED
 from tillwise.sources.releases import Release, publishing
 from tillwise.sources.schemas import FEED_DAY, MARTS, MEASURED_FEEDS
-from tillwise.sources.scratch import concurrently, materialize, scratch_scope
+from tillwise.sources.scratch import concurrently, gather_if_small, materialize, scratch_scope
 from tillwise.sources.storage import StoragePath
 from tillwise.sources.stored_feeds import StoredFeed, voided_stores
 
@@ -155,7 +155,8 @@ def consolidate_feeds(
 
 
 def _passed_fetch(gated: Release, responses: DataFrame) -> Fetch:
-    attempts = gated.read("fetch_attempts").join(gated.read("blocked_stores"), STORE, "anti")
+    latest = gather_if_small(gated.read("fetch_attempts"))
+    attempts = latest.join(gated.read("blocked_stores"), STORE, "anti")
     dated = [name for name in FETCHED_FEEDS if name in FEED_DAY]
     return Fetch(responses, gated.read("judged_responses"), attempts, dated)
 

@@ -88,6 +88,11 @@ def reuse(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else materialize(frame)
 
 
+def gather_if_small(frame: DataFrame) -> DataFrame:
+    """Let one task read a frame that could be broadcast, so that grouping it needs no shuffles."""
+    return frame.coalesce(1) if is_small(frame) else frame
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
