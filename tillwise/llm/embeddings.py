@@ -1,28 +1,17 @@
 """Near duplicates among embeddings, found through a product-quantised inverted index.
 
-Every distinct vector is a member of its nearest list, where it is known by its code, and a seeker
-in its few nearest lists. There, table lookups give its distance to each member's code. A member is
-a candidate unless that distance, less the code's own error, is already too large. So the codes lose
-no pair; only the choice of lists can. The cosine in double precision then decides.
-
-Large groups never meet in one task. Equal vectors are indexed once; a crowded list is dealt into
-tiles; and a task passes on link counts and a spanning forest, not the links themselves.
+Equal vectors are indexed once. The index is fitted to a sample (``quantizers``), every distinct
+vector is searched in it (``list_search``), and the links found are joined into components.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, sqrt
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwise.llm.batches import from_cells, to_cells
 from tillwise.llm.documents import PART, least_hashed, settle, settle_result
-from tillwise.llm.forests import join_trees
+from tillwise.llm.list_search import index_vectors, search_lists, unit_rows
 from tillwise.llm.quantizers import FINE_WORDS, SAMPLES_PER_WORD, InvertedIndex
 from tillwise.operators.components import connected_components
 from tillwise.operators.relational import derive, project, stack, summarize
@@ -32,13 +21,6 @@ from tillwise.operators.skew import lookup
 _USABLE = """array_contains(vector, float('nan')) IS FALSE
     AND greatest(array_max(vector), -array_min(vector)) NOT IN (0, double('inf'))"""
 _DIGEST = ["digest_high", "digest_low"]
-_TILE = ["list", "member_tile", "seeker_tile"]
-_LINKS = "node bigint, other bigint, links bigint"
-# Lists are searched in waves that each shuffle the vectors about this many times.
-_COPIES_PER_WAVE = 2
-_SEEKERS_PER_MEMBER = 4
-_VALUES_AT_ONCE = 1 << 20
-_ROUNDING_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
@@ -107,8 +89,10 @@ def fit_index(vectors: DataFrame, distinct: int, search: VectorSearch) -> Invert
     words = ceil(sqrt(max(sqrt(distinct), distinct / search.list_size)))
     wanted = min(search.sample_size, SAMPLES_PER_WORD * max(words, FINE_WORDS))
     sample = least_hashed(vectors, "digest_high", distinct, wanted).select("vector")
-    units = _units(sample.toArrow()["vector"])
-    return InvertedIndex.fit(units, words, search.min_cosine, search.recall)
+    units = unit_rows(sample.toArrow()["vector"])
+    # A crowd gets a hub if it would fill a tile of its own.
+    hub_share = search.tile_size / distinct
+    return InvertedIndex.fit(units, words, search.min_cosine, search.recall, hub_share)
 
 
 def _groups(vectors: DataFrame, dimensions: int, distinct: int, search: VectorSearch) -> DataFrame:
@@ -118,11 +102,8 @@ def _groups(vectors: DataFrame, dimensions: int, distinct: int, search: VectorSe
     once = summarize(
         vectors, _DIGEST, vector="any_value(vector)", copies="count(*)", least="min(vec_id)"
     )
-    schema = f"{once.schema.toDDL()}, lists array<bigint>, code binary, error float"
-    encoded = once.mapInArrow(partial(_encode, index), schema)
-    nodes = settle(derive(encoded, node="monotonically_increasing_id()"), "snappy")
-
-    links = _search_lists(nodes, distinct, index, search)
+    nodes = index_vectors(once, index)
+    links = search_lists(nodes, index, search.tile_size)
     # Components are found per store; the whole table counts as one.
     edges = project(links.where("node <> other"), "node", "other", store_id="0L").distinct()
     totals = summarize(links, ["node"], links="sum(links)")
@@ -138,128 +119,3 @@ def _groups(vectors: DataFrame, dimensions: int, distinct: int, search: VectorSe
     )
     leaders = summarize(labelled, ["component"], leader="min(least)")
     return lookup(labelled, leaders, ["component"], _DIGEST).select(*_DIGEST, "n_links", "leader")
-
-
-def _search_lists(
-    nodes: DataFrame, distinct: int, index: InvertedIndex, search: VectorSearch
-) -> DataFrame:
-    """Per tile and node that has links there: how many, and a node that they connect it with."""
-    visits = nodes.selectExpr("posexplode(lists) AS (probe, list)")
-    sizes = derive(
-        summarize(visits, ["list"], members="count_if(probe = 0)", seekers="count(*)"),
-        member_tiles=f"greatest(int(ceil(members / {search.tile_size})), 1)",
-        seeker_tiles=f"int(ceil(seekers / {_SEEKERS_PER_MEMBER * search.tile_size}))",
-    )
-    crowded = settle(sizes.where("member_tiles > 1 OR seeker_tiles > 1"))
-    repeated = "members * (seeker_tiles - 1) + seekers * (member_tiles - 1)"
-    (repeats,) = crowded.selectExpr(f"nvl(sum({repeated}), 0)").first()
-    waves = ceil((1 + index.probes + repeats / distinct) / _COPIES_PER_WAVE)
-
-    def dealt(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        tiles = {
-            f"{own}_tile": f"pmod(hash(node), nvl({own}_tiles, 1))",
-            f"{opposite}_tile": f"explode(sequence(0, nvl({opposite}_tiles, 1) - 1))",
-        }
-        # The sample's size bounds the number of lists, to four million by default.
-        tiled = project(rows.join(F.broadcast(crowded), "list", "left"), *rows.columns, **tiles)
-        # Both sides come from one table, so each needs columns of its own.
-        return tiled.toDF(*tiled.columns)
-
-    shared = ["node", "copies", "vector"]
-    as_members = project(nodes, *shared, "lists", "code", "error", list="lists[0]")
-    as_seekers = project(nodes, *shared, home="lists[0]", list="explode(lists)")
-    sides = dealt(as_members, "member", "seeker"), dealt(as_seekers, "seeker", "member")
-
-    def compare(members: pa.Table, seekers: pa.Table) -> pa.Table:
-        return _compare(index, search.min_cosine, members, seekers)
-
-    def search_wave(wave: int) -> DataFrame:
-        in_wave = f"pmod(xxhash64({', '.join(_TILE)}), {waves}) = {wave}"
-        members, seekers = (side.where(in_wave).groupBy(*_TILE) for side in sides)
-        return settle(members.cogroup(seekers).applyInArrow(compare, _LINKS))
-
-    return stack(*map(search_wave, range(waves)))
-
-
-def _encode(index: InvertedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    step = max(_VALUES_AT_ONCE // index.fine.dimensions, 1)
-    for batch in batches:
-        for rows in (batch[first : first + step] for first in range(0, len(batch), step)):
-            units = _units(rows["vector"])
-            lists = index.nearest_lists(units, index.probes)
-            residuals = index.residuals(units, lists[:, 0])
-            codes = index.fine.encode(residuals).astype(np.uint8)
-            bounds = np.arange(len(rows) + 1)
-            added = {
-                "lists": pa.ListArray.from_arrays(bounds * lists.shape[1], lists.ravel()),
-                "code": to_cells(codes.ravel(), bounds * codes.shape[1]),
-                "error": np.linalg.norm(residuals - index.fine.decode(codes), axis=1),
-            }
-            yield pa.record_batch({**dict(zip(rows.schema.names, rows.columns)), **added})
-
-
-def _compare(
-    index: InvertedIndex, min_cosine: float, members: pa.Table, seekers: pa.Table
-) -> pa.Table:
-    nodes, local = np.unique(np.append(members["node"], seekers["node"]), return_inverse=True)
-    copies, links, roots = np.zeros_like(nodes), np.zeros_like(nodes), np.arange(len(nodes))
-    copies[local] = np.append(members["copies"], seekers["copies"])
-    for member, seeker, linked in _links(index, min_cosine, members, seekers):
-        ones, others = local[member], local[len(members) + seeker]
-        links[ones] += np.einsum("ij,j->i", linked, copies[others])
-        links[others] += np.einsum("ij,i->j", linked, copies[ones])
-        # In a crowd, one link for each node leaves hardly any that join different trees.
-        for rows, columns, matrix in ((ones, others, linked), (others, ones, linked.T)):
-            has_link = matrix.any(axis=1)
-            roots = join_trees(roots, rows[has_link], columns[matrix.argmax(axis=1)[has_link]])
-        one, other = np.nonzero(linked & (roots[ones, None] != roots[others]))
-        roots = join_trees(roots, ones[one], others[other])
-    return pa.table({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
-
-
-def _links(
-    index: InvertedIndex, min_cosine: float, members: pa.Table, seekers: pa.Table
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows of members and seekers, and which of them link. Over all tiles, a pair comes once."""
-    if not len(members) or not len(seekers):
-        return
-    stored, own_list = _units(members["vector"]), members["list"][:1].to_numpy()
-    codes = from_cells(members["code"], "u1")[0].reshape(len(members), -1)
-    reach = sqrt(2 - 2 * min_cosine) + members["error"].to_numpy()
-    limits = (np.square(reach) + _ROUNDING_SLACK).astype(np.float32)[:, None]
-
-    homes, home_of = np.unique(seekers["home"], return_inverse=True)
-    probed = pc.list_flatten(members["lists"]).to_numpy().reshape(len(members), -1)
-    overlooks = np.stack([(probed != home).all(axis=1) for home in homes], axis=1)
-    member_nodes, seeker_nodes = members["node"].to_numpy(), seekers["node"].to_numpy()
-
-    step = min(index.fine.rows_at_once, max(_VALUES_AT_ONCE // len(members), 1))
-    for first in range(0, len(seekers), step):
-        sought = _units(seekers["vector"][first : first + step])
-        candidates = index.fine.distances(codes, index.residuals(sought, own_list)) <= limits
-        close = _rerank(candidates, stored, sought, min_cosine)
-        member, seeker = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-        if len(member):
-            # Where the member finds the seeker too, the pair is left to the smaller node.
-            ours = seeker_nodes[first + seeker] < member_nodes[member, None]
-            ours |= overlooks[member].take(home_of[first + seeker], axis=1)
-            yield member, first + seeker, close[member].take(seeker, axis=1) & ours
-
-
-def _rerank(
-    candidates: np.ndarray, ones: np.ndarray, others: np.ndarray, min_cosine: float
-) -> np.ndarray:
-    """The candidate pairs whose exact cosine is enough. For very many, one product is cheaper."""
-    if np.count_nonzero(candidates) * ones.shape[1] > 4 * candidates.size:
-        return candidates & (ones @ others.T >= min_cosine)
-    one, other = np.nonzero(candidates)
-    close = np.zeros_like(candidates)
-    close[one, other] = np.einsum("ij,ij->i", ones[one], others[other]) >= min_cosine
-    return close
-
-
-def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long vectors as rows of length 1. Scaling them first keeps their squares finite."""
-    rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)

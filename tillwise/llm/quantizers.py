@@ -19,6 +19,8 @@ _SUBSPACE_WIDTH = 8
 _TRAINING_ROUNDS = 6
 _VALUES_AT_ONCE = 1 << 20
 _TRIAL_PAIRS = 2048
+_LARGEST_GROUP_WITHOUT_HUB = 3
+_ROUNDING_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -74,28 +76,35 @@ class ProductQuantizer:
 
 @dataclass(frozen=True)
 class InvertedIndex:
-    """The two quantisers, and how many of its nearest lists a vector searches."""
+    """The two quantisers, the centres of large crowds, and how many lists a vector searches."""
 
     coarse: ProductQuantizer
     fine: ProductQuantizer
+    hubs: np.ndarray
+    min_cosine: float
     probes: int = 1
 
     @classmethod
-    def fit(cls, sample: np.ndarray, words: int, min_cosine: float, recall: float) -> Self:
+    def fit(
+        cls, sample: np.ndarray, words: int, min_cosine: float, recall: float, hub_share: float = 1
+    ) -> Self:
         """An index of up to ``words`` squared lists, fitted to unit vectors in random order.
 
         It gets the fewest probes that find the share ``recall`` of the hardest pairs: those whose
         cosine is just ``min_cosine``. They are tried on vectors that the quantisers have not seen.
+        Near copies that make up more than ``hub_share`` of the sample get a hub at their centre.
         """
-        # Many words inside a crowd of near copies would scatter it over more lists than are probed.
-        sample = _without_near_copies(sample.astype(np.float32), min_cosine)
+        originals = _first_near_copies(sample.astype(np.float32), min_cosine)
+        hubs = _centres(sample, originals, max(hub_share * len(sample), _LARGEST_GROUP_WITHOUT_HUB))
+        # Many words inside a crowd would scatter it over more lists than are probed.
+        sample = sample[originals == np.arange(len(sample))].astype(np.float32)
         unseen = sample[-min(ceil(len(sample) / 4), _TRIAL_PAIRS) :]
         seen = sample[: max(len(sample) - len(unseen), 1)]
         coarse = ProductQuantizer.fit(seen, 2, min(words, ceil(len(seen) / SAMPLES_PER_WORD)))
         coded = seen[: FINE_WORDS * SAMPLES_PER_WORD]
         residuals = coded - coarse.decode(coarse.encode(coded))
         fine = ProductQuantizer.fit(residuals, ceil(sample.shape[1] / _SUBSPACE_WIDTH), FINE_WORDS)
-        index = cls(coarse, fine)
+        index = cls(coarse, fine, hubs, min_cosine)
         return replace(index, probes=index._probes_for(*_trial_pairs(unseen, min_cosine), recall))
 
     def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
@@ -120,6 +129,11 @@ class InvertedIndex:
         words = np.stack(np.divmod(lists, self.coarse.codebooks.shape[1]), axis=1)
         return (vectors - self.coarse.decode(words)).astype(np.float32)
 
+    def hub_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The last hub within half the angle of ``min_cosine`` from each vector, or else -1."""
+        is_near = vectors @ self.hubs.T >= sqrt((1 + self.min_cosine) / 2) + _ROUNDING_SLACK
+        return np.where(is_near, np.arange(len(self.hubs)), -1).max(axis=1, initial=-1)
+
     def _probes_for(self, one: np.ndarray, other: np.ndarray, recall: float) -> int:
         count = 16
         while True:
@@ -141,13 +155,23 @@ def _trial_pairs(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndar
     return one, cosine * one + sqrt(1 - cosine**2) * step
 
 
-def _without_near_copies(sample: np.ndarray, min_cosine: float) -> np.ndarray:
-    kept = []
+def _first_near_copies(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """For each vector the first one that it links with, which may be itself."""
+    firsts = []
     for rows in _chunks(np.arange(len(sample)), 256):
         close = sample[rows] @ sample[: rows[-1] + 1].T >= min_cosine
         close[np.arange(len(rows)), rows] = True
-        kept.append(rows[close.argmax(axis=1) == rows])
-    return sample[np.concatenate(kept)]
+        firsts.append(close.argmax(axis=1))
+    return np.concatenate(firsts)
+
+
+def _centres(sample: np.ndarray, groups: np.ndarray, larger_than: float) -> np.ndarray:
+    """The mean directions of the large groups, from the smallest to the largest."""
+    sizes, sums = np.bincount(groups), np.zeros_like(sample)
+    np.add.at(sums, groups, sample)
+    by_size = np.argsort(sizes, kind="stable")
+    large = sums[by_size[sizes[by_size] > larger_than]]
+    return large / np.linalg.norm(large, axis=1, keepdims=True)
 
 
 def _split(vectors: np.ndarray, subspaces: int) -> np.ndarray:
