@@ -14,6 +14,18 @@ PASSAGE, ITEM = prose(60, "passage"), prose(20, "item")
 ENDING = f"own {PASSAGE} own {ITEM} All rights reserved. {'again ' * 12}"
 LONG = f"{prose(600_000, 1)} {ENDING}"
 WORDS = len(LONG.split())
+# By query: a figure of the long text's row, and its value.
+FIGURES = {
+    "license_scan": ("matches[0].start", LONG.index("All rights")),
+    "substring_dedup": ("struct(n_words, n_removed)", (WORDS, 60)),
+    "quality_verdicts": ("struct(n_words, kept)", (WORDS, True)),
+    "language_model_scores": ("n_tokens", WORDS + 1),
+    "near_duplicate_groups": ("fingerprint", f"{fingerprint(LONG.encode()) % 2**64:016x}"),
+    "warc_round_trip": ("payload_bytes", len(LONG)),
+    "benchmark_contamination": ("matches[0]", (7, 0, *re.search(ITEM, LONG).span())),
+    "shard_assignment": ("text_crc32", zlib.crc32(LONG.encode())),
+    "importance_ranks": ("n_features", WORDS),
+}
 
 
 @pytest.fixture(scope="module")
@@ -27,23 +39,9 @@ def source(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    ("name", "figure", "expected"),
-    [
-        ("license_scan", "matches[0].start", LONG.index("All rights")),
-        ("substring_dedup", "struct(n_words, n_removed)", (WORDS, 60)),
-        ("quality_verdicts", "struct(n_words, kept)", (WORDS, True)),
-        ("language_model_scores", "n_tokens", WORDS + 1),
-        ("near_duplicate_groups", "fingerprint", f"{fingerprint(LONG.encode()) % 2**64:016x}"),
-        ("warc_round_trip", "payload_bytes", len(LONG)),
-        ("benchmark_contamination", "matches[0]", (7, 0, *re.search(ITEM, LONG).span())),
-        ("shard_assignment", "text_crc32", zlib.crc32(LONG.encode())),
-        ("importance_ranks", "n_features", WORDS),
-    ],
-    ids=lambda value: value if str(value) in dir(queries) else "",
-)
-def test_the_whole_text_is_read(spark, source, name, figure, expected):
-    result = getattr(queries, name)(spark, source)
+@pytest.mark.parametrize("name", FIGURES)
+def test_the_whole_text_is_read(spark, source, name):
+    (figure, expected), result = FIGURES[name], getattr(queries, name)(spark, source)
     assert same_rows(result.where(f"{result.columns[0]} = 2").selectExpr(figure), [(expected,)])
 
 
