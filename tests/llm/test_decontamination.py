@@ -71,6 +71,18 @@ def test_no_occurrence_within_the_budget_is_missed(spark, without_broadcasts, ru
     assert same_rows(found.selectExpr("doc_id", "inline(matches)").drop("start", "end"), expected)
 
 
+@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(8), MatchRules(45)])
+def test_edits_that_use_up_the_budget_may_fall_anywhere(spark, rules):
+    chance = random.Random(2)
+    items = [[f"i{length}w{place}" for place in range(length)] for length in range(1, 45)]
+    sources = [item for item in items for _ in range(60)]
+    texts = (" ".join(edited(item, rules.budget(len(item)), chance)) for item in sources)
+    suite = benchmark(spark, [(len(item), " ".join(item)) for item in items])
+    found = find_contamination(table(spark, enumerate(texts)), suite, rules)
+    expected = [(doc_id, len(item)) for doc_id, item in enumerate(sources)]
+    assert same_rows(found.selectExpr("doc_id", "explode(matches.item_id)"), expected)
+
+
 def test_case_and_punctuation_are_no_edits_and_the_closest_occurrence_is_reported(spark):
     # A made-up quiz question.
     item = "Which river flows through the old town of Quillby?"
@@ -96,7 +108,7 @@ def test_items_too_short_for_an_edit_must_occur_exactly(spark):
 
 
 def test_a_large_benchmark_takes_no_more_scans_and_no_larger_broadcast(spark, monkeypatch):
-    items = [f"which of these t{n % 20} q{n} {prose(12, n)}" for n in range(20_000)]
+    items = [f"which of these is q{n} {prose(12, n)}" for n in range(20_000)]
     texts = [f"{prose(30, -n)} {items[n * 97] if n % 2 else 'none of these'}" for n in range(200)]
     context = spark.sparkContext
     scanned, sent, broadcast = context.accumulator(0), [], context.broadcast

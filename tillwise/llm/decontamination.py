@@ -5,6 +5,10 @@ The pieces are a table, which is joined to the places at which documents have th
 bit-parallel edit distance (1999) judges the words around each hit. No occurrence within the budget
 is missed.
 
+By the same count, when the pieces are taken two by two, some pair has one edit at most. So a hit
+matters only if all but one of its partner's words are beside it. The join tests that on bit sets,
+which drops nearly all chance hits, such as those of a phrase that many items begin with.
+
 The corpus is scanned once, however large the benchmark is. All that the scan is sent is a filter
 of bounded size, which keeps the word runs that are no piece, and the texts without any, out of the
 joins.
@@ -30,13 +34,15 @@ from tillwise.operators.skew import lookup
 
 # A longer piece, which only a small edit budget makes, is looked up by this many first words.
 _INDEXED_WORDS = 8
+_PARTNER_WORDS = 5
 # Every word run of the corpus is tested, so false hits must be very rare.
 _FILTER_BITS_PER_PIECE = 256
 _TEXT_BYTES_AT_ONCE = 1 << 20
-_PIECES = "array<struct<piece bigint, words int, begins_at bigint>>"
+_PIECES = """array<struct<piece bigint, words int, begins_at bigint, wanted_before bigint,
+    wanted_after bigint>>"""
 _SCANNED = """
     doc_key bigint, variant bigint, doc_id bigint, text string,
-    hits array<struct<piece bigint, found_at bigint>>
+    hits array<struct<piece bigint, found_at bigint, before bigint, after bigint>>
 """
 _MATCH = "doc_key bigint, variant bigint, item_id bigint, distance int, start bigint, end bigint"
 
@@ -140,7 +146,8 @@ def _search(
     scanned = settle(texts.mapInArrow(partial(_scan, known, lengths), _SCANNED))
 
     hits = scanned.selectExpr(*KEY, "inline(hits)")
-    owned = lookup(hits, pieces, ["piece"], KEY, "inner")
+    lacking = "bit_count(wanted_before & ~before) + bit_count(wanted_after & ~after)"
+    owned = lookup(hits, pieces, ["piece"], KEY, "inner").where(f"{lacking} <= 1")
     candidates = summarize(owned, [*KEY, "item"], starts="collect_set(found_at - begins_at)")
     trials = lookup(candidates, items, ["item"], KEY, "inner").drop("item")
     # A text travels once, and is followed by all the items that it is tried against.
@@ -150,13 +157,27 @@ def _search(
     return scanned.select(*KEY, "doc_id"), in_order.mapInArrow(partial(_verify, rules), _MATCH)
 
 
-def _pieces(rules: MatchRules, pattern: str) -> list[tuple[int, int, int]]:
+def _pieces(rules: MatchRules, pattern: str) -> list[tuple[int, ...]]:
     words = word_hashes(pattern.encode())
     count = rules.budget(len(words)) + 1
-    bounds = len(words) * np.arange(count + 1) // count
+    piece, bounds = np.arange(count), len(words) * np.arange(count + 1) // count
     firsts, lengths = bounds[:-1], np.minimum(np.diff(bounds), _INDEXED_WORDS)
-    hashes = RunHashes(words).between(firsts, firsts + lengths).view(np.int64)
-    return list(zip(hashes.tolist(), lengths.tolist(), firsts.tolist()))
+    ends = firsts + lengths
+    # Of an odd number, one piece has no partner. It is from the middle, where items differ most.
+    single = count // 4 * 2 if count % 2 else count
+    leads = ((piece - (piece > single)) % 2 == 0) & (piece != single)
+    trails = np.roll(leads, 1)
+    before = _word_sets(words, np.maximum(bounds[piece - trails], firsts - _PARTNER_WORDS), firsts)
+    after = _word_sets(words, ends, np.minimum(bounds[piece + leads + 1], ends + _PARTNER_WORDS))
+    hashes = RunHashes(words).between(firsts, ends).view(np.int64)
+    return list(zip(*np.stack([hashes, lengths, firsts, before, after]).tolist()))
+
+
+def _word_sets(words: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each short run of hashed words, 64 bits of which every word sets one."""
+    places = firsts[:, None] + np.arange(_PARTNER_WORDS + 1)
+    bits = 1 << (words.take(places, mode="clip") & 63)
+    return np.bitwise_or.reduce(bits, axis=1, where=places < ends[:, None]).view(np.int64)
 
 
 def _scan(
@@ -172,7 +193,7 @@ def _scan(
             skipped[row] = keys[row] in reported
             reported.add(keys[row])
         rows, *fields = hits.compress(~skipped[hits[0]], axis=1)
-        places = pa.StructArray.from_arrays(fields, ["piece", "found_at"])
+        places = pa.StructArray.from_arrays(fields, ["piece", "found_at", "before", "after"])
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in (*KEY, "doc_id")},
@@ -183,16 +204,17 @@ def _scan(
 
 
 def _hits(texts: Sequence[str], known: KeyFilter, lengths: Sequence[int]) -> np.ndarray:
-    """The text, hash and first word of every word run that passes the filter, sorted by text."""
-    words = [word_hashes(FoldedText(text).joined.encode()) for text in texts]
-    bounds = np.cumsum([0, *map(len, words)])
-    runs, hits = RunHashes(np.concatenate(words)), np.empty((3, 0), np.int64)
+    """The text, hash, place and neighbours of each word run that passes the filter, by text."""
+    hashed = [word_hashes(FoldedText(text).joined.encode()) for text in texts]
+    words, bounds = np.concatenate(hashed), np.cumsum([0, *map(len, hashed)])
+    runs, hits, reach = RunHashes(words), np.empty((5, 0), np.int64), _PARTNER_WORDS + 1
     for length in lengths:
         hashes = runs.sliding(length).view(np.int64)
         at = known.passing(hashes)
-        text = np.searchsorted(bounds, at, side="right") - 1
-        found = np.stack([text, hashes[at], at - bounds[text]])
-        hits = np.hstack([hits, found[:, at + length <= bounds[text + 1]]])
+        text, end = np.searchsorted(bounds, at, side="right") - 1, at + length
+        beside = _word_sets(words, at - reach, at), _word_sets(words, end, end + reach)
+        found = np.stack([text, hashes[at], at - bounds[text], *beside])
+        hits = np.hstack([hits, found[:, end <= bounds[text + 1]]])
     return hits[:, np.argsort(hits[0])]
 
 
