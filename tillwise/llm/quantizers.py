@@ -19,6 +19,7 @@ _SUBSPACE_WIDTH = 8
 _TRAINING_ROUNDS = 6
 _VALUES_AT_ONCE = 1 << 20
 _TRIAL_PAIRS = 2048
+_TRIAL_NEIGHBOURS = 4
 _LARGEST_GROUP_WITHOUT_HUB = 3
 _ROUNDING_SLACK = 1e-9
 
@@ -146,10 +147,15 @@ class InvertedIndex:
 
 
 def _trial_pairs(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sample vectors, and others at just this cosine, in directions in which the sample varies."""
+    """Sample vectors, and for each a partner at just this cosine.
+
+    The partner lies towards one of its nearest neighbours, as that is how the data varies there.
+    """
     chance = np.random.default_rng(0)
-    one, towards, away = chance.choice(sample, (3, _TRIAL_PAIRS))
-    step = towards - away
+    neighbours = np.argsort(-sample @ sample.T, axis=1)[:, : 1 + _TRIAL_NEIGHBOURS]
+    rows = chance.integers(len(sample), size=_TRIAL_PAIRS)
+    ranks = np.minimum(chance.integers(_TRIAL_NEIGHBOURS, size=_TRIAL_PAIRS) + 1, len(sample) - 1)
+    one, step = sample[rows], sample[neighbours[rows, ranks]]
     step -= one * (step * one).sum(axis=1, keepdims=True)
     step /= np.maximum(np.linalg.norm(step, axis=1, keepdims=True), 1e-6)
     return one, cosine * one + sqrt(1 - cosine**2) * step
