@@ -30,13 +30,13 @@ class VectorSearch:
     The index is fitted to at most ``sample_size`` vectors, which are all that is collected. For n
     vectors it has √n lists, or more where those would be longer than ``list_size``. It probes
     enough of them to find the share ``recall`` of the pairs at just ``min_cosine``; closer pairs
-    are found more surely. A tile has up to ``tile_size`` members, and four times as many seekers.
+    are found more surely. A tile has up to ``tile_size`` members, and 32 times as many codes.
     """
 
     min_cosine: float = 0.95
     recall: float = 0.99
     sample_size: int = 1 << 16
-    list_size: int = 2048
+    list_size: int = 512
     tile_size: int = 4096
 
     def __post_init__(self):

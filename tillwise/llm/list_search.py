@@ -1,9 +1,10 @@
 """Searching the inverted lists of a vector index with the indexed vectors themselves.
 
-Every vector is a member of its nearest list, where it is known by its code, and a seeker in its few
-nearest lists. There, table lookups give its distance to each member's code. A member is a candidate
-unless that distance, less the code's own error, is already too large. So the codes lose no pair;
-only the choice of lists can. The cosine in double precision then decides.
+Every vector is a member of its nearest list, and a seeker in its few nearest lists. The vector
+itself goes only to the former; a probe carries just its code. Each member makes its lookup tables,
+which give its distance to every seeker's code. The two are candidates if that is within the code's
+reach, so the codes lose no pair; only the choice of lists can. Vectors are then fetched for the few
+that have a candidate, and the cosine in double precision decides.
 
 A crowded list is dealt into tiles, and a task passes on link counts and a spanning forest, not the
 links themselves. Vectors within half the limit's angle of one hub are sure to link with each other.
@@ -11,9 +12,9 @@ They are searched against all other vectors, but among themselves they are only
 of close copies costs in proportion to its size and not to its square.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from math import ceil, sqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,30 +25,37 @@ from pyspark.sql import functions as F
 from tillwise.llm.batches import from_cells, to_cells
 from tillwise.llm.documents import settle
 from tillwise.llm.forests import join_trees
-from tillwise.llm.quantizers import InvertedIndex
+from tillwise.llm.quantizers import InvertedIndex, asymmetric_distances
 from tillwise.operators.relational import derive, project, stack, summarize
 from tillwise.operators.skew import lookup
 
 _TILE = ["list", "member_tile", "seeker_tile"]
-_ENCODED = "lists array<bigint>, code binary, error float, hub bigint"
+_SHORTLIST = ["first_member", "first_seeker"]
+_ENCODED = "vector binary, lists array<bigint>, code binary, hub bigint"
+_SHORTLISTED = "first_member bigint, first_seeker bigint, node bigint, is_member boolean"
 _LINKS = "node bigint, other bigint, links bigint"
-# Lists are searched in waves that each shuffle the vectors about this many times.
+# Lists are searched in waves that each shuffle about this many times the size of the vectors.
 _COPIES_PER_WAVE = 2
-_SEEKERS_PER_MEMBER = 4
+_ADDRESS_BYTES = 16
+_SEEKERS_PER_MEMBER = 32
+_SHORTLISTED_PER_MEMBER = 4
 _VALUES_AT_ONCE = 1 << 20
-_ROUNDING_SLACK = 1e-4
+# The tables of so many members, and their distances to so many codes, fit a processor's cache.
+_TABLES_AT_ONCE, _CODES_AT_ONCE = 256, 512
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long vectors as rows of length 1. Scaling them first keeps their squares finite."""
-    rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    """Equally long vectors as rows of length 1."""
+    return _normalized(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))
 
 
 def index_vectors(vectors: DataFrame, index: InvertedIndex) -> DataFrame:
-    """The rows as a written table of numbered nodes, each with its lists, its code and its hub."""
-    encoded = vectors.mapInArrow(partial(_encode, index), f"{vectors.schema.toDDL()}, {_ENCODED}")
+    """The rows as a written table of numbered nodes, each with its lists, its code and its hub.
+
+    The ``vector`` becomes its bytes, which Spark moves much faster than an array.
+    """
+    schema = f"{vectors.drop('vector').schema.toDDL()}, {_ENCODED}"
+    encoded = vectors.mapInArrow(partial(_encode, index), schema)
     return settle(derive(encoded, node="monotonically_increasing_id()"), "snappy")
 
 
@@ -56,25 +64,49 @@ def search_lists(nodes: DataFrame, index: InvertedIndex, tile_size: int) -> Data
 
     A node that stands for several ``copies`` counts as so many links.
     """
+    vectors_per_wave = _COPIES_PER_WAVE * nodes.count()
+    shortlists = _shortlists(nodes, index, tile_size, vectors_per_wave)
+    vectors = nodes.select("node", "copies", "vector", "hub", "lists")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        is_member = pc.field("is_member")
+        return _compare(index, rows.filter(is_member), rows.filter(~is_member))
+
+    def rerank(in_wave: str) -> DataFrame:
+        fetched = shortlists.where(in_wave).join(vectors, "node")
+        return fetched.groupBy(*_SHORTLIST).applyInArrow(compare, _LINKS)
+
+    links = _in_waves(rerank, _SHORTLIST, ceil(shortlists.count() / vectors_per_wave))
+    return stack(*links, _within_hubs(nodes))
+
+
+def _shortlists(
+    nodes: DataFrame, index: InvertedIndex, tile_size: int, vectors_per_wave: int
+) -> DataFrame:
+    """Per tile, the members and the seekers that have a candidate there."""
     crowded = settle(_crowded_lists(nodes, tile_size))
-    shared = ["node", "copies", "vector", "hub"]
-    as_members = project(nodes, *shared, "lists", "code", "error", list="lists[0]")
-    as_seekers = project(nodes, *shared, home="lists[0]", list="explode(lists)")
-    sides = (
-        _dealt(as_members, crowded, "member", "seeker"),
-        _dealt(as_seekers, crowded, "seeker", "member"),
-    )
-    waves = ceil(stack(*sides).count() / (_COPIES_PER_WAVE * nodes.count()))
+    as_members = project(nodes, "node", "hub", "vector", list="lists[0]")
+    as_seekers = project(nodes, "node", "hub", "code", list="explode(lists)")
+    members = _dealt(as_members, crowded, "member", "seeker").drop("hub")
+    seekers = _dealt(as_seekers, crowded, "seeker", "member").drop("hub")
+    code_bytes, vector_bytes = index.code_type.itemsize, 4 * index.coarse.dimensions
+    code_share = (code_bytes + _ADDRESS_BYTES) / (vector_bytes + _ADDRESS_BYTES)
+
+    def screen(members: pa.Table, seekers: pa.Table) -> pa.Table:
+        return _screen(index, _SHORTLISTED_PER_MEMBER * tile_size, members, seekers)
+
+    def search(in_wave: str) -> DataFrame:
+        ones, others = (side.where(in_wave).groupBy(*_TILE) for side in (members, seekers))
+        return ones.cogroup(others).applyInArrow(screen, _SHORTLISTED)
 
-    def compare(members: pa.Table, seekers: pa.Table) -> pa.Table:
-        return _compare(index, members, seekers)
+    waves = ceil((members.count() + code_share * seekers.count()) / vectors_per_wave)
+    return stack(*_in_waves(search, _TILE, waves))
 
-    def search_wave(wave: int) -> DataFrame:
-        in_wave = f"pmod(xxhash64({', '.join(_TILE)}), {waves}) = {wave}"
-        members, seekers = (side.where(in_wave).groupBy(*_TILE) for side in sides)
-        return settle(members.cogroup(seekers).applyInArrow(compare, _LINKS))
 
-    return stack(*map(search_wave, range(waves)), _within_hubs(nodes))
+def _in_waves(work: Callable[[str], DataFrame], keys: Sequence[str], waves: int) -> list[DataFrame]:
+    """The written results of ``work``, given conditions that each hold for a share of the keys."""
+    wave_of = f"pmod(xxhash64({', '.join(keys)}), {waves})"
+    return [settle(work(f"{wave_of} = {wave}")) for wave in range(waves)]
 
 
 def _crowded_lists(nodes: DataFrame, tile_size: int) -> DataFrame:
@@ -127,16 +159,65 @@ def _encode(index: InvertedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator
         for rows in (batch[first : first + step] for first in range(0, len(batch), step)):
             units = unit_rows(rows["vector"])
             lists = index.nearest_lists(units, index.probes)
-            residuals = index.residuals(units, lists[:, 0])
-            codes = index.fine.encode(residuals).astype(np.uint8)
-            bounds = np.arange(len(rows) + 1)
+            values, bounds = pc.list_flatten(rows["vector"]).to_numpy(), np.arange(len(rows) + 1)
             added = {
+                "vector": to_cells(values, bounds * units.shape[1]),
                 "lists": pa.ListArray.from_arrays(bounds * lists.shape[1], lists.ravel()),
-                "code": to_cells(codes.ravel(), bounds * codes.shape[1]),
-                "error": np.linalg.norm(residuals - index.fine.decode(codes), axis=1),
+                "code": to_cells(index.encode(units, lists[:, 0]), bounds),
                 "hub": index.hub_of(units),
             }
-            yield pa.record_batch({**dict(zip(rows.schema.names, rows.columns)), **added})
+            others = rows.drop_columns("vector")
+            yield pa.record_batch({**dict(zip(others.schema.names, others.columns)), **added})
+
+
+def _stored_units(index: InvertedIndex, cells: pa.ChunkedArray) -> np.ndarray:
+    data, bounds = from_cells(cells, "u1")
+    values = data.view(f"<f{bounds[1] // index.coarse.dimensions}")
+    return _normalized(values.reshape(len(cells), -1))
+
+
+def _normalized(rows: np.ndarray) -> np.ndarray:
+    """Scaling the rows first keeps their squares finite."""
+    rows = rows.astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _screen(index: InvertedIndex, limit: int, members: pa.Table, seekers: pa.Table) -> pa.Table:
+    """A tile's shortlists, as many as it takes to give each at most ``limit`` seekers."""
+    wanted, sought = _with_candidates(index, members, seekers)
+    rows = [np.empty((4, 0), np.int64)]
+    for first in range(0, len(sought), limit):
+        nodes = np.append(wanted, sought[first : first + limit])
+        is_member = np.arange(len(nodes)) < len(wanted)
+        rows.append(np.stack(np.broadcast_arrays(wanted[0], sought[first], nodes, is_member)))
+    *columns, is_member = np.hstack(rows)
+    return pa.table([*columns, is_member > 0], [*_SHORTLIST, "node", "is_member"])
+
+
+def _with_candidates(
+    index: InvertedIndex, members: pa.Table, seekers: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
+    """The members within reach of another node's code, and the seekers that have those codes."""
+    member_nodes, seeker_nodes = members["node"].to_numpy(), seekers["node"].to_numpy()
+    wanted, sought = np.zeros(len(members), bool), np.zeros(len(seekers), bool)
+    if not len(members) or not len(seekers):
+        return member_nodes[wanted], seeker_nodes[sought]
+    codes, _ = from_cells(seekers["code"], index.code_type)
+    for ours in _slices(len(members), min(_TABLES_AT_ONCE, index.fine.rows_at_once)):
+        tables = index.tables(_stored_units(index, members["vector"][ours]))
+        for theirs in _slices(len(seekers), _CODES_AT_ONCE):
+            distances, reach = asymmetric_distances(codes[theirs], tables), codes["reach"][theirs]
+            near = np.flatnonzero(distances.min(axis=1) <= reach)
+            candidates = distances[near] <= reach[near, None]
+            candidates &= seeker_nodes[theirs][near, None] != member_nodes[ours]
+            wanted[ours] |= candidates.any(axis=0)
+            sought[theirs][near] |= candidates.any(axis=1)
+    return member_nodes[wanted], seeker_nodes[sought]
+
+
+def _slices(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))
 
 
 def _compare(index: InvertedIndex, members: pa.Table, seekers: pa.Table) -> pa.Table:
@@ -160,14 +241,8 @@ def _links(
     index: InvertedIndex, members: pa.Table, seekers: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Rows of members and seekers, and which of them link. Over all tiles, a pair comes once."""
-    if not len(members) or not len(seekers):
-        return
-    stored, own_list = unit_rows(members["vector"]), members["list"][:1].to_numpy()
-    codes = from_cells(members["code"], "u1")[0].reshape(len(members), -1)
-    reach = sqrt(2 - 2 * index.min_cosine) + members["error"].to_numpy()
-    limits = (np.square(reach) + _ROUNDING_SLACK).astype(np.float32)[:, None]
-
-    homes, home_of = np.unique(seekers["home"], return_inverse=True)
+    stored = _stored_units(index, members["vector"])
+    homes, home_of = np.unique(pc.list_element(seekers["lists"], 0), return_inverse=True)
     probed = pc.list_flatten(members["lists"]).to_numpy().reshape(len(members), -1)
     overlooks = np.stack([(probed != home).all(axis=1) for home in homes], axis=1)
     member_nodes, seeker_nodes = members["node"].to_numpy(), seekers["node"].to_numpy()
@@ -180,24 +255,9 @@ def _links(
         hubs = seeker_hubs[seeker]
         return once & ((hubs < 0) | (hubs != member_hubs[member, None]))
 
-    step = min(index.fine.rows_at_once, max(_VALUES_AT_ONCE // len(members), 1))
-    for first in range(0, len(seekers), step):
-        sought = unit_rows(seekers["vector"][first : first + step])
-        candidates = index.fine.distances(codes, index.residuals(sought, own_list)) <= limits
-        close = _rerank(candidates, stored, sought, index.min_cosine)
+    for theirs in _slices(len(seekers), max(_VALUES_AT_ONCE // max(stored.shape), 1)):
+        close = stored @ _stored_units(index, seekers["vector"][theirs]).T >= index.min_cosine
         member, seeker = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
         if len(member):
-            linked = close[member].take(seeker, axis=1) & counted_here(member, first + seeker)
-            yield member, first + seeker, linked
-
-
-def _rerank(
-    candidates: np.ndarray, ones: np.ndarray, others: np.ndarray, min_cosine: float
-) -> np.ndarray:
-    """The candidate pairs whose exact cosine is enough. For very many, one product is cheaper."""
-    if np.count_nonzero(candidates) * ones.shape[1] > 4 * candidates.size:
-        return candidates & (ones @ others.T >= min_cosine)
-    one, other = np.nonzero(candidates)
-    close = np.zeros_like(candidates)
-    close[one, other] = np.einsum("ij,ij->i", ones[one], others[other]) >= min_cosine
-    return close
+            counted = counted_here(member, theirs.start + seeker)
+            yield member, theirs.start + seeker, close[member].take(seeker, axis=1) & counted

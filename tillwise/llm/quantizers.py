@@ -7,15 +7,17 @@ after its list's centre, one byte per subspace (Jégou, Douze and Schmid, 2011).
 """
 
 from dataclasses import dataclass, replace
-from math import ceil, sqrt
+from math import acos, ceil, pi, sqrt
 from typing import Self
 
 import numpy as np
 
 SAMPLES_PER_WORD = 32
 FINE_WORDS = 256
+# Lookup tables hold 16-bit integers, which add up three times as fast as floats. This one means 1.
+DISTANCE_UNIT = 1 << 12
 
-_SUBSPACE_WIDTH = 8
+_SUBSPACE_WIDTH = 6
 _TRAINING_ROUNDS = 6
 _VALUES_AT_ONCE = 1 << 20
 _TRIAL_PAIRS = 2048
@@ -45,35 +47,32 @@ class ProductQuantizer:
 
     @property
     def rows_at_once(self) -> int:
-        """For how many vectors ``tables`` stay within a few megabytes."""
+        """For how many vectors a value per subspace and word stays within a few megabytes."""
         subspaces, words, _ = self.codebooks.shape
         return max(_VALUES_AT_ONCE // (subspaces * words), 1)
 
-    def tables(self, vectors: np.ndarray) -> np.ndarray:
-        """The squared distance of each word to each vector, by subspace, word and vector."""
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """The squared distance of each vector to each word, by subspace, vector and word."""
         pieces = _split(vectors, len(self.codebooks))
-        tables = (-2 * self.codebooks) @ pieces.transpose(0, 2, 1)
-        tables += np.square(self.codebooks).sum(axis=2)[:, :, None]
-        tables += np.square(pieces).sum(axis=2)[:, None, :]
-        return tables
+        distances = (-2 * pieces) @ self.codebooks.transpose(0, 2, 1)
+        distances += np.square(self.codebooks).sum(axis=2)[:, None, :]
+        distances += np.square(pieces).sum(axis=2)[:, :, None]
+        return distances
+
+    def products(self, vectors: np.ndarray) -> np.ndarray:
+        """The inner product of each word with each vector, by subspace, word and vector."""
+        return self.codebooks @ _split(vectors, len(self.codebooks)).transpose(0, 2, 1)
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's nearest word in every subspace."""
         chunks = _chunks(vectors, self.rows_at_once)
-        return np.concatenate([self.tables(chunk).argmin(axis=1).T for chunk in chunks])
+        return np.concatenate([self.distances(chunk).argmin(axis=2).T for chunk in chunks])
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         """The vectors that these codes stand for."""
         words = self.codebooks[np.arange(len(self.codebooks)), codes]
         return words.reshape(len(codes), -1)[:, : self.dimensions]
 
-    def distances(self, codes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """The squared distance of each code to each uncoded vector, from table lookups alone."""
-        total = np.zeros((len(codes), len(vectors)), np.float32)
-        for table, words in zip(self.tables(vectors), codes.T):
-            total += table[words]
-        return total
-
 
 @dataclass(frozen=True)
 class InvertedIndex:
@@ -117,24 +116,57 @@ class InvertedIndex:
         nearest = []
         for chunk in _chunks(vectors, self.coarse.rows_at_once):
             lists = distances = 0
-            for table, rank in zip(self.coarse.tables(chunk), ranks):
-                word = np.argsort(table, axis=0, kind="stable")[rank]
+            for to_words, rank in zip(self.coarse.distances(chunk), ranks):
+                word = _nearest_first(to_words)[:, rank]
                 lists = lists * words + word
-                distances = distances + np.take_along_axis(table, word, axis=0)
-            best = np.argsort(distances, axis=0, kind="stable")[:count]
-            nearest.append(np.take_along_axis(lists, best, axis=0).T)
+                distances = distances + np.take_along_axis(to_words, word, axis=1)
+            nearest.append(np.take_along_axis(lists, _nearest_first(distances)[:, :count], axis=1))
         return np.concatenate(nearest)
 
     def residuals(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
         """The vectors less the centres of their lists, or all less that of a single list."""
-        words = np.stack(np.divmod(lists, self.coarse.codebooks.shape[1]), axis=1)
-        return (vectors - self.coarse.decode(words)).astype(np.float32)
+        return (vectors - self.coarse.decode(self._words_of(lists))).astype(np.float32)
+
+    @property
+    def code_type(self) -> np.dtype:
+        """The words of a vector's list and of its residual, and the ``reach`` of that code."""
+        subspaces = len(self.fine.codebooks)
+        return np.dtype([("coarse", "<u2", (2,)), ("fine", "u1", (subspaces,)), ("reach", "<i4")])
+
+    def encode(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """The codes of unit vectors in these lists.
+
+        Whatever links with a vector is within ``reach`` of its code. That allows for the limit's
+        angle, for the angle between vector and code, and for the rounding of every lookup.
+        """
+        codes = np.empty(len(vectors), self.code_type)
+        codes["coarse"] = self._words_of(lists)
+        codes["fine"] = self.fine.encode(self.residuals(vectors, lists))
+        decoded = self.decode(codes)
+        along = (decoded * vectors).sum(axis=1)
+        across = np.linalg.norm(decoded - along[:, None] * vectors, axis=1)
+        widest = np.minimum(np.arctan2(across, along) + acos(self.min_cosine), pi)
+        furthest = np.ceil(DISTANCE_UNIT * (1 - np.hypot(along, across) * np.cos(widest)))
+        codes["reach"] = furthest + len(self.coarse.codebooks) + len(self.fine.codebooks)
+        return codes
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        """The vectors that these codes stand for."""
+        return self.coarse.decode(codes["coarse"]) + self.fine.decode(codes["fine"])
+
+    def tables(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """For ``asymmetric_distances``: what each word of a code adds, by word and vector."""
+        products = (level.products(-DISTANCE_UNIT * vectors) for level in (self.coarse, self.fine))
+        return [table for level in products for table in level.astype(np.int16)]
 
     def hub_of(self, vectors: np.ndarray) -> np.ndarray:
         """The last hub within half the angle of ``min_cosine`` from each vector, or else -1."""
         is_near = vectors @ self.hubs.T >= sqrt((1 + self.min_cosine) / 2) + _ROUNDING_SLACK
         return np.where(is_near, np.arange(len(self.hubs)), -1).max(axis=1, initial=-1)
 
+    def _words_of(self, lists: np.ndarray) -> np.ndarray:
+        return np.stack(np.divmod(lists, self.coarse.codebooks.shape[1]), axis=1)
+
     def _probes_for(self, one: np.ndarray, other: np.ndarray, recall: float) -> int:
         count = 16
         while True:
@@ -146,6 +178,20 @@ class InvertedIndex:
             count *= 2
 
 
+def asymmetric_distances(codes: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+    """One less the inner product of each code and each uncoded vector, from table lookups alone."""
+    total = np.full((len(codes), tables[0].shape[1]), DISTANCE_UNIT, np.int16)
+    for table, words in zip(tables, [*codes["coarse"].T, *codes["fine"].T]):
+        total += table.take(words, axis=0)
+    return total
+
+
+def _nearest_first(distances: np.ndarray) -> np.ndarray:
+    """Each row's columns by distance, then by number. From 0 up, floats sort like their bits."""
+    bits = np.abs(distances).view(np.int32).astype(np.int64, order="C")
+    return np.sort(bits << 32 | np.arange(bits.shape[1])) & 0xFFFFFFFF
+
+
 def _trial_pairs(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Sample vectors, and for each a partner at just this cosine.
 
