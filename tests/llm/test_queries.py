@@ -1,6 +1,7 @@
 """The queries on the sample tables: their column types, and their rows where SQL can state them."""
 
 import zlib
+from collections import defaultdict
 
 import duckdb
 import pytest
@@ -13,6 +14,7 @@ LEADING_COLUMNS = {
     "license_scan": "doc_id bigint, licenses array<string>",
     "packed_pieces": """doc_id bigint, start bigint, length bigint, ids_crc32 bigint,
         doc_tokens bigint, sequence_id bigint, offset bigint""",
+    "training_sequences": "sequence_id bigint, input_ids array<int>, lengths array<bigint>",
     "substring_dedup": "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
     "quality_verdicts": """doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint,
         n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean""",
@@ -24,6 +26,7 @@ LEADING_COLUMNS = {
     "benchmark_contamination": "doc_id bigint, contaminated boolean",
     "shard_assignment": """doc_id bigint, size bigint, text_crc32 bigint, law string, shard int,
         slot bigint, grown_shard int""",
+    "shard_file_round_trip": "doc_id bigint, text_crc32 bigint, shard int",
     "token_file_round_trip": "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
     "embedding_groups": "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
     "importance_ranks": """doc_id bigint, n_features bigint, weight bigint, score bigint,
@@ -127,6 +130,24 @@ def test_checksums_and_fingerprints(results, texts, library_ids):
     assert per_document("near_duplicate_groups", "fingerprint", in_hex)
 
 
+def test_sequences_hold_every_piece_in_its_place_and_then_padding(results, texts, library_ids):
+    tokens = {doc_id: [*library_ids(text), 1] for doc_id, text in texts.items()}
+    ids, lengths = defaultdict(list), defaultdict(list)
+    for piece in results["packed_pieces"].orderBy("offset").collect():
+        ids[piece.sequence_id] += tokens[piece.doc_id][piece.start :][: piece.length]
+        lengths[piece.sequence_id].append(piece.length)
+    sequences = results["training_sequences"].collect()
+    assert sorted(row.sequence_id for row in sequences) == sorted(ids)
+    for number, *found in sequences:
+        padding = 0 if len(ids[number]).bit_count() == 1 else 2048 - len(ids[number])
+        assert found == [ids[number] + [0] * padding, lengths[number]]
+
+
+def test_the_shard_files_hold_what_was_assigned_to_them(results):
+    read_back = results["shard_file_round_trip"]
+    assert same_rows(read_back, results["shard_assignment"].select(read_back.columns).collect())
+
+
 def test_a_seventh_of_the_ids_is_held_out(results, texts):
     expected = [(doc_id, zlib.crc32(str(doc_id).encode()) % 7 == 2) for doc_id in texts]
     assert same_rows(results["language_model_scores"].select("doc_id", "held_out"), expected)

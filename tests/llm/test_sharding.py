@@ -69,5 +69,7 @@ def test_odd_rows(spark, odd_documents, no_documents, tmp_path):
     assert keys_by_slot(numbered)[0][:2] == [None, None]
     assert number_slots(assign_shards(no_documents, "doc_id", 4), "doc_id").collect() == []
 
-    write_shards(odd_documents, "doc_id", 4, str(tmp_path / "shards"))
+    written = write_shards(odd_documents, "doc_id", 4, str(tmp_path / "shards"))
     assert same_rows(spark.read.parquet(str(tmp_path / "shards")), expected)
+    assert same_rows(written, expected)
+    assert write_shards(no_documents, "doc_id", 4, str(tmp_path / "none")).collect() == []

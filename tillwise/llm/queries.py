@@ -15,10 +15,10 @@ from tillwise.llm.documents import DOC_ID, TEXT, UTF8, words_of
 from tillwise.llm.embeddings import group_near_vectors
 from tillwise.llm.language_model import score_documents
 from tillwise.llm.licenses import scan_licenses
-from tillwise.llm.packing import pack_documents
+from tillwise.llm.packing import assemble_sequences, pack_documents
 from tillwise.llm.quality import QualityRules, assess_quality, fit_bands, labelled_good
 from tillwise.llm.resampling import rank_by_importance
-from tillwise.llm.sharding import assign_shards, number_slots
+from tillwise.llm.sharding import assign_shards, number_slots, write_shards
 from tillwise.llm.simhash import group_near_duplicates
 from tillwise.llm.substrings import find_repeats
 from tillwise.llm.token_files import read_token_files, write_token_files
@@ -30,6 +30,7 @@ from tillwise.sources.storage import StoragePath
 
 TOKENIZER = "byte_bpe_50k.json"
 PACKING_END_ID = 1
+PAD_ID = 0
 FILE_END_ID = 0
 SHARDS = 8
 TRAINING_FOLDS = "crc32(string(doc_id)) % 7 IS DISTINCT FROM 2"
@@ -73,6 +74,13 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     return describe_pieces(pieces).drop("ids")
 
 
+def training_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """The packed documents as a trainer loads them: padded ids, and the lengths of their pieces."""
+    encoder = standard_encoder(spark, PACKING_END_ID)
+    pieces = pack_documents(read_table(spark, source, "documents"), encoder)
+    return assemble_sequences(pieces, PAD_ID)
+
+
 def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one has."""
     kept = derive(find_repeats(read_table(spark, source, "documents")), words=words_of(TEXT))
@@ -135,6 +143,15 @@ def shard_assignment(spark: SparkSession, source: str, shards: int = SHARDS) ->
     return assign_shards(placed, "doc_id", shards + 1, into="grown_shard")
 
 
+def shard_file_round_trip(
+    spark: SparkSession, source: str, output: str | None = None, shards: int = SHARDS
+) -> DataFrame:
+    """Write all documents into the folders of their shards, and report each as it is read back."""
+    folder = output or f"{scratch_folder(spark)}/shards"
+    written = write_shards(read_table(spark, source, "documents"), "doc_id", shards, folder)
+    return project(written, doc_id=DOC_ID, text_crc32=f"crc32({UTF8})", shard="shard")
+
+
 def token_file_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write all documents as Huffman-coded ids, and report each one as it is read back."""
     folder = output or scratch_folder(spark)

@@ -66,10 +66,14 @@ def number_slots(sharded: DataFrame, key: str) -> DataFrame:
     return project(counted, "row.*", slot="rank - 1")
 
 
-def write_shards(rows: DataFrame, key: str, shards: int, folder: str) -> None:
-    """Write the rows as Parquet into ``shard=<n>`` below a new folder, in files of even size."""
+def write_shards(rows: DataFrame, key: str, shards: int, folder: str) -> DataFrame:
+    """Write the rows as Parquet into ``shard=<n>`` below a new folder, in files of even size.
+
+    Returns the table in those files. Rows are placed by ``assign_shards``, and no rows give none.
+    """
     sharded = assign_shards(rows, key, shards).hint("rebalance", "shard")
     sharded.write.partitionBy("shard").parquet(folder)
+    return rows.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
 def _quoted(name: str) -> str:
