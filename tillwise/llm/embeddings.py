@@ -53,9 +53,10 @@ def group_near_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearc
     limit. A component is named by the smallest id that links reach, and that id is kept.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
-    Vectors of different lengths never link; each length gets an index of its own. A null id comes
-    after all others, and names a component only if all its ids are null. Repeated rows link with
-    each other and each get their result. Other columns are not read, and no rows give none.
+    Vectors of different lengths never link; each length that several have gets an index of its own.
+    A null id comes after all others, and names a component only if all its ids are null. Repeated
+    rows link with each other and each get their result. Other columns are not read, and no rows
+    give none.
     """
     kind = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
     typed = project(embeddings, vec_id="bigint(vec_id)", vector=f"embedding::array<{kind}>")
@@ -67,14 +68,17 @@ def group_near_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearc
     )
     rows = settle(vectors.drop("vector"))
     usable = derive(rows.where("dimensions > 0"), part=PART)
-    sizes = summarize(usable, ["dimensions"], distinct="count(DISTINCT digest_high, digest_low)")
+    sizes = summarize(
+        usable, ["dimensions"], distinct="count(DISTINCT digest_high, digest_low)", size="count(*)"
+    )
     groups = [
         settle_result(rows.sparkSession, partial(_groups, vectors, dimensions, distinct, search))
-        for dimensions, distinct in sorted(sizes.collect())
+        for dimensions, distinct, _ in sorted(sizes.where("size > 1").collect())
     ]
-    found = derive(rows.where("dimensions = 0"), n_links="0L", leader="vec_id")
+    found = derive(rows, n_links="0L", leader="vec_id")
     if groups:
-        found = stack(found, lookup(usable, stack(*groups), _DIGEST, ["vec_id", "part"]))
+        searched = lookup(usable, stack(*groups), _DIGEST, ["vec_id", "part"])
+        found = stack(found.where("dimensions = 0"), searched)
     return project(
         derive(found, component_id="nvl(leader, vec_id)"),
         "vec_id",
