@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import lowered, odd_rows, table, words
+from tests.llm.corpus import lowered, odd_rows, prose, table, words
 from tests.support import assert_same_rows
 from tillwise.llm.automaton import BackoffAutomaton, Grams, Smoothing
 from tillwise.llm.counting import exchange_counts, read_totals
@@ -83,6 +83,14 @@ def test_scores_equal_the_formula_however_the_corpus_is_cut(spark, order, block_
     assert_same_rows(scores.drop("perplexity").collect(), expected)
 
 
+def test_scores_equal_the_formula_when_totals_come_back_from_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(doc_id, prose(60, doc_id)) for doc_id in range(24)]
+    scores = score_documents(table(spark, rows), "doc_id % 3 > 0", block_bytes=900, waves=1)
+    expected = plain_scores(rows, lambda doc_id: doc_id % 3 > 0, 3)
+    assert_same_rows(scores.drop("perplexity").collect(), expected)
+
+
 def test_a_wave_leaves_only_its_answers_behind(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillwise.sources.scratch._shared_root", lambda _: str(tmp_path))
     tables_found, keys = [], np.arange(1, 9, dtype=np.uint64) * (2**61 - 1)

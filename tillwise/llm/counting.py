@@ -68,7 +68,8 @@ def exchange_counts(
         pooled = settle(pools, "uncompressed")
         sent_on = pooled.where("keys IS NOT NULL").drop("members", "receipt")
         added = sent_on.groupBy("topic", "shard").applyInArrow(_add_up, _ANSWERS)
-        returned = derive(added, shard=f"shard div {teams}").groupBy(*_ADDRESS)
+        # A pool's answers arrive in any order, and keep their own shards to be sorted by.
+        returned = derive(added, pool=f"shard div {teams}").groupBy("topic", "sender", "pool")
         receipts = pooled.where("receipt IS NOT NULL").drop("keys", "counts").groupBy(*_ADDRESS)
         return receipts.cogroup(returned).applyInArrow(_hand_down, _ANSWERS)
 
