@@ -61,6 +61,21 @@ def table(spark, rows, key="doc_id"):
     return spark.createDataFrame(pa.table(columns)).coalesce(3)
 
 
+def widely_labelled(spark, folder):
+    """Write 80,000 good documents, of which just enough to fit one band have a text.
+
+    Document -1 is labelled bad, and so repetitive that only the fitted band rejects it.
+    """
+    good = [(doc_id, prose(300, doc_id)[:1100]) for doc_id in range(50)]
+    menu = " ".join(random.Random(0).choices(words(prose(30, "menu")), k=400))[:1100]
+    documents = table(spark, [(-1, menu), *good, *((n, None) for n in range(50, 80_000))])
+    documents.write.parquet(f"{folder}/documents.parquet")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = documents.selectExpr("doc_id", "int(doc_id >= 0) AS quality")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    return documents
+
+
 def with_clashing_columns(frame):
     """The frame with a null column and with columns named like those that the operators use."""
     clashing = [F.lit("mine").alias(name) for name in _INNER_NAMES]

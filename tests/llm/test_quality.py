@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 import zstandard
 
-from tests.llm.corpus import odd_rows, prose, same_rows, table, words
+from tests.llm.corpus import odd_rows, prose, same_rows, table, widely_labelled, words
 from tillwise.llm.quality import (
     Band,
     QualityRules,
@@ -152,6 +152,22 @@ def test_the_query_on_labels_that_it_has_not_seen(spark, data_dir, tmp_path):
     assert counts[0, False] > counts[0, True]
 
 
+def test_the_query_fits_its_bands_to_every_good_document(spark, tmp_path):
+    widely_labelled(spark, tmp_path)
+    verdicts = quality_verdicts(spark, str(tmp_path)).where("NOT base_failed")
+    expected = [(-1, "repetitive"), *((doc_id, None) for doc_id in range(50))]
+    assert same_rows(verdicts.select("doc_id", "reason"), expected)
+
+
+def test_only_good_documents_count_even_if_the_filter_passes_all(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.llm.quality._FILTER_BITS_PER_ID", 0)
+    documents = table(spark, [(n or None, prose(40 + n % 90, n)) for n in range(900)])
+    labels = documents.selectExpr("doc_id", "nullif(nvl(doc_id, 1) % 3, 2) AS quality")
+    fitted = fit_bands(documents, min_texts=5, labels=labels.union(labels))
+    assert fitted == fit_bands(documents.where("doc_id % 3 = 1"), min_texts=5) != QualityRules()
+    assert fit_bands(documents, min_texts=5, labels=labels.limit(0)) == QualityRules()
+
+
 def test_the_trusted_sample_is_bounded_and_holds_only_good_documents(spark):
     documents = table(spark, [(None, "none"), *((n, "text") for n in range(3000))])
     labels = documents.selectExpr("doc_id", "nullif(nvl(doc_id, 1) % 3, 2) AS quality")

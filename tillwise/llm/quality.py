@@ -5,21 +5,24 @@ Chunks are judged beside the whole, because a repetitive half and a random half
 """
 
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import per_row
 from tillwise.llm.documents import DOC_ID, UTF8, least_hashed
+from tillwise.llm.key_filter import broadcast_filter
 from tillwise.llm.words import RunHashes, word_hashes
 from tillwise.operators.relational import derive, project, summarize
 
-TRUSTED_SAMPLE = 50_000
+_FILTER_BITS_PER_ID = 12
 
 
 class Band(NamedTuple):
@@ -93,17 +96,17 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return documents.where(_assessment(rules)["kept"])
 
 
-def labelled_good(
-    documents: DataFrame, labels: DataFrame, sample_size: int = TRUSTED_SAMPLE
-) -> DataFrame:
-    """The texts for ``fit_bands`` of at most ``sample_size`` ids whose label has ``quality`` 1.
+def labelled_good(rows: DataFrame, labels: DataFrame, sample_size: int | None = None) -> DataFrame:
+    """All rows whose ``doc_id`` has a label with ``quality`` 1.
 
-    Only those ids are broadcast, so no text is shuffled. A null id or label picks nothing, and a
-    repeated label counts once.
+    A null id or label picks nothing, and a repeated label counts once. For a quick look,
+    ``sample_size`` asks for a repeatable sample of so many ids instead.
     """
-    good = project(labels.where("quality = 1"), doc_id=DOC_ID).distinct()
-    ids = least_hashed(derive(good, draw="xxhash64(doc_id)"), "draw", good.count(), sample_size)
-    return project(documents, "text", doc_id=DOC_ID).join(F.broadcast(ids), "doc_id", "semi")
+    ids = _good_ids(labels)
+    if sample_size is not None:
+        ids = least_hashed(derive(ids, draw="xxhash64(doc_id)"), "draw", ids.count(), sample_size)
+    # Spark would move a semi join below whatever made the rows narrow, and shuffle their texts.
+    return derive(rows, doc_id=DOC_ID).join(ids.select("doc_id"), "doc_id")
 
 
 def fit_bands(
@@ -112,6 +115,7 @@ def fit_bands(
     tail: float = 0.02,
     margin: float = 0.05,
     min_texts: int = 50,
+    labels: DataFrame | None = None,
 ) -> QualityRules:
     """``rules`` with lower limits raised to suit a table of documents that are known to be good.
 
@@ -120,16 +124,18 @@ def fit_bands(
     it. That also rejects menus and symbol spam, but scripts compress differently, so ``trusted``
     must hold every language that is to be kept.
 
-    Only ``text`` is read. Equal texts count once, and those that ``rules`` reject, such as null and
-    empty ones, not at all. No rows change nothing. One row per class is collected, 124 at most.
+    With ``labels``, the good documents are all those in the table that are ``labelled_good``. They
+    are matched by ``doc_id`` after they are measured, so no text is shuffled.
+
+    Otherwise only ``text`` is read. Equal texts count once, and those that ``rules`` reject, such
+    as null and empty ones, not at all. No rows change nothing. One row per class is collected, 124
+    at most.
     """
-    measured = trusted.select(
-        F.expr(f"xxhash64({UTF8}) AS content"),
-        F.expr(f"length({UTF8}) AS size"),
-        _assessment(rules).alias("found"),
-    )
-    # Rounding bounds the number of values that the exact percentile holds for a class.
-    texts = derive(measured, ratio="if(found.kept, round(found.ratio, 3), NULL)").drop("found")
+    if labels is None:
+        texts = _measured(trusted, rules)
+    else:
+        candidates = _measured(_maybe_good(trusted, labels), rules, "doc_id")
+        texts = labelled_good(candidates, labels).drop("doc_id")
     stepped = derive(texts.distinct(), step="shiftleft(1L, greatest(length(bin(size)) - 3, 0))")
     classes = summarize(
         derive(stepped, start="size - size % step"),
@@ -148,6 +154,34 @@ def fit_bands(
     return replace(rules, bands=tuple(map(band_from, sorted(edges))))
 
 
+def _good_ids(labels: DataFrame) -> DataFrame:
+    return project(labels.where("quality = 1"), doc_id=DOC_ID).dropna().distinct()
+
+
+def _maybe_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every document that is labelled good, and the few others that pass a Bloom filter."""
+    ids = _good_ids(labels)
+    known = broadcast_filter(ids, "doc_id", ids.count(), _FILTER_BITS_PER_ID)
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(known.value.passing(batch["doc_id"].to_numpy()))
+
+    texts = project(documents, "text", doc_id=DOC_ID).where("doc_id IS NOT NULL")
+    return texts.mapInArrow(passing, texts.schema)
+
+
+def _measured(documents: DataFrame, rules: QualityRules, *carry: str) -> DataFrame:
+    measured = documents.select(
+        *carry,
+        F.expr(f"xxhash64({UTF8}) AS content"),
+        F.expr(f"length({UTF8}) AS size"),
+        _assessment(rules).alias("found"),
+    )
+    # Rounding bounds the number of values that the exact percentile holds for a class.
+    return derive(measured, ratio="if(found.kept, round(found.ratio, 3), NULL)").drop("found")
+
+
 def _assessment(rules: QualityRules) -> Column:
     return per_row(partial(_assess, rules), _ASSESSMENT)(F.expr(UTF8))
 

@@ -16,7 +16,7 @@ from tillwise.llm.embeddings import group_near_vectors
 from tillwise.llm.language_model import score_documents
 from tillwise.llm.licenses import scan_licenses
 from tillwise.llm.packing import assemble_sequences, pack_documents
-from tillwise.llm.quality import QualityRules, assess_quality, fit_bands, labelled_good
+from tillwise.llm.quality import QualityRules, assess_quality, fit_bands
 from tillwise.llm.resampling import rank_by_importance
 from tillwise.llm.sharding import assign_shards, number_slots, write_shards
 from tillwise.llm.simhash import group_near_duplicates
@@ -49,10 +49,10 @@ def standard_encoder(spark: SparkSession, end_id: int, folder: str | None = None
 
 
 def standard_quality_rules(spark: SparkSession, source: str, documents: DataFrame) -> QualityRules:
-    """The default rules, with bands fitted to the documents that the source labels good, if any."""
+    """The default rules, with bands fitted to all documents that the source labels good, if any."""
     if not StoragePath(spark, f"{source}/labels.parquet").exists():
         return QualityRules()
-    return fit_bands(labelled_good(documents, read_table(spark, source, "labels")))
+    return fit_bands(documents, labels=read_table(spark, source, "labels"))
 
 
 def describe_pieces(pieces: DataFrame) -> DataFrame:
