@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import odd_rows, prose, table, unpacked
+from tests.llm.corpus import odd_rows, prose, table, unpacked, widely_labelled
 from tillwise.sources.scratch import materialize
 
 
@@ -46,6 +46,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_id
         assert unpacked(ids) == [*library_ids(text), 1]
 
 
+def test_the_quality_stage_learns_from_every_good_document(spark, tmp_path):
+    kept = corpus_pipeline.quality_rules(spark, widely_labelled(spark, tmp_path), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(50))
+
+
 def test_a_stage_finds_only_the_table_of_the_one_before(spark, tmp_path, monkeypatch):
     source = source_with(spark, tmp_path, table(spark, [(0, "text")]), [])
     shared, tables_found = tmp_path / "shared", []
