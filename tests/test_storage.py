@@ -1,10 +1,12 @@
 """CSV files, published releases and scratch tables."""
 
 import random
+import time
 from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, column, feed_frame
@@ -174,3 +176,33 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def watching_rows(spark, folder):
+    """One task's rows of three kinds. The last says how many files were ``begun`` before it."""
+
+    def rows(batches):
+        for batch in batches:
+            yield batch
+        deadline = time.monotonic() + 20
+        while (begun := len(list(folder.rglob("*.parquet")))) < 3 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({"kind": [0], "begun": [begun]}, batch.schema)
+
+    kinds = spark.range(90_000, numPartitions=1).selectExpr("id % 3 AS kind", "0L AS begun")
+    return kinds.mapInArrow(rows, "kind bigint, begun bigint")
+
+
+def test_rows_go_to_their_parts_before_the_task_has_read_them_all(spark, tmp_path):
+    release = Release(spark, str(tmp_path))
+    release.write_parts("rows", watching_rows(spark, tmp_path), "kind")
+    assert release.read("rows").selectExpr("count(*)", "max(begun)").first() == (90_001, 3)
+    assert release.read("rows", ["1"]).groupBy("kind").count().collect() == [(1, 30_000)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_task_with_very_many_parts_writes_one_whole_file_for_each(spark, tmp_path):
+    release = Release(spark, str(tmp_path))
+    release.write_parts("rows", spark.range(700, numPartitions=1), "id % 70")
+    assert len(list(tmp_path.rglob("*.parquet"))) == 70
+    assert sorted(row.id for row in release.read("rows").collect()) == list(range(700))

@@ -9,14 +9,13 @@ A table of documents has an integer ``doc_id`` and a ``text``. Unless an operato
 - An empty table gives an empty result with the usual columns.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.relational import derive, project, summarize
 from tillwise.sources.scratch import estimated_bytes, materialize, scratch_folder, scratch_scope
+from tillwise.sources.writing import holding_setting
 
 DOC_ID = "bigint(doc_id)"
 TEXT = "coalesce(text, '')"
@@ -31,10 +30,6 @@ _MOST_CROWDS = 1024
 _HASHED_BYTES_PER_TASK = 4 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Per session in which tables are being settled: how many, and what the setting was before.
-_settling: dict[SparkSession, tuple[int, str]] = {}
-_settling_lock = Lock()
-
 
 def keyed(documents: DataFrame, /, **computed: str) -> DataFrame:
     """The computed columns behind a ``KEY`` that is never null, to join and to sort by.
@@ -99,7 +94,7 @@ def settle(frame: DataFrame, compression: str = "zstd", folder: str | None = Non
     """
     # A row can hold megabytes, so the writer must look at its buffers after every one.
     buffers = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
-    with _releasing_shuffles(frame.sparkSession):
+    with holding_setting(frame.sparkSession, _RELEASE_SHUFFLES, "true"):
         return materialize(frame, folder=folder, compression=compression, **buffers)
 
 
@@ -108,21 +103,3 @@ def settle_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
     folder = scratch_folder(spark)
     with scratch_scope(spark):
         return settle(compute(), folder=folder)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """The setting is the whole session's, so it is put back when the last thread is done."""
-    with _settling_lock:
-        callers, earlier = _settling.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
-        _settling[spark] = callers + 1, earlier
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        with _settling_lock:
-            callers, earlier = _settling.pop(spark)
-            if callers > 1:
-                _settling[spark] = callers - 1, earlier
-            else:
-                spark.conf.set(_RELEASE_SHUFFLES, earlier)

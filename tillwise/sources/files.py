@@ -12,6 +12,7 @@ from tillwise.functions.numbers import AMOUNT, read_amount, read_bigint
 from tillwise.sources.schemas import PROVIDER_HEADERS, Schema, ddl
 from tillwise.sources.scratch import materialize
 from tillwise.sources.storage import StoragePath
+from tillwise.sources.writing import save
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +53,7 @@ def write_files(
     frame: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None
 ) -> None:
     """Write a table into a new folder."""
-    writer = frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.save(path, partitionBy=partition_by)
+    save(frame, path, file_format, partition_by, **_WRITE_OPTIONS[file_format])
 
 
 def read_files(
