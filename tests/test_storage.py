@@ -206,3 +206,9 @@ def test_a_task_with_very_many_parts_writes_one_whole_file_for_each(spark, tmp_p
     release.write_parts("rows", spark.range(700, numPartitions=1), "id % 70")
     assert len(list(tmp_path.rglob("*.parquet"))) == 70
     assert sorted(row.id for row in release.read("rows").collect()) == list(range(700))
+
+
+def test_scratch_rows_go_to_their_folders_before_the_task_has_read_them_all(spark, tmp_path):
+    rows = watching_rows(spark, tmp_path)
+    written = scratch.materialize(rows, folder=str(tmp_path), partition_by="kind")
+    assert written.selectExpr("count(*)", "max(begun)").first() == (90_001, 3)

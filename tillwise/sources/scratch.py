@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.storage import TemporaryFolder
+from tillwise.sources.writing import save
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,7 +61,7 @@ def materialize(
     """
     spark = spark or frame.sparkSession
     path = f"{folder or scratch_folder(spark)}/rows"
-    frame.write.options(**options).parquet(path, partitionBy=partition_by)
+    save(frame, path, "parquet", partition_by, **options)
     return spark.read.schema(frame.schema).parquet(path)
 
 
