@@ -168,6 +168,20 @@ def test_only_good_documents_count_even_if_the_filter_passes_all(spark, monkeypa
     assert fit_bands(documents, min_texts=5, labels=labels.limit(0)) == QualityRules()
 
 
+def test_a_task_of_the_fit_to_labels_needs_only_one_python_worker(spark, monkeypatch):
+    documents = table(spark, [(n, prose(60, n)) for n in range(20)])
+    plans, collect = [], type(documents).collect
+
+    def record(frame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        return collect(frame)
+
+    monkeypatch.setattr(type(documents), "collect", record)
+    labels = documents.selectExpr("doc_id", "doc_id % 2 AS quality")
+    assert fit_bands(documents, min_texts=2, labels=labels) != QualityRules()
+    assert [len(re.findall("MapInArrow|MapInPandas|EvalPython", plan)) for plan in plans] == [1]
+
+
 def test_the_trusted_sample_is_bounded_and_holds_only_good_documents(spark):
     documents = table(spark, [(None, "none"), *((n, "text") for n in range(3000))])
     labels = documents.selectExpr("doc_id", "nullif(nvl(doc_id, 1) % 3, 2) AS quality")

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,8 +135,9 @@ def fit_bands(
     if labels is None:
         texts = _measured(trusted, rules)
     else:
-        candidates = _measured(_maybe_good(trusted, labels), rules, "doc_id")
-        texts = labelled_good(candidates, labels).drop("doc_id")
+        ids = _good_ids(labels)
+        maybe_good = broadcast_filter(ids, "doc_id", ids.count(), _FILTER_BITS_PER_ID)
+        texts = labelled_good(_measured(trusted, rules, maybe_good), labels).drop("doc_id")
     stepped = derive(texts.distinct(), step="shiftleft(1L, greatest(length(bin(size)) - 3, 0))")
     classes = summarize(
         derive(stepped, start="size - size % step"),
@@ -158,28 +160,36 @@ def _good_ids(labels: DataFrame) -> DataFrame:
     return project(labels.where("quality = 1"), doc_id=DOC_ID).dropna().distinct()
 
 
-def _maybe_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every document that is labelled good, and the few others that pass a Bloom filter."""
-    ids = _good_ids(labels)
-    known = broadcast_filter(ids, "doc_id", ids.count(), _FILTER_BITS_PER_ID)
-
-    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(known.value.passing(batch["doc_id"].to_numpy()))
-
-    texts = project(documents, "text", doc_id=DOC_ID).where("doc_id IS NOT NULL")
-    return texts.mapInArrow(passing, texts.schema)
-
+def _measured(
+    documents: DataFrame, rules: QualityRules, id_filter: Broadcast | None = None
+) -> DataFrame:
+    """Each text's ``content`` hash, its ``size``, and its ``ratio`` if the rules keep it.
 
-def _measured(documents: DataFrame, rules: QualityRules, *carry: str) -> DataFrame:
-    measured = documents.select(
-        *carry,
-        F.expr(f"xxhash64({UTF8}) AS content"),
-        F.expr(f"length({UTF8}) AS size"),
-        _assessment(rules).alias("found"),
-    )
+    With a Bloom filter, only the rows whose ``doc_id`` passes it are measured, and they keep that
+    id. One Python step does both: with two, every task would need two workers, and Spark keeps them
+    all for later jobs, where each grows as large as any other.
+    """
+    columns = {"text": UTF8, "content": f"xxhash64({UTF8})", "size": f"length({UTF8})"}
+    if id_filter is None:
+        texts = project(documents, **columns)
+    else:
+        texts = project(documents, doc_id=DOC_ID, **columns).where("doc_id IS NOT NULL")
+    schema = f"{texts.drop('text').schema.toDDL()}, ratio double"
+    measured = texts.mapInArrow(partial(_measure, rules, id_filter), schema)
     # Rounding bounds the number of values that the exact percentile holds for a class.
-    return derive(measured, ratio="if(found.kept, round(found.ratio, 3), NULL)").drop("found")
+    return derive(measured, ratio="round(ratio, 3)")
+
+
+def _measure(
+    rules: QualityRules, id_filter: Broadcast | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, rows = batch["text"], np.arange(len(batch))
+        if id_filter is not None:
+            rows = id_filter.value.passing(batch["doc_id"].to_numpy())
+        assessed = (_assess(rules, texts[row].as_py()) for row in rows)
+        ratios = pa.array([found["ratio"] if found["kept"] else None for found in assessed], "f8")
+        yield batch.drop_columns("text").take(rows).append_column("ratio", ratios)
 
 
 def _assessment(rules: QualityRules) -> Column:
