@@ -1,5 +1,6 @@
 """The weekly workflow: stopping, resuming, and running again a week later."""
 
+import re
 from datetime import date
 
 import pytest
@@ -18,11 +19,14 @@ from tests.support import (
 )
 from tillwise.operators.acquisition import REQUIRED_FEEDS
 from tillwise.plans import refresh_run
+from tillwise.plans.marts.jobs import all_marts
 from tillwise.plans.refresh_run import REQUIRED_OUTPUTS, roll_marts_forward, weekly_refresh_run
 from tillwise.sources.feeds import Feeds
 from tillwise.sources.releases import Release
 from tillwise.sources.schemas import MARTS
 
+LONGEST_PATH = "spark.sql.maxMetadataStringLength"
+
 
 def stop(*_, **__):
     raise InterruptedError
@@ -34,6 +38,11 @@ def run_until(step, *arguments):
         weekly_refresh_run(*arguments)
 
 
+def scans_of(table, plans):
+    """How many scans in these plans read a table that a job wrote."""
+    return len(re.findall(rf"Location: .*/{table}/run-", "".join(plans)))
+
+
 @pytest.fixture(scope="module")
 def resumed(spark, odd_source, tmp_path_factory):
     """The release of a run that stopped before its marts and then went on."""
@@ -123,6 +132,31 @@ def test_rolled_marts_are_those_of_the_refreshed_feeds(spark, resumed, odd_sourc
         assert_matches_sql(Release(spark, f"{tmp_path}/out").read(mart), expected, mart)
 
 
+def test_a_run_shares_its_sums_and_copies_no_mart(
+    spark, odd_source, tmp_path, configure, written_plans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", LONGEST_PATH: "1000"})
+    status = weekly_refresh_run(spark, odd_source, str(tmp_path))
+    # One scan of the ad groups is for the marts, one for the covered days, one for the two weeks.
+    assert scans_of("ad_group_days", written_plans) == 3
+    assert scans_of("ad_terms", written_plans) == 1
+    # Three sections read the mart itself.
+    assert scans_of("landing_page_performance", written_plans) == 3
+    assert_matches_sql(status, odd_source, "weekly_refresh_run")
+    release = Release(spark, str(tmp_path))
+    for name, mart in all_marts(Feeds(spark, release.location)).items():
+        passed = mart.join(release.read("blocked_stores"), "store_id", "anti")
+        assert_same_rows(release.read(name).collect(), passed.collect())
+
+
+def test_the_feeds_of_a_small_fetch_share_its_accepted_attempts(
+    spark, odd_source, tmp_path, configure, written_plans
+):
+    configure({LONGEST_PATH: "1000"})
+    run_until("write_marts", spark, odd_source, str(tmp_path))
+    assert scans_of("blocked_stores", written_plans) == 1
+
+
 def test_a_changed_input_is_not_resumed(spark, tmp_path):
     source, output = write_feeds(tmp_path / "in"), f"{tmp_path}/out"
     run_until("_refresh_feeds", spark, source, output)

@@ -20,6 +20,7 @@ from tillwise.operators.skew import lookup, top_rows
 from tillwise.operators.traffic import ADS
 from tillwise.rules import RULES, Rules
 from tillwise.sources.schemas import MARTS
+from tillwise.sources.scratch import reuse
 
 # The keyword mart's label for organic rows, and its opportunity types.
 ORGANIC = "GSC"
@@ -62,9 +63,14 @@ def query_pages(search: DataFrame) -> DataFrame:
     )
 
 
-def with_paid_coverage(pages: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add each query's ``keyword``, and whether the store's ads already reach that keyword."""
-    spellings = project(terms, "store_id", "search_term").distinct()
+def paid_terms(terms: DataFrame) -> DataFrame:
+    """Sums and efficiency ratios per paid search term, as it was typed, over all dates."""
+    return ad_rollup(terms, ["search_term"])
+
+
+def with_paid_coverage(pages: DataFrame, term_sums: DataFrame) -> DataFrame:
+    """Add each query's ``keyword``, and whether one of the store's ``paid_terms`` reaches it."""
+    spellings = project(term_sums, "store_id", "search_term")
     paid = derive_once(spellings, keyword=keyword("search_term"))
     covered = lookup(
         derive(pages, keyword=keyword("query")),
@@ -90,25 +96,26 @@ def organic_opportunities(search: DataFrame, rules: Rules = RULES) -> DataFrame:
     return derive(query_pages(search), opportunity_type=f"explode({findings})")
 
 
-def paid_terms_for_content(terms: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """The paid search terms that have proven demand, so that content for them should pay off."""
+def paid_terms_for_content(term_sums: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """The ``paid_terms`` that have proven demand, so that content for them should pay off."""
     proven = f"conversions >= {rules.min_conversions} OR roas >= {rules.content_roas}"
-    return derive(ad_rollup(terms, ["search_term"]).where(proven), keyword=keyword("search_term"))
+    return derive(term_sums.where(proven), keyword=keyword("search_term"))
 
 
 def search_mart(search: DataFrame, terms: DataFrame, rules: Rules = RULES) -> DataFrame:
     """One row per keyword opportunity; a query and page can offer several."""
+    term_sums = reuse(paid_terms(terms))
     findings = organic_findings(rules)
     candidates = query_pages(search).where(" OR ".join(findings.values()))
     findings[WORTH_ADS] = worth_ads(rules)
     organic = derive(
-        with_paid_coverage(candidates, terms),
+        with_paid_coverage(candidates, term_sums),
         source=quote(ORGANIC),
         opportunity_type=f"explode({all_labels(findings)})",
         **dict.fromkeys(("cost", "conversions", "conversion_value"), as_total("0")),
     )
     paid = derive(
-        paid_terms_for_content(terms, rules),
+        paid_terms_for_content(term_sums, rules),
         source=quote(ADS),
         opportunity_type=quote(WORTH_CONTENT),
         query="search_term",

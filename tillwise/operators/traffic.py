@@ -81,14 +81,17 @@ def ad_totals(ads: DataFrame) -> DataFrame:
     )
 
 
-def channel_mart(feeds: Tables) -> DataFrame:
-    """Three sources' views of the same business, so rows must never be summed across sources."""
+def channel_mart(feeds: Tables, ad_groups: DataFrame | None = None) -> DataFrame:
+    """Three sources' views of the same business, so rows must never be summed across sources.
+
+    ``ad_groups`` is the ad group mart, if it is at hand. Its sums spare a scan of the ad feed.
+    """
     shop = {"source": quote(SHOP), "channel": "'Store Orders'", "conversions": "orders"}
     ads = {"source": quote(ADS), "channel": "'Paid Search'", "orders": "conversions"}
     rows = stack(
         derive(traffic_by_channel(feeds["channel_traffic"]), source=quote(ANALYTICS)),
         derive(store_totals(feeds), **shop),
-        derive(ad_totals(feeds["ad_group_days"]), **ads),
+        derive(ad_totals(feeds["ad_group_days"] if ad_groups is None else ad_groups), **ads),
     )
     types = MARTS["channel_performance"]
     return project(

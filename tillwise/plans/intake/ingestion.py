@@ -26,12 +26,14 @@ class Fetch:
 
     The bodies of all feeds in ``names`` are parsed in one scan. If those are several, their records
     are written down by feed, so that each is typed and stored without another look at the bodies.
+    So are the attempts then, which every feed would otherwise work out again for its ranges.
     """
 
     def __init__(
         self, responses: DataFrame, judged: DataFrame, attempts: DataFrame, names: Sequence[str]
     ):
-        self.attempts = reuse(acquisition.with_acceptance(attempts))
+        attempts = acquisition.with_acceptance(attempts)
+        self.attempts = materialize(attempts) if len(names) > 1 else reuse(attempts)
         self.accepted = self.attempts.where("accepted")
         chosen = acquisition.accepted_responses(_of_feeds(responses, names), judged, self.accepted)
         records = split_records(chosen, names)

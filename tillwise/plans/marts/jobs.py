@@ -56,7 +56,14 @@ def write_marts(
         release.write(name, _in_order(name, mart) if file_format == "csv" else mart, file_format)
 
     builders = _builders(feeds, rules)
-    concurrently(release.spark, *(partial(write, name, build) for name, build in builders.items()))
+    build_ads, build_channels = builders.pop("ads_diagnosis"), builders.pop("channel_performance")
+
+    def write_ads_then_channels() -> None:
+        write("ads_diagnosis", build_ads)
+        write("channel_performance", partial(build_channels, release.read("ads_diagnosis")))
+
+    others = (partial(write, name, build) for name, build in builders.items())
+    concurrently(release.spark, write_ads_then_channels, *others)
 
 
 def of_stores(name: str, mart: DataFrame, stores: DataFrame) -> DataFrame:
@@ -77,9 +84,9 @@ def read_marts(release: Release) -> dict[str, DataFrame]:
     return {name: read(name) for name in MARTS}
 
 
-def _builders(feeds: Tables, rules: Rules) -> dict[str, Callable[[], DataFrame]]:
+def _builders(feeds: Tables, rules: Rules) -> dict[str, Callable[..., DataFrame]]:
     return {
-        "channel_performance": lambda: traffic.channel_mart(feeds),
+        "channel_performance": partial(traffic.channel_mart, feeds),
         "landing_page_performance": lambda: pages.landing_mart(feeds, rules),
         "ads_diagnosis": lambda: ads.ads_mart(feeds["ad_group_days"], rules),
         "search_opportunities": lambda: search.search_mart(

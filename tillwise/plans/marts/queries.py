@@ -68,7 +68,8 @@ def high_spend_threshold(spark: SparkSession, source: str, rules: Rules = RULES)
 def paid_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Every organic query and page, and whether the store's ads reach its keyword."""
     feeds = Feeds(spark, source)
-    return search.with_paid_coverage(search.query_pages(feeds["organic_search"]), feeds["ad_terms"])
+    term_sums = search.paid_terms(feeds["ad_terms"])
+    return search.with_paid_coverage(search.query_pages(feeds["organic_search"]), term_sums)
 
 
 def organic_keyword_gap(spark: SparkSession, source: str, rules: Rules = RULES) -> DataFrame:
@@ -78,4 +79,4 @@ def organic_keyword_gap(spark: SparkSession, source: str, rules: Rules = RULES)
 
 def paid_terms_for_seo(spark: SparkSession, source: str, rules: Rules = RULES) -> DataFrame:
     """The paid terms that convert or pay back well, with all of their efficiency ratios."""
-    return search.paid_terms_for_content(Feeds(spark, source)["ad_terms"], rules)
+    return search.paid_terms_for_content(search.paid_terms(Feeds(spark, source)["ad_terms"]), rules)

@@ -200,7 +200,8 @@ def _build_marts(progress: Release, window: tuple[date, date] | None, rules: Rul
 
 def _build_reports(progress: Release, run_date: date, rules: Rules) -> None:
     feeds, landing_mart = _stored_feeds(progress), progress.read("landing_page_performance")
-    write_weekly_reports(progress, feeds, landing_mart, run_date, rules, _passed_stores(progress))
+    only = _passed_stores(progress)
+    write_weekly_reports(progress, feeds, landing_mart, run_date, rules, only, mart_is_written=True)
     statuses = {"blocked": "NOT store_passed", "no_window": "current_end IS NULL"}
     status = project(
         beside(_verdicts(progress), progress.read("weekly_reports")),

@@ -81,15 +81,17 @@ def write_weekly_reports(
     run_date: date,
     rules: Rules = RULES,
     only: DataFrame | None = None,
+    mart_is_written: bool = False,
 ) -> None:
     """Write ``weekly_reports`` and, for the stores that get none, ``coverage_gaps``.
 
-    ``only`` is a table of the stores to report on, by default all.
+    ``only`` is a table of the stores to report on, by default all. Several sections read the
+    landing mart, so it is written down first, unless ``mart_is_written`` says that it has been.
     """
     spark, stores = release.spark, feeds["stores"]
 
     def of_pages() -> tuple[DataFrame, Entries]:
-        mart = reuse(landing_mart)
+        mart = landing_mart if mart_is_written else reuse(landing_mart)
         return mart, Entries.written(
             weak_landing_pages=pages.weak_pages(mart, rules.weekly_rows, rules),
             page_actions=pages.page_actions(mart, stores, rules),
