Shuffle each feed once in feed_quality_audit

Symptom: feed_quality_audit shuffled every core feed twice, first by whole row and then by key.
Evidence: Over 0.04 GB it wrote and read 509 MB of shuffle. The search feed took 211 MB and then 188 MB, because grouping by whole row removed almost nothing (3,672,468 rows to 3,662,281).
Fix: One window per feed now counts repeated rows and repeated keys on the raw values. A first pass over store and date finds the days too large for one task, and those keep the two aggregations, which spread a hot key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 645 -> 499 s, shuffle 6.39 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.81 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 839 -> 302 MB; at 6 GB of input CPU 3554 -> 1820 s, shuffle 38.61 -> 23.39 GB, spill 13.34 -> 0.00 GB, read 2.54 -> 4.87 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 620 -> 732 s, shuffle 6.31 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.91 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 805 -> 285 MB.

@@ -1,5 +1,6 @@
 """Accounts of the rows that the reports absorb silently: undated, incomplete, repeated or stale."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from tillwise.functions.numbers import known, total
 from tillwise.functions.sql import day, quote
 from tillwise.operators.periods import dated
 from tillwise.operators.relational import STORE, STORE_DAY, derive, project, stack, summarize
+from tillwise.operators.skew import crowded_rows
 from tillwise.operators.traffic import TRAFFIC_MEASURES
 from tillwise.sources.feeds import Tables
 from tillwise.sources.schemas import FEED_DAY
@@ -66,21 +68,50 @@ def window_accounts(feeds: Tables, first_day: date, last_day: date) -> DataFrame
 
 def _audit(rows: DataFrame, feed: str) -> DataFrame:
     grain, measures = _GRAIN_AND_MEASURES[feed]
-    distinct_rows = summarize(rows, rows.columns, copies="count(*)")
-    keys = summarize(
-        distinct_rows,
-        [*STORE_DAY, *grain],
-        variants="count(*)",
-        row_count="sum(copies)",
-        incomplete=total("copies", " OR ".join(f"{measure} IS NULL" for measure in measures)),
-    )
+    key = [*STORE_DAY, *grain]
+    incomplete = " OR ".join(f"{measure} IS NULL" for measure in measures)
+    # A key can only be crowded if its store's day is, and those two columns are cheap to read.
+    if crowded := crowded_rows(rows, STORE_DAY):
+        counts = stack(
+            _counts_by_row(rows.where(f"NOT ({crowded})"), key, incomplete),
+            _counts_by_key(rows.where(crowded), key, incomplete),
+        )
+    else:
+        counts = _counts_by_row(rows, key, incomplete)
     return summarize(
-        dated(keys, feed),
+        dated(counts, feed),
         STORE,
         feed=quote(feed),
         row_count="sum(row_count)",
         undated_rows=total("row_count", "report_date IS NULL"),
-        incomplete_rows="sum(incomplete)",
-        repeated_rows="sum(row_count - variants)",
-        repeated_keys="sum(row_count - 1)",
+        incomplete_rows="sum(incomplete_rows)",
+        repeated_rows="sum(repeated_rows)",
+        repeated_keys="sum(repeated_keys)",
+    )
+
+
+def _counts_by_row(rows: DataFrame, key: Sequence[str], incomplete: str) -> DataFrame:
+    """What each row adds to the audit. One shuffle, which brings a key's rows to one task."""
+    others = [name for name in rows.columns if name not in key]
+    in_key = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(others)})"
+    return project(
+        derive(rows, place=f"row_number() {in_key}", first_equal=f"rank() {in_key}"),
+        *STORE_DAY,
+        row_count="1L",
+        incomplete_rows=f"bigint({incomplete})",
+        repeated_rows="bigint(place > first_equal)",
+        repeated_keys="bigint(place > 1)",
+    )
+
+
+def _counts_by_key(rows: DataFrame, key: Sequence[str], incomplete: str) -> DataFrame:
+    """What each key adds to the audit. Two shuffles, which stay even however common a key is."""
+    distinct_rows = summarize(rows, rows.columns, copies="count(*)")
+    return summarize(
+        distinct_rows,
+        key,
+        row_count="sum(copies)",
+        incomplete_rows=total("copies", incomplete),
+        repeated_rows="sum(copies) - count(*)",
+        repeated_keys="sum(copies) - 1",
     )

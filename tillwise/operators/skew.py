@@ -9,6 +9,8 @@ from tillwise.operators.relational import derive, project, summarize
 from tillwise.sources.scratch import is_small, materialize
 
 _SKETCH_ACCURACY = 10_000
+_BUCKETS_PER_TASK = 16
+_LEAST_CROWD = 4096
 
 
 def lookup(
@@ -32,6 +34,22 @@ def lookup(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def crowded_rows(frame: DataFrame, keys: Sequence[str]) -> str | None:
+    """A condition for the rows of all keys that would fill a quarter of a task, if there are any.
+
+    Only the keys are read. They are counted in a few hash buckets per shuffle partition, so the
+    condition also holds for the keys that share such a bucket. It is never null.
+    """
+    if is_small(frame):
+        return None
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {tasks * _BUCKETS_PER_TASK})"
+    sizes = dict(project(frame, bucket=bucket).groupBy("bucket").count().collect())
+    limit = max(sum(sizes.values()) / tasks / 4, _LEAST_CROWD)
+    crowded = [str(number) for number, size in sorted(sizes.items()) if size > limit]
+    return f"{bucket} IN ({', '.join(crowded)})" if crowded else None
+
+
 def top_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows per key, numbered from 1 in column ``ord``; nulls sort last.
 
