@@ -1,6 +1,7 @@
 """Scores of the distributed automaton against the smoothing formula, applied word by word."""
 
 import random
+import re
 from collections import Counter
 from math import log10
 
@@ -107,6 +108,43 @@ def test_a_wave_leaves_only_its_answers_behind(spark, tmp_path, monkeypatch):
     assert answers.selectExpr("sum(kinds)").first() == (8,)
 
 
+def test_counts_are_made_and_pooled_in_one_step_without_a_shuffle(spark, written_plans):
+    score_documents(table(spark, [(1, "a b c"), (2, "b c d")]), waves=1)
+    _, pools, _ = written_plans
+    steps = re.findall(r"^\(\d+\) (\w+)", pools, re.MULTILINE)
+    assert "Exchange" not in steps
+    assert [step for step in steps if "Arrow" in step] == ["MapInArrow"]
+
+
+def test_odd_rows_in_several_teams_of_one_task(spark, configure):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    rows = [(doc_id % 20, prose(60, doc_id % 25)) for doc_id in range(31)]
+    rows += [(None, "a b"), (3, None), (4, ""), (None, None)] * 2
+    scores = score_documents(table(spark, rows), "doc_id <> 6", block_bytes=300, waves=1)
+    expected = plain_scores(rows, lambda doc_id: doc_id not in (6, None), 3)
+    assert_same_rows(scores.drop("perplexity").collect(), expected)
+
+
+@pytest.mark.parametrize("senders", [30, 10**4, 10**6])
+def test_totals_do_not_depend_on_how_teams_are_formed(spark, senders):
+    chance = np.random.default_rng(0)
+    keys = chance.integers(2**64, size=200, dtype=np.uint64)
+    # Every sender has the first key, and some have few others.
+    owned = [np.unique([keys[0], *chance.choice(keys, 3 * sender)]) for sender in range(30)]
+    totals = Counter(np.concatenate(owned))
+
+    def send(wave):
+        ours = [own[wave.has(own)] for own in owned]
+        parcels = [wave.parcels(0, n, own, np.full(len(own), 1)) for n, own in enumerate(ours)]
+        return spark.createDataFrame(pa.Table.from_batches(parcels).combine_chunks()).coalesce(2)
+
+    answers = exchange_counts(spark, send, senders, waves=2).toArrow()
+    for sender, own in enumerate(owned):
+        found = read_totals(answers.filter(answers["sender"].to_numpy() == sender))
+        assert found.tolist() == [totals[key] for key in own]
+    assert answers["kinds"].to_numpy().sum() == len(totals)
+
+
 def test_held_out_text_in_order_beats_its_words_shuffled(spark):
     chance = random.Random(1)
 

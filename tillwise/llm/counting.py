Pool n-gram counts before the shuffle in language_model_scores

Symptom: language_model_scores (lm_scoring) shuffled almost ten times its input.
Evidence: Over 0.51 GB it wrote and read 5036 MB. The n-gram keys were shuffled twice in each of four waves, the first time (about 545 MB a wave) only to bring a few blocks together for pooling.
Fix: The task that counts the blocks now pools up to eight of them in the same Python step, so keys are shuffled once. Above 65,536 blocks, where such small pools would split into too many tiny rows, blocks still meet in a shuffle.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 667 -> 677 s, shuffle 5.46 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.99 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4042 -> 3730 s, shuffle 54.05 -> 34.28 GB, spill 0.00 -> 0.00 GB, read 56.86 -> 60.68 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 135 -> 136 MB; with hot keys, at 0.6 GB of input CPU 316 -> 341 s, shuffle 1.54 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.70 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,15 +1,19 @@
 """Many senders each count some 64-bit keys, and each learns the totals of its own keys.
 
-Keys travel in binary parcels, one per sender and shard, where a shard is a range of keys. They take
-two hops at every size: n senders form √n teams, each team pools its counts shard by shard, and the
-pools are cut √n ways again to be added up. Totals go back the same way. So parcels stay full, and a
-task holds about as many keys as one sender has, even if some key is common to all of them.
+Keys travel in binary parcels, one per sender and shard, where a shard is a range of keys. Senders
+form teams, each team pools its counts shard by shard, and the pools are cut again to be added up.
+Totals go back the same way. So parcels stay full, and each sum is over about as many keys as one
+sender has, even if some key is common to all of them.
+
+A team is a few senders of one task, so pooling needs no shuffle. Only if that would make too many
+teams for parcels to stay full do n senders form √n teams, each of which meets in a shuffle.
 
 The key range is worked off in waves. All that one wave has written and shuffled is freed before
 the next, except for its answers, which take little over a byte per key.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil, sqrt
 from typing import NamedTuple
@@ -25,6 +29,12 @@ from tillwise.operators.relational import derive, stack
 WAVES = 4
 PARCELS = "topic bigint, sender bigint, shard bigint, keys binary, counts binary"
 
+Batches = Iterator[pa.RecordBatch]
+
+# While a task gathers a team, it holds as many keys as this number of senders has in all waves.
+_SENDERS_HELD = 2
+# A pooled parcel has about one sender's keys divided by the number of teams.
+_MOST_TEAMS = 8192
 _ADDRESS = ["topic", "sender", "shard"]
 _POOLED = f"{PARCELS}, members array<bigint>, receipt binary"
 _ANSWERS = "topic bigint, sender bigint, shard bigint, totals binary, kinds bigint"
@@ -49,23 +59,45 @@ class Wave(NamedTuple):
 
 
 def exchange_counts(
-    spark: SparkSession, send: Callable[[Wave], DataFrame], senders: int, waves: int = WAVES
+    spark: SparkSession,
+    send: Callable[[Wave], DataFrame],
+    senders: int,
+    waves: int = WAVES,
+    pack: Callable[[Wave, Batches], Batches] = lambda wave, parcels: parcels,
 ) -> DataFrame:
     """An answer with ``totals`` for each of the parcels that ``send`` makes in each wave.
 
+    If parcels are made in Python, let ``send`` give the rows and ``pack`` turn them into parcels.
+    They are then made and pooled by the same Python worker.
+
     Each ``topic`` is counted apart. Over all its answers, ``kinds`` adds up to the number of keys
     whose total is not 0.
     """
     if waves < 1:
         raise ValueError("waves must be positive")
-    teams = max(ceil(sqrt(senders)), 1)
-    shards = waves * ceil(teams / waves)
+    team_size = max(ceil(sqrt(senders)), 1)
+    within_tasks = senders <= _MOST_TEAMS * _SENDERS_HELD * waves
+    if within_tasks:
+        team_size = min(team_size, _SENDERS_HELD * waves)
+    teams = max(ceil(senders / team_size), 1)
+    shards = waves * ceil(team_size / waves)
+
+    def pool(parcels: pa.Table) -> pa.Table:
+        return _pool(parcels, shards * teams)
+
+    def pack_and_pool(wave: Wave, rows: Batches) -> Batches:
+        for parcels in _teams(pack(wave, rows), team_size):
+            yield from pool(parcels).to_batches()
+
+    def pools(wave: Wave) -> DataFrame:
+        if within_tasks:
+            return send(wave).mapInArrow(partial(pack_and_pool, wave), _POOLED)
+        parcels = send(wave).mapInArrow(partial(pack, wave), PARCELS)
+        sent = derive(parcels, team=f"pmod(xxhash64(sender), {teams})")
+        return sent.groupBy("topic", "team", "shard").applyInArrow(pool, _POOLED)
 
     def exchange(number: int) -> DataFrame:
-        sent = derive(send(Wave(number, waves, shards)), team=f"pmod(xxhash64(sender), {teams})")
-        by_team = sent.groupBy("topic", "team", "shard")
-        pools = by_team.applyInArrow(lambda parcels: _pool(parcels, shards * teams), _POOLED)
-        pooled = settle(pools, "uncompressed")
+        pooled = settle(pools(Wave(number, waves, shards)), "uncompressed")
         sent_on = pooled.where("keys IS NOT NULL").drop("members", "receipt")
         added = sent_on.groupBy("topic", "shard").applyInArrow(_add_up, _ANSWERS)
         # A pool's answers arrive in any order, and keep their own shards to be sorted by.
@@ -102,9 +134,21 @@ def _parcels(
     )
 
 
+def _teams(batches: Batches, team_size: int) -> Iterator[pa.Table]:
+    """A task's parcels by topic and shard, at most ``team_size`` of them at a time."""
+    waiting = defaultdict(list)
+    for batch in batches:
+        for row, address in enumerate(zip(batch["topic"].to_pylist(), batch["shard"].to_pylist())):
+            waiting[address].append(batch.slice(row, 1))
+            if len(waiting[address]) == team_size:
+                yield pa.Table.from_batches(waiting.pop(address))
+    yield from map(pa.Table.from_batches, waiting.values())
+
+
 def _pool(parcels: pa.Table, shards: int) -> pa.Table:
     """A team's sums as parcels, and a receipt that says which of their keys each member sent."""
-    topic, team, shard = (parcels[name][0].as_py() for name in ("topic", "team", "shard"))
+    # A team goes by its first member, who is in no other team for this topic and shard.
+    topic, team, shard = (parcels[name][0].as_py() for name in _ADDRESS)
     keys, bounds = from_cells(parcels["keys"], "<u8")
     distinct, which = np.unique(keys, return_inverse=True)
     sums = np.bincount(which, from_varints(parcels["counts"])).astype(np.int64)

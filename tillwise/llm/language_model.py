@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.llm.automaton import BackoffAutomaton, Grams, Smoothing
 from tillwise.llm.batches import bounded, ranks_in_runs
-from tillwise.llm.counting import PARCELS, WAVES, Wave, exchange_counts, read_totals
+from tillwise.llm.counting import WAVES, Wave, exchange_counts, read_totals
 from tillwise.llm.documents import DOC_ID, UTF8, settle
 from tillwise.llm.words import word_hashes
 from tillwise.operators.relational import derive, project
@@ -68,11 +68,10 @@ def score_documents(
     blocks = settle(derive(cut, block="monotonically_increasing_id()"), "uncompressed")
     count, train_tokens = blocks.selectExpr("count(*)", "nvl(sum(train_tokens), 0)").first()
 
-    def send(wave: Wave) -> DataFrame:
-        return blocks.drop("doc_ids").mapInArrow(partial(_count, order, wave), PARCELS)
-
     # The topics are the n-gram lengths.
-    totals = exchange_counts(blocks.sparkSession, send, count, waves)
+    totals = exchange_counts(
+        blocks.sparkSession, lambda _: blocks.drop("doc_ids"), count, waves, partial(_count, order)
+    )
     # The begin mark is counted as a history, but is not a token.
     (kinds,) = totals.where("topic = 1").selectExpr("greatest(sum(kinds) - 1, 0)").first()
 
